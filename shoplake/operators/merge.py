@@ -31,7 +31,7 @@ def greatest_per_key(
     return grouped.select(*key, "_kept.*", *([copies] if copies else []))
 
 
-def upsert(
+def pair_up(
     target: DataFrame,
     source: DataFrame,
     key: Sequence[str],
@@ -39,41 +39,47 @@ def upsert(
     null_keys_match: bool = False,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """The rows of ``target`` after a SQL ``MERGE`` from ``source``, which has one row per key.
+    """The full outer join of ``target`` with ``source``, which has one row per key.
 
-    A source row overwrites every target row with its key, even with nulls, or is inserted if
-    there is none. Other target rows stay. As in SQL, a key with a null in it matches nothing,
-    unless ``null_keys_match`` is set.
+    Columns are prefixed ``old_`` and ``new_``, and ``in_old`` and ``in_new`` are true for the sides
+    that are present. As in SQL, a key with a null in it matches nothing, unless
+    ``null_keys_match`` is set.
 
-    One full outer join does this with a single shuffle of each side, but cannot be split. Keys
-    that the target repeats very often are therefore updated through a broadcast instead.
+    Such a join shuffles each side once but cannot be split, so the keys that the target repeats
+    very often bypass it: their few source rows are broadcast.
     """
-    source = source.select(*target.columns)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        prefixed = rows.toDF(*[f"{name}_{column}" for column in rows.columns])
+        return prefixed.withColumn(f"in_{name}", F.lit(True))
+
+    equals = "<=>" if null_keys_match else "="
+    same_key = [F.expr(f"`old_{name}` {equals} `new_{name}`") for name in key]
     is_hot = hot_key_test(target, key, hot_key_rows)
     if is_hot is None:
-        return _overlay(target, source, key, null_keys_match, "full")
+        return side(target, "old").join(side(source, "new"), same_key, "full")
 
-    updates_hot = is_hot if null_keys_match else is_hot & has_whole_key(key)
-    hot_updates = F.broadcast(source.where(updates_hot))
-    return _overlay(target.where(is_hot), hot_updates, key, null_keys_match, "left").unionByName(
-        _overlay(target.where(~is_hot), source.where(~updates_hot), key, null_keys_match, "full")
+    meets_hot = is_hot if null_keys_match else is_hot & has_whole_key(key)
+    hot = side(target.where(is_hot), "old").join(
+        F.broadcast(side(source.where(meets_hot), "new")), same_key, "left"
+    )
+    rest = side(target.where(~is_hot), "old").join(
+        side(source.where(~meets_hot), "new"), same_key, "full"
     )
+    return hot.unionByName(rest)
 
 
-def _overlay(
-    target: DataFrame, source: DataFrame, key: Sequence[str], null_keys_match: bool, how: str
-) -> DataFrame:
-    old = {name: F.col(f"old.{name}") for name in target.columns}
-    new = {name: F.col(f"new.{name}") for name in target.columns}
-    same_key = [
-        old[name].eqNullSafe(new[name]) if null_keys_match else old[name] == new[name]
-        for name in key
-    ]
-    marked = source.withColumn("_is_new", F.lit(True))
-    return (
-        target.alias("old")
-        .join(marked.alias("new"), same_key, how)
-        .select([F.when(F.col("_is_new"), new[n]).otherwise(old[n]).alias(n) for n in old])
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], **pairing) -> DataFrame:
+    """The rows of ``target`` after a SQL ``MERGE`` from ``source``; options are ``pair_up``'s.
+
+    A source row overwrites every target row with its key, even with nulls, or is inserted if
+    there is none. Other target rows stay.
+    """
+    return pair_up(target, source, key, **pairing).select(
+        [
+            F.when(F.col("in_new"), F.col(f"new_{name}")).otherwise(F.col(f"old_{name}")).alias(name)
+            for name in target.columns
+        ]
     )
 
 

@@ -41,6 +41,9 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     vector = array_to_vector(F.array(*scaled))
     kinds = buyers.groupBy("sale_count", "span_days", "last_day").count()
     kinds = materialize(kinds.sortWithinPartitions(*kinds.columns)).withColumn("features", vector)
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01)
+    # Only the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, tol=0.01, solver="row", weightCol="count", predictionCol="segment"
+    )
     assigned = k_means.fit(kinds).transform(buyers.withColumn("features", vector))
     return assigned.select("user_id", *_BEHAVIOUR, "segment")

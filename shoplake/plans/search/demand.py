@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.evaluation import once
@@ -66,42 +66,46 @@ def keyword_products(logs: DataFrame, sales: DataFrame, lemmatizer: Lemmatizer)
     )
 
 
+def _words(text: str) -> Column:
+    """One row for each distinct token that has a letter."""
+    spoken = F.filter(tokenize(F.col(text)), lambda token: token.rlike(r"\p{L}"))
+    return F.explode(F.array_distinct(spoken))
+
+
 def related_terms(
-    logs: DataFrame, count: int = 5, min_together: int = 3, within: timedelta = timedelta(minutes=30)
+    logs: DataFrame, count: int = 5, within: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
-    """Learn which words go together from the pages that visitors open after a search.
+    """The ``count`` closest words of each word, learned from the pages opened after a search.
 
     Each page view is credited to the visitor's last search, and each typed word to each word of
-    the page's path. ``score`` is the normalised pointwise mutual information of two words, from 0
-    for chance to 1 for words that only occur together. The relation runs both ways: a misspelt or
-    foreign word leads to the site's word, to widen a query, and the site's word leads to what
-    people type for it. Gives the ``count`` closest words of each word.
-    """
-
-    def words(text: str, name: str):
-        spoken = F.filter(tokenize(F.col(text)), lambda token: token.rlike(r"\p{L}"))
-        return F.explode(F.array_distinct(spoken)).alias(name)
+    the page's path. The relation runs both ways: a misspelt or foreign word leads to the site's
+    word, to widen a query, and the site's word leads to what people type for it.
 
+    ``score`` is the normalised pointwise mutual information, from 0 for chance to 1 for words that
+    only occur together. It uses the lower 95% limit of the joint count, or coincidences among rare
+    words would come first.
+    """
     views = timed(logs, "user_id").select("user_id", "moment", "page_views")
+    both_ways = F.array(F.array("typed", "viewed"), F.array("viewed", "typed"))
     pairs = materialize(
         with_last_search(views, logs, within)
         .where(F.col("keyword").isNotNull())
         .select("keyword", F.array_join("page_views", " ").alias("paths"))
-        .select("keyword", words("paths", "viewed"))
+        .select("keyword", _words("paths").alias("viewed"))
         .groupBy("keyword", "viewed")
         .count()
-        .select("viewed", "count", words("keyword", "typed"))
-        .withColumn("pair", F.explode(F.array(F.array("typed", "viewed"), F.array("viewed", "typed"))))
+        .select("viewed", "count", _words("keyword").alias("typed"))
+        .withColumn("pair", F.explode(both_ways))
         .groupBy(F.get("pair", 0).alias("term"), F.get("pair", 1).alias("related_term"))
         .agg(F.sum("count").alias("together"))
     )
     total = pairs.agg(F.sum("together")).first()[0] or 1
     chances = pairs.groupBy("term").agg(F.sum("together") / total)
 
-    scored = pairs.where((F.col("together") >= min_together) & (F.col("term") != F.col("related_term")))
+    scored = pairs.where((F.col("together") > 1) & (F.col("term") != F.col("related_term")))
     for side in ("term", "related_term"):
         scored = join_on_key(scored, chances.toDF(side, f"{side}_chance"), [side], "inner")
-    joint = F.col("together") / total
+    joint = (F.sqrt("together") - 1) ** 2 / total
     score = F.log(joint / (F.col("term_chance") * F.col("related_term_chance"))) / -F.log(joint)
     scored = scored.withColumn("score", score).where(F.col("score") > 0)
     best = top_per_group(scored, ["term"], [F.desc("score"), "related_term"], count, "related_rank")

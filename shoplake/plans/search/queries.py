@@ -3,10 +3,12 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators.lemmas import Lemmatizer
 from shoplake.plans.search import demand, documents, matching, ranking
 from shoplake.plans.search.index import ScannedIndex, StoredIndex
+from shoplake.plans.search.language_model import lemmatize_in_context
 from shoplake.sources.scratch import new_folder
 from shoplake.sources.tables import read_table, read_tables
 
@@ -59,6 +61,15 @@ def search_lemmatize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.processed_messages(messages, _lemmatizer(spark, data_dir))
 
 
+def model_lemmatize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemmatise all logs and requests with a language model that is trained on them."""
+    messages, requests = read_tables(spark, data_dir, "log_messages", "search_requests")
+    texts = messages.select(F.lit("log"), "log_id", "message").union(
+        requests.select(F.lit("query"), "query_id", "query_text")
+    )
+    return lemmatize_in_context(texts.toDF("source", "text_id", "text"), ["source", "text_id"], "text")
+
+
 def search_fuzzy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the indexed terms that each query word matches within its typo allowance."""
     terms = matching.fuzzy_terms(_index(spark, data_dir), _tokens(spark, data_dir))

@@ -5,14 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.merge import greatest_per_key, has_whole_key, upsert
-from shoplake.operators.skew import join_on_key
-from shoplake.plans.common import run_together, stack
+from shoplake.operators.merge import greatest_per_key, pair_up, upsert
+from shoplake.plans.common import run_together
 from shoplake.plans.warehouse.store import Warehouse
 from shoplake.plans.warehouse.summaries import SUMMARIES, Summary
 from shoplake.schemas import ENTITIES, Entity
 from shoplake.sources.raw_zone import RawZone
-from shoplake.sources.scratch import materialize
 
 
 def deduplicate(records: DataFrame, entity: Entity) -> DataFrame:
@@ -75,19 +73,15 @@ def refresh(
 
 def pending_changes(stored: DataFrame, records: DataFrame, entity: Entity) -> DataFrame:
     """What merging ``records`` would insert or really change, with old and new values."""
-
-    def renamed(rows: DataFrame, prefix: str) -> DataFrame:
-        values = [F.col(name).alias(f"{prefix}_{name}") for name in entity.values]
-        return rows.select(*entity.key, *values)
-
-    old = renamed(stored.where(has_whole_key(entity.key)), "old")
-    new = materialize(renamed(deduplicate(records, entity), "new"))
-    before, after = ([f"{prefix}_{name}" for name in entity.values] for prefix in ("old", "new"))
-
-    updates = join_on_key(old, new, entity.key, "inner").where(F.struct(*before) != F.struct(*after))
-    inserts = join_on_key(new, old.select(*entity.key).distinct(), entity.key, "left_anti")
-    changes = stack(
-        rows.withColumn("change_type", F.lit(kind))
-        for kind, rows in (("update", updates), ("insert", inserts))
+    before, after = ([f"{side}_{name}" for name in entity.values] for side in ("old", "new"))
+    is_insert = F.col("in_old").isNull()
+    return (
+        pair_up(stored, deduplicate(records, entity), entity.key)
+        .where(F.col("in_new") & (is_insert | (F.struct(*before) != F.struct(*after))))
+        .select(
+            F.when(is_insert, "insert").otherwise("update").alias("change_type"),
+            *[F.col(f"new_{name}").alias(name) for name in entity.key],
+            *before,
+            *after,
+        )
     )
-    return changes.select("change_type", *entity.key, *before, *after)

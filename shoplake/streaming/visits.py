@@ -11,7 +11,6 @@ from shoplake.functions.log_fields import is_event
 from shoplake.functions.times import interval, to_instant
 from shoplake.operators.timeline import as_of_join
 from shoplake.plans.common import stack
-from shoplake.schemas import struct_of
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchOutput
 from shoplake.sources.tables import empty_table
@@ -41,12 +40,13 @@ class LiveVisits:
         self.closed = BatchOutput(folder / "closed", self._VISIT)
 
     def start(self, logs: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
+        purchase = F.when(is_event("purchase"), 1).otherwise(0)
         visits = (
             logs.where(F.col("ip_address") != "")
             .withColumn("arrived", to_instant(F.col("ingest_ts")))
             .withWatermark("arrived", self.disorder)
             .groupBy("ip_address", F.session_window("arrived", self.gap))
-            .agg(F.min("ingest_ts"), F.max("ingest_ts"), F.count("*"), F.count_if(is_event("purchase")))
+            .agg(F.min("ingest_ts"), F.max("ingest_ts"), F.count("*"), F.sum(purchase))
             .drop("session_window")
             .toDF(*self._VISIT)
         )
@@ -59,9 +59,9 @@ class LiveVisits:
         if not checkpoint.glob("commits/[0-9]*"):
             return empty_table(self.folder.spark, self._VISIT)
         state = self.folder.spark.read.format("statestore").load(checkpoint.path)
-        # The state's fields are named after their aggregates, two of them alike; a cast renames them.
-        named = struct_of({"session": "struct<start timestamp, end timestamp>", **self._VISIT})
-        return state.select(F.col("value").cast(named).alias("visit")).select("visit.*").drop("session")
+        # The state's fields are named after their aggregate functions.
+        totals = [f"value.{function}" for function in ("min", "max", "count", "sum")]
+        return state.select("value.ip_address", *totals).toDF(*self._VISIT)
 
     def result(self) -> DataFrame:
         return self.closed.read().union(self.open_visits())
