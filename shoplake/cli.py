@@ -13,18 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.functions.log_fields import BROWSERS, KEYWORDS
 from shoplake.operators.lemmas import Lemmatizer
 from shoplake.plans.clickstream.places import searcher_points
-from shoplake.plans.clickstream.store import LogStore
-from shoplake.plans.ingest import compaction, publishing
+from shoplake.plans.clickstream.store import LogStore, parse_logs
+from shoplake.plans.ingest import compaction, envelopes, publishing
 from shoplake.plans.search import matching, ranking
 from shoplake.plans.search.index import ScannedIndex, StoredIndex
 from shoplake.plans.warehouse import catalog, incremental, refresh, route
 from shoplake.plans.warehouse.store import Warehouse
-from shoplake.schemas import ENTITIES, LOG_MESSAGE
+from shoplake.schemas import ENTITIES, INVENTORY, LOG_MESSAGE, SALES
 from shoplake.sources.files import Folder
 from shoplake.sources.raw_zone import RawZone
-from shoplake.sources.tables import TABLES, empty_table, read_table
+from shoplake.sources.tables import TABLES, read_parquet, read_table
 from shoplake.sources.topics import BUSINESS_TOPIC, LOG_TOPIC, Broker, FolderBroker, KafkaBroker
 from shoplake.streaming import ingest, runner
+from shoplake.streaming.sales import FirstArrivals, HourlyRevenue, UserUpserts
+from shoplake.streaming.search import LiveIndex, SavedSearchAlerts, TrendingKeywords
+from shoplake.streaming.stock import RestockAlerts
+from shoplake.streaming.visits import CheckoutConfirmations, LiveVisits
 
 _QUERY_PACKAGES = (
     "plans.ingest",
@@ -37,6 +41,7 @@ _QUERY_PACKAGES = (
     "plans.models",
     "streaming",
 )
+WATCHED_JOBS = "new-sales revenue users restock visits checkouts trends index searches".split()
 _ENTITIES = {entity.tag: entity for entity in ENTITIES}
 
 _OPTIONS = {
@@ -49,12 +54,14 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "root of the warehouse"},
     "--store": {"required": True, "help": "root of the log store"},
     "--checkpoint": {"required": True, "help": "where the stream keeps its progress"},
+    "--lemmas": {"help": "Parquet table of inflected forms and their lemmas"},
     "--every": {"default": "10 seconds", "help": "how often to look for new messages"},
     "--once": {"action": "store_true", "help": "stop after catching up"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
 }
 _BROKER = ("--broker", "--kafka-options")
-_STREAM = (*_BROKER, "--checkpoint", "--every", "--once")
+_STREAM = (*_BROKER, "--every", "--once")
+_TOPICS = ("--business-topic", "--log-topic")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -79,6 +86,11 @@ def _trigger(args: Namespace) -> runner.Trigger:
     return runner.CATCH_UP if args.once else runner.every(args.every)
 
 
+def _lemmatizer(spark: SparkSession, args: Namespace) -> Lemmatizer:
+    folders = [Folder(spark, args.lemmas)] if args.lemmas else []
+    return Lemmatizer(read_parquet(spark, folders, TABLES["lemma_forms"]))
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish stored records and logs to their topics."""
     records = {entity: read_table(spark, args.data, f"raw_{entity.table}") for entity in ENTITIES}
@@ -108,6 +120,37 @@ def _ingest_logs(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a stateful job on the topics; with --once, give its result so far."""
+    broker, state = _broker(spark, args), Folder(spark, args.state)
+    business = broker.subscribe(args.business_topic)
+    messages = broker.subscribe(args.log_topic).toDF(*LOG_MESSAGE)
+    logs = parse_logs(messages)
+    sales, stock = (envelopes.accepted(envelopes.decode(business), [e]) for e in (SALES, INVENTORY))
+    match args.job:
+        case "new-sales":
+            job, streams = FirstArrivals(state), [sales]
+        case "revenue":
+            job, streams = HourlyRevenue(state), [business]
+        case "users":
+            job, streams = UserUpserts(Warehouse(state)), [business]
+        case "restock":
+            job, streams = RestockAlerts(state), [stock]
+        case "visits":
+            job, streams = LiveVisits(state), [logs]
+        case "checkouts":
+            job, streams = CheckoutConfirmations(state), [logs, sales]
+        case "trends":
+            job, streams = TrendingKeywords(state), [messages]
+        case "index":
+            job, streams = LiveIndex(state), [messages]
+        case "searches":
+            requests = matching.requests_for(spark, args.search)
+            job, streams = SavedSearchAlerts(state, requests, _lemmatizer(spark, args)), [messages]
+    job.start(*streams, _trigger(args)).awaitTermination()
+    return job.result()
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge the whole raw zone into the warehouse and rebuild the summaries."""
     refresh.refresh(
@@ -180,9 +223,8 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the stored logs that best match free text."""
     logs = LogStore(Folder(spark, args.store)).read()
     index = StoredIndex.open(Folder(spark, args.index)) if args.index else ScannedIndex(logs)
-    no_forms = empty_table(spark, TABLES["lemma_forms"])
-    lemmatizer = Lemmatizer(spark.read.parquet(args.lemmas) if args.lemmas else no_forms)
-    tokens = matching.query_tokens(matching.requests_for(spark, args.text), lemmatizer)
+    requests = matching.requests_for(spark, args.text)
+    tokens = matching.query_tokens(requests, _lemmatizer(spark, args))
     hits = ranking.with_messages(ranking.search(index, tokens, args.hits), logs)
     return hits.orderBy("query_id", "hit_rank")
 
@@ -203,12 +245,18 @@ def _parser() -> ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
-    command("publish", _publish, "--data", *_BROKER, "--business-topic", "--log-topic")
+    command("publish", _publish, "--data", *_BROKER, *_TOPICS)
 
-    added = command("ingest-business", _ingest_business, *_STREAM, "--business-topic", "--raw")
+    landing = (*_STREAM, "--checkpoint")
+    added = command("ingest-business", _ingest_business, *landing, "--business-topic", "--raw")
     added.add_argument("--quarantine", help="where to keep the messages that cannot land")
 
-    command("ingest-logs", _ingest_logs, *_STREAM, "--log-topic", "--store")
+    command("ingest-logs", _ingest_logs, *landing, "--log-topic", "--store")
+
+    added = command("watch", _watch, *_STREAM, *_TOPICS, "--lemmas", "--output")
+    added.add_argument("job", choices=WATCHED_JOBS)
+    added.add_argument("--state", required=True, help="the job's folder; for users, the warehouse")
+    added.add_argument("--search", action="append", default=[], help="a text to watch for")
 
     added = command("refresh", _refresh, "--raw", "--warehouse")
     added.add_argument("--run-id", default="", help="a retry with the same id skips what is done")
@@ -247,10 +295,9 @@ def _parser() -> ArgumentParser:
 
     command("index", _index, "--store").add_argument("--index", required=True)
 
-    added = command("search", _search, "--store", "--output")
+    added = command("search", _search, "--store", "--lemmas", "--output")
     added.add_argument("text", nargs="+", help="one or more queries")
     added.add_argument("--index", help="a stored index; without one the logs are scanned")
-    added.add_argument("--lemmas", help="Parquet table of form and lemma")
     added.add_argument("--hits", type=int, default=ranking.HITS)
 
     added = command("query", _query, "--data", "--output")

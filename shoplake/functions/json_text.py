@@ -32,7 +32,7 @@ def members(parsed: Column) -> Column:
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
             F.filter(
                 entries,
-                lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"]),
+                lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry.key),
             )
         )
 

@@ -4,7 +4,7 @@
 fall into a daylight-saving gap. Nothing here does, so results are the same in every session.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def parse_moment(text: Column | str) -> Column:
     return F.when(text.rlike(_VALID_TIME), text.try_cast("timestamp_ntz"))
 
 
+def moment_literal(moment: datetime | None) -> Column:
+    """A constant moment; ``lit`` would read the ``datetime`` in the machine's time zone."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def hour_label(moment: Column) -> Column:
     """The hour of ``moment`` as ``yyyyMMddHH``."""
     return F.translate(F.substring(moment.cast("string"), 1, 13), "- ", "")

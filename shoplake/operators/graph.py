@@ -120,7 +120,8 @@ def page_rank(
         spent = folder
 
         change = F.col("value") - F.col("before")
-        worst, drift, total = values.agg(F.max(F.abs(change)), F.avg(change), F.sum("value")).first()
+        progress = values.agg(F.max(F.abs(change)), F.avg(change), F.sum("value"))
+        worst, drift, total = progress.first()
         if worst is None or worst <= tolerance / (2 + tolerance):
             return values.select("node", (F.col("value") / total).alias("score"))
         # Most of the error is in the overall level, which can be set right in one go.
@@ -128,8 +129,10 @@ def page_rank(
 
 
 def _spread(links: DataFrame, values: DataFrame) -> DataFrame:
+    """One step from ``x`` to ``1 + M x``, keeping each node's value from ``before``."""
+    sent = values.select("node", "value").toDF("source", "sent")
     return (
-        join_on_key(links, values.select("node", "value").toDF("source", "sent"), ["source"], "inner")
+        join_on_key(links, sent, ["source"], "inner")
         .groupBy(F.col("target").alias("node"))
         .agg(
             (1 + F.sum(F.col("sent") * F.col("passed"))).alias("value"),

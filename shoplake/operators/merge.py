@@ -75,12 +75,8 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], **pairing)
     A source row overwrites every target row with its key, even with nulls, or is inserted if
     there is none. Other target rows stay.
     """
-    return pair_up(target, source, key, **pairing).select(
-        [
-            F.when(F.col("in_new"), F.col(f"new_{name}")).otherwise(F.col(f"old_{name}")).alias(name)
-            for name in target.columns
-        ]
-    )
+    winners = [f"if(in_new, `new_{name}`, `old_{name}`) AS `{name}`" for name in target.columns]
+    return pair_up(target, source, key, **pairing).selectExpr(*winners)
 
 
 def upsert_greatest(

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.log_fields import ingest_date
@@ -12,6 +12,9 @@ from shoplake.plans.clickstream.pages import viewed_pages
 
 # 2**14 registers: at most 16 KB per sketch, for a standard error of 0.8%.
 _HLL_PRECISION = 14
+# About 100 KB per sketch, for an error in rank below 0.1%.
+_KLL_SIZE = 4_000
+_MERGING_GROUPS = 512
 _COUNTED = {"user": "user_id", "address": "ip_address"}
 
 
@@ -43,15 +46,30 @@ def distinct_visitors(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def duration_quantiles(logs: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Median and tail of the reported durations per event, within 1/``accuracy`` in rank."""
+def _merging_group() -> Column:
+    """Gathers the tasks' sketches in groups first, so that no task has to merge them all."""
+    return F.spark_partition_id() % _MERGING_GROUPS
+
+
+def duration_quantiles(logs: DataFrame) -> DataFrame:
+    """Median and tail of the reported durations per event."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("session_duration", list(levels.values()), accuracy)
+    sketch = F.kll_sketch_agg_double("session_duration", _KLL_SIZE).alias("sketch")
     return (
         logs.where(is_finite(F.col("session_duration")))
+        .select("event", "session_duration", _merging_group().alias("group"))
+        .groupBy("event", "group")
+        .agg(sketch)
         .groupBy("event")
-        .agg(F.count("*").alias("log_count"), quantiles.alias("quantiles"))
-        .select("event", "log_count", *[F.get("quantiles", n).alias(q) for n, q in enumerate(levels)])
+        .agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+        .select(
+            "event",
+            F.kll_sketch_get_n_double("sketch").alias("log_count"),
+            *[
+                F.kll_sketch_get_quantile_double("sketch", F.lit(level)).alias(name)
+                for name, level in levels.items()
+            ],
+        )
     )
 
 
@@ -63,11 +81,17 @@ def frequent_pages(logs: DataFrame, min_share: float = 0.005, error: float = 0.0
     """
     if not 0 < error < min_share:
         raise ValueError("error must lie between 0 and min_share")
-    most, tracked = math.ceil(1 / (min_share - error)), math.ceil(8 / error)
-    top = F.call_function("approx_top_k", F.col("page"), F.lit(most), F.lit(max(most, tracked)))
+    most = math.ceil(1 / (min_share - error))
+    tracked = max(most, math.ceil(8 / error))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})")
     return (
         viewed_pages(logs)
-        .agg(top.alias("top"), F.count("*").alias("views"))
+        .withColumn("group", _merging_group())
+        .groupBy("group")
+        .agg(F.expr(f"approx_top_k_accumulate(page, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Combining zero sketches is an error, and a group exists only where there are some.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n").alias("views"))
         .select("views", F.inline("top").alias("page", "view_estimate"))
         .where(F.col("view_estimate") >= (min_share - error / 2) * F.col("views"))
         .drop("views")

@@ -141,7 +141,9 @@ def _reached(event: str, after: str) -> str:
 
 DAILY_FUNNEL = f"""
 WITH logs AS {timed("site_logs", "user_id")},
-     s1 AS (SELECT user_id, day, min(moment) AS moment FROM logs WHERE event = 'search' GROUP BY ALL),
+     s1 AS (
+         SELECT user_id, day, min(moment) AS moment FROM logs WHERE event = 'search' GROUP BY ALL
+     ),
      s2 AS {_reached("view_product", "s1")}, s3 AS {_reached("add_to_cart", "s2")},
      s4 AS {_reached("checkout", "s3")}, s5 AS {_reached("purchase", "s4")}
 SELECT day AS visit_date, count(*) AS searched, count(s2.moment) AS viewed,

@@ -87,7 +87,7 @@ def purchase_funnel(logs: DataFrame) -> DataFrame:
 
 
 def with_last_search(rows: DataFrame, logs: DataFrame, within: timedelta) -> DataFrame:
-    """Add the ``keyword`` that the row's user last searched for, up to ``within`` before ``moment``.
+    """Add the ``keyword`` of the user's last search, at most ``within`` before ``moment``.
 
     Among searches at the same moment, the greatest ``log_id`` is the last.
     """
@@ -115,7 +115,7 @@ def sales_by_last_search(
 def abandoned_carts(
     logs: DataFrame, sales: DataFrame, within: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """The cart additions after which the user bought nothing for ``within``, and their next sale."""
+    """Cart additions after which the user bought nothing for ``within``, and their next sale."""
     additions = timed(logs.where(is_event("add_to_cart")), "user_id")
     followed = as_of_join(
         additions.select("log_id", "user_id", "moment"),

@@ -29,7 +29,7 @@ def on_the_globe(logs: DataFrame) -> DataFrame:
 def searcher_points(
     logs: DataFrame, keywords: Iterable[str] = log.KEYWORDS, browsers: Iterable[str] = log.BROWSERS
 ) -> DataFrame:
-    """The points of those who searched for a keyword with a browser, for all choices in one scan."""
+    """The points of those who searched for a keyword with a browser; all choices take one scan."""
     chosen = logs.withColumn("keyword", F.explode(log.matching(keywords, log.searched_for)))
     chosen = chosen.withColumn("browser", F.explode(log.matching(browsers, log.uses_browser)))
     return with_point(chosen).select("keyword", "browser", "log_id", "lat", "lon")
@@ -63,7 +63,7 @@ def point_sample(logs: DataFrame, size: int = 10_000) -> DataFrame:
 
 
 def hotspots(logs: DataFrame, cells_per_degree: int = 8, min_points: int = 5) -> DataFrame:
-    """Merge busy cells that touch, at an edge or a corner, and name each group by its least cell."""
+    """Merge busy cells that touch at an edge or a corner, and name each group by its least cell."""
     busy = materialize(
         on_the_globe(logs)
         .groupBy(F.struct(*_cell(cells_per_degree)).alias("node"))

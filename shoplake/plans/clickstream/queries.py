@@ -1,10 +1,11 @@
 """The clickstream plans, run on the tables of a data directory."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.functions.log_fields import ingest_date
+from shoplake.functions.log_fields import BROWSERS, KEYWORDS, ingest_date
 from shoplake.plans.clickstream import estimates, journeys, pages, places, traffic
 from shoplake.plans.clickstream.store import LogStore, apply_retention, parse_logs
 from shoplake.sources.scratch import materialize, new_folder
@@ -42,10 +43,16 @@ def log_retention(
     return apply_retention(store, prefix, max_age_days, as_of)
 
 
-def log_map_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the map points for every keyword and browser that the dashboard offers."""
+def log_map_search(
+    spark: SparkSession,
+    data_dir: str,
+    keywords: Sequence[str] = KEYWORDS,
+    browsers: Sequence[str] = BROWSERS,
+) -> DataFrame:
+    """Give the map points per keyword and browser, by default for all that the dashboard offers."""
     messages = read_table(spark, data_dir, "log_messages")
-    return places.searcher_points(parse_logs(messages, ["search_keywords", "user_agent", "location"]))
+    logs = parse_logs(messages, ["search_keywords", "user_agent", "location"])
+    return places.searcher_points(logs, keywords, browsers)
 
 
 def log_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def timed(table: str, *required: str, time_column: str = "timestamp") -> str:
 
 def decimal(text: str) -> str:
     number = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{_DECIMAL}') AND isfinite({number}), {number}, NULL)"
 
 
 def tokens(text: str) -> str:
@@ -36,7 +36,7 @@ def json_field(document: str, name: str, kind: str = "string") -> str:
     value = {
         "string": text,
         "bigint": f"if({found} IN ('BIGINT', 'UBIGINT'), try_cast({text} AS BIGINT), NULL)",
-        "double": f"if({found} IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast({text} AS DOUBLE), NULL)",
+        "double": f"if({found} IN ('BIGINT', 'UBIGINT', 'DOUBLE'), {text}::DOUBLE, NULL)",
         "array<string>": f"if({found} = 'ARRAY', {document} ->> '$.{name}[*]', NULL)",
     }[kind]
     return f"{value} AS {name}"

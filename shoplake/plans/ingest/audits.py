@@ -57,6 +57,7 @@ def arrival_lags(records: DataFrame, source: str) -> DataFrame:
     micros = micros_between(parse_moment("timestamp"), F.col("ingest_ts"))
     return (
         records.withColumn("lag", once(micros / 1e6))
-        .groupBy(F.lit(source).alias("source"), ingest_date(), band.otherwise("days").alias("lag_band"))
+        .withColumns({"source": F.lit(source), "lag_band": band.otherwise("days")})
+        .groupBy("source", ingest_date(), "lag_band")
         .agg(F.count("*").alias("records"), F.max(lag).alias("max_lag_seconds"))
     )

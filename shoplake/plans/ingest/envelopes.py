@@ -17,7 +17,8 @@ REJECT: Fields = {"message_id": "bigint", "reason": "string", "value": "string"}
 
 def encode(entity: Entity) -> Column:
     """The message for a row with the entity's columns."""
-    return F.to_json(F.struct(F.lit(entity.tag).alias("table"), F.struct(*entity.columns).alias("data")))
+    data = F.struct(*entity.columns)
+    return F.to_json(F.struct(F.lit(entity.tag).alias("table"), data.alias("data")))
 
 
 def _opened(messages: DataFrame, data_type: str) -> DataFrame:
@@ -70,7 +71,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     return (
         _opened(messages, "map<string, variant>")
         .where(F.col("entity").isin([entity.tag for entity in ENTITIES]))
-        .select("entity", "ingest_ts", F.inline(members(F.col("data"))).alias("field_name", "field"))
+        .select("*", F.inline(members(F.col("data"))).alias("field_name", "field"))
         .groupBy("entity", "field_name", json_type(F.col("field")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),

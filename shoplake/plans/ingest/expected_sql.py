@@ -15,7 +15,8 @@ def landed(entity: Entity) -> str:
     fields = ", ".join(json_field("data", name, kind) for name, kind in entity.fields.items())
     complete = " AND ".join(f"{name} IS NOT NULL" for name in entity.required)
     return f"""(
-        SELECT message_id, ingest_ts, entity, strftime(ingest_ts, '%Y%m%d%H') AS ingest_hour, {fields}
+        SELECT message_id, ingest_ts, entity, strftime(ingest_ts, '%Y%m%d%H') AS ingest_hour,
+               {fields}
         FROM {_ENVELOPES} WHERE entity = '{entity.tag}' AND {complete}
     )"""
 

@@ -40,7 +40,7 @@ def describe(messages: DataFrame) -> DataFrame:
 
     def by_tag(names: list[str], in_logs: str):
         choices = zip(ENTITIES, names, strict=True)
-        found = [F.when(tag == entity.tag, F.col(f"parsed.data.{name}")) for entity, name in choices]
+        found = [F.when(tag == e.tag, F.col(f"parsed.data.{name}")) for e, name in choices]
         return F.coalesce(*found, F.col(f"parsed.{in_logs}"))
 
     return messages.withColumn("parsed", once(F.from_json("value", struct_of(shape)))).select(

@@ -28,7 +28,9 @@ def stock_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stock_when_sold(sales, _inventory(spark, data_dir))
 
 
-def stock_cover(spark: SparkSession, data_dir: str, last_day: date = date(2024, 4, 21)) -> DataFrame:
+def stock_cover(
+    spark: SparkSession, data_dir: str, last_day: date = date(2024, 4, 21)
+) -> DataFrame:
     """Show how many days each product will last at the demand of the last four weeks."""
     sales = read_table(spark, data_dir, "warehouse_sales")
     return stock.days_of_cover(sales, _inventory(spark, data_dir), last_day)

@@ -16,7 +16,8 @@ from shoplake.sources.scratch import materialize
 def with_balance(changes: DataFrame, moment: str) -> DataFrame:
     """Net ``stock_count`` per product and moment, and add the ``balance`` after each moment."""
     net = changes.groupBy("product", moment).agg(F.sum("stock_count").alias("net_change"))
-    levels = along_timeline(net, ["product"], moment, {"balance": running_total(F.col("net_change"))})
+    balance = running_total(F.col("net_change"))
+    levels = along_timeline(net, ["product"], moment, {"balance": balance})
     return levels.withColumn("restock_needed", needs_restock(F.col("balance")))
 
 
@@ -49,12 +50,15 @@ def stock_when_sold(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every sale with its product's stock at that moment, and when the stock last changed."""
     kept = ("sale_id", "user_id", "product", "timestamp")
     stock = F.struct("balance", F.col("changed_at").alias("last_change_at")).alias("stock")
-    levels = running_balance(inventory).select("product", F.col("changed_at").alias("moment"), stock)
+    moment = F.col("changed_at").alias("moment")
+    levels = materialize(running_balance(inventory).select("product", moment, stock))
     sold = sales.select(*kept, once(parse_moment("timestamp")).alias("moment"))
-    return as_of_join(sold, materialize(levels), ["product"], "moment", "stock").select(*kept, "stock.*")
+    return as_of_join(sold, levels, ["product"], "moment", "stock").select(*kept, "stock.*")
 
 
-def days_of_cover(sales: DataFrame, inventory: DataFrame, last_day: date, days: int = 28) -> DataFrame:
+def days_of_cover(
+    sales: DataFrame, inventory: DataFrame, last_day: date, days: int = 28
+) -> DataFrame:
     """How long each product's stock lasts at the pace of the ``days`` ending on ``last_day``."""
     sale_date = parse_moment("timestamp").cast("date")
     recent = sale_date.between(last_day - timedelta(days=days - 1), last_day)

@@ -55,7 +55,7 @@ def repeat_purchase_chances(
 
     total, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
     if 0 < returned < total:
-        labelled = _with_features(examples).withColumn("label", F.col("bought_again").cast("double"))
+        labelled = _with_features(examples).withColumn("label", F.col("bought_again").cast("int"))
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
         buyers, chance = model.transform(_with_features(buyers)), vector_to_array("probability")[1]
     else:

@@ -13,7 +13,8 @@ from shoplake.sources.scratch import materialize
 
 def _baskets(sales: DataFrame) -> tuple[DataFrame, int]:
     """The contents of all baskets, and their number."""
-    contents = materialize(sales.select("user_id", "product").dropna().distinct().toDF("basket", "item"))
+    bought = sales.select("user_id", "product").dropna().distinct()
+    contents = materialize(bought.toDF("basket", "item"))
     return contents, contents.select("basket").distinct().count()
 
 
@@ -21,10 +22,11 @@ def copurchases(sales: DataFrame, min_buyers: int = 2) -> DataFrame:
     """Pairs of products with buyers in common; a ``lift`` above 1 is more than chance explains."""
     contents, buyers = _baskets(sales)
     singles, pairs = frequent_sets(contents, min_buyers, max_size=2)
+    singles = singles.select(F.get("items", 0), "baskets")
     pairs = pairs.select(F.get("items", 0), F.get("items", 1), "baskets")
     pairs = pairs.toDF("product_a", "product_b", "shared_buyers")
     for side in ("a", "b"):
-        alone = singles.select(F.get("items", 0), "baskets").toDF(f"product_{side}", f"buyers_{side}")
+        alone = singles.toDF(f"product_{side}", f"buyers_{side}")
         pairs = pairs.join(alone, f"product_{side}")
     by_chance = F.col("buyers_a").cast("double") * F.col("buyers_b")
     lift = (F.col("shared_buyers") * float(buyers) / by_chance).alias("lift")

@@ -48,7 +48,10 @@ def price_periods(sales: DataFrame) -> DataFrame:
         .groupBy("product", "day", "price")
         .count()
         .groupBy("product", "day")
-        .agg(F.max(F.struct("count", "price"))["price"].alias("price"), F.sum("count").alias("sales"))
+        .agg(
+            F.max(F.struct("count", "price"))["price"].alias("price"),
+            F.sum("count").alias("sales"),
+        )
     )
     calendar = Window.partitionBy("product").orderBy("day")
     return (
@@ -78,6 +81,7 @@ def spike_days(sales: DataFrame, days: int = 14, factor: int = 3, min_units: int
         .groupBy("product", F.col("day").alias("sale_date"))
         .agg(F.sum("quantity").alias("units"))
         .withColumns({"prior": prior, "age": age})
-        .where((units >= min_units) & (days * units > factor * F.col("prior")) & (F.col("age") >= days))
+        .where(F.col("age") >= days)
+        .where((units >= min_units) & (days * units > factor * F.col("prior")))
         .select("product", "sale_date", "units", (F.col("prior") / days).alias("prior_mean"))
     )

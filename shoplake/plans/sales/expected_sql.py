@@ -12,7 +12,8 @@ FROM (
     FROM warehouse_sales
 )
 GROUP BY GROUPING SETS (
-    (sale_month, sale_date, product), (sale_month, sale_date), (sale_month, product), (sale_month), ()
+    (sale_month, sale_date, product), (sale_month, sale_date), (sale_month, product),
+    (sale_month), ()
 )
 HAVING count(*) > 0
 """

@@ -86,7 +86,6 @@ def related_terms(
     words would come first.
     """
     views = timed(logs, "user_id").select("user_id", "moment", "page_views")
-    both_ways = F.array(F.array("typed", "viewed"), F.array("viewed", "typed"))
     pairs = materialize(
         with_last_search(views, logs, within)
         .where(F.col("keyword").isNotNull())
@@ -95,18 +94,25 @@ def related_terms(
         .groupBy("keyword", "viewed")
         .count()
         .select("viewed", "count", _words("keyword").alias("typed"))
-        .withColumn("pair", F.explode(both_ways))
-        .groupBy(F.get("pair", 0).alias("term"), F.get("pair", 1).alias("related_term"))
+        .groupBy("typed", "viewed")
         .agg(F.sum("count").alias("together"))
     )
     total = pairs.agg(F.sum("together")).first()[0] or 1
-    chances = pairs.groupBy("term").agg(F.sum("together") / total)
 
-    scored = pairs.where((F.col("together") > 1) & (F.col("term") != F.col("related_term")))
-    for side in ("term", "related_term"):
-        scored = join_on_key(scored, chances.toDF(side, f"{side}_chance"), [side], "inner")
+    scored = pairs.where((F.col("together") > 1) & (F.col("typed") != F.col("viewed")))
+    for side in ("typed", "viewed"):
+        chances = pairs.groupBy(side).agg((F.sum("together") / total).alias(f"{side}_chance"))
+        scored = join_on_key(scored, chances, [side], "inner")
     joint = (F.sqrt("together") - 1) ** 2 / total
-    score = F.log(joint / (F.col("term_chance") * F.col("related_term_chance"))) / -F.log(joint)
-    scored = scored.withColumn("score", score).where(F.col("score") > 0)
-    best = top_per_group(scored, ["term"], [F.desc("score"), "related_term"], count, "related_rank")
+    score = F.log(joint / (F.col("typed_chance") * F.col("viewed_chance"))) / -F.log(joint)
+
+    both_ways = F.array(F.array("typed", "viewed"), F.array("viewed", "typed"))
+    related = (
+        scored.where(score > 0)
+        .withColumn("pair", F.explode(both_ways))
+        .groupBy(F.get("pair", 0).alias("term"), F.get("pair", 1).alias("related_term"))
+        .agg(F.sum("together").alias("together"), F.max(score).alias("score"))
+    )
+    order = [F.desc("score"), "related_term"]
+    best = top_per_group(related, ["term"], order, count, "related_rank")
     return best.select("term", "related_rank", "related_term", "together", "score")

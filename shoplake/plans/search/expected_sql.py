@@ -63,7 +63,9 @@ lengths AS (SELECT DISTINCT log_id, dl FROM words), token_scores AS (
     ) AS score
     FROM (SELECT *, max(df) OVER (PARTITION BY field, token) AS token_df FROM hits)
     GROUP BY query_id, log_id, field, token
-), field_scores AS (SELECT query_id, log_id, field, sum(score) AS score FROM token_scores GROUP BY ALL)
+), field_scores AS (
+    SELECT query_id, log_id, field, sum(score) AS score FROM token_scores GROUP BY ALL
+)
 """
 
 _HIT_RANK = """row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, log_id)::INT

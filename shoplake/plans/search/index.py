@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.evaluation import once
 from shoplake.functions.text import term_counts, tokenize
-from shoplake.schemas import Fields, schema_of
+from shoplake.schemas import Fields
 from shoplake.sources.files import Folder
-from shoplake.sources.scratch import lookup_side, materialize
+from shoplake.sources.scratch import materialize
+from shoplake.sources.tables import read_parquet
 
 # tf counts the term in the log and dl all the log's tokens. One posting of each log is marked as
 # its first, which lets the logs be counted along with the terms.
@@ -83,7 +84,7 @@ class TermIndex(ABC):
 
     @abstractmethod
     def postings(self, terms: DataFrame) -> DataFrame:
-        """``term``, ``log_id``, ``tf`` and ``dl`` for the terms named in ``terms``.
+        """``term``, ``log_id``, ``tf`` and ``dl`` for the terms named in a ``lookup_side``.
 
         They are partitioned by log, never by term: field names occur in every log, so terms are
         badly skewed. Everything that is then added up per log needs no further shuffle.
@@ -95,14 +96,15 @@ class ScannedIndex(TermIndex):
 
     def __init__(self, messages: DataFrame):
         self._logs = _sized(messages)
-        present = self._logs.select("dl", F.posexplode(F.array_distinct("tokens")).alias("place", "term"))
+        distinct_terms = F.posexplode(F.array_distinct("tokens")).alias("place", "term")
+        present = self._logs.select("dl", distinct_terms)
         terms = materialize(term_statistics(present.withColumn("is_first", F.col("place") == 0)))
         super().__init__(terms, corpus_statistics(terms))
 
     def postings(self, terms: DataFrame) -> DataFrame:
         return (
             self._logs.select("log_id", "dl", F.explode("tokens").alias("term"))
-            .join(lookup_side(terms.select("term").distinct()), "term", "left_semi")
+            .join(terms, "term", "left_semi")
             .repartition("log_id")
             .groupBy("term", "log_id", "dl")
             .agg(F.count("*").alias("tf"))
@@ -127,20 +129,14 @@ class StoredIndex(TermIndex):
     @classmethod
     def open(cls, folder: Folder) -> "StoredIndex":
         parts = {"postings": POSTING, "terms": _TERM, "corpus": _CORPUS}
-        return cls(
-            *(
-                folder.spark.read.schema(schema_of(fields)).parquet((folder / name).path)
-                for name, fields in parts.items()
-            )
-        )
+        return cls(*(read_parquet(folder.spark, [folder / name], parts[name]) for name in parts))
 
     def postings(self, terms: DataFrame) -> DataFrame:
-        wanted = terms.select("term").distinct()
-        named = [row.term for row in wanted.limit(_PUSHED_DOWN_TERMS + 1).collect()]
+        named = [row.term for row in terms.select("term").distinct().take(_PUSHED_DOWN_TERMS + 1)]
         if len(named) <= _PUSHED_DOWN_TERMS:
             found = self.stored_postings.where(F.col("term").isin(named))
         else:
-            found = self.stored_postings.join(lookup_side(wanted), "term", "left_semi")
+            found = self.stored_postings.join(terms, "term", "left_semi")
         return found.repartition("log_id")
 
     def entries(self) -> DataFrame:

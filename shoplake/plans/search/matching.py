@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.log_fields import ingest_date
@@ -23,10 +23,15 @@ def requests_for(spark: SparkSession, texts: str | Iterable[str | None]) -> Data
 
 
 def query_tokens(requests: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
-    """One row per ``query_id`` and distinct lemmatised ``token``, with the query's ``token_count``."""
+    """One row per ``query_id`` and distinct lemmatised ``token``, with its ``token_count``."""
     words = requests.select("query_id", F.explode(tokenize(F.col("query_text"))).alias("token"))
-    tokens = lemmatizer.words(words, "token").distinct()
-    return tokens.withColumn("token_count", F.count("*").over(Window.partitionBy("query_id")))
+    return (
+        lemmatizer.words(words, "token")
+        .groupBy("query_id")
+        .agg(F.collect_set("token").alias("tokens"))
+        .select("query_id", F.explode("tokens"), F.size("tokens"))
+        .toDF("query_id", "token", "token_count")
+    )
 
 
 def fuzzy_terms(index: TermIndex, tokens: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def model_lemmatize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = messages.select(F.lit("log"), "log_id", "message").union(
         requests.select(F.lit("query"), "query_id", "query_text")
     )
-    return lemmatize_in_context(texts.toDF("source", "text_id", "text"), ["source", "text_id"], "text")
+    key = ["source", "text_id"]
+    return lemmatize_in_context(texts.toDF(*key, "text"), key, "text")
 
 
 def search_fuzzy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,9 @@ def search_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.hit_totals(_index(spark, data_dir), requests, _tokens(spark, data_dir))
 
 
-def search_hit_fields(spark: SparkSession, data_dir: str, text: str = "Safari, logout") -> DataFrame:
+def search_hit_fields(
+    spark: SparkSession, data_dir: str, text: str = "Safari, logout"
+) -> DataFrame:
     """Break the logs that have every word of ``text`` into fields and values."""
     messages = read_table(spark, data_dir, "log_messages")
     return documents.message_fields(documents.having_every_word(messages, text))

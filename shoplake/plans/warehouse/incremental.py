@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.merge import upsert_greatest
-from shoplake.plans.common import run_together
+from shoplake.functions.times import week_start
+from shoplake.operators.merge import greatest_per_key
+from shoplake.plans.common import run_together, stack
 from shoplake.plans.warehouse.store import PROVENANCE, Warehouse
 from shoplake.plans.warehouse.summaries import SUMMARIES, Summary
 from shoplake.schemas import ENTITIES, Entity
@@ -19,30 +20,28 @@ from shoplake.streaming.runner import CATCH_UP, start_batches
 _HASHED_PARTS = 16
 
 
-def _part(entity: Entity) -> Column:
-    """The part of the table in which a key lives: its date, if it has one, else a hash."""
+def part_of(entity: Entity) -> Column:
+    """The part of the table in which a key lives: the week of its time, if any, else a hash."""
     if entity.time_column not in entity.key:
         return F.pmod(F.xxhash64(entity.id_column), F.lit(_HASHED_PARTS))
-    day = F.regexp_extract(entity.time_column, r"\A20\d\d-[01]\d-[0-3]\d", 0)
-    return F.when(day != "", day).otherwise("undated")
+    day = F.regexp_extract(entity.time_column, r"\A20\d\d-\d\d-\d\d", 0).try_cast("date")
+    return F.coalesce(week_start(day).cast("string"), F.lit("undated"))
 
 
-def apply_changes(warehouse: Warehouse, entity: Entity, changes: DataFrame) -> None:
-    """Merge records so that each of their keys keeps one row, the one that arrived last.
+def load_new_records(zone: RawZone, warehouse: Warehouse, entity: Entity) -> None:
+    """Merge the files that have landed since the last load, which a checkpoint records.
 
-    ``changes`` has the entity's columns, ``ingest_ts`` and ``message_id``. Null keys are equal,
-    so order and repetition do not matter.
+    Every key of the table ends with one row, the one that arrived last. Null keys are equal, so
+    neither the order of loads nor a repeated load matters.
     """
-    merge = partial(upsert_greatest, key=entity.key, precedence=[*PROVENANCE, *entity.values])
-    with cached(changes):
-        warehouse.tables[entity.table].update(changes, merge, _part(entity))
-
+    table = warehouse.tables[entity.table]
 
-def load_new_records(zone: RawZone, warehouse: Warehouse, entity: Entity) -> None:
-    """Merge the files that have landed since the last load, which a checkpoint records."""
+    def keep_latest(stored: DataFrame, landed: DataFrame) -> DataFrame:
+        return greatest_per_key(stack([stored, landed]), entity.key, [*PROVENANCE, *entity.values])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_changes(warehouse, entity, batch.withColumn("message_id", F.lit(None).cast("bigint")))
+    def merge(landed: DataFrame, batch_id: int) -> None:
+        with cached(landed):
+            table.update(landed, keep_latest, part_of(entity))
 
     checkpoint = warehouse.root / "loaded" / entity.table
     start_batches(zone.read_new(entity), merge, checkpoint, CATCH_UP).awaitTermination()

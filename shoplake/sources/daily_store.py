@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from shoplake.schemas import Fields, schema_of
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import batch_writer
-from shoplake.sources.scratch import OBSOLETE_MARKER, release
+from shoplake.sources.scratch import release, unreleased
 from shoplake.sources.tables import empty_table
 
 _DAY_FIELDS: Fields = {"dataset": "string", "ingest_date": "date"}
-_DAYS = "dataset=*/ingest_date=*"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -43,14 +42,12 @@ class DailyStore:
 
     def days(self) -> list[StoredDay]:
         """The stored days, from folder names alone."""
-        dropped = self.root.glob(f"{_DAYS}/{OBSOLETE_MARKER}")
         days = []
-        for name in self.root.glob(_DAYS):
-            if f"{name}/{OBSOLETE_MARKER}" not in dropped:
-                dataset, day = (unquote(level.partition("=")[2]) for level in name.split("/"))
-                dataset = "" if dataset == _EMPTY_NAME else dataset
-                days.append(StoredDay(dataset, date.fromisoformat(day), name))
-        return sorted(days)
+        for name in unreleased(self.root, "dataset=*/ingest_date=*"):
+            dataset, day = (unquote(level.partition("=")[2]) for level in name.split("/"))
+            dataset = "" if dataset == _EMPTY_NAME else dataset
+            days.append(StoredDay(dataset, date.fromisoformat(day), name))
+        return days
 
     def read(self) -> DataFrame:
         """All stored days. A filter on ``dataset`` or ``ingest_date`` skips the other folders."""

@@ -5,6 +5,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The file with which Spark seals a finished write, and the writer option that insists on it.
+SUCCESS_MARKER = "_SUCCESS"
+WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A location that Spark can read and write, such as a local, HDFS or object-store path."""

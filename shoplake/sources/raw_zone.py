@@ -78,10 +78,10 @@ class RawZone:
             return
         plan = {name: files(count) for name, count in load}
         cores = self.root.spark.sparkContext.defaultParallelism
-        tasks = min(sum(plan.values()), max(cores, *plan.values()))
+        tasks = min(sum(plan.values()), max(2 * cores, *plan.values()))
         dealt = deal_into_files(records, folder, plan, F.xxhash64("message_id"), tasks)
         writer = batch_writer(dealt.drop("message_id"), batch_id, "entity", "ingest_hour")
-        writer.option("timestampNTZFormat", _MICROSECONDS).json(self.root.path, ignoreNullFields=True)
+        writer.option("timestampNTZFormat", _MICROSECONDS).json(self.root.path)
 
     def load(self, entity: Entity, records: DataFrame, period: int = MONTH) -> None:
         """Add archived records, with their ``ingest_ts``, all at once or not at all."""

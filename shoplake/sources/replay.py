@@ -39,7 +39,7 @@ def replay_in_order(
         streams.append(spark.readStream.schema(table.schema).parquet(f"{delivered.path}/*"))
 
     for number in range(batches):
-        moves = [(waiting / f"turn={number}", delivered / str(number)) for waiting, delivered in lanes]
+        moves = [(source / f"turn={number}", target / str(number)) for source, target in lanes]
         moves = [(source, target) for source, target in moves if source.exists()]
         for source, target in moves:
             source.move_to(target)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.sources.files import Folder
 
-BROADCAST_BYTES = 8 * 1024 * 1024
+BROADCAST_BYTES = 10 * 1024 * 1024
 OBSOLETE_MARKER = "_OBSOLETE"
 
 _OWN_FOLDER = f"shoplake-{uuid4().hex}"
@@ -53,6 +53,12 @@ def release(folder: Folder) -> None:
         folder.write_text(OBSOLETE_MARKER)
 
 
+def unreleased(folder: Folder, pattern: str) -> list[str]:
+    """The subfolders that match ``pattern`` and have not been given up, in order."""
+    marked = folder.glob(f"{pattern}/{OBSOLETE_MARKER}")
+    return sorted(folder.glob(pattern).keys() - {path.rpartition("/")[0] for path in marked})
+
+
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, cutting their lineage and fixing their size."""
     spark = rows.sparkSession
@@ -61,6 +67,16 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a job that never ends leaves no trail."""
+    folder = new_folder(rows.sparkSession, "step")
+    try:
+        yield materialize(rows, folder)
+    finally:
+        release(folder)
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Materialize the smaller side of a join, and broadcast it if its measured size allows.
 

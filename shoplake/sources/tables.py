@@ -30,6 +30,7 @@ TABLES: dict[str, Fields] = {
 
 TASK_BYTES = 128 * 1024 * 1024
 
+_WORTH_A_TASK_BYTES = 96 * 1024
 _MESSAGE_IDS = {"shop_messages": "message_id", "log_messages": "log_id"}
 
 
@@ -45,7 +46,7 @@ def batch_bytes(spark: SparkSession) -> int:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read a table with its fixed schema. Turn ``spread`` off if its messages are not parsed."""
     folder = table_folder(spark, data_dir, name)
-    rows = spark.read.schema(schema_of(TABLES[name])).parquet(folder.path)
+    rows = read_parquet(spark, [folder], TABLES[name])
     return _spread(rows, name, folder) if spread else rows
 
 
@@ -63,10 +64,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, name: str, folder: Folder) -> DataFrame:
-    """Share out messages that fit into one task, since parsing costs far more than reading."""
-    if name not in _MESSAGE_IDS or folder.size() > TASK_BYTES:
+    """Share out messages that one task would read alone, as parsing costs far more than reading.
+
+    A table of more than one task's worth is left as it is.
+    """
+    size = folder.size() if name in _MESSAGE_IDS else 0
+    tasks = min(size // _WORTH_A_TASK_BYTES, folder.spark.sparkContext.defaultParallelism)
+    if tasks < 2 or size > TASK_BYTES:
         return rows
-    return rows.repartition(folder.spark.sparkContext.defaultParallelism, _MESSAGE_IDS[name])
+    return rows.repartition(tasks, _MESSAGE_IDS[name])
+
+
+def read_parquet(spark: SparkSession, folders: Iterable[Folder], fields: Fields) -> DataFrame:
+    """The rows of any number of folders, even none, with a fixed schema."""
+    paths = [folder.path for folder in folders]
+    if not paths:
+        return empty_table(spark, fields)
+    return spark.read.schema(schema_of(fields)).parquet(*paths)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:

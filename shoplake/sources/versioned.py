@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from shoplake.schemas import Fields, schema_of
-from shoplake.sources.files import Folder
-from shoplake.sources.scratch import release
-from shoplake.sources.tables import empty_table
+from shoplake.schemas import Fields
+from shoplake.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Folder
+from shoplake.sources.scratch import release, unreleased
+from shoplake.sources.tables import empty_table, read_parquet
 
 _LABEL = r"[A-Za-z0-9_.-]*"
 _VERSION_FOLDER = re.compile(rf"v(\d+)-[0-9a-f]+-({_LABEL})")
@@ -44,14 +44,15 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        names = (path.split("/")[0] for path in self.folder.glob("v*/_SUCCESS"))
+        sealed = self.folder.glob(f"v*/{SUCCESS_MARKER}")
+        names = (n for n in unreleased(self.folder, "v*") if f"{n}/{SUCCESS_MARKER}" in sealed)
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, names))
         return sorted(Version(int(match[1]), match[2], match[0]) for match in matches)
 
     def create(self) -> None:
         """Make the table, as an empty version 0, unless it has content already."""
         if self.initial is None and not self.versions():
-            self._new_folder(0, "").write_text("_SUCCESS")
+            self._new_folder(0, "").write_text(SUCCESS_MARKER)
 
     def last_written_as(self, label: str) -> bool:
         return bool(label) and any(version.label == label for version in self.versions()[-1:])
@@ -72,13 +73,12 @@ class VersionedTable:
 
     def read_folders(self, names: Iterable[str], origin: str | None = None) -> DataFrame:
         """The rows of some of the table's folders; ``origin`` names a column for the folder."""
-        paths = [(self.folder / name).path for name in names]
-        if paths:
-            rows = self.folder.spark.read.schema(schema_of(self.fields)).parquet(*paths)
-            name = F.regexp_extract("_metadata.file_path", _FOLDER_IN_PATH, 1)
-        else:
-            rows, name = empty_table(self.folder.spark, self.fields), F.lit("")
-        return rows.withColumn(origin, name) if origin else rows
+        folders = [self.folder / name for name in names]
+        rows = read_parquet(self.folder.spark, folders, self.fields)
+        if origin is None:
+            return rows
+        path = F.col("_metadata.file_path") if folders else F.lit("")
+        return rows.withColumn(origin, F.regexp_extract(path, _FOLDER_IN_PATH, 1))
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content. They may derive from the table itself."""
@@ -122,7 +122,7 @@ class VersionedTable:
         unused_versions = [version.name for version in history if version.name not in in_use]
         unused_parts = [
             name
-            for name in self.folder.glob("v*/part=*")
+            for name in unreleased(self.folder, "v*/part=*")
             if name.split("/")[0] in in_use and name not in needed
         ]
         for name in (*unused_versions, *unused_parts):
@@ -148,5 +148,4 @@ class VersionedTable:
 
     def _save(self, writer: DataFrameWriter, label: str) -> None:
         number = max((version.number for version in self.versions()), default=0) + 1
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(self._new_folder(number, label).path)
+        writer.options(**WRITE_SUCCESS_MARKER).parquet(self._new_folder(number, label).path)

@@ -5,42 +5,53 @@ join forms every pair within a key. A job that needs neither can treat its state
 and use the batch operators that split hot keys.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplake.schemas import Fields
-from shoplake.sources.files import Folder
-from shoplake.sources.layout import BatchOutput
-from shoplake.sources.scratch import cached
-from shoplake.sources.versioned import VersionedTable
+from shoplake.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Folder
+from shoplake.sources.scratch import materialized, release
+from shoplake.sources.tables import read_parquet
 
 
 class CarriedRows:
-    """The output of a stream job so far, and the rows that it has yet to settle."""
-
-    def __init__(self, folder: Folder, fields: Fields):
-        self._settled = BatchOutput(folder / "settled", fields)
-        self._carried = VersionedTable(folder / "carried", fields)
-
-    def advance(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> None:
-        """Run ``step`` on the carried rows; it gives new rows with a boolean ``settled``.
-
-        Settled rows are appended to the output and the others are carried on. The output is
-        written first, so a batch that is delivered again either finds its work complete, or
-        repeats it from the same state.
-        """
-        label = f"batch-{batch_id}"
-        if self._carried.last_written_as(label):
+    """The output of a stream job so far, and the rows that it has yet to settle.
+
+    ``step`` gets a batch's rows together with the carried ones, and gives rows with a boolean
+    ``settled``. Settled rows join the output, and the others are carried to the next batch. Both go
+    into one new folder that counts once it is complete, so they agree wherever the job stops.
+    """
+
+    def __init__(self, folder: Folder, fields: Fields, step: Callable[[DataFrame], DataFrame]):
+        self.folder = folder
+        self.fields = fields
+        self.step = step
+
+    def advance(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch. One that comes again is skipped if complete, and else repeated."""
+        done = self._batches()
+        if batch_id in done:
             return
-        with cached(step(self.carried())) as rows:
-            self._settled.append(rows.where("settled"), batch_id)
-            self._carried.overwrite(rows.where(~F.col("settled")), label)
-        self._carried.release_history()
+        attempt = self.folder / f"batch-{batch_id}-{uuid4().hex[:8]}"
+        with materialized(batch.unionByName(self.carried().select(*batch.columns))) as rows:
+            writer = self.step(rows).select(*self.fields, "settled").write.partitionBy("settled")
+            writer.options(**WRITE_SUCCESS_MARKER).parquet(attempt.path)
+        if batch_id - 2 in done:
+            release(self.folder / done[batch_id - 2] / "settled=false")
 
     def settled(self) -> DataFrame:
-        return self._settled.read()
+        return self._read("settled=true", self._batches().values())
 
     def carried(self) -> DataFrame:
-        return self._carried.read()
+        done = self._batches()
+        return self._read("settled=false", [done[max(done)]] if done else [])
+
+    def _batches(self) -> dict[int, str]:
+        names = (path.split("/")[0] for path in self.folder.glob(f"batch-*/{SUCCESS_MARKER}"))
+        return {int(name.split("-")[1]): name for name in names}
+
+    def _read(self, part: str, batches: Iterable[str]) -> DataFrame:
+        folders = (self.folder / name / part for name in batches)
+        return read_parquet(self.folder.spark, filter(Folder.exists, folders), self.fields)

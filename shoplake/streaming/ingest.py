@@ -32,7 +32,8 @@ def start_business_ingest(
         with cached(decoded):
             zone.land(envelopes.accepted(decoded), batch_id, files)
             if quarantine:
-                BatchOutput(quarantine, envelopes.REJECT).append(envelopes.rejected(decoded), batch_id)
+                rejects = BatchOutput(quarantine, envelopes.REJECT)
+                rejects.append(envelopes.rejected(decoded), batch_id)
 
     only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("value"))
     decoded = envelopes.decode(messages).withColumn("value", only_if_rejected)

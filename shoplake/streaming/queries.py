@@ -38,7 +38,10 @@ def _caught_up(job, stream: DataFrame) -> DataFrame:
 
 def _replayed(job, spark: SparkSession, data_dir: str, **columns: list[str]) -> DataFrame:
     """Run a job that needs its input in order of arrival over some columns of the named tables."""
-    tables = [read_table(spark, data_dir, name).select("ingest_ts", *columns[name]) for name in columns]
+    tables = [
+        read_table(spark, data_dir, name).select("ingest_ts", *needed)
+        for name, needed in columns.items()
+    ]
     size = sum(table_folder(spark, data_dir, name).size() for name in columns)
     batches = max(_MIN_REPLAY_BATCHES, math.ceil(size / batch_bytes(spark)))
     replay_in_order(tables, partial(job.start, trigger=CATCH_UP), batches)
@@ -61,7 +64,8 @@ def log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = LogStore(root / "logs")
     messages = stream_table(spark, data_dir, "log_messages")
     start_log_ingest(messages, store, root / "checkpoint", CATCH_UP).awaitTermination()
-    return store.read().select(["ingest_date" if name == "ingest_ts" else name for name in STORED_LOG])
+    columns = ["ingest_date" if name == "ingest_ts" else name for name in STORED_LOG]
+    return store.read().select(*columns)
 
 
 def stream_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:

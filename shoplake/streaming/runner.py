@@ -23,15 +23,6 @@ def every(interval: str) -> Trigger:
 
 KEEP_RUNNING = every("10 seconds")
 
-# State lives on disk instead of the heap, and sessions of a busy key merge before the shuffle.
-_STATEFUL_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 def start_batches(
     stream: DataFrame,
@@ -55,14 +46,14 @@ def start_batches(
 
 
 @contextmanager
-def stateful_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stateful query that is started in the block, unless the session has its own.
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to a query that is started in the block, unless the session has its own.
 
     A query copies the session's settings when it starts, so they are taken back afterwards.
     """
-    added = [name for name in _STATEFUL_SETTINGS if spark.conf.get(name, None) is None]
+    added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, _STATEFUL_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -11,20 +11,29 @@ from shoplake.functions.times import hour_start, week_start
 from shoplake.operators.merge import upsert_greatest
 from shoplake.plans.common import timed
 from shoplake.plans.ingest import envelopes
-from shoplake.plans.warehouse.incremental import apply_changes
-from shoplake.plans.warehouse.store import Warehouse
+from shoplake.plans.warehouse.incremental import part_of
+from shoplake.plans.warehouse.store import PROVENANCE, Warehouse
 from shoplake.schemas import SALES, USERS, Entity
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchOutput
 from shoplake.sources.scratch import cached
 from shoplake.sources.versioned import VersionedTable
-from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches, stateful_defaults
+from shoplake.streaming.runner import KEEP_RUNNING, Trigger, default_settings, start_batches
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class FirstArrivals:
     """Pass each key of an entity on once, in the batch in which it first arrives.
 
-    Repeats may come any time later, so keys are remembered for good and nothing counts as late.
+    Repeats may come any time later, so nothing counts as late and keys are remembered for good,
+    in RocksDB rather than on the heap.
     """
 
     def __init__(self, folder: Folder, entity: Entity = SALES):
@@ -46,7 +55,7 @@ class FirstArrivals:
             .where("is_new")
             .select(*self.entity.key, "earliest.*")
         )
-        with stateful_defaults(records.sparkSession):
+        with default_settings(records.sparkSession, _STATE_ON_DISK):
             checkpoint = self.folder / "checkpoint"
             return start_batches(new_keys, self.output.append, checkpoint, trigger, "update")
 
@@ -74,8 +83,7 @@ class HourlyRevenue:
             .groupBy(hour_start(F.col("moment")).alias("hour_start"), "product")
             .agg(*sale_totals())
         )
-        with stateful_defaults(messages.sparkSession):
-            return start_batches(totals, self._store, self.folder / "checkpoint", trigger, "update")
+        return start_batches(totals, self._store, self.folder / "checkpoint", trigger, "update")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         # Counts only grow, so the row with the greater count is the newer one.
@@ -99,11 +107,15 @@ class UserUpserts:
 
     def start(self, messages: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         users = envelopes.accepted(envelopes.decode(messages), [USERS])
-        return start_batches(users, self._merge, self.warehouse.root / "streamed" / USERS.table, trigger)
+        checkpoint = self.warehouse.root / "streamed" / USERS.table
+        return start_batches(users, self._merge, checkpoint, trigger)
 
     def _merge(self, users: DataFrame, batch_id: int) -> None:
-        apply_changes(self.warehouse, USERS, users)
-        self.warehouse.tables[USERS.table].release_history()
+        table = self.warehouse.tables[USERS.table]
+        merge = partial(upsert_greatest, key=USERS.key, precedence=[*PROVENANCE, *USERS.values])
+        with cached(users):
+            table.update(users, merge, part_of(USERS))
+        table.release_history()
 
     def result(self) -> DataFrame:
         return self.warehouse.read(USERS.table)

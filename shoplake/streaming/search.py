@@ -55,7 +55,8 @@ class TrendingKeywords:
             .select(F.explode(F.array(*starts)).alias("window_start"), "keyword", "searches")
         )
         with cached(windowed):
-            self.counts.update(windowed, add, F.col("window_start").cast("date"), f"batch-{batch_id}")
+            day = F.col("window_start").cast("date")
+            self.counts.update(windowed, add, day, label=f"batch-{batch_id}")
         self.counts.release_history()
 
     def result(self, count: int = 3) -> DataFrame:

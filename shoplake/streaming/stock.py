@@ -1,12 +1,12 @@
 """Restock alerts as stock changes arrive."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.functions.times import moment_literal
 from shoplake.plans.common import stack
 from shoplake.plans.inventory.stock import crosses_threshold, with_balance
 from shoplake.sources.files import Folder
@@ -31,14 +31,12 @@ class RestockAlerts:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self.rows = CarriedRows(folder, {**_ALERT, "net_change": "bigint"})
+        self.rows = CarriedRows(folder, {**_ALERT, "net_change": "bigint"}, _apply)
 
-    def start(self, changes: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.rows.advance(batch_id, partial(_apply, batch))
-
-        changes = changes.select("product", "ingest_ts", "stock_count").dropna()
-        return start_batches(changes, handle, self.folder / "checkpoint", trigger)
+    def start(self, records: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
+        change = F.col("stock_count").alias("net_change")
+        changes = records.select("product", "ingest_ts", change).dropna()
+        return start_batches(changes, self.rows.advance, self.folder / "checkpoint", trigger)
 
     def result(self) -> DataFrame:
         """All alerts, taking the latest moment to be over."""
@@ -46,11 +44,11 @@ class RestockAlerts:
         return stack([self.rows.settled(), held_back]).select(*_ALERT)
 
 
-def _apply(batch: DataFrame, carried: DataFrame) -> DataFrame:
-    changes = batch.union(carried.select("product", "ingest_ts", "net_change"))
+def _apply(rows: DataFrame) -> DataFrame:
+    changes = rows.withColumnRenamed("net_change", "stock_count")
     moment = F.col("ingest_ts")
-    opening = F.lit(datetime.min.isoformat()).cast("timestamp_ntz")
-    latest = F.lit(changes.agg(F.max(moment).cast("string")).first()[0]).cast("timestamp_ntz")
+    opening = moment_literal(datetime.min)
+    latest = moment_literal(changes.agg(F.max(moment)).first()[0])
 
     is_over = moment < latest
     levels = with_balance(changes, "ingest_ts").withColumn("settled", is_over)
@@ -59,4 +57,5 @@ def _apply(batch: DataFrame, carried: DataFrame) -> DataFrame:
         .groupBy("product", opening.alias("ingest_ts"), F.lit(False).alias("settled"))
         .agg(F.sum("stock_count").alias("net_change"))
     )
-    return stack([levels.where(~is_over | ((moment > opening) & crosses_threshold())), opening_balances])
+    is_alert = (moment > opening) & crosses_threshold()
+    return stack([levels.where(is_alert | ~is_over), opening_balances])

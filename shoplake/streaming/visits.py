@@ -1,21 +1,23 @@
 """Streams that follow visitors: their visits, and whether their checkouts become sales."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.log_fields import is_event
-from shoplake.functions.times import interval, to_instant
+from shoplake.functions.times import interval, moment_literal, to_instant
 from shoplake.operators.timeline import as_of_join
 from shoplake.plans.common import stack
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchOutput
 from shoplake.sources.tables import empty_table
 from shoplake.streaming.carried import CarriedRows
-from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches, stateful_defaults
+from shoplake.streaming.runner import KEEP_RUNNING, Trigger, default_settings, start_batches
+
+# The logs of a busy gateway are merged into visits before the shuffle, not only after it.
+_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 class LiveVisits:
@@ -50,7 +52,7 @@ class LiveVisits:
             .drop("session_window")
             .toDF(*self._VISIT)
         )
-        with stateful_defaults(logs.sparkSession):
+        with default_settings(logs.sparkSession, _MERGE_EARLY):
             return start_batches(visits, self.closed.append, self.folder / "checkpoint", trigger)
 
     def open_visits(self) -> DataFrame:
@@ -84,24 +86,20 @@ class CheckoutConfirmations:
     def __init__(self, folder: Folder, patience: timedelta = timedelta(minutes=30)):
         self.folder = folder
         self.patience = patience
-        self.rows = CarriedRows(folder, self._CHECKOUT)
+        self.rows = CarriedRows(folder, self._CHECKOUT, self._match)
 
     def start(
         self, logs: DataFrame, sales: DataFrame, trigger: Trigger = KEEP_RUNNING
     ) -> StreamingQuery:
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.rows.advance(batch_id, partial(self._match, batch))
-
         # On the combined stream, the rows without a log_id are the sales.
         checkouts = logs.where(is_event("checkout")).select("log_id", "user_id", "ingest_ts")
         both = stack([checkouts, sales.select("user_id", "ingest_ts")])
-        return start_batches(both, handle, self.folder / "checkpoint", trigger)
+        return start_batches(both, self.rows.advance, self.folder / "checkpoint", trigger)
 
-    def _match(self, batch: DataFrame, carried: DataFrame) -> DataFrame:
-        events = batch.union(carried.drop("confirmed_at"))
+    def _match(self, events: DataFrame) -> DataFrame:
         moment, is_sale = F.col("ingest_ts"), F.col("log_id").isNull()
-        progress = events.agg(*[F.max(F.when(kind, moment)).cast("string") for kind in (~is_sale, is_sale)])
-        logs_until, sales_until = (F.lit(time).cast("timestamp_ntz") for time in progress.first())
+        progress = events.agg(F.max(F.when(~is_sale, moment)), F.max(F.when(is_sale, moment)))
+        logs_until, sales_until = map(moment_literal, progress.first())
 
         sales = events.where(is_sale).select("user_id", moment, moment.alias("next_sale"))
         next_sale, deadline = F.col("next_sale"), moment + interval(self.patience)

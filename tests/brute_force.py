@@ -28,7 +28,7 @@ def merged_groups(linked: Iterable[Iterable[Hashable]]) -> set[frozenset]:
 def shortest_routes(edges: set[tuple], root: Hashable) -> dict[Hashable, tuple]:
     """The depth and least parent of every reachable node."""
     routes, depth = {root: (0, None)}, 0
-    while steps := sorted(((a, b) for a, b in edges if a in routes and b not in routes), reverse=True):
+    while steps := sorted((a, b) for a, b in edges if a in routes and b not in routes)[::-1]:
         depth += 1
         routes |= {b: (depth, a) for a, b in steps}
     return routes

@@ -9,7 +9,8 @@ def test_only_one_whole_json_object_parses(spark):
     not_objects = [None, "", "null", "42", '"a"', '[{"a": 1}]', '{"a": 1', '{"a": "x", "b": ']
     not_objects += ['{"a": 1}}', '{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1}]}', '{"a": 1,}']
     not_objects += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"b": "\\x"}']
-    parsed = evaluate(spark, lambda text: parse_object(text, "struct<a bigint, b string>"), not_objects)
+    shape = "struct<a bigint, b string>"
+    parsed = evaluate(spark, lambda text: parse_object(text, shape), not_objects)
     assert parsed == [None] * len(not_objects)
 
 

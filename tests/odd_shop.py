@@ -26,6 +26,8 @@ ARROW_TYPES = {
 USER_IDS = ["guest"] * 16 + [f"u{n}" for n in range(26)] + [None, "", "U1", "u1 ", "é", "𐐨"]
 PRODUCTS = ["Red Lipstick"] * 4 + ["red lipstick", " Red Lipstick", "Nail Polish", "BB Crème"]
 PRODUCTS += ["Mascara", "Brush", "Blush", "", None]
+PRICES = [None, 0.0, 9.99, 10.5, -1.25]
+NOTE = "foundation ratings rating"
 BAD_TIMES = [None, "", "n/a", "2024-02-30T10:00:00", "2024-03-01", "2024-03-01T24:00:00"]
 BAD_TIMES += ["2024-03-01T10:00:00Z", "2024-03-01T10:00:00.1234567", "2024-03-01T10:00:00\n"]
 TYPED = ["lipstick", "LIPSTICKS", " lipstick ", "red lipstik", "nial polish", "bb", "crèmes bb"]
@@ -40,6 +42,7 @@ BAD_LOCATIONS += [["91", "0"], [None, "1", "Nowhere"], ["-90", "180."]]
 PAGES = ["home"] * 3 + ["Home", "cart", "shop/lipstick", "shop/mascara", "", None]
 # The second day holds the hour that New York's clocks skip.
 DAYS = ["2024-01-31", "2024-03-10", "2024-03-11", "2024-03-25", "2024-04-19", "2024-04-21"]
+CAMPAIGN = ["2024-03-10", "2024-05-01", "2024-05-02"]
 
 REQUESTS = ["Lipsticks, Paris", "safari logout", "nial polsih", "bb bb", "fuondatoin", "CRÈMES"]
 REQUESTS += ["searched", "ratings", "10.0.0.1", "립스틱", "zzzz", " ,; ", "", None]
@@ -55,12 +58,12 @@ class OddShop:
     def sometimes(self, chance: float) -> bool:
         return self.random.random() < chance
 
-    def moment(self) -> datetime:
+    def moment(self, days: list[str] = DAYS) -> datetime:
         after_midnight = timedelta(
             minutes=self.pick([0, 1, 30, 60, 120, 150, 1410]),
             microseconds=self.pick([0, 0, 0, 1, 500_000]),
         )
-        return datetime.fromisoformat(self.pick(DAYS)) + after_midnight
+        return datetime.fromisoformat(self.pick(days)) + after_midnight
 
     def time_text(self) -> str | None:
         if self.sometimes(0.1):
@@ -74,7 +77,7 @@ class OddShop:
         user_id = self.pick(["guest", None] if repeats_key else USER_IDS)
         product, count = self.pick(PRODUCTS), self.pick([None, -5, -1, 0, 1, 2, 3])
         values = {
-            SALES: (record_id, user_id, self.pick([None, 0.0, 9.99, 10.5, -1.25]), product, count, time),
+            SALES: (record_id, user_id, self.pick(PRICES), product, count, time),
             INVENTORY: (record_id, product, count, time),
             USERS: (
                 user_id,
@@ -106,7 +109,7 @@ class OddShop:
 
     def mistyped(self, fields: dict) -> dict:
         if self.sometimes(0.3):
-            wrong = ["3", "NaN", "[1]", 2.5, 2.0, 2**63, True, None, [], "foundation ratings rating"]
+            wrong = ["3", "NaN", "[1]", 2.5, 2.0, 2**63, True, None, [], NOTE]
             fields[self.pick([*fields, "note", "Price"])] = self.pick(wrong)
         return {name: value for name, value in fields.items() if not self.sometimes(0.03)}
 
@@ -128,7 +131,8 @@ class OddShop:
     def tables(self) -> dict[str, list[dict]]:
         tables = {
             "shop_messages": [
-                {"message_id": n, "value": self.message(self.envelope())} for n in range(400)
+                {"message_id": n, "ingest_ts": self.moment(CAMPAIGN), "value": self.message(sent)}
+                for n, sent in enumerate(self.envelope() for _ in range(400))
             ],
             "log_messages": [
                 {"log_id": n - 9, "message": self.message(self.mistyped(self.log()))}
@@ -143,9 +147,11 @@ class OddShop:
         }
         for zone in ("raw", "warehouse"):
             for entity, size in ((SALES, 500), (INVENTORY, 250), (USERS, 50)):
-                tables[f"{zone}_{entity.table}"] = [self.record(entity) for _ in range(size)] + [{}, {}]
+                records = [self.record(entity) for _ in range(size)]
+                tables[f"{zone}_{entity.table}"] = [*records, {}, {}]
         for price in (float("nan"), float("inf")):
-            tables["raw_sales"].append({"sale_id": "x", "price": price, "product": "Gold", "quantity": 1})
+            priceless = {"sale_id": "x", "price": price, "product": "Gold", "quantity": 1}
+            tables["raw_sales"].append(priceless)
         tables["site_logs"][0]["session_duration"] = float("nan")
         return tables
 
@@ -153,7 +159,8 @@ class OddShop:
 def write_tables(directory: Path, tables: dict[str, list[dict]]) -> Path:
     for name, fields in TABLES.items():
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in fields.items()})
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), directory / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, directory / f"{name}.parquet")
     return directory
 
 

@@ -12,21 +12,24 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     random = Random(6)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)]
     edges += [tuple(random.sample(range(2000, 2200), 2)) for _ in range(110)] * 2
-    labelled = connected_components(table(spark, [*edges, (9999, 9999)], source="int", target="int"))
+    with_a_loop = table(spark, [*edges, (9999, 9999)], source="int", target="int")
+    labelled = connected_components(with_a_loop)
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in rows_of(found)) == sorted(map(sorted, merged_groups(edges)))
 
 
 def test_breadth_first_has_no_depth_limit_and_follows_direction(spark):
     edges = {(n, n + 1) for n in range(18)} | {(5, 0), (3, 3), (0, 50), (50, 2), (60, 0)}
-    found = breadth_first(table(spark, edges, source="int", target="int"), table(spark, [(0,)], node="int"))
+    root = table(spark, [(0,)], node="int")
+    found = breadth_first(table(spark, edges, source="int", target="int"), root)
     assert_same_rows(found, [(node, *route) for node, route in shortest_routes(edges, 0).items()])
 
 
 def test_page_rank_with_a_trap_dead_ends_a_reload_and_an_island(spark):
     weights = {(0, n): n for n in range(1, 30)} | {(1, 2): 1, (2, 1): 1, (3, 3): 4, (3, 0): 1}
     nodes = list(range(31))
-    edges = table(spark, [(*e, w) for e, w in weights.items()], source="int", target="int", weight="int")
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = table(spark, rows, source="int", target="int", weight="int")
     scores = dict(rows_of(page_rank(table(spark, zip(nodes), node="int"), edges)))
     assert scores == pytest.approx(stationary_scores(nodes, weights), rel=1e-3)
     assert sum(scores.values()) == pytest.approx(1)

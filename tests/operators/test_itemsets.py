@@ -15,7 +15,7 @@ def test_counts_equal_those_of_listing_every_subset(spark, min_baskets):
     random = Random(7)
     baskets = [sorted(random.sample(range(9), random.randint(1, 6))) for _ in range(150)]
     baskets += [list(range(14))] * 3 + [[10, 11, 12]] + [[1, 2, 3]] * 60
-    counts = Counter(s for items in baskets for size in (1, 2, 3) for s in combinations(items, size))
+    counts = Counter(s for items in baskets for n in (1, 2, 3) for s in combinations(items, n))
     rows = [(n, item) for n, items in enumerate(baskets) for item in items]
     found = frequent_sets(table(spark, rows, basket="int", item="int"), min_baskets, max_size=3)
     assert_same_rows(stack(found), [(list(s), n) for s, n in counts.items() if n >= min_baskets])

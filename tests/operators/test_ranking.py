@@ -9,19 +9,20 @@ from tests.support import assert_same_rows, plan_of, rows_of, table
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(0, 100, 1, 4).withColumn("parity", F.col("id") % 2)
     best = top_per_group(rows, ["parity"], [F.desc("id")], 2, "rank")
-    assert "Partial" in next(line for line in plan_of(best).splitlines()[::-1] if "GroupLimit" in line)
+    assert "WindowGroupLimit" in plan_of(best).partition("Exchange")[2]
     assert_same_rows(best, [(99, 1, 1), (97, 1, 2), (98, 0, 1), (96, 0, 2)])
 
 
 def test_order_statistics_equal_those_of_a_sorted_list(spark):
     random = Random(1)
     groups = {
-        "wide": [random.choice([-1, 1]) * random.randrange(10 ** random.randrange(18)) for _ in range(500)],
+        "wide": [random.randint(-(10**digits), 10**digits) for digits in [*range(18)] * 30],
         "one band": [2**62 + random.randrange(50) for _ in range(200)],
         "tied": [7] * 40 + [0, 8],
         "single": [3],
     }
-    rows = table(spark, [(k, v) for k, values in groups.items() for v in values], k="string", v="bigint")
+    listed = [(name, value) for name, values in groups.items() for value in values]
+    rows = table(spark, listed, k="string", v="bigint")
     picked = order_statistics(rows, ["k"], "v", lambda size: [F.lit(1), F.ceil(size / 3), size])
     assert dict(rows_of(picked)) == {
         name: [min(values), sorted(values)[(len(values) - 1) // 3], max(values)]
@@ -31,7 +32,8 @@ def test_order_statistics_equal_those_of_a_sorted_list(spark):
 
 def test_numbering_equals_a_global_sort(spark):
     random = Random(2)
-    rows = [(n, random.choice([0, 5, 10**6, 10**6 + 1, random.randrange(10**5)])) for n in range(300)]
+    tied = [0, 5, 10**6, 10**6 + 1]
+    rows = [(n, random.choice([*tied, random.randrange(10**5)])) for n in range(300)]
     ordered = sorted(rows, key=lambda row: (-row[1], row[0]))
     result = numbered(table(spark, rows, id="int", v="int"), "v", "id", "place")
     assert_same_rows(result, [(*row, place) for place, row in enumerate(ordered, 1)])

@@ -18,7 +18,8 @@ def test_only_the_hot_key_is_found(spark):
 
 def test_shares_treat_null_as_a_key(spark):
     rows = table(spark, [("a", 1), ("a", 3), (None, 2)], key="string", amount="int")
-    assert_same_rows(with_share(rows, ["key"], "amount"), [("a", 1, 0.25), ("a", 3, 0.75), (None, 2, 1.0)])
+    shares = with_share(rows, ["key"], "amount")
+    assert_same_rows(shares, [("a", 1, 0.25), ("a", 3, 0.75), (None, 2, 1.0)])
 
 
 def test_a_join_with_an_aggregate_is_split_on_its_hot_key(spark):

@@ -4,7 +4,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators.timeline import along_timeline, as_of_join, following, previous, running_total
+from shoplake.operators.timeline import (
+    along_timeline,
+    as_of_join,
+    following,
+    previous,
+    running_total,
+)
 from tests.support import assert_same_rows, table
 
 START = datetime(2024, 3, 10)
@@ -33,7 +39,8 @@ def test_measures_are_the_same_however_timelines_are_cut(spark, split):
     for key, at, own in rows:
         earlier = [v for k, t, v in rows if k == key and t < at and v]
         later = [v for k, t, v in rows if k == key and t > at and v]
-        expected.append((key, at, own, sum(earlier) + (own or 0), [None, *earlier][-1], [*later, None][0]))
+        total = sum(earlier) + (own or 0)
+        expected.append((key, at, own, total, [None, *earlier][-1], [*later, None][0]))
     result = along_timeline(events(spark, rows), ["key"], "at", measures, split=F.expr(split))
     assert_same_rows(result, expected)
 
@@ -57,7 +64,8 @@ def test_as_of_join_equals_a_search_through_all_pairs(spark, forward, crowded_ro
 
     def some(count):
         moments = [None, *(START + timedelta(minutes=7 * n) for n in range(40))]
-        return [(random.choice(["a", "a", "b", None]), random.choice(moments), n) for n in range(count)]
+        keys = ["a", "a", "b", None]
+        return [(random.choice(keys), random.choice(moments), n) for n in range(count)]
 
     left, right = [*some(6_000), ("c", START, -1)], some(50)
 

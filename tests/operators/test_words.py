@@ -28,7 +28,8 @@ def test_fuzzy_join_finds_what_comparing_all_pairs_finds(spark):
         for term in terms
         if (distance := alignment_distance(token, term)) <= (len(token) > 2) + (len(token) > 5)
     ]
-    matches = fuzzy_join(table(spark, zip(tokens), token="string"), table(spark, zip(terms), term="string"))
+    sides = table(spark, zip(tokens), token="string"), table(spark, zip(terms), term="string")
+    matches = fuzzy_join(*sides)
     assert_same_rows(matches.select("token", "term", "distance"), expected)
 
 

@@ -10,7 +10,8 @@ from shoplake.plans.clickstream.store import LogStore
 from tests.brute_force import shortest_routes, stationary_scores
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
-PAGES = "SELECT DISTINCT page FROM (SELECT unnest(page_views) AS page FROM site_logs) WHERE page <> ''"
+VIEWS = "SELECT * FROM (SELECT unnest(page_views) AS page FROM site_logs) WHERE page <> ''"
+PAGES = f"SELECT DISTINCT page FROM ({VIEWS})"
 
 EXPECTED = {
     queries.log_filter: expected_sql.LIPSTICK_SEARCHES_IN_CHROME,
@@ -37,7 +38,7 @@ def test_result_matches_sql(shop, query):
 @pytest.fixture
 def store(spark, folder):
     logs = [
-        (1, "logstash-web", "2024-01-27", "lipstick", "Chrome/58 Safari/535", ["59.3", "18", "Rav", "SE"]),
+        (1, "logstash-web", "2024-01-27", "lipstick", "Chrome Safari", ["59.3", "18", "Rav", "SE"]),
         (2, "logstash-web", "2024-01-28", "LIPSTICK", "chrome/60.0", ["n/a", "2.35", None, "FR"]),
         (3, "old-logstash-web", "2024-01-01", "lipstick", "CHROME/60.0", ["1", "2"]),
         (4, "Logstash-web", "2024-01-01", "bb", "Firefox/99.0", None),
@@ -126,14 +127,16 @@ def test_click_depths_are_the_shortest_routes(shop):
 def test_visitor_estimates_are_close(varied_shop):
     exact = varied_shop.sql(
         """
-        SELECT period.grain, period.start, count(*), count(DISTINCT user_id), count(DISTINCT ip_address)
+        SELECT period.*, count(*), count(DISTINCT user_id), count(DISTINCT ip_address)
         FROM site_logs, LATERAL (
-            VALUES ('day', ingest_ts::DATE), ('week', date_trunc('week', ingest_ts)::DATE), ('total', NULL)
+            VALUES ('day', ingest_ts::DATE), ('week', date_trunc('week', ingest_ts)::DATE),
+                   ('total', NULL)
         ) AS period(grain, start)
         GROUP BY ALL
         """
     )
-    estimated = {row[:3]: row[3:] for row in rows_of(varied_shop.run(queries.approx_distinct_visitors))}
+    rows = rows_of(varied_shop.run(queries.approx_distinct_visitors))
+    estimated = {row[:3]: row[3:] for row in rows}
     assert estimated == {row[:3]: pytest.approx(row[3:], rel=0.03) for row in exact}
 
 
@@ -164,7 +167,7 @@ def assert_frequent_pages(estimated, views):
 
 
 def test_frequent_pages_are_found(varied_shop):
-    views = Counter(page for (page,) in varied_shop.sql("SELECT unnest(page_views) FROM site_logs") if page)
+    views = Counter(page for (page,) in varied_shop.sql(VIEWS))
     assert_frequent_pages(dict(rows_of(varied_shop.run(queries.approx_frequent_pages))), views)
 
 

@@ -40,9 +40,10 @@ def test_identity_groups_equal_merging_the_sharers_of_each_address(shop):
 
 
 def test_an_address_links_up_to_the_limit_and_only_within_its_kind(spark):
-    seen = [("a", "home"), ("b", "home"), ("c", "gate"), ("d", "gate"), ("e", "gate"), (None, "home")]
+    seen = [("a", "home"), ("b", "home"), (None, "home"), *[(user, "gate") for user in "cde"]]
     logs = table(spark, seen * 2, user_id="string", ip_address="string")
-    users = table(spark, [("b", " X "), ("c", "x"), ("f", "home")], user_id="string", email="string")
+    emails = [("b", " X "), ("c", "x"), ("f", "home")]
+    users = table(spark, emails, user_id="string", email="string")
     assert_same_rows(
         identity.identity_groups(logs, users, max_sharers=2),
         [*[(user, "a", 3) for user in "abc"], *[(user, user, 1) for user in "def"]],

@@ -30,7 +30,8 @@ def test_every_message_lands_or_is_rejected_for_its_first_fault(spark):
         '{"table":"users","data":"{}"}',
         "{oops",
     ]
-    messages = table(spark, [(n, "2024-05-01", v) for n, v in enumerate(values)], **BUSINESS_MESSAGE)
+    rows = [(number, "2024-05-01", value) for number, value in enumerate(values)]
+    messages = table(spark, rows, **BUSINESS_MESSAGE)
     decoded = envelopes.decode(messages)
     landed = envelopes.accepted(decoded, [SALES]).select("sale_id", "quantity", "price")
     assert_same_rows(landed, [("s1", 2, None), ("", None, None)])
@@ -41,7 +42,7 @@ def test_every_message_lands_or_is_rejected_for_its_first_fault(spark):
 
 
 def test_published_messages_parse_back_to_their_rows(shop):
-    sources = {entity.tag: (f"raw_{entity.table}", entity.columns, entity.required) for entity in ENTITIES}
+    sources = {e.tag: (f"raw_{e.table}", e.columns, e.required) for e in ENTITIES}
     sources[None] = ("site_logs", tuple(LOG_FIELDS), ("user_id", "timestamp"))
     published = shop.run(queries.publish_topics).collect()
     assert {(m.topic, m.tag) for m in published} == {
@@ -54,8 +55,8 @@ def test_published_messages_parse_back_to_their_rows(shop):
             assert content.get("table") == tag and "\n" not in message.value
             fields = content["data"] if tag else content
             assert (message.record_id, message.record_time) == tuple(map(fields.get, identifying))
-            if fields.get("price") in ("NaN", "Infinity"):
-                fields["price"] = float(fields["price"])
+            # JSON has no numbers for these two, so they travel as text.
+            fields |= {name: float(v) for name, v in fields.items() if v in ("NaN", "Infinity")}
             parsed.append(tuple(map(fields.get, columns)))
         stored = rows_of(shop.table(name).select(*columns))
         assert_same_rows(parsed, [row for row in stored if any(v is not None for v in row)])

@@ -116,7 +116,8 @@ def test_the_forecast_beats_the_four_week_mean(large_shop):
         """,
     )
     recent = "day BETWEEN '2024-03-11' AND '2024-04-07'"
-    means = dict(large_shop.sql(f"SELECT product, sum(quantity) / 28 FROM {sales} WHERE {recent} GROUP BY 1"))
+    daily_means = f"SELECT product, sum(quantity) / 28 FROM {sales} WHERE {recent} GROUP BY 1"
+    means = dict(large_shop.sql(daily_means))
     rows = forecast.collect()
     error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
     assert error <= 0.95 * sum(abs(means.get(row.product, 0) - row.actual_units) for row in rows)
@@ -136,8 +137,9 @@ def test_later_sales_do_not_leak_into_a_prediction(odd_shop, model):
 
 @pytest.mark.parametrize("buyers", [0, 1])
 def test_models_cope_with_next_to_no_sales(spark, buyers):
-    sales = table(spark, [("s", "u", 1.0, "Brush", -1, "2024-01-01T00:00:00")] * buyers, **SALES.fields)
+    a_return = ("s", "u", 1.0, "Brush", -1, "2024-01-01T00:00:00")
+    sales = table(spark, [a_return] * buyers, **SALES.fields)
     cutoff = date(2024, 3, 25)
     assert len(segment_customers(sales).collect()) == buyers
     assert len(repeat_purchase_chances(sales, cutoff).collect()) == buyers
-    assert [row.forecast_units for row in forecast_demand(sales, cutoff).collect()] == [0] * 14 * buyers
+    assert rows_of(forecast_demand(sales, cutoff).select("forecast_units")) == [(0,)] * 14 * buyers

@@ -43,7 +43,8 @@ def small_index(request, spark, folder, monkeypatch):
 
 
 def test_scores_worked_out_by_hand(spark, small_index):
-    requests = matching.requests_for(spark, ["lipsticks", "Chrome, Stockholm", "lipstik", "nial", "zz"])
+    texts = ["lipsticks", "Chrome, Stockholm", "lipstik", "nial", "zz"]
+    requests = matching.requests_for(spark, texts)
     forms = table(spark, [("lipsticks", "lipstick")], form="string", lemma="string")
     hits = ranking.search(small_index, matching.query_tokens(requests, Lemmatizer(forms)))
     assert_same_rows(
@@ -72,7 +73,8 @@ def test_wanted_terms_reach_the_scan_of_a_stored_index(spark, folder):
 
 
 def test_fields_keep_the_spelling_of_their_values(spark):
-    text = r'{"n": 1.50, "s": "[\"\u00e9\"]", "e": [ ], "l": [1E3, null, {"k": 2}], "o": {}, "b": true}'
+    text = r"""{"n": 1.50, "s": "[\"é\"]", "e": [ ],
+                "l": [1E3, null, {"k": 2}], "o": {}, "b": true}"""
     assert_same_rows(
         documents.message_fields(messages(spark, text, text[:-1])).drop("log_id"),
         [
@@ -89,7 +91,8 @@ def test_fields_keep_the_spelling_of_their_values(spark):
 
 
 def test_the_language_model_reads_a_word_by_its_neighbours(spark):
-    known = ["green leaf extract", "visitors leave early", "a star rating here", "users rate it"] * 3
+    known = ["green leaf extract", "visitors leave early", "a star rating here", "users rate it"]
+    known *= 3
     cases = {
         "Green leaves extract": "green leaf extract",
         "visitors leaves early": "visitors leave early",
@@ -104,11 +107,13 @@ def test_the_language_model_reads_a_word_by_its_neighbours(spark):
 
 def test_the_language_model_mostly_agrees_with_a_dictionary_it_never_saw(sample_shop):
     by_model = sample_shop.run(queries.model_lemmatize_logs)
-    assert by_model.where("source = 'query'").count() == sample_shop.table("search_requests").count()
+    requests = sample_shop.table("search_requests")
+    assert by_model.where("source = 'query'").count() == requests.count()
     processed = dict(rows_of(by_model.where("source = 'log'").select("text_id", "processed_text")))
     lemmas = {log_id: text.split() for log_id, text in processed.items()}
     inflected = sample_shop.sql(
-        f"WITH {expected_sql.WORDS_AND_QUERIES} SELECT log_id, place, term FROM lemmas WHERE term <> spelling"
+        f"""WITH {expected_sql.WORDS_AND_QUERIES}
+        SELECT log_id, place, term FROM lemmas WHERE term <> spelling"""
     )
     agreed = sum(lemmas[log_id][place - 1] == lemma for log_id, place, lemma in inflected)
     assert agreed >= 0.85 * len(inflected)
@@ -120,4 +125,5 @@ def test_related_terms_lead_from_variants_to_the_words_of_the_site(large_shop):
     plurals = ["lipsticks", "mascaras", "foundations", "eyeliners", "concealers", "serums"]
     assert [closest[word] for word in plurals] == [word[:-1] for word in plurals]
     assert (closest["nail"], closest["bb"]) == ("polish", "cream")
+    assert not {"home", "product"} & {row.related_term for row in related if row.term == "lipstick"}
     assert all(0 < row.score <= 1 and row.term != row.related_term for row in related)

@@ -54,7 +54,7 @@ def zone(spark, folder):
         ("s1", "u1", 50.0, "Lipstick", 2, "2024-01-01T10:00:00", "2024-01-01"),
         ("s1", "u1", 50.0, "Lipstick", 2, "2024-01-01T10:00:00", "2024-01-01"),
         ("s1", "u1", 50.0, "Lipstick", 1, "2024-01-02T10:00:00", "2024-01-02"),
-        ("s2", "u2", 45.0, "Mascara", 3, "2024-01-03T10:00:00", "2024-01-03"),
+        ("s2", "u2", 45.0, "Mascara", 3, "2024-01-10T10:00:00", "2024-01-10"),
         ("s3", None, None, "Mascara", 1, "n/a", "2024-01-03"),
     ]
     zone = RawZone(folder / "raw")
@@ -84,15 +84,15 @@ def test_a_refresh_can_count_each_record_once(zone, warehouse):
     assert_same_rows(summary, [("Lipstick", 3, 150.0), ("Mascara", 4, 135.0)])
 
 
-def test_a_correction_rewrites_one_day_and_moves_the_summary(spark, zone, warehouse):
+def test_a_correction_rewrites_one_week_and_moves_the_summary(spark, zone, warehouse):
     refresh_incrementally(zone, warehouse, [SALES])
     before = warehouse.tables["sales"].current_folders()
-    correction = ("s2", "u2", 40.0, "Brush", 1, "2024-01-03T10:00:00", "2024-02-01")
+    correction = ("s2", "u2", 40.0, "Brush", 1, "2024-01-10T10:00:00", "2024-02-01")
     zone.load(SALES, table(spark, [correction], **stored_fields(SALES)))
     refresh_incrementally(zone, warehouse, [SALES])
 
     after = warehouse.tables["sales"].current_folders()
-    assert [part for part in after if after[part] != before[part]] == ["2024-01-03"]
+    assert [part for part in after if after[part] != before[part]] == ["2024-01-08"]
     assert_same_rows(
         warehouse.read("sales_aggregated"),
         [("Lipstick", 3, 150.0), ("Mascara", 1, None), ("Brush", 1, 40.0)],

@@ -45,14 +45,16 @@ def test_files_are_json_lines_and_absent_entities_have_none(spark, zone, tmp_pat
     assert not zone.root.glob("*/*/batch_id=3")
     assert zone.read(INVENTORY).isEmpty()
     (file,) = tmp_path.glob("entity=sales/ingest_hour=2024050200/*/*.json")
-    assert {json.loads(line)["sale_id"] for line in file.read_text().splitlines()} == {"0", "1", "2"}
+    records = map(json.loads, file.read_text().splitlines())
+    assert {record["sale_id"] for record in records} == {"0", "1", "2"}
 
 
 def test_a_range_of_hours_opens_no_other_files(zone):
     records = zone.read(SALES, "2024050123", "2024050200")
     assert records.count() == 1_004
     assert not any("2024050122" in path for path in records.inputFiles())
-    assert zone.read(SALES, last_hour="2024050122").first().ingest_ts == datetime(2024, 5, 1, 22, 10, 0, 1)
+    earliest = zone.read(SALES, last_hour="2024050122").first()
+    assert earliest.ingest_ts == datetime(2024, 5, 1, 22, 10, 0, 1)
     with pytest.raises(ValueError, match="yyyyMMddHH"):
         zone.read(SALES, "2024-05-01")
 
@@ -62,7 +64,8 @@ def test_archived_records_come_back_unchanged(odd_shop, folder):
     zone.load(SALES, records)
     assert_same_rows(zone.read(SALES).drop("ingest_hour"), rows_of(records))
     one_hour = "FROM raw_sales WHERE date_trunc('hour', ingest_ts) = '2024-03-10 02:00:00'"
-    odd_shop.assert_matches(zone.read(SALES, "2024031002", "2024031002").drop("ingest_hour"), one_hour)
+    scanned = zone.read(SALES, "2024031002", "2024031002")
+    odd_shop.assert_matches(scanned.drop("ingest_hour"), one_hour)
 
 
 def test_compaction_changes_no_record_and_meets_the_target_size(zone):

@@ -56,12 +56,14 @@ def test_business_ingest(odd_shop, folder, feed):
     zone, quarantine = RawZone(folder / "raw"), folder / "quarantine"
 
     def start(messages, trigger):
-        return start_business_ingest(messages, zone, folder / "progress", trigger, quarantine=quarantine)
+        checkpoint = folder / "progress"
+        return start_business_ingest(messages, zone, checkpoint, trigger, quarantine=quarantine)
 
     (messages,) = feed(start, thirds(odd_shop.table("shop_messages"), "ingest_ts"))
     odd_shop.assert_matches(
         landed_per_hour(zone).drop("distinct_ids"),
-        f"SELECT entity, ingest_hour, count(*) AS records FROM ({expected_sql.LANDED_RECORDS}) GROUP BY ALL",
+        f"""SELECT entity, ingest_hour, count(*) AS records
+        FROM ({expected_sql.LANDED_RECORDS}) GROUP BY ALL""",
     )
     odd_shop.assert_matches(BatchOutput(quarantine, envelopes.REJECT).read(), REJECTED_MESSAGES)
 
@@ -77,7 +79,8 @@ def test_log_ingest(odd_shop, folder, feed):
         return start_log_ingest(messages, store, folder / "progress", trigger)
 
     feed(start, thirds(odd_shop.table("log_messages")))
-    odd_shop.assert_matches(store.read().select("log_id", "ingest_ts", "message"), "FROM log_messages")
+    stored = store.read().select("log_id", "ingest_ts", "message")
+    odd_shop.assert_matches(stored, "FROM log_messages")
 
 
 def test_a_running_ingest_picks_up_new_messages(odd_shop, folder):

@@ -24,7 +24,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    inputs: Iterable,
+    kind: str = "string",
 ) -> list:
     """Apply a column function to each input, in order."""
     rows = table(spark, [(value,) for value in inputs], value=kind)
@@ -41,11 +44,15 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [value is None for value in row], floats
 
 
+def _roughly(value: float):
+    return pytest.approx(value, rel=1e-9, abs=1e-9, nan_ok=True)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets, with floats equal up to the order of their summation."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
     assert actual == [
-        tuple(pytest.approx(v, rel=1e-9, abs=1e-9, nan_ok=True) if isinstance(v, float) else v for v in row)
+        tuple(_roughly(value) if isinstance(value, float) else value for value in row)
         for row in sorted(expected, key=_sort_key)
     ]
 

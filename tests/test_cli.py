@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.cli import main, named_queries
+from shoplake.cli import WATCHED_JOBS, main, named_queries
 from shoplake.plans.warehouse.expected_sql import SALES_PER_PRODUCT
 from tests.support import assert_same_rows, rows_of
 
@@ -32,7 +32,8 @@ def test_from_the_business_topic_to_sql(run, odd_shop, capsys):
     statement = "SELECT sale_id, user_id, timestamp FROM sales"
     for refresh in ("refresh", "refresh-incremental"):
         run(f"{refresh} --raw @raw --warehouse @{refresh}")
-        assert_same_rows(run(f"sql --warehouse @{refresh} --output @{refresh}-keys", statement), keys)
+        answer = run(f"sql --warehouse @{refresh} --output @{refresh}-keys", statement)
+        assert_same_rows(answer, keys)
     assert_same_rows(run("route --broker @topics --root @route --output @routed", statement), keys)
 
 
@@ -51,6 +52,13 @@ def test_from_the_log_topic_to_search_map_and_expiry(run, odd_shop):
     assert run("map --store @logs --output @after").isEmpty()
 
 
+def test_every_stateful_job_runs_on_the_topics(run, odd_shop):
+    run("publish --broker @topics --data", odd_shop.directory)
+    for job in WATCHED_JOBS:
+        options = f"--broker @topics --state @{job} --once --search blush --output @{job}-result"
+        assert not run(f"watch {job} {options}").isEmpty()
+
+
 def test_a_named_query(run, odd_shop):
     result = run(f"query sales_by_product --data {odd_shop.directory} --output @result")
     odd_shop.assert_matches(result, SALES_PER_PRODUCT)
