@@ -7,9 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.skew import hot_key_test, join_on_key
-
-HOT_KEY_ROWS = 100_000
+from shoplake.operators.skew import MIN_HOT_ROWS, hot_key_test, join_on_key
 
 
 def has_whole_key(key: Sequence[str]) -> Column:
@@ -37,7 +35,7 @@ def pair_up(
     key: Sequence[str],
     *,
     null_keys_match: bool = False,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """The full outer join of ``target`` with ``source``, which has one row per key.
 
@@ -55,7 +53,7 @@ def pair_up(
 
     equals = "<=>" if null_keys_match else "="
     same_key = [F.expr(f"`old_{name}` {equals} `new_{name}`") for name in key]
-    is_hot = hot_key_test(target, key, hot_key_rows)
+    is_hot = hot_key_test(target, key, min_hot_rows)
     if is_hot is None:
         return side(target, "old").join(side(source, "new"), same_key, "full")
 

@@ -5,29 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MIN_HOT_ROWS = 2_000
 MOST_HOT_KEYS = 1_000
 _SIGHTINGS = 20
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int) -> Column | None:
-    """A test for the keys with roughly ``min_rows`` rows or more, or None if there are none.
+def hot_key_test(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS
+) -> Column | None:
+    """A test for the hot keys of ``rows``, or None if there are none.
 
-    The keys come from a sample. Use the test only to choose between two exact ways of handling a
-    row, so that a wrong guess costs time and never changes a result.
+    A key is hot if it has ``min_rows`` rows and would, alone, half fill an average shuffle
+    partition. The keys come from a sample. Use the test only to choose between two exact ways of
+    handling a row, so that a wrong guess costs time and never changes a result.
     """
-    label = F.to_json(F.struct(*keys))
-    found = (
+    digest, label = F.xxhash64(*keys), F.to_json(F.struct(*keys))
+    commonest = (
         rows.select(*keys)
         .sample(min(1.0, _SIGHTINGS / min_rows), seed=0)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_sightings"))
-        .where(F.col("_sightings") >= min(_SIGHTINGS, min_rows))
-        .orderBy(F.desc("_sightings"))
-        .limit(MOST_HOT_KEYS)
-        .select(label)
-        .collect()
+        .select(F.struct(digest, label).alias("key"))
+        .rollup("key")
+        .count()
+        .orderBy(F.desc("count"), "key")
     )
-    return label.isin([row[0] for row in found]) if found else None
+    sightings = dict(commonest.take(1 + MOST_HOT_KEYS))
+    sampled = sightings.pop(None, 0)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    enough = max(min(_SIGHTINGS, min_rows), sampled / (2 * partitions))
+    hot = [key for key, count in sightings.items() if count >= enough]
+    if not hot:
+        return None
+    # The hash rules nearly all other rows out cheaply, and the label makes the test exact.
+    digests, labels = zip(*hot, strict=True)
+    return digest.isin(*digests) & label.isin(*labels)
 
 
 def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

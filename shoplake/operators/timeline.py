@@ -17,8 +17,6 @@ from shoplake.operators.merge import has_whole_key
 from shoplake.operators.skew import hot_key_test
 
 SLOT = timedelta(minutes=15)
-LONG_TIMELINE_ROWS = 2_000
-CROWDED_MOMENT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +64,7 @@ def _nearest(value: Column, pick: Callable[[Column, Column], Column], backwards:
 
 def long_timelines(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the keys of ``rows`` that are worth cutting into slots."""
-    test = hot_key_test(rows, keys, LONG_TIMELINE_ROWS)
+    test = hot_key_test(rows, keys)
     return F.lit(False) if test is None else test
 
 
@@ -123,7 +121,6 @@ def as_of_join(
     value: str,
     *,
     forward: bool = False,
-    crowded_rows: int = CROWDED_MOMENT_ROWS,
 ) -> DataFrame:
     """Give each left row the ``value`` of its key's last right row at or before its ``moment``.
 
@@ -147,7 +144,7 @@ def as_of_join(
         found = along_timeline(both, keys, moment, {value: nearest}, split=split, ties=["_side"])
         return found.where(F.col("_side") == 0).select(*rows.columns, value)
 
-    crowded = hot_key_test(probes, point, crowded_rows)
+    crowded = hot_key_test(probes.where(split), point)
     if crowded is None:
         matched = look_up(probes)
     else:

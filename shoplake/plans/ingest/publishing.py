@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.evaluation import once
@@ -38,7 +38,7 @@ def describe(messages: DataFrame) -> DataFrame:
     shape = {"table": "string", "data": struct_of(identifying), **identifying}
     tag = F.col("parsed.table")
 
-    def by_tag(names: list[str], in_logs: str):
+    def by_tag(names: list[str], in_logs: str) -> Column:
         choices = zip(ENTITIES, names, strict=True)
         found = [F.when(tag == e.tag, F.col(f"parsed.data.{name}")) for e, name in choices]
         return F.coalesce(*found, F.col(f"parsed.{in_logs}"))

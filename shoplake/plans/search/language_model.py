@@ -39,14 +39,13 @@ def lemmatize_in_context(texts: DataFrame, key: list[str], text: str) -> DataFra
         for side, step in _SIDES.items()
     }
     words = tokenized.select("*", F.posexplode("tokens").alias("place", "word"))
+    words = words.withColumns(neighbours).drop("tokens")
 
     ended = F.explode(F.array_append("tokens", _EDGE)).alias("word")
     unigrams = materialize(tokenized.select(ended).groupBy("word").count())
     candidates = lookup_side(_candidates(unigrams))
     involved = candidates.select(F.explode(F.array("word", "lemma")).alias("word")).distinct()
-    sightings = materialize(
-        words.join(lookup_side(involved), "word").withColumns(neighbours).drop("tokens")
-    )
+    sightings = materialize(words.join(lookup_side(involved), "word"))
 
     context = ["word", *_SIDES]
     chosen = _likeliest(sightings, candidates, unigrams).where(F.col("lemma") != F.col("word"))

@@ -16,7 +16,7 @@ from shoplake.sources.replay import replay_in_order
 from shoplake.sources.scratch import new_folder
 from shoplake.sources.tables import batch_bytes, read_table, read_tables, stream_table, table_folder
 from shoplake.streaming.ingest import start_business_ingest, start_log_ingest
-from shoplake.streaming.runner import CATCH_UP
+from shoplake.streaming.runner import CATCH_UP, StreamJob
 from shoplake.streaming.sales import FirstArrivals, HourlyRevenue, UserUpserts
 from shoplake.streaming.search import LiveIndex, SavedSearchAlerts, TrendingKeywords
 from shoplake.streaming.stock import RestockAlerts
@@ -24,19 +24,20 @@ from shoplake.streaming.visits import CheckoutConfirmations, LiveVisits
 
 _MIN_REPLAY_BATCHES = 2
 
-_LANDED_COLUMNS = (
-    *("entity", "ingest_hour", "sale_id", "inventory_id", "user_id"),
-    *("product", "price", "quantity", "stock_count", "timestamp"),
-    *("user_name", "email", "age", "gender", "registered_on"),
-)
+_LANDED_COLUMNS = """
+    entity ingest_hour sale_id inventory_id user_id product price quantity stock_count timestamp
+    user_name email age gender registered_on
+""".split()
 
 
-def _caught_up(job, stream: DataFrame) -> DataFrame:
+def _caught_up(job: StreamJob, stream: DataFrame) -> DataFrame:
     job.start(stream, CATCH_UP).awaitTermination()
     return job.result()
 
 
-def _replayed(job, spark: SparkSession, data_dir: str, **columns: list[str]) -> DataFrame:
+def _replayed(
+    job: StreamJob, spark: SparkSession, data_dir: str, **columns: list[str]
+) -> DataFrame:
     """Run a job that needs its input in order of arrival over some columns of the named tables."""
     tables = [
         read_table(spark, data_dir, name).select("ingest_ts", *needed)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from types import MappingProxyType
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +25,16 @@ def every(interval: str) -> Trigger:
 KEEP_RUNNING = every("10 seconds")
 
 
+class StreamJob(Protocol):
+    """A job whose checkpoint, state and output live in one folder, from which it resumes."""
+
+    start: Callable[..., StreamingQuery]
+    """Takes the job's input streams and then a ``trigger``."""
+
+    def result(self) -> DataFrame:
+        """What the job has worked out so far."""
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -46,11 +57,15 @@ def start_batches(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to a query that is started in the block, unless the session has its own.
+def state_settings(spark: SparkSession, wanted: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply settings to a stateful query started in the block, unless the session has its own.
 
     A query copies the session's settings when it starts, so they are taken back afterwards.
     """
+    settings = dict(wanted or {})
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and each one writes files in every batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, settings[name])

@@ -18,7 +18,7 @@ from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchOutput
 from shoplake.sources.scratch import cached
 from shoplake.sources.versioned import VersionedTable
-from shoplake.streaming.runner import KEEP_RUNNING, Trigger, default_settings, start_batches
+from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches, state_settings
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,7 +55,7 @@ class FirstArrivals:
             .where("is_new")
             .select(*self.entity.key, "earliest.*")
         )
-        with default_settings(records.sparkSession, _STATE_ON_DISK):
+        with state_settings(records.sparkSession, _STATE_ON_DISK):
             checkpoint = self.folder / "checkpoint"
             return start_batches(new_keys, self.output.append, checkpoint, trigger, "update")
 
@@ -83,7 +83,8 @@ class HourlyRevenue:
             .groupBy(hour_start(F.col("moment")).alias("hour_start"), "product")
             .agg(*sale_totals())
         )
-        return start_batches(totals, self._store, self.folder / "checkpoint", trigger, "update")
+        with state_settings(messages.sparkSession):
+            return start_batches(totals, self._store, self.folder / "checkpoint", trigger, "update")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         # Counts only grow, so the row with the greater count is the newer one.

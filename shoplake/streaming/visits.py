@@ -14,7 +14,7 @@ from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchOutput
 from shoplake.sources.tables import empty_table
 from shoplake.streaming.carried import CarriedRows
-from shoplake.streaming.runner import KEEP_RUNNING, Trigger, default_settings, start_batches
+from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches, state_settings
 
 # The logs of a busy gateway are merged into visits before the shuffle, not only after it.
 _MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -52,7 +52,7 @@ class LiveVisits:
             .drop("session_window")
             .toDF(*self._VISIT)
         )
-        with default_settings(logs.sparkSession, _MERGE_EARLY):
+        with state_settings(logs.sparkSession, _MERGE_EARLY):
             return start_batches(visits, self.closed.append, self.folder / "checkpoint", trigger)
 
     def open_visits(self) -> DataFrame:

@@ -24,11 +24,11 @@ def users(spark, rows):
     return table(spark, rows, id="string", name="string", email="string")
 
 
-@pytest.mark.parametrize("hot_key_rows", [1, 3, 1_000_000])
+@pytest.mark.parametrize("min_hot_rows", [1, 3, 1_000_000])
 @pytest.mark.parametrize("null_keys_match", [False, True])
-def test_upsert_acts_like_merge_whichever_keys_count_as_hot(spark, null_keys_match, hot_key_rows):
+def test_upsert_acts_like_merge_whichever_keys_count_as_hot(spark, null_keys_match, min_hot_rows):
     target, source = users(spark, TARGET), users(spark, SOURCE)
-    merged = upsert(target, source, KEY, null_keys_match=null_keys_match, hot_key_rows=hot_key_rows)
+    merged = upsert(target, source, KEY, null_keys_match=null_keys_match, min_hot_rows=min_hot_rows)
     emails_of_null_key = ["new"] * 3 if null_keys_match else ["old"] * 3 + ["new"]
     expected = [
         *[("u1", "Ana", "new")] * 3,
@@ -40,7 +40,7 @@ def test_upsert_acts_like_merge_whichever_keys_count_as_hot(spark, null_keys_mat
         *[("u6", None, email) for email in emails_of_null_key],
     ]
     assert_same_rows(merged, expected)
-    assert ("BroadcastHashJoin" in plan_of(merged)) == (hot_key_rows <= 3)
+    assert ("BroadcastHashJoin" in plan_of(merged)) == (min_hot_rows <= 3)
 
 
 @pytest.mark.parametrize("partitions", [1, 5])

@@ -11,7 +11,7 @@ from shoplake.operators.timeline import (
     previous,
     running_total,
 )
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, plan_of, table
 
 START = datetime(2024, 3, 10)
 
@@ -57,9 +57,9 @@ def test_a_single_key_is_spread_over_all_tasks(spark):
     assert max(load[2] for load in loads) == 40_000
 
 
-@pytest.mark.parametrize("crowded_rows", [3, 1_000_000])
+@pytest.mark.parametrize("copies", [0, 6_000])
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_equals_a_search_through_all_pairs(spark, forward, crowded_rows):
+def test_as_of_join_equals_a_search_through_all_pairs(spark, forward, copies):
     random = Random(4)
 
     def some(count):
@@ -68,6 +68,7 @@ def test_as_of_join_equals_a_search_through_all_pairs(spark, forward, crowded_ro
         return [(random.choice(keys), random.choice(moments), n) for n in range(count)]
 
     left, right = [*some(6_000), ("c", START, -1)], some(50)
+    left += [("b", START + timedelta(minutes=140), -2)] * copies
 
     def nearest(key, at):
         reachable = [
@@ -78,5 +79,6 @@ def test_as_of_join_equals_a_search_through_all_pairs(spark, forward, crowded_ro
         return -min(reachable)[1] if reachable else None
 
     sides = events(spark, left, "id"), events(spark, right)
-    joined = as_of_join(*sides, ["key"], "at", "value", forward=forward, crowded_rows=crowded_rows)
+    joined = as_of_join(*sides, ["key"], "at", "value", forward=forward)
+    assert ("Inner" in plan_of(joined)) == bool(copies)
     assert_same_rows(joined, [(key, at, n, nearest(key, at)) for key, at, n in left])
