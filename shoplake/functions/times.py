@@ -22,6 +22,11 @@ def parse_moment(text: Column | str) -> Column:
     return F.when(text.rlike(_VALID_TIME), text.try_cast("timestamp_ntz"))
 
 
+def moment_text(moment: Column, separator: str = "T") -> Column:
+    """Write a moment as senders do; a fraction of zero is left out."""
+    return F.translate(moment.cast("string"), " ", separator)
+
+
 def moment_literal(moment: datetime | None) -> Column:
     """A constant moment; ``lit`` would read the ``datetime`` in the machine's time zone."""
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")

@@ -130,12 +130,12 @@ def page_rank(
 
 def _spread(links: DataFrame, values: DataFrame) -> DataFrame:
     """One step from ``x`` to ``1 + M x``, keeping each node's value from ``before``."""
-    sent = values.select("node", "value").toDF("source", "sent")
+    sent = values.selectExpr("node AS source", "value AS sent")
     return (
         join_on_key(links, sent, ["source"], "inner")
-        .groupBy(F.col("target").alias("node"))
+        .groupBy(F.expr("target AS node"))
         .agg(
-            (1 + F.sum(F.col("sent") * F.col("passed"))).alias("value"),
-            F.max(F.when(F.col("source") == F.col("target"), F.col("sent"))).alias("before"),
+            F.expr("1 + sum(sent * passed) AS value"),
+            F.expr("max(sent) FILTER (WHERE source = target) AS before"),
         )
     )

@@ -48,7 +48,7 @@ def join_on_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: s
     so the rows of a hot key can be spread over many tasks.
     """
     aliases = {key: f"_joined_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(per_key.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

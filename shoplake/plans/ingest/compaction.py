@@ -1,9 +1,8 @@
 """Rewrite the many small files that the stream leaves into few files per day."""
 
 import math
-from collections import Counter, defaultdict
-from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.log_fields import ingest_date
 from shoplake.schemas import SALES, Entity
 from shoplake.sources.layout import deal_into_files
-from shoplake.sources.raw_zone import DAY, RawZone
+from shoplake.sources.raw_zone import DAY, RawFolder, RawZone
 from shoplake.sources.tables import literal_table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -19,71 +18,74 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 _DAY_IN_PATH = r"/ingest_(?:hour|period)=(\d{8})\d*/(?:batch_id=\d+/)?[^/]+$"
 
 
-@dataclass
-class DayFiles:
-    """What the raw zone holds for one entity and day of arrival."""
+class DayFiles(NamedTuple):
+    """The data files that the raw zone holds for one entity and day of arrival."""
 
-    folders: list[str] = field(default_factory=list)
-    count: int = 0
-    size: int = 0
+    files: int
+    size: int
 
 
-def files_by_day(zone: RawZone, entity: Entity) -> dict[str, DayFiles]:
-    """Take stock of the data files of each day, named yyyyMMdd. Whole months are left out."""
-    counts, sizes = Counter(), Counter()
-    for path, size in zone.folder_of(entity).glob("*=*/*=*/[^_.]*").items():
-        folder = path.rpartition("/")[0]
-        counts[folder] += 1
-        sizes[folder] += size
+def _daily_folders(zone: RawZone, entity: Entity) -> list[RawFolder]:
+    """The folders that lie within one day. Those of a whole month are large already."""
+    return [folder for folder in zone.folders(entity) if len(folder.period) >= DAY]
 
-    days: dict[str, DayFiles] = defaultdict(DayFiles)
-    for name, period in zone.folders(entity):
-        if len(period) >= DAY and name in counts:
-            day = days[period[:DAY]]
-            day.folders.append(name)
-            day.count += counts[name]
-            day.size += sizes[name]
-    return dict(days)
 
+def _read(zone: RawZone, entity: Entity, folders: list[RawFolder], as_format: str) -> DataFrame:
+    paths = [(zone.folder_of(entity) / folder.name).path for folder in folders]
+    rows = zone.root.spark.read.format(as_format).load(paths)
+    return rows.withColumn("day", F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1))
 
-def compact(zone: RawZone, entity: Entity, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Compact every day that has more files than its size calls for, and name those days.
+
+def files_by_day(
+    zone: RawZone, entity: Entity, folders: list[RawFolder] | None = None
+) -> dict[str, DayFiles]:
+    """Count and size each day's files, without opening them. Days are named yyyyMMdd."""
+    folders = _daily_folders(zone, entity) if folders is None else folders
+    if not folders:
+        return {}
+    days = _read(zone, entity, folders, "binaryFile").groupBy("day")
+    totals = days.agg(F.count("*"), F.sum("length")).collect()
+    return {day: DayFiles(files, size) for day, files, size in totals}
+
+
+def compact(
+    zone: RawZone, entity: Entity, target_bytes: int = TARGET_FILE_BYTES
+) -> dict[str, DayFiles]:
+    """Compact every day with more files than its size calls for, and give what those days held.
 
     Lines are copied as text, so no record can change. The new files take the place of the old in
     one step at the end: a run that stops earlier has changed nothing, and folders that land while
     it runs are left for the next run.
     """
-    days = files_by_day(zone, entity)
-    wanted = {day: max(1, math.ceil(files.size / target_bytes)) for day, files in days.items()}
-    plan = {day: count for day, count in wanted.items() if count < days[day].count}
+    folders = _daily_folders(zone, entity)
+    days = files_by_day(zone, entity, folders)
+    wanted = {day: math.ceil(held.size / target_bytes) for day, held in days.items()}
+    plan = {day: files for day, files in wanted.items() if 0 < files < days[day].files}
     if not plan:
-        return []
-
-    spark, base = zone.root.spark, zone.folder_of(entity)
-    replaced = [name for day in plan for name in days[day].folders]
-    lines = spark.read.text([(base / name).path for name in replaced]).select(
-        "value",
-        F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1).alias("ingest_period"),
-        F.xxhash64("value", "_metadata.file_name", "_metadata.file_block_start").alias("ticket"),
-    )
+        return {}
+
+    replaced = [folder for folder in folders if folder.period[:DAY] in plan]
+    ticket = F.xxhash64("value", "_metadata.file_name", "_metadata.file_block_start")
+    lines = _read(zone, entity, replaced, "text").select("value", "day", ticket.alias("ticket"))
     full_tasks = math.ceil(sum(days[day].size for day in plan) / target_bytes)
-    tasks = max(full_tasks, spark.sparkContext.defaultParallelism)
-    dealt = deal_into_files(lines, F.col("ingest_period"), plan, F.col("ticket"), tasks)
+    tasks = max(full_tasks, zone.root.spark.sparkContext.defaultParallelism)
+    dealt = deal_into_files(lines, F.col("day"), plan, F.col("ticket"), tasks)
 
     bulk = zone.new_bulk(entity)
-    dealt.drop("ticket").write.partitionBy("ingest_period").text(bulk.path)
-    zone.commit(entity, bulk, replaced)
-    return sorted(plan)
+    by_period = dealt.select("value", F.col("day").alias("ingest_period"))
+    by_period.write.partitionBy("ingest_period").text(bulk.path)
+    zone.commit(entity, bulk, [folder.name for folder in replaced])
+    return {day: days[day] for day in sorted(plan)}
 
 
 def compact_and_report(zone: RawZone, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the sales, and give each day's file counts with control totals of the new files."""
-    before = files_by_day(zone, SALES)
-    compact(zone, SALES, target_bytes)
+    replaced = compact(zone, SALES, target_bytes)
     after = files_by_day(zone, SALES)
+    before = after | replaced
     file_counts = literal_table(
         zone.root.spark,
-        [(str(date.fromisoformat(day)), before[day].count, after[day].count) for day in before],
+        [(str(date.fromisoformat(day)), before[day].files, after[day].files) for day in before],
         {"ingest_date": "date", "files_before": "bigint", "files_after": "bigint"},
     )
     totals = zone.read(SALES).groupBy(ingest_date())

@@ -1,11 +1,12 @@
 """Turn stored records back into topic messages, as for a replay."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.evaluation import once
+from shoplake.functions.times import from_instant, moment_text
 from shoplake.plans.common import stack
 from shoplake.plans.ingest.envelopes import encode
 from shoplake.schemas import ENTITIES, LOG_FIELDS, Entity, struct_of
@@ -19,17 +20,30 @@ def publish(
     business_topic: str = BUSINESS_TOPIC,
     log_topic: str = LOG_TOPIC,
 ) -> None:
-    """Send business records in envelopes and logs as plain objects, skipping all-null rows."""
-    outgoing = [(business_topic, rows, e.columns, encode(e)) for e, rows in records.items()]
-    outgoing.append((log_topic, logs, tuple(LOG_FIELDS), F.to_json(F.struct(*LOG_FIELDS))))
-    broker.publish(
-        stack(
-            rows.where(F.greatest(*[F.col(name).isNotNull() for name in columns])).select(
-                F.lit(topic).alias("topic"), message.alias("value")
-            )
-            for topic, rows, columns, message in outgoing
-        )
-    )
+    """Send business records in envelopes and logs as plain objects, skipping all-null rows.
+
+    A time column may hold text, which is sent as it is, or timestamps, which are sent in UTC.
+    """
+    messages = [
+        _messages(_time_as_text(rows, e.time_column, "T"), e.columns, encode(e), business_topic)
+        for e, rows in records.items()
+    ]
+    log_message = F.to_json(F.struct(*LOG_FIELDS))
+    logs = _time_as_text(logs, "timestamp", " ")
+    broker.publish(stack([*messages, _messages(logs, LOG_FIELDS, log_message, log_topic)]))
+
+
+def _time_as_text(rows: DataFrame, name: str, separator: str) -> DataFrame:
+    kind = dict(rows.dtypes)[name]
+    if kind == "string":
+        return rows
+    moment = from_instant(F.col(name)) if kind == "timestamp" else F.col(name)
+    return rows.withColumn(name, moment_text(moment, separator))
+
+
+def _messages(rows: DataFrame, fields: Iterable[str], message: Column, topic: str) -> DataFrame:
+    has_content = F.greatest(*[F.col(name).isNotNull() for name in fields])
+    return rows.where(has_content).select(F.lit(topic).alias("topic"), message.alias("value"))
 
 
 def describe(messages: DataFrame) -> DataFrame:

@@ -43,15 +43,13 @@ class Folder:
         system, path = self.hadoop()
         return system.getContentSummary(path).getLength()
 
-    def glob(self, pattern: str) -> dict[str, int]:
-        """What matches ``pattern`` below this folder, as relative paths with their sizes."""
+    def glob(self, pattern: str) -> set[str]:
+        """What matches ``pattern`` below this folder, as relative paths."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         system, path = Folder(self.spark, f"{literal}/{pattern}").hadoop()
         depth = pattern.count("/") + 1
-        return {
-            "/".join(status.getPath().toString().split("/")[-depth:]): status.getLen()
-            for status in system.globStatus(path) or ()
-        }
+        found = (status.getPath().toString() for status in system.globStatus(path) or ())
+        return {"/".join(full_path.split("/")[-depth:]) for full_path in found}
 
     def move_to(self, target: "Folder") -> None:
         system, path = self.hadoop()

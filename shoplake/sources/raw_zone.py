@@ -111,7 +111,7 @@ class RawZone:
         commits = base.glob(f"bulk=*/{_REPLACES}")
         replaced = {name for commit in commits for name in base.read_text(commit).split()}
         found = []
-        for name in sorted(base.glob("*=*/*=*").keys() - replaced):
+        for name in sorted(base.glob("*=*/*=*") - replaced):
             outer, inner = name.split("/")
             if outer.startswith("ingest_hour="):
                 found.append(RawFolder(name, outer.removeprefix("ingest_hour=")))

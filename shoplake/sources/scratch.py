@@ -56,7 +56,7 @@ def release(folder: Folder) -> None:
 def unreleased(folder: Folder, pattern: str) -> list[str]:
     """The subfolders that match ``pattern`` and have not been given up, in order."""
     marked = folder.glob(f"{pattern}/{OBSOLETE_MARKER}")
-    return sorted(folder.glob(pattern).keys() - {path.rpartition("/")[0] for path in marked})
+    return sorted(folder.glob(pattern) - {path.rpartition("/")[0] for path in marked})
 
 
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:

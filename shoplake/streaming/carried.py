@@ -15,6 +15,8 @@ from shoplake.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Folder
 from shoplake.sources.scratch import materialized, release
 from shoplake.sources.tables import read_parquet
 
+_SETTLED, _CARRIED = "settled=true", "settled=false"
+
 
 class CarriedRows:
     """The output of a stream job so far, and the rows that it has yet to settle.
@@ -31,27 +33,27 @@ class CarriedRows:
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch. One that comes again is skipped if complete, and else repeated."""
-        done = self._batches()
-        if batch_id in done:
+        if self._complete(batch_id):
             return
-        attempt = self.folder / f"batch-{batch_id}-{uuid4().hex[:8]}"
-        with materialized(batch.unionByName(self.carried().select(*batch.columns))) as rows:
+        carried = self._read(self._complete(batch_id - 1), _CARRIED)
+        attempt = self.folder / f"batch-{batch_id}" / uuid4().hex[:8]
+        with materialized(batch.unionByName(carried.select(*batch.columns))) as rows:
             writer = self.step(rows).select(*self.fields, "settled").write.partitionBy("settled")
             writer.options(**WRITE_SUCCESS_MARKER).parquet(attempt.path)
-        if batch_id - 2 in done:
-            release(self.folder / done[batch_id - 2] / "settled=false")
-
-    def settled(self) -> DataFrame:
-        return self._read("settled=true", self._batches().values())
-
-    def carried(self) -> DataFrame:
-        done = self._batches()
-        return self._read("settled=false", [done[max(done)]] if done else [])
-
-    def _batches(self) -> dict[int, str]:
-        names = (path.split("/")[0] for path in self.folder.glob(f"batch-*/{SUCCESS_MARKER}"))
-        return {int(name.split("-")[1]): name for name in names}
-
-    def _read(self, part: str, batches: Iterable[str]) -> DataFrame:
-        folders = (self.folder / name / part for name in batches)
+        for spent in self._complete(batch_id - 2):
+            release(spent / _CARRIED)
+
+    def read(self) -> tuple[DataFrame, DataFrame]:
+        """The settled rows and the carried rows, as of the same batch."""
+        batches = self._complete("*")
+        return self._read(batches, _SETTLED), self._read(batches[-1:], _CARRIED)
+
+    def _complete(self, batch: int | str) -> list[Folder]:
+        """The finished attempts of one batch, or of all, in order."""
+        sealed = [path.split("/") for path in self.folder.glob(f"batch-{batch}/*/{SUCCESS_MARKER}")]
+        sealed.sort(key=lambda levels: int(levels[0].removeprefix("batch-")))
+        return [self.folder / name / attempt for name, attempt, _ in sealed]
+
+    def _read(self, attempts: Iterable[Folder], part: str) -> DataFrame:
+        folders = (attempt / part for attempt in attempts)
         return read_parquet(self.folder.spark, filter(Folder.exists, folders), self.fields)

@@ -40,8 +40,8 @@ class RestockAlerts:
 
     def result(self) -> DataFrame:
         """All alerts, taking the latest moment to be over."""
-        held_back = self.rows.carried().where(crosses_threshold())
-        return stack([self.rows.settled(), held_back]).select(*_ALERT)
+        settled, carried = self.rows.read()
+        return stack([settled, carried.where(crosses_threshold())]).select(*_ALERT)
 
 
 def _apply(rows: DataFrame) -> DataFrame:

@@ -116,5 +116,6 @@ class CheckoutConfirmations:
 
     def result(self) -> DataFrame:
         """Every checkout so far; ``confirmed_at`` is null for those without a sale as yet."""
-        checkouts = stack([self.rows.settled(), self.rows.carried().dropna(subset="log_id")])
+        settled, carried = self.rows.read()
+        checkouts = stack([settled, carried.dropna(subset="log_id")])
         return checkouts.withColumnRenamed("ingest_ts", "checkout_at")

@@ -1,9 +1,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplake.plans.ingest import envelopes, expected_sql, queries
+from shoplake.plans.ingest import envelopes, expected_sql, publishing, queries
 from shoplake.schemas import BUSINESS_MESSAGE, ENTITIES, LOG_FIELDS, SALES
+from shoplake.sources.topics import FolderBroker
 from tests.support import assert_same_rows, rows_of, table
 
 EXPECTED = {
@@ -60,3 +62,17 @@ def test_published_messages_parse_back_to_their_rows(shop):
             parsed.append(tuple(map(fields.get, columns)))
         stored = rows_of(shop.table(name).select(*columns))
         assert_same_rows(parsed, [row for row in stored if any(v is not None for v in row)])
+
+
+def test_timestamps_are_published_as_senders_write_them(odd_shop, folder):
+    def one_row(name, time):
+        return odd_shop.table(name).limit(1).withColumn("timestamp", F.expr(time))
+
+    sale = one_row("raw_sales", "TIMESTAMP '2024-03-10 02:30:00.123456Z'")
+    log = one_row("site_logs", "TIMESTAMP_NTZ '2024-03-10 02:30:00'")
+    broker = FolderBroker(folder)
+    publishing.publish(broker, {SALES: sale}, log, "business", "web")
+    assert_same_rows(
+        publishing.describe(broker.published()).select("topic", "record_time"),
+        [("business", "2024-03-10T02:30:00.123456"), ("web", "2024-03-10 02:30:00")],
+    )

@@ -30,7 +30,7 @@ def zone(spark, folder):
 
 
 def file_counts(zone):
-    return {day: files.count for day, files in files_by_day(zone, SALES).items()}
+    return {day: held.files for day, held in files_by_day(zone, SALES).items()}
 
 
 def test_the_number_of_files_follows_the_load(zone):
@@ -71,9 +71,9 @@ def test_archived_records_come_back_unchanged(odd_shop, folder):
 def test_compaction_changes_no_record_and_meets_the_target_size(zone):
     records = rows_of(zone.read(SALES))
     half = files_by_day(zone, SALES)["20240501"].size // 2 + 1
-    assert compact(zone, SALES, target_bytes=half) == ["20240501"]
+    assert list(compact(zone, SALES, target_bytes=half)) == ["20240501"]
     assert file_counts(zone) == {"20240501": 2, "20240502": 1}
-    assert compact(zone, SALES, target_bytes=half) == []
+    assert compact(zone, SALES, target_bytes=half) == {}
 
     report = compact_and_report(zone).drop("ingest_date")
     assert_same_rows(report, [(2_001, 700, None, 2, 1), (3, 3, None, 1, 1)])

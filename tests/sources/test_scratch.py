@@ -20,7 +20,7 @@ def test_a_folder_of_the_caller_is_only_marked(spark, folder, tmp_path):
     way_out = "../" * own.hadoop()[1].depth()
     for spelling in (folder, Folder(spark, f"{own.path}/{way_out}{tmp_path}")):
         scratch.release(spelling)
-    assert set(folder.glob("*")) == {"precious", scratch.OBSOLETE_MARKER}
+    assert folder.glob("*") == {"precious", scratch.OBSOLETE_MARKER}
 
 
 def test_a_side_is_broadcast_only_below_the_size_limit(spark, monkeypatch):

@@ -157,4 +157,5 @@ def test_checkouts_are_confirmed_whichever_stream_runs_ahead(odd_shop, folder, f
     job = CheckoutConfirmations(folder / "job")
     feed(job.start, *streams.values())
     odd_shop.assert_matches(job.result(), expected_sql.CHECKOUT_CONFIRMATIONS)
-    assert job.rows.carried().where(F.col("ingest_ts").cast("date") < "2024-03-25").isEmpty()
+    _, carried = job.rows.read()
+    assert carried.where(F.col("ingest_ts").cast("date") < "2024-03-25").isEmpty()
