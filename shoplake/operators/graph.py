@@ -100,15 +100,11 @@ def page_rank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     spark = nodes.sparkSession
-    edges = materialize(edges.select("source", "target", "weight"))
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    links = join_on_key(edges, leaving, ["source"], "inner").select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("passed")
-    )
-    # An edge to itself that passes nothing keeps every node in each step's result.
-    links = materialize(links.union(nodes.select("node", "node", F.lit(0.0))))
+    # Every step shuffles node ids, so they are numbers. Writing them out pins the numbering.
+    names = materialize(nodes.select(F.monotonically_increasing_id(), "node").toDF("node", "name"))
+    links = materialize(_links(names, materialize(edges), damping))
 
-    values = links.select(F.col("target").alias("node"), F.lit(1.0).alias("value")).distinct()
+    values = names.select("node", F.lit(1.0).alias("value"))
     spent = None
     while True:
         for _ in range(_STEPS_PER_CHECK):
@@ -123,11 +119,23 @@ def page_rank(
         progress = values.agg(F.max(F.abs(change)), F.avg(change), F.sum("value"))
         worst, drift, total = progress.first()
         if worst is None or worst <= tolerance / (2 + tolerance):
-            return values.select("node", (F.col("value") / total).alias("score"))
+            scores = values.join(names, "node").select("name", F.col("value") / total)
+            return scores.toDF("node", "score")
         # Most of the error is in the overall level, which can be set right in one go.
         values = values.withColumn("value", F.col("value") / (1 - drift))
 
 
+def _links(names: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The edges between numbered nodes, each with the share of its source's value ``passed`` on."""
+    leaving = edges.groupBy(F.col("source").alias("name")).agg(F.sum("weight"))
+    sources = leaving.join(names, "name").toDF("source", "leaving", "from")
+    links = join_on_key(edges, sources, ["source"], "inner")
+    links = links.join(names.toDF("to", "target"), "target")
+    links = links.select("from", "to", damping * F.col("weight") / F.col("leaving"))
+    # An edge to itself that passes nothing keeps every node in each step's result.
+    return links.union(names.select("node", "node", F.lit(0.0))).toDF("source", "target", "passed")
+
+
 def _spread(links: DataFrame, values: DataFrame) -> DataFrame:
     """One step from ``x`` to ``1 + M x``, keeping each node's value from ``before``."""
     sent = values.selectExpr("node AS source", "value AS sent")

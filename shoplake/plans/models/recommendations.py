@@ -1,4 +1,8 @@
-"""Offer each user products that are new to them, from what others bought next to theirs."""
+"""Offer each user products that are new to them, from what others bought next to theirs.
+
+Sales are first reduced to one row per user and product, so even a shared account has no more rows
+than the catalogue has products.
+"""
 
 from datetime import date
 
@@ -27,50 +31,63 @@ def recommend(sales: DataFrame, cutoff: date, count: int = 5, context: int = 4)
         .where(F.col("day") < cutoff)
         .groupBy("user_id", "product")
         .agg(F.min("moment").alias("first_bought"))
-        .withColumn("basket_size", F.count("*").over(Window.partitionBy("user_id")))
     )
-    purchases = max(owned.count(), 1)
-    buyers = owned.groupBy(F.col("product").alias("offer")).count()
-    popular = lookup_side(
-        numbered(buyers, "count", "offer", "place").select(
-            "offer", "place", (F.col("count") / purchases).alias("popularity")
-        )
+    # From here on a product goes by its place in the list of best sellers.
+    ranked = numbered(owned.groupBy("product").count(), "count", "product", "item")
+    popularity = F.col("count") / max(owned.count(), 1)
+    catalogue = lookup_side(ranked.select("item", "product", popularity.alias("popularity")))
+    owned = owned.join(catalogue.drop("popularity"), "product")
+
+    offers = (
+        _candidates(owned, _pulls(owned, catalogue, context), catalogue, count)
+        .join(catalogue.withColumnRenamed("item", "offer"), "offer")
+        .withColumn("score", F.col("popularity") + F.col("pull"))
     )
+    best = top_per_group(offers, ["user_id"], [F.desc("score"), "offer"], count, "offer_rank")
+    return best.select("user_id", "offer_rank", "product", "score")
 
-    history = Window.partitionBy("user_id").orderBy("first_bought", "product")
-    around = [F.lag("product", step).over(history) for step in range(-context, context + 1) if step]
-    together = (
-        owned.select("product", F.array(*around).alias("around"))
-        .select("product", F.explode("around").alias("offer"))
+
+def _pulls(owned: DataFrame, catalogue: DataFrame, context: int) -> DataFrame:
+    """By how much each ``item`` raises the chance of an ``offer``, where it does."""
+    history = Window.partitionBy("user_id").orderBy("first_bought", "item")
+    around = [F.lag("item", step).over(history) for step in range(-context, context + 1) if step]
+    together = materialize(
+        owned.select("item", F.array(*around).alias("around"))
+        .select("item", F.explode("around").alias("offer"))
         .dropna()
-        .groupBy("product", "offer")
+        .groupBy("item", "offer")
         .count()
     )
-    pulls = lookup_side(
-        with_share(together, ["product"], "count")
-        .join(popular, "offer")
-        .select("product", "offer", (F.col("share") - F.col("popularity")).alias("pull"))
+    return (
+        with_share(together, ["item"], "count")
+        .join(catalogue.withColumnRenamed("item", "offer"), "offer")
+        .select("item", "offer", (F.col("share") - F.col("popularity")).alias("pull"))
         .where(F.col("pull") > 0)
     )
 
-    pointed_to = owned.join(pulls, "product").select(
-        "user_id", "offer", (F.col("pull") / F.col("basket_size")).alias("pull")
-    )
-    most_popular = (
-        owned.select("user_id", "basket_size")
-        .distinct()
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("basket_size") + count)))
-        .join(popular, "place")
-        .select("user_id", "offer", F.lit(0.0).alias("pull"))
+
+def _candidates(owned: DataFrame, pulls: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+    """Each user's unbought ``offer`` items that could be among the best, with their mean ``pull``.
+
+    Three kinds of lead go through one join, which keeps a user's rows in one partition: an item
+    leads to what it pulls and to itself, marked as bought, and -n to the nth best seller.
+    """
+    item, size = F.col("item"), F.col("size")
+    leads = stack(
+        [
+            pulls,
+            catalogue.select(item, item.alias("offer"), F.lit(True).alias("bought")),
+            catalogue.select((-item).alias("item"), item.alias("offer")),
+        ]
     )
-    bought = owned.select("user_id", F.col("product").alias("offer"), F.lit(True).alias("bought"))
-    scores = (
-        stack([pointed_to, most_popular, bought])
+    best_sellers = F.sequence(F.lit(-1), -(size + count))
+    return (
+        owned.groupBy("user_id")
+        .agg(F.collect_list(item).alias("items"), F.count("*").alias("size"))
+        .select("user_id", size, F.explode(F.concat("items", best_sellers)).alias("item"))
+        .join(lookup_side(leads), "item")
         .groupBy("user_id", "offer")
-        .agg(F.sum("pull").alias("pull"), F.count("bought").alias("bought"))
+        .agg(F.sum(F.col("pull") / size).alias("pull"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)
-        .join(popular, "offer")
-        .withColumn("score", F.col("popularity") + F.col("pull"))
+        .fillna({"pull": 0.0})
     )
-    best = top_per_group(scores, ["user_id"], [F.desc("score"), "offer"], count, "offer_rank")
-    return best.select("user_id", "offer_rank", F.col("offer").alias("product"), "score")

@@ -33,7 +33,8 @@ _EDGE = ""
 
 def lemmatize_in_context(texts: DataFrame, key: list[str], text: str) -> DataFrame:
     """Each text's ``key``, its lemmas as ``processed_text``, and how many words changed."""
-    tokenized = texts.select(*key, once(tokenize(F.col(text))).alias("tokens"))
+    tokens = once(tokenize(F.col(text))).alias("tokens")
+    tokenized = texts.select(*key, tokens)
     neighbours = {
         side: F.coalesce(F.get("tokens", F.col("place") + step), F.lit(_EDGE))
         for side, step in _SIDES.items()
@@ -55,7 +56,8 @@ def lemmatize_in_context(texts: DataFrame, key: list[str], text: str) -> DataFra
         .agg(F.map_from_entries(F.collect_list(F.struct("place", "lemma"))).alias("changes"))
     )
     lemmas = F.transform("tokens", lambda word, place: F.coalesce(F.col("changes")[place], word))
-    return tokenized.join(changes, key, "left").select(
+    annotated = texts.join(changes, key, "left").select(*key, "changes", tokens)
+    return annotated.select(
         *key,
         F.array_join(lemmas, " ").alias("processed_text"),
         F.size("tokens").cast("bigint").alias("token_count"),

@@ -1,6 +1,8 @@
 """Rank logs by BM25 (Robertson and Zaragoza, "The Probabilistic Relevance Framework", 2009)."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.fuzzy import fuzzy_join
@@ -16,29 +18,38 @@ B = 0.75
 HITS = 10
 
 
-def _weighted(matches: DataFrame, corpus: Corpus, *field: str) -> DataFrame:
-    """Give each match of a token and a term its ``weight``: rarity, less a share per typo.
+def _weighted(matches: DataFrame, corpus: Corpus, fields: Sequence[str]) -> DataFrame:
+    """Weigh each match of a token and a term, per field: its rarity, less a share per typo.
 
     All terms of a token take the rarity of the commonest, or a rare misspelling would outrank
     the word itself.
     """
-    df = F.max("df").over(Window.partitionBy("query_id", "token", *field))
-    rarity = F.log(1 + (corpus.logs - df + 0.5) / (df + 0.5))
     likeness = 1 - F.col("distance") / F.least(F.length("token"), F.length("term"))
-    weight = (likeness * rarity).alias("weight")
-    return lookup_side(matches.select("query_id", "token", *field, "term", weight))
+
+    def weight(field: str) -> Column:
+        df = F.max(f"{field}_df").over(Window.partitionBy("query_id", "token"))
+        rarity = F.log(1 + (corpus.logs - df + 0.5) / (df + 0.5))
+        return (likeness * rarity).alias(f"{field}_weight")
+
+    return lookup_side(matches.select("query_id", "token", "term", *map(weight, fields)))
 
 
-def _scores(postings: DataFrame, weights: DataFrame, corpus: Corpus, *field: str) -> DataFrame:
-    """Add up, per query and log, the best match of each token."""
-    tf = F.col("tf")
+def _scores(
+    postings: DataFrame, weights: DataFrame, corpus: Corpus, fields: Sequence[str]
+) -> DataFrame:
+    """Add up, per query, log and field, the best match of each token."""
     length_penalty = K1 * (1 - B + B * F.col("dl") / (corpus.mean_length or 1.0))
+
+    def best_match(field: str) -> Column:
+        tf = F.col(f"{field}_tf")
+        return F.max(F.col(f"{field}_weight") * (K1 + 1) * tf / (tf + length_penalty)).alias(field)
+
     return (
-        postings.join(weights, [*field, "term"])
-        .groupBy("query_id", "log_id", *field, "token")
-        .agg(F.max(F.col("weight") * (K1 + 1) * tf / (tf + length_penalty)).alias("score"))
-        .groupBy("query_id", "log_id", *field)
-        .agg(F.sum("score").alias("score"))
+        postings.join(weights, "term")
+        .groupBy("query_id", "log_id", "token")
+        .agg(*map(best_match, fields))
+        .groupBy("query_id", "log_id")
+        .agg(*[F.sum(field).alias(f"{field}_score") for field in fields])
     )
 
 
@@ -52,8 +63,11 @@ def _best(scores: DataFrame, hits: int) -> DataFrame:
 def search(index: TermIndex, tokens: DataFrame, hits: int = HITS) -> DataFrame:
     """The best logs for each query. Any one word is enough, and typos are tolerated."""
     corpus = index.corpus()
-    weights = _weighted(fuzzy_terms(index, tokens), corpus)
-    return _best(_scores(index.postings(weights), weights, corpus), hits)
+    matches = fuzzy_terms(index, tokens).withColumnRenamed("df", "message_df")
+    weights = _weighted(matches, corpus, ["message"])
+    postings = index.postings(weights).withColumnRenamed("tf", "message_tf")
+    scores = _scores(postings, weights, corpus, ["message"])
+    return _best(scores.withColumnRenamed("message_score", "score"), hits)
 
 
 def search_both_fields(
@@ -74,27 +88,24 @@ def search_both_fields(
         matches = tokens.withColumns({"term": F.col("token"), "distance": F.lit(0)})
 
     readings = lookup_side(readings.join(matches, "term", "left_semi"))
+    counts = {field: F.sum(F.when(F.col("field") == field, F.col("tf"))) for field in fields}
     postings = materialize(
         index.postings(readings.select(F.col("spelling").alias("term")))
         .withColumnRenamed("term", "spelling")
         .join(readings, "spelling")
-        .groupBy("field", "term", "log_id", "dl")
-        .agg(F.sum("tf").alias("tf"))
+        .groupBy("term", "log_id", "dl")
+        .agg(*[count.alias(f"{field}_tf") for field, count in counts.items()])
     )
-    frequencies = postings.groupBy("field", "term").agg(F.count("*").alias("df"))
+    frequencies = [F.count(f"{field}_tf").alias(f"{field}_df") for field in fields]
+    matches = matches.join(postings.groupBy("term").agg(*frequencies), "term")
+
     corpus = index.corpus()
-    weights = _weighted(matches.join(frequencies, "term"), corpus, "field")
-
-    field_scores = [
-        F.max(F.when(F.col("field") == name, F.col("score")).otherwise(0.0)).alias(f"{name}_score")
-        for name in fields
-    ]
-    scores = (
-        _scores(postings.repartition("log_id"), weights, corpus, "field")
-        .groupBy("query_id", "log_id")
-        .agg(F.max("score").alias("score"), *field_scores)
-    )
-    return _best(scores, hits)
+    weights = _weighted(matches, corpus, list(fields))
+    scores = _scores(postings.repartition("log_id"), weights, corpus, list(fields))
+    field_scores = [f"{field}_score" for field in fields]
+    scores = scores.fillna(0.0, field_scores)
+    best_field = F.greatest(*field_scores).alias("score")
+    return _best(scores.select("query_id", "log_id", best_field, *field_scores), hits)
 
 
 def with_messages(hits: DataFrame, messages: DataFrame) -> DataFrame:
