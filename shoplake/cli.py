@@ -2,7 +2,7 @@
 
 import inspect
 import json
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from importlib import import_module
@@ -301,7 +301,10 @@ def _parser() -> ArgumentParser:
     added.add_argument("--hits", type=int, default=ranking.HITS)
 
     added = command("query", _query, "--data", "--output")
-    added.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    queries = named_queries()
+    added.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    added.formatter_class = RawDescriptionHelpFormatter
+    added.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
     return parser
 
 

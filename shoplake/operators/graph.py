@@ -4,6 +4,7 @@ Each runs until it has converged, without a limit on steps. Intermediate results
 storage, which keeps plans short and lets a job outlive any executor.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -15,6 +16,7 @@ from shoplake.sources.scratch import materialize, new_folder, release
 
 _LAYERS_PER_UNION = 16
 _STEPS_PER_CHECK = 6
+_SUMMING_NOISE = 1e-10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def page_rank(
     links = materialize(_links(names, materialize(edges), damping))
 
     values = names.select("node", F.lit(1.0).alias("value"))
-    spent = None
+    spent, last_worst = None, math.inf
     while True:
         for _ in range(_STEPS_PER_CHECK):
             values = _spread(links, values)
@@ -116,13 +118,14 @@ def page_rank(
         spent = folder
 
         change = F.col("value") - F.col("before")
-        progress = values.agg(F.max(F.abs(change)), F.avg(change), F.sum("value"))
-        worst, drift, total = progress.first()
+        error = F.abs(change) - _SUMMING_NOISE * F.col("value")
+        worst, drift, total = values.agg(F.max(error), F.avg(change), F.sum("value")).first()
         if worst is None or worst <= tolerance / (2 + tolerance):
             scores = values.join(names, "node").select("name", F.col("value") / total)
             return scores.toDF("node", "score")
-        # Most of the error is in the overall level, which can be set right in one go.
-        values = values.withColumn("value", F.col("value") / (1 - drift))
+        # Much of the error is in the overall level. Set that right for as long as it helps.
+        if worst < damping * last_worst:
+            values, last_worst = values.withColumn("value", F.col("value") / (1 - drift)), worst
 
 
 def _links(names: DataFrame, edges: DataFrame, damping: float) -> DataFrame:

@@ -28,7 +28,7 @@ POSTING: Fields = {
 _TERM: Fields = {"term": "string", "df": "bigint", "first_in": "bigint", "tokens": "bigint"}
 _CORPUS: Fields = {"logs": "bigint", "mean_length": "double"}
 
-_PUSHED_DOWN_TERMS = 1_000
+_PUSHED_DOWN_KEYS = 1_000
 
 
 class Corpus(NamedTuple):
@@ -38,6 +38,17 @@ class Corpus(NamedTuple):
     mean_length: float
 
 
+def fetch(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in a ``lookup_side``.
+
+    A short list of keys becomes a filter, by which the scan skips most of the Parquet files.
+    """
+    keys = [row[0] for row in wanted.select(key).distinct().take(_PUSHED_DOWN_KEYS + 1)]
+    if len(keys) <= _PUSHED_DOWN_KEYS:
+        return stored.where(F.col(key).isin(keys))
+    return stored.join(wanted, key, "left_semi")
+
+
 def tokenized(messages: DataFrame, *kept: str) -> DataFrame:
     """``log_id``, the ``kept`` columns and the array ``tokens`` of each message."""
     return messages.select("log_id", *kept, once(tokenize(F.col("message"))).alias("tokens"))
@@ -132,12 +143,7 @@ class StoredIndex(TermIndex):
         return cls(*(read_parquet(folder.spark, [folder / name], parts[name]) for name in parts))
 
     def postings(self, terms: DataFrame) -> DataFrame:
-        named = [row.term for row in terms.select("term").distinct().take(_PUSHED_DOWN_TERMS + 1)]
-        if len(named) <= _PUSHED_DOWN_TERMS:
-            found = self.stored_postings.where(F.col("term").isin(named))
-        else:
-            found = self.stored_postings.join(terms, "term", "left_semi")
-        return found.repartition("log_id")
+        return fetch(self.stored_postings, terms, "term").repartition("log_id")
 
     def entries(self) -> DataFrame:
         """Every posting with its term's ``df``."""

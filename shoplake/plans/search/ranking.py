@@ -9,7 +9,7 @@ from shoplake.operators.fuzzy import fuzzy_join
 from shoplake.operators.lemmas import Lemmatizer
 from shoplake.operators.ranking import top_per_group
 from shoplake.plans.common import stack
-from shoplake.plans.search.index import Corpus, TermIndex
+from shoplake.plans.search.index import Corpus, TermIndex, fetch
 from shoplake.plans.search.matching import fuzzy_terms
 from shoplake.sources.scratch import lookup_side, materialize
 
@@ -110,5 +110,6 @@ def search_both_fields(
 
 def with_messages(hits: DataFrame, messages: DataFrame) -> DataFrame:
     """Fetch the text of ranked hits, which was left behind so as not to shuffle it."""
-    texts = messages.select("log_id", "message")
-    return texts.join(lookup_side(hits), "log_id").select(*hits.columns, "message")
+    hits = lookup_side(hits)
+    texts = fetch(messages.select("log_id", "message"), hits, "log_id")
+    return texts.join(hits, "log_id").select(*hits.columns, "message")

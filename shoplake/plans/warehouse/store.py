@@ -1,6 +1,7 @@
 """Where the five tables live, and SQL on them."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,16 @@ FROM sales_aggregated AS sold
 FULL JOIN inventory_aggregated AS stock ON sold.product <=> stock.product
 """
 
+# Threads that query different warehouses share the session's view names.
+_VIEW_NAMES = Lock()
+
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
     """Open ``tables`` to the session's SQL by name and run a statement of Spark SQL."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(statement)
+    with _VIEW_NAMES:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(statement)
 
 
 class Warehouse:

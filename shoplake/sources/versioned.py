@@ -17,6 +17,7 @@ from shoplake.sources.tables import empty_table, read_parquet
 _LABEL = r"[A-Za-z0-9_.-]*"
 _VERSION_FOLDER = re.compile(rf"v(\d+)-[0-9a-f]+-({_LABEL})")
 _FOLDER_IN_PATH = r"/(v\d+-[^/]+(?:/part=[^/]+)?)/[^/]+$"
+_HISTORY_RELEASED = "_HISTORY_RELEASED"
 _WHOLE = ""
 
 
@@ -59,9 +60,12 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current content, or that of an earlier version."""
-        history = [v for v in self.versions() if version is None or v.number <= version]
-        if version is not None and version not in (v.number for v in history):
-            raise LookupError(f"{self.folder.path} has no version {version}")
+        history = self.versions()
+        if version is not None:
+            readable = history[-2:] if (self.folder / _HISTORY_RELEASED).exists() else history
+            if version not in (kept.number for kept in readable):
+                raise LookupError(f"{self.folder.path} has no version {version}")
+            history = [earlier for earlier in history if earlier.number <= version]
         if history or self.initial is None:
             return self.read_folders(self._parts(history).values())
         blank = empty_table(self.folder.spark, self.fields)
@@ -125,6 +129,8 @@ class VersionedTable:
             for name in unreleased(self.folder, "v*/part=*")
             if name.split("/")[0] in in_use and name not in needed
         ]
+        if history and not (self.folder / _HISTORY_RELEASED).exists():
+            self.folder.write_text(_HISTORY_RELEASED)
         for name in (*unused_versions, *unused_parts):
             release(self.folder / name)
 

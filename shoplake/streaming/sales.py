@@ -100,7 +100,7 @@ class HourlyRevenue:
 class UserUpserts:
     """Apply user messages to the warehouse's users table; each key keeps its latest message.
 
-    While it runs it must be that table's only writer.
+    While it runs it must be that table's only writer, and it keeps only the last two versions.
     """
 
     def __init__(self, warehouse: Warehouse):

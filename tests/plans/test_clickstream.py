@@ -94,17 +94,17 @@ def test_a_filter_on_the_day_skips_folders(store):
     assert "PartitionFilters: [isnotnull(ingest_date" in plan
 
 
-def test_a_capped_fetch_gives_that_many_different_logs(large_shop):
-    fetched = set(rows_of(large_shop.run(queries.log_fetch_capped)))
-    assert len(fetched) == 10_000
-    assert fetched <= set(large_shop.sql("SELECT log_id, message FROM log_messages"))
+def test_a_capped_fetch_gives_that_many_different_logs(varied_shop):
+    logs = set(varied_shop.sql("SELECT log_id, message FROM log_messages"))
+    fetched = set(rows_of(varied_shop.run(queries.log_fetch_capped)))
+    assert len(fetched) == min(len(logs), 10_000) and fetched <= logs
 
 
-def test_the_map_sample_represents_days_and_events(large_shop):
+def test_the_map_sample_represents_days_and_events(varied_shop):
     columns = "log_id, ingest_ts::DATE, event, lat, lon"
-    points = set(large_shop.sql(f"SELECT {columns} FROM ({expected_sql.MAP_POINTS})"))
-    sample = set(rows_of(large_shop.run(queries.map_point_sample)))
-    assert len(sample) == 10_000 and sample <= points
+    points = set(varied_shop.sql(f"SELECT {columns} FROM ({expected_sql.MAP_POINTS})"))
+    sample = set(rows_of(varied_shop.run(queries.map_point_sample)))
+    assert len(sample) == min(len(points), 10_000) and sample <= points
     for column in (1, 2):
         drawn = Counter(point[column] for point in sample)
         for value, count in Counter(point[column] for point in points).items():

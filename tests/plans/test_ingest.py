@@ -1,6 +1,8 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplake.plans.ingest import envelopes, expected_sql, publishing, queries
@@ -43,6 +45,24 @@ def test_every_message_lands_or_is_rejected_for_its_first_fault(spark):
     )
 
 
+SALE_ROWS = st.tuples(
+    st.text(),
+    st.none() | st.text(),
+    st.none() | st.floats(allow_nan=False, allow_infinity=False),
+    st.none() | st.text(),
+    st.none() | st.integers(-(2**63), 2**63 - 1),
+    st.text(),
+)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(rows=st.lists(SALE_ROWS, min_size=20, max_size=40))
+def test_decoding_undoes_encoding(spark, rows):
+    messages = table(spark, rows, **SALES.fields).select(envelopes.encode(SALES).alias("value"))
+    decoded = envelopes.decode(messages).where("reason IS NULL")
+    assert rows_of(decoded.select(*SALES.columns)) == rows
+
+
 def test_published_messages_parse_back_to_their_rows(shop):
     sources = {e.tag: (f"raw_{e.table}", e.columns, e.required) for e in ENTITIES}
     sources[None] = ("site_logs", tuple(LOG_FIELDS), ("user_id", "timestamp"))

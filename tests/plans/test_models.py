@@ -1,7 +1,7 @@
 """Each model is judged on sales that it has not seen, against a simple rule."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -44,6 +44,32 @@ def test_segments_are_tighter_than_fifths_of_any_one_feature(sample_shop):
         assert scatter(groups) < scatter(np.array_split(np.argsort(feature, kind="stable"), 5))
 
 
+def test_distinct_habits_fall_into_distinct_segments(spark):
+    habits = {"gone": ["01"], "new": ["12"], "back": ["01", "12"], "binge": ["06"] * 30}
+    habits["regular"] = [f"{month:02}" for month in range(1, 13)] * 3
+    rows = [
+        (f"{habit} {day}", f"2024-{month}-0{day}T10:00:00")
+        for habit, months in habits.items()
+        for day in range(1, 8)
+        for month in months
+    ]
+    rows += [(None, "2030-01-01T00:00:00"), ("nobody 1", "n/a")]
+    segments = segment_customers(table(spark, rows, user_id="string", timestamp="string"))
+    found = {(row.user_id.split()[0], row.segment) for row in segments.collect()}
+    assert sorted(habit for habit, _ in found) == sorted(habits)
+    assert sorted(segment for _, segment in found) == list(range(5))
+
+
+def test_a_steady_weekly_pattern_is_forecast_as_it_is(spark):
+    days = [date(2024, 3, 4) + timedelta(days=n) for n in range(49)]
+    rows = [("Brush", 1_000 * (day.weekday() + 1), f"{day} 09:00:00") for day in days]
+    rows += [("Brush", None, "2024-04-07 09:00:00"), (None, 5, "2024-04-07 09:00:00")]
+    sales = table(spark, rows, product="string", quantity="bigint", timestamp="string")
+    forecast = forecast_demand(sales, date(2024, 4, 8)).collect()
+    assert len(forecast) == 14
+    assert all(row.forecast_units == pytest.approx(row.actual_units, rel=0.01) for row in forecast)
+
+
 def baskets_of(shop, period):
     sales = timed("warehouse_sales", "user_id", "product")
     listed = shop.sql(f"SELECT user_id, list(product) FROM {sales} WHERE {period} GROUP BY 1")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators.lemmas import Lemmatizer
-from shoplake.plans.search import documents, expected_sql, index, matching, queries, ranking
+from shoplake.plans.search import demand, documents, expected_sql, index, matching, queries, ranking
 from shoplake.plans.search.language_model import lemmatize_in_context
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
@@ -37,7 +37,7 @@ def small_index(request, spark, folder, monkeypatch):
     if request.param == "scanned":
         return index.ScannedIndex(logs)
     if request.param != "stored":
-        monkeypatch.setattr(index, "_PUSHED_DOWN_TERMS", 1)
+        monkeypatch.setattr(index, "_PUSHED_DOWN_KEYS", 1)
     index.StoredIndex.build(logs, folder)
     return index.StoredIndex.open(folder)
 
@@ -65,6 +65,10 @@ def test_a_search_may_find_nothing(odd_shop):
     assert odd_shop.run(queries.log_search, texts="qqqqqqqq").isEmpty()
 
 
+def test_only_the_text_of_the_hits_is_fetched(odd_shop):
+    assert "PushedFilters: [In(log_id" in plan_of(odd_shop.run(queries.log_search, texts="paris"))
+
+
 def test_wanted_terms_reach_the_scan_of_a_stored_index(spark, folder):
     stored = index.StoredIndex.build(messages(spark, "a b", "b c d e"), folder)
     assert stored.corpus() == (2, 3.0)
@@ -119,6 +123,23 @@ def test_the_language_model_mostly_agrees_with_a_dictionary_it_never_saw(sample_
     assert agreed >= 0.85 * len(inflected)
 
 
+def test_only_pages_viewed_soon_after_a_search_relate_to_it(spark):
+    logs = []
+    for user in range(40):
+        typed, page = ("립스틱 2", "shop/lipstick") if user % 2 else (" MASCRA", "shop/mascara")
+        logs += [
+            (str(user), "search", typed, None, "2024-03-10 02:00:00"),
+            (str(user), "view_product", "", [page, None, ""], "2024-03-10 02:30:00"),
+            (str(user), "view_product", "", [f"later/{page}s"], "2024-03-10 02:30:01"),
+            (None, "search", typed, ["nobody"], "n/a"),
+        ]
+    fields = {"log_id": "bigint", "user_id": "string", "event": "string"}
+    fields |= {"search_keywords": "string", "page_views": "array<string>", "timestamp": "string"}
+    related = demand.related_terms(table(spark, [(n, *v) for n, v in enumerate(logs)], **fields))
+    pairs = [("립스틱", "lipstick"), ("mascra", "mascara")]
+    assert_same_rows(related.select("term", "related_term"), pairs + [pair[::-1] for pair in pairs])
+
+
 def test_related_terms_lead_from_variants_to_the_words_of_the_site(large_shop):
     related = large_shop.run(queries.search_related_terms).collect()
     closest = {row.term: row.related_term for row in related if row.related_rank == 1}

@@ -70,3 +70,5 @@ def test_releasing_history_keeps_what_the_last_two_versions_read(spark):
         stored.release_history()
     assert (ids(stored.read()), ids(stored.read(3))) == ([1, 2, 3, 4, 11], [1, 2, 3, 11])
     assert len(stored.folder.glob("v*/part=*")) == 3
+    with pytest.raises(LookupError):
+        stored.read(1)
