@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.numbers import is_finite
 from shoplake.functions.times import week_start
 from shoplake.operators.ranking import order_statistics
 from shoplake.plans.common import timed
@@ -19,8 +18,8 @@ def rfm_scores(sales: DataFrame, grades: int = 5) -> DataFrame:
     Equal values get equal grades. Instead of ranking all buyers, this finds the few values at
     which the grade changes and compares each buyer with those.
     """
-    price = F.col("price")
-    cents = F.when(is_finite(price), F.round(price * 100).cast("bigint")) * F.col("quantity")
+    # A price that is not finite has no cents, and adds nothing.
+    cents = F.round(F.col("price") * 100).try_cast("bigint") * F.col("quantity")
     buyers = materialize(
         timed(sales, "user_id")
         .groupBy("user_id")

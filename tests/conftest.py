@@ -8,6 +8,14 @@ from shoplake.sources.files import Folder
 from tests.odd_shop import write_odd_shop
 from tests.support import Shop
 
+# The tests are hundreds of tiny jobs, whose time goes into building and compiling plans.
+QUICK_SMALL_JOBS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_SMALL_JOBS)
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
