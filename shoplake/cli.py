@@ -21,7 +21,8 @@ from shoplake.plans.warehouse import catalog, incremental, refresh, route
 from shoplake.plans.warehouse.store import Warehouse
 from shoplake.schemas import ENTITIES, INVENTORY, LOG_MESSAGE, SALES
 from shoplake.sources.files import Folder
-from shoplake.sources.raw_zone import RawZone
+from shoplake.sources.raw_zone import FileCount, RawZone
+from shoplake.sources.scratch import obsolete_folders
 from shoplake.sources.tables import TABLES, read_parquet, read_table
 from shoplake.sources.topics import BUSINESS_TOPIC, LOG_TOPIC, Broker, FolderBroker, KafkaBroker
 from shoplake.streaming import ingest, runner
@@ -106,6 +107,7 @@ def _ingest_business(spark: SparkSession, args: Namespace) -> None:
         Folder(spark, args.checkpoint),
         _trigger(args),
         quarantine=Folder(spark, args.quarantine) if args.quarantine else None,
+        files=FileCount(when_busy=args.busy_files),
     ).awaitTermination()
 
 
@@ -208,6 +210,12 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
         print(f"expired {day.name}")
 
 
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a store that are no longer read and can be deleted."""
+    for folder in obsolete_folders(Folder(spark, args.root)):
+        print(folder.path)
+
+
 def _map(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the locations of visitors who searched for a keyword with a browser."""
     logs = LogStore(Folder(spark, args.store)).read()
@@ -250,6 +258,9 @@ def _parser() -> ArgumentParser:
     landing = (*_STREAM, "--checkpoint")
     added = command("ingest-business", _ingest_business, *landing, "--business-topic", "--raw")
     added.add_argument("--quarantine", help="where to keep the messages that cannot land")
+    added.add_argument(
+        "--busy-files", type=int, default=FileCount.when_busy, help="files per folder under load"
+    )
 
     command("ingest-logs", _ingest_logs, *landing, "--log-topic", "--store")
 
@@ -289,6 +300,8 @@ def _parser() -> ArgumentParser:
     added.add_argument("--days", type=int, required=True, help="the greatest age that is kept")
     added.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
 
+    command("obsolete", _obsolete).add_argument("root")
+
     added = command("map", _map, "--store", "--output")
     added.add_argument("--keyword", action="append")
     added.add_argument("--browser", action="append")

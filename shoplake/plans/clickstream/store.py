@@ -13,6 +13,7 @@ from shoplake.plans.common import stack
 from shoplake.schemas import LOG_FIELDS, LOG_MESSAGE, Fields, struct_of
 from shoplake.sources.daily_store import DailyStore, StoredDay
 from shoplake.sources.files import Folder
+from shoplake.sources.layout import BatchId
 from shoplake.sources.scratch import materialize
 from shoplake.sources.tables import empty_table, literal_table
 
@@ -37,14 +38,14 @@ class LogStore(DailyStore):
     def __init__(self, root: Folder):
         super().__init__(root, STORED_LOG)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Store parsed logs under their ``dataset``, adding coordinates and region."""
         added = {"latitude": latitude(), "longitude": longitude(), "region": region()}
         logs = rows.withColumns({**added, "ingest_date": ingest_date()})
         super().append(stack([logs, empty_table(rows.sparkSession, self.fields)]), batch_id)
 
     def expire(self, prefix: str, max_age_days: int, as_of: date) -> list[StoredDay]:
-        """Drop the days older than ``max_age_days`` from datasets named ``prefix``...
+        """Drop the days older than ``max_age_days`` from datasets that start with ``prefix``.
 
         The prefix is literal and case-sensitive. Gives the dropped days, which may be none.
         """

@@ -15,7 +15,7 @@ from shoplake.sources.tables import literal_table
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-_DAY_IN_PATH = r"/ingest_(?:hour|period)=(\d{8})\d*/(?:batch_id=\d+/)?[^/]+$"
+_DAY_IN_PATH = r"/ingest_(?:hour|period)=(\d{8})\d*/(?:batch_id=[^/]+/)?[^/]+$"
 
 
 class DayFiles(NamedTuple):

@@ -55,6 +55,13 @@ def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredIndex.build(messages, new_folder(spark, "index")).entries()
 
 
+def search_stored_index(spark: SparkSession, data_dir: str, texts: Texts = None) -> DataFrame:
+    """Store the term index and answer keyword chains from it, as repeated searches should."""
+    messages = read_table(spark, data_dir, "log_messages")
+    index = StoredIndex.build(messages, new_folder(spark, "index"))
+    return ranking.with_messages(ranking.search(index, _tokens(spark, data_dir, texts)), messages)
+
+
 def search_lemmatize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the lemmatised text field of every log."""
     messages = read_table(spark, data_dir, "log_messages")

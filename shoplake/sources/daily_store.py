@@ -2,7 +2,7 @@
 
 ::
 
-    <root>/dataset=es_events/ingest_date=2024-05-01/batch_id=7/
+    <root>/dataset=es_events/ingest_date=2024-05-01/batch_id=<id>/
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplake.schemas import Fields, schema_of
 from shoplake.sources.files import Folder
-from shoplake.sources.layout import batch_writer
+from shoplake.sources.layout import BatchId, batch_writer
 from shoplake.sources.scratch import release, unreleased
 from shoplake.sources.tables import empty_table
 
@@ -35,7 +35,7 @@ class DailyStore:
         self.sort_by = sort_by
         self.fields = {**fields, **_DAY_FIELDS}
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Add rows that have ``dataset`` and ``ingest_date``; a repeated batch is stored once."""
         rows = rows.select(*self.fields)
         batch_writer(rows, batch_id, *_DAY_FIELDS, sort_by=self.sort_by).parquet(self.root.path)

@@ -11,14 +11,16 @@ from shoplake.schemas import Fields, schema_of
 from shoplake.sources.files import Folder
 from shoplake.sources.tables import literal_table
 
+BatchId = int | str
+"""Tells a batch from all others that reach the same destination, and is the same on a replay."""
+
 
 def batch_writer(
-    rows: DataFrame, batch_id: int, *partition_by: str, sort_by: Sequence[str] = ()
+    rows: DataFrame, batch_id: BatchId, *partition_by: str, sort_by: Sequence[str] = ()
 ) -> DataFrameWriter:
     """A writer that puts a micro-batch into folders of its own, below ``partition_by``.
 
     A batch that is delivered again takes the place of its first attempt and touches nothing else.
-    Batch numbers belong to a checkpoint, so a destination must stay with one checkpoint.
     """
     rows = rows.withColumn("batch_id", F.lit(batch_id))
     if sort_by:
@@ -34,7 +36,7 @@ class BatchOutput:
         self.folder = folder
         self.fields = fields
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId) -> None:
         batch_writer(rows.select(*self.fields), batch_id).parquet(self.folder.path)
 
     def read(self) -> DataFrame:

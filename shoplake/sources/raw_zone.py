@@ -2,7 +2,7 @@
 
 ::
 
-    <root>/entity=sales/ingest_hour=2024050113/batch_id=7/     one micro-batch of the stream
+    <root>/entity=sales/ingest_hour=2024050113/batch_id=<id>/  one micro-batch of the stream
     <root>/entity=sales/bulk=<id>/ingest_period=20240501/      a compacted day
     <root>/entity=sales/bulk=<id>/ingest_period=202404/        a month loaded from an archive
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.times import hour_label
 from shoplake.schemas import ARRIVAL, Entity, Fields, schema_of
 from shoplake.sources.files import Folder
-from shoplake.sources.layout import batch_writer, deal_into_files
+from shoplake.sources.layout import BatchId, batch_writer, deal_into_files
 from shoplake.sources.scratch import release
 from shoplake.sources.tables import empty_table
 
@@ -64,7 +64,7 @@ class RawZone:
         return self.root / f"entity={entity.tag}"
 
     def land(
-        self, records: DataFrame, batch_id: int, files: Callable[[int], int] = FileCount()
+        self, records: DataFrame, batch_id: BatchId, files: Callable[[int], int] = FileCount()
     ) -> None:
         """Add a micro-batch of any mix of entities, in one pass; an empty one writes nothing.
 

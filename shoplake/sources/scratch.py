@@ -59,6 +59,13 @@ def unreleased(folder: Folder, pattern: str) -> list[str]:
     return sorted(folder.glob(pattern) - {path.rpartition("/")[0] for path in marked})
 
 
+def obsolete_folders(root: Folder, max_depth: int = 4) -> list[Folder]:
+    """The folders below ``root`` that have been given up, for their owner to purge."""
+    patterns = ("*/" * depth + OBSOLETE_MARKER for depth in range(1, max_depth + 1))
+    markers = sorted(marker for pattern in patterns for marker in root.glob(pattern))
+    return [root / marker.rpartition("/")[0] for marker in markers]
+
+
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, cutting their lineage and fixing their size."""
     spark = rows.sparkSession

@@ -11,7 +11,7 @@ from shoplake.sources.layout import BatchOutput
 from shoplake.sources.raw_zone import FileCount, RawZone
 from shoplake.sources.scratch import cached
 from shoplake.sources.topics import LOG_TOPIC
-from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches
+from shoplake.streaming.runner import KEEP_RUNNING, Trigger, batch_name, start_batches
 
 
 def start_business_ingest(
@@ -29,11 +29,12 @@ def start_business_ingest(
     """
 
     def land(decoded: DataFrame, batch_id: int) -> None:
+        name = batch_name(checkpoint, batch_id)
         with cached(decoded):
-            zone.land(envelopes.accepted(decoded), batch_id, files)
+            zone.land(envelopes.accepted(decoded), name, files)
             if quarantine:
                 rejects = BatchOutput(quarantine, envelopes.REJECT)
-                rejects.append(envelopes.rejected(decoded), batch_id)
+                rejects.append(envelopes.rejected(decoded), name)
 
     only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("value"))
     decoded = envelopes.decode(messages).withColumn("value", only_if_rejected)
@@ -49,5 +50,8 @@ def start_log_ingest(
     dataset: str = LOG_TOPIC,
 ) -> StreamingQuery:
     """Parse and enrich the clickstream, and store every log once under its day of arrival."""
-    logs = parse_logs(messages).withColumn("dataset", F.lit(dataset))
-    return start_batches(logs, store.append, checkpoint, trigger)
+
+    def append(logs: DataFrame, batch_id: int) -> None:
+        store.append(logs.withColumn("dataset", F.lit(dataset)), batch_name(checkpoint, batch_id))
+
+    return start_batches(parse_logs(messages), append, checkpoint, trigger)

@@ -1,5 +1,6 @@
 """Start micro-batch queries."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from types import MappingProxyType
@@ -56,6 +57,16 @@ def start_batches(
     )
 
 
+def batch_name(checkpoint: Folder, batch_id: int) -> str:
+    """A name for a running query's batch that no query with another checkpoint gives to one.
+
+    Batch numbers start again with each checkpoint, so they are not enough for a store that several
+    streams write to, or that outlives a checkpoint.
+    """
+    query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+    return f"{query_id[:8]}-{batch_id}"
+
+
 @contextmanager
 def state_settings(spark: SparkSession, wanted: Mapping[str, str] | None = None) -> Iterator[None]:
     """Apply settings to a stateful query started in the block, unless the session has its own.

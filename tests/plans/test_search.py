@@ -11,6 +11,7 @@ EXPECTED = {
     queries.search_multi_field: expected_sql.BEST_LOGS_OF_BOTH_FIELDS,
     queries.search_fuzzy_multi_field: expected_sql.BEST_LOGS_OF_BOTH_FIELDS_WITH_TYPOS,
     queries.search_index_build: expected_sql.INDEX_ENTRIES,
+    queries.search_stored_index: expected_sql.BEST_LOGS,
     queries.search_lemmatize_logs: expected_sql.LEMMATISED_MESSAGES,
     queries.search_fuzzy_terms: expected_sql.MATCHING_TERMS,
     queries.search_all_words: expected_sql.LOGS_WITH_ALL_WORDS,

@@ -8,7 +8,7 @@ from shoplake.operators.lemmas import Lemmatizer
 from shoplake.plans.clickstream.store import LogStore
 from shoplake.plans.ingest import envelopes
 from shoplake.plans.ingest.audits import landed_per_hour
-from shoplake.plans.ingest.expected_sql import REJECTED_MESSAGES
+from shoplake.plans.ingest.expected_sql import REJECTED_MESSAGES, landed
 from shoplake.plans.search import matching, ranking
 from shoplake.plans.search.index import ScannedIndex
 from shoplake.plans.warehouse.store import Warehouse
@@ -83,6 +83,16 @@ def test_log_ingest(odd_shop, folder, feed):
     odd_shop.assert_matches(stored, "FROM log_messages")
 
 
+def test_a_new_checkpoint_does_not_overwrite_what_an_old_one_landed(odd_shop, folder):
+    zone, messages = RawZone(folder / "raw"), odd_shop.table("shop_messages")
+    for number, part in enumerate(thirds(messages)):
+        inbox = Inbox(folder / f"inbox-{number}", messages)
+        inbox.deliver(part)
+        checkpoint = folder / f"progress-{number}"
+        start_business_ingest(inbox.stream, zone, checkpoint, CATCH_UP).awaitTermination()
+    assert zone.read(SALES).count() == len(odd_shop.sql(landed(SALES)))
+
+
 def test_a_running_ingest_picks_up_new_messages(odd_shop, folder):
     messages, store = odd_shop.table("log_messages"), LogStore(folder / "logs")
     inbox = Inbox(folder / "inbox", messages)

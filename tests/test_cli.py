@@ -37,7 +37,7 @@ def test_from_the_business_topic_to_sql(run, odd_shop, capsys):
     assert_same_rows(run("route --broker @topics --root @route --output @routed", statement), keys)
 
 
-def test_from_the_log_topic_to_search_map_and_expiry(run, odd_shop):
+def test_from_the_log_topic_to_search_map_and_expiry(run, odd_shop, capsys, tmp_path):
     run("publish --broker @topics --log-topic web --data", odd_shop.directory)
     run("ingest-logs --broker @topics --log-topic web --store @logs --checkpoint @progress --once")
     run("index --store @logs --index @index")
@@ -51,6 +51,10 @@ def test_from_the_log_topic_to_search_map_and_expiry(run, odd_shop):
     run("expire --store @logs --prefix we --days 2 --as-of 2999-01-01")
     assert run("map --store @logs --output @after").isEmpty()
 
+    capsys.readouterr()
+    run("obsolete @logs")
+    assert capsys.readouterr().out.split() == sorted(map(str, tmp_path.glob("logs/*/*")))
+
 
 def test_every_stateful_job_runs_on_the_topics(run, odd_shop):
     run("publish --broker @topics --data", odd_shop.directory)
