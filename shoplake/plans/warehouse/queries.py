@@ -14,7 +14,7 @@ from shoplake.plans.warehouse.store import TABLE_FIELDS, Warehouse, run_sql
 from shoplake.plans.warehouse.summaries import INVENTORY_SUMMARY, SALES_SUMMARY, SUMMARIES
 from shoplake.schemas import ENTITIES, INVENTORY, SALES, USERS, Entity
 from shoplake.sources.raw_zone import RawZone
-from shoplake.sources.scratch import materialize, new_folder
+from shoplake.sources.scratch import materialize, new_folder, release
 from shoplake.sources.tables import read_table, read_tables, stream_table
 
 CONTROL_TOTALS = """
@@ -121,6 +121,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, loads)
     warehouse = Warehouse(root / "warehouse", _stored(spark, data_dir, *ENTITIES))
     refresh.refresh(zone, warehouse)
+    release(zone.root)
     return warehouse.sql(CONTROL_TOTALS)
 
 

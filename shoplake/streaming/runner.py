@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from types import MappingProxyType
 from typing import Protocol
 
@@ -25,6 +26,8 @@ def every(interval: str) -> Trigger:
 
 KEEP_RUNNING = every("10 seconds")
 
+_SESSION_SETTINGS = Lock()
+
 
 class StreamJob(Protocol):
     """A job whose checkpoint, state and output live in one folder, from which it resumes."""
@@ -77,11 +80,12 @@ def state_settings(spark: SparkSession, wanted: Mapping[str, str] | None = None)
     if spark.sparkContext.master.startswith("local"):
         # State partitions are never coalesced, and each one writes files in every batch.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SESSION_SETTINGS:
+        added = [name for name in settings if spark.conf.get(name, None) is None]
         for name in added:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)

@@ -56,7 +56,10 @@ class LiveVisits:
             return start_batches(visits, self.closed.append, self.folder / "checkpoint", trigger)
 
     def open_visits(self) -> DataFrame:
-        """The visits still going on, read from the query's saved state."""
+        """The visits still going on, read from the query's saved state.
+
+        Spark's state reader needs a path without spaces or other characters that a URI escapes.
+        """
         checkpoint = self.folder / "checkpoint"
         if not checkpoint.glob("commits/[0-9]*"):
             return empty_table(self.folder.spark, self._VISIT)

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -63,6 +64,31 @@ def varied_shop(request):
     return request.getfixturevalue(f"{request.param}_shop")
 
 
+@pytest.fixture(scope="module")
+def _results_of_module(request):
+    """Run the module's selected queries side by side, as each alone leaves most cores idle."""
+
+    def run(shop, query):
+        result = shop.run(query)
+        result.collect()
+        return result
+
+    parameters = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    ]
+    cases = [(request.getfixturevalue(f"{p['shop']}_shop"), p["query"]) for p in parameters]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+@pytest.fixture
+def result(_results_of_module, shop, query):
+    """What the test's ``query`` gives on its ``shop``."""
+    return _results_of_module[shop, query].result()
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """A location that belongs to the caller rather than to the library."""

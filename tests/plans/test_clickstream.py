@@ -31,8 +31,8 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_result_matches_sql(shop, query):
-    shop.assert_matches(shop.run(query), EXPECTED[query])
+def test_result_matches_sql(shop, query, result):
+    shop.assert_matches(result, EXPECTED[query])
 
 
 @pytest.fixture
