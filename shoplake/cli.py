@@ -22,7 +22,7 @@ from shoplake.plans.warehouse.store import Warehouse
 from shoplake.schemas import ENTITIES, INVENTORY, LOG_MESSAGE, SALES
 from shoplake.sources.files import Folder
 from shoplake.sources.raw_zone import FileCount, RawZone
-from shoplake.sources.scratch import obsolete_folders
+from shoplake.sources.retired import obsolete_folders
 from shoplake.sources.tables import TABLES, read_parquet, read_table
 from shoplake.sources.topics import BUSINESS_TOPIC, LOG_TOPIC, Broker, FolderBroker, KafkaBroker
 from shoplake.streaming import ingest, runner

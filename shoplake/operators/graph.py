@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.skew import join_on_key
-from shoplake.sources.scratch import materialize, new_folder, release
+from shoplake.sources.scratch import Passes, materialize, stored_result
 
 _LAYERS_PER_UNION = 16
 _STEPS_PER_CHECK = 6
 _SUMMING_NOISE = 1e-10
 
 
+@stored_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with its ``component``.
 
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(contractions):
         labels = join_on_key(leaders, labels.toDF("leader", "component"), ["leader"], "left")
         labels = labels.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(labels)
+    return labels
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -101,21 +102,16 @@ def page_rank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    spark = nodes.sparkSession
     # Every step shuffles node ids, so they are numbers. Writing them out pins the numbering.
     names = materialize(nodes.select(F.monotonically_increasing_id(), "node").toDF("node", "name"))
     links = materialize(_links(names, materialize(edges), damping))
 
     values = names.select("node", F.lit(1.0).alias("value"))
-    spent, last_worst = None, math.inf
+    passes, last_worst = Passes(), math.inf
     while True:
         for _ in range(_STEPS_PER_CHECK):
             values = _spread(links, values)
-        folder = new_folder(spark, "ranks")
-        values = materialize(values, folder)
-        if spent:
-            release(spent)
-        spent = folder
+        values = passes.advance(values)
 
         change = F.col("value") - F.col("before")
         error = F.abs(change) - _SUMMING_NOISE * F.col("value")

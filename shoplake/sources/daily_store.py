@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplake.schemas import Fields, schema_of
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchId, batch_writer
-from shoplake.sources.scratch import release, unreleased
+from shoplake.sources.retired import in_use, retire
 from shoplake.sources.tables import empty_table
 
 _DAY_FIELDS: Fields = {"dataset": "string", "ingest_date": "date"}
@@ -43,7 +43,7 @@ class DailyStore:
     def days(self) -> list[StoredDay]:
         """The stored days, from folder names alone."""
         days = []
-        for name in unreleased(self.root, "dataset=*/ingest_date=*"):
+        for name in in_use(self.root, "dataset=*/ingest_date=*"):
             dataset, day = (unquote(level.partition("=")[2]) for level in name.split("/"))
             dataset = "" if dataset == _EMPTY_NAME else dataset
             days.append(StoredDay(dataset, date.fromisoformat(day), name))
@@ -61,4 +61,4 @@ class DailyStore:
     def drop(self, days: Iterable[StoredDay]) -> None:
         """Remove whole days from the store, without reading or rewriting anything."""
         for day in days:
-            release(self.root / day.name)
+            retire(self.root / day.name)

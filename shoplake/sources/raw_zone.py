@@ -23,7 +23,7 @@ from shoplake.functions.times import hour_label
 from shoplake.schemas import ARRIVAL, Entity, Fields, schema_of
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchId, batch_writer, deal_into_files
-from shoplake.sources.scratch import release
+from shoplake.sources.retired import retire
 from shoplake.sources.tables import empty_table
 
 # A period is named by the leading digits of yyyyMMddHH.
@@ -103,7 +103,7 @@ class RawZone:
         replaces = sorted(replaces)
         bulk.write_text(_REPLACES, "\n".join(replaces))
         for name in replaces:
-            release(self.folder_of(entity) / name)
+            retire(self.folder_of(entity) / name)
 
     def folders(self, entity: Entity) -> list[RawFolder]:
         """The folders that hold the entity's records, each record once."""

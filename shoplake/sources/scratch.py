@@ -5,19 +5,24 @@ place where the library ever deletes anything.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shoplake.sources.files import Folder
 
 BROADCAST_BYTES = 10 * 1024 * 1024
-OBSOLETE_MARKER = "_OBSOLETE"
+BROADCAST_UNPACKED_BYTES = 32 * 1024 * 1024
 
+_WORD_BYTES = 8
 _OWN_FOLDER = f"shoplake-{uuid4().hex}"
+_OPEN_STEPS: ContextVar[list[Folder]] = ContextVar("open_steps")
 
 
 def _own_root(spark: SparkSession) -> Folder:
@@ -40,58 +45,102 @@ def new_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def release(folder: Folder) -> None:
-    """Give up a folder that no reader needs any more.
-
-    Scratch space of this process is freed at once. Any other folder is its owner's to delete:
-    it gets a marker, which hides it from the library's readers and shows that it can be purged.
-    """
+    """Delete a folder that ``new_folder`` named, or something in it."""
     system, path = folder.hadoop()
     own_root = _own_root(folder.spark).hadoop()[1].toString()
-    if path.toString().startswith(f"{own_root}/"):
-        system.delete(path, True)
-    elif folder.exists() and not (folder / OBSOLETE_MARKER).exists():
-        folder.write_text(OBSOLETE_MARKER)
-
-
-def unreleased(folder: Folder, pattern: str) -> list[str]:
-    """The subfolders that match ``pattern`` and have not been given up, in order."""
-    marked = folder.glob(f"{pattern}/{OBSOLETE_MARKER}")
-    return sorted(folder.glob(pattern) - {path.rpartition("/")[0] for path in marked})
+    if not path.toString().startswith(f"{own_root}/"):
+        raise ValueError(f"{folder.path} is not scratch space of this process")
+    system.delete(path, True)
 
 
-def obsolete_folders(root: Folder, max_depth: int = 4) -> list[Folder]:
-    """The folders below ``root`` that have been given up, for their owner to purge."""
-    patterns = ("*/" * depth + OBSOLETE_MARKER for depth in range(1, max_depth + 1))
-    markers = sorted(marker for pattern in patterns for marker in root.glob(pattern))
-    return [root / marker.rpartition("/")[0] for marker in markers]
+def _new_step(spark: SparkSession) -> Folder:
+    folder = new_folder(spark, "step")
+    if (steps := _OPEN_STEPS.get(None)) is not None:
+        steps.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, cutting their lineage and fixing their size."""
     spark = rows.sparkSession
-    folder = folder or new_folder(spark, "step")
+    folder = folder or _new_step(spark)
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+class Passes:
+    """The results of an iteration in which each pass reads only the one before."""
+
+    def __init__(self):
+        self._last: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next result, and free the last."""
+        folder = _new_step(rows.sparkSession)
+        stored = materialize(rows, folder)
+        if self._last:
+            release(self._last)
+        self._last = folder
+        return stored
+
+
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a job that never ends leaves no trail."""
-    folder = new_folder(rows.sparkSession, "step")
+def temporary_steps() -> Iterator[None]:
+    """Free, when a block ends, everything that this thread materialized within it.
+
+    Results are lazy and may read such steps, so a long session should run each request, up to
+    the action that consumes its result, in a block of its own.
+    """
+    steps: list[Folder] = []
+    outer = _OPEN_STEPS.set(steps)
     try:
-        yield materialize(rows, folder)
+        yield
     finally:
-        release(folder)
+        _OPEN_STEPS.reset(outer)
+        for folder in steps:
+            release(folder)
+
+
+def stored_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``job``, whose first argument is a DataFrame, store its result and free its steps."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        folder = _new_step(rows.sparkSession)
+        with temporary_steps():
+            return materialize(job(rows, *args, **options), folder)
+
+    return run
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Materialize the smaller side of a join, and broadcast it if its measured size allows.
 
-    Adaptive execution would make the same choice only after shuffling the larger side.
+    Adaptive execution would make the same choice only after shuffling the larger side. Files can
+    be far smaller than the rows they hold, so small files are also measured unpacked.
     """
-    folder = new_folder(rows.sparkSession, "lookup")
+    folder = _new_step(rows.sparkSession)
     stored = materialize(rows, folder)
-    return F.broadcast(stored) if folder.size() <= BROADCAST_BYTES else stored.hint("merge")
+    if folder.size() > BROADCAST_BYTES:
+        return stored
+    unpacked = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0] or 0
+    # Left to itself, Spark would go by the size of the files and broadcast.
+    return F.broadcast(stored) if unpacked <= BROADCAST_UNPACKED_BYTES else stored.hint("merge")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        fields = (_bytes_of(value[field.name], field.dataType) for field in kind)
+        return sum(fields, F.lit(2 * _WORD_BYTES))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    elif isinstance(kind, StringType | BinaryType | MapType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(_WORD_BYTES)
+    return _WORD_BYTES + F.coalesce(content, F.lit(0))
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from shoplake.schemas import Fields
 from shoplake.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Folder
-from shoplake.sources.scratch import release, unreleased
+from shoplake.sources.retired import in_use, retire
 from shoplake.sources.tables import empty_table, read_parquet
 
 _LABEL = r"[A-Za-z0-9_.-]*"
@@ -46,7 +46,7 @@ class VersionedTable:
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
         sealed = self.folder.glob(f"v*/{SUCCESS_MARKER}")
-        names = (n for n in unreleased(self.folder, "v*") if f"{n}/{SUCCESS_MARKER}" in sealed)
+        names = (n for n in in_use(self.folder, "v*") if f"{n}/{SUCCESS_MARKER}" in sealed)
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, names))
         return sorted(Version(int(match[1]), match[2], match[0]) for match in matches)
 
@@ -122,17 +122,17 @@ class VersionedTable:
         """
         history = self.versions()
         needed = {*self._parts(history).values(), *self._parts(history[:-1]).values()}
-        in_use = {name.split("/")[0] for name in needed}
-        unused_versions = [version.name for version in history if version.name not in in_use]
+        read_from = {name.split("/")[0] for name in needed}
+        unused_versions = [version.name for version in history if version.name not in read_from]
         unused_parts = [
             name
-            for name in unreleased(self.folder, "v*/part=*")
-            if name.split("/")[0] in in_use and name not in needed
+            for name in in_use(self.folder, "v*/part=*")
+            if name.split("/")[0] in read_from and name not in needed
         ]
         if history and not (self.folder / _HISTORY_RELEASED).exists():
             self.folder.write_text(_HISTORY_RELEASED)
         for name in (*unused_versions, *unused_parts):
-            release(self.folder / name)
+            retire(self.folder / name)
 
     def _parts(self, history: list[Version]) -> dict[str, str]:
         written: dict[str, dict[str, str]] = {}

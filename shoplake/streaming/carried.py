@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from shoplake.schemas import Fields
 from shoplake.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Folder
-from shoplake.sources.scratch import materialized, release
+from shoplake.sources.retired import retire
+from shoplake.sources.scratch import materialize, temporary_steps
 from shoplake.sources.tables import read_parquet
 
 _SETTLED, _CARRIED = "settled=true", "settled=false"
@@ -37,11 +38,12 @@ class CarriedRows:
             return
         carried = self._read(self._complete(batch_id - 1), _CARRIED)
         attempt = self.folder / f"batch-{batch_id}" / uuid4().hex[:8]
-        with materialized(batch.unionByName(carried.select(*batch.columns))) as rows:
+        with temporary_steps():
+            rows = materialize(batch.unionByName(carried.select(*batch.columns)))
             writer = self.step(rows).select(*self.fields, "settled").write.partitionBy("settled")
             writer.options(**WRITE_SUCCESS_MARKER).parquet(attempt.path)
         for spent in self._complete(batch_id - 2):
-            release(spent / _CARRIED)
+            retire(spent / _CARRIED)
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The settled rows and the carried rows, as of the same batch."""

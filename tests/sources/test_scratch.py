@@ -1,3 +1,5 @@
+import pytest
+
 from shoplake.sources import scratch
 from shoplake.sources.files import Folder
 from tests.support import plan_of
@@ -14,18 +16,48 @@ def test_own_scratch_space_is_freed(spark):
     assert not own.exists()
 
 
-def test_a_folder_of_the_caller_is_only_marked(spark, folder, tmp_path):
+def test_a_folder_of_the_caller_is_never_deleted(spark, folder, tmp_path):
     (tmp_path / "precious").write_text("kept")
     own = scratch.new_folder(spark, "test").create()
     way_out = "../" * own.hadoop()[1].depth()
     for spelling in (folder, Folder(spark, f"{own.path}/{way_out}{tmp_path}")):
-        scratch.release(spelling)
-    assert folder.glob("*") == {"precious", scratch.OBSOLETE_MARKER}
+        with pytest.raises(ValueError):
+            scratch.release(spelling)
+    assert folder.glob("*") == {"precious"}
+
+
+def test_steps_are_freed_once_they_are_spent(spark):
+    def exists(rows):
+        return Folder(spark, rows.inputFiles()[0]).exists()
+
+    steps = []
+
+    @scratch.stored_result
+    def job(rows):
+        passes = scratch.Passes()
+        for _ in range(2):
+            steps.append(rows := passes.advance(rows.selectExpr("id + 1 AS id")))
+        assert [exists(step) for step in steps] == [False, True]
+        return rows
+
+    with scratch.temporary_steps():
+        result = job(spark.range(1))
+        assert result.collect() == [(2,)] and not exists(steps[1])
+    assert not exists(result)
+
+
+@pytest.mark.parametrize(
+    ("count", "payload"),
+    [(5_000_000, "0"), (100, "repeat('x', 1000000)"), (100, "array(struct(repeat('x', 1000000)))")],
+)
+def test_a_large_side_that_packs_into_small_files_is_not_broadcast(spark, count, payload):
+    side = scratch.lookup_side(spark.range(count).selectExpr("id % 2 AS id", f"{payload} AS p"))
+    assert "Broadcast" not in plan_of(spark.range(10**9).join(side, "id"))
 
 
 def test_a_side_is_broadcast_only_below_the_size_limit(spark, monkeypatch):
     def joined():
-        return plan_of(spark.range(10).join(scratch.lookup_side(spark.range(1_000)), "id"))
+        return plan_of(spark.range(10**9).join(scratch.lookup_side(spark.range(1_000)), "id"))
 
     assert "BroadcastHashJoin" in joined()
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 10)
