@@ -1,14 +1,25 @@
-"""Remove the lines or paragraphs that a corpus has already had, by hashing each of them."""
+"""Remove the lines or paragraphs that a corpus has already had, by hashing each of them.
+
+A passage that was pasted into the middle of different lines makes no equal lines. So what remains
+is treated once more in the same way, with every run of ``passage_words`` words as a unit. Those
+runs are as many as the corpus has words, so they are hashed only around anchors that repeat: each
+run's least shingle hash, after Schleimer et al., "Winnowing", 2003. Equal runs have equal anchors,
+so none is missed.
+"""
 
 import re
 import unicodedata
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from shoplake.llm.arrays import each_utf8
+from shoplake.llm.arrays import each_utf8, offsets_of
 from shoplake.llm.corpus import document_key, spare_name, whole_text, with_text
 from shoplake.llm.spans import replace_spans
 from shoplake.operators.skew import join_on_key
@@ -18,73 +29,161 @@ from shoplake.sources.scratch import lookup_side, materialize, stored_result
 LINE = re.compile(r"[^\n]+\n?")
 PARAGRAPH = re.compile(r"(?m)(?:^[^\S\n]*+\S[^\n]*\n?)+(?:[^\S\n]*+\n)*")
 
-MIN_CHARACTERS = 32
+_HASHED = {"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()}
+_UNITS = pa.list_(pa.struct({**_HASHED, "anchors": pa.list_(pa.int64())}))
+_PASSAGES = pa.list_(pa.struct(_HASHED))
+_REMOVED = ["start", "end", "first_doc_id", "first_start"]
+
+
+def _fold(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
+
 
-_REMOVED = "array<struct<start: long, end: long, first_doc_id: long, first_start: long>>"
+@dataclass(frozen=True)
+class Units:
+    """How texts are divided. Compatibility forms, case and white space make no difference.
 
+    A unit of under ``min_characters`` is never removed by itself, as short lines repeat by chance.
+    """
 
-def normalise(unit: str) -> str:
-    """Fold compatibility forms and case, and reduce all white space to single spaces."""
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+    pattern: re.Pattern = LINE
+    min_characters: int = 32
+    passage_words: int = 50
+
+    def hashed(self, text: str) -> Iterator[tuple]:
+        """Each unit's digest, or null if it is too short, its span, and its anchors."""
+        units, word_offsets, hashes = self._words(text)
+        places, anchors = self._anchors(hashes)
+        bounds = places.searchsorted(word_offsets).tolist()
+        for unit, first, stop in zip(units, bounds, bounds[1:], strict=False):
+            normal = " ".join(_fold(unit[0]).split())
+            counts = len(normal) >= max(self.min_characters, 1)
+            if counts or first < stop:
+                digest = xxhash.xxh3_128_digest(normal.encode()) if counts else None
+                yield digest, unit.start(), unit.end(), anchors[first:stop]
+
+    def passages(self, text: str, suspect: list[int], removed: list[int]) -> Iterator[tuple]:
+        """Digest and span of the runs that touch a ``suspect`` unit and no ``removed`` one."""
+        units, word_offsets, hashes = self._words(text)
+        size, starts = self.passage_words, [unit.start() for unit in units]
+
+        def touch(unit_starts: list[int]) -> np.ndarray:
+            so_far = offsets_of(np.repeat(np.isin(starts, unit_starts), np.diff(word_offsets)))
+            return so_far[size:] > so_far[:-size]
+
+        word = re.compile(r"\S+")
+        spans = [found.span() for unit in units for found in word.finditer(text, *unit.span())]
+        for first in np.flatnonzero(touch(suspect) & ~touch(removed)).tolist():
+            digest = xxhash.xxh3_128_digest(hashes[first : first + size].tobytes())
+            yield digest, spans[first][0], spans[first + size - 1][1]
+
+    def _words(self, text: str) -> tuple[list[re.Match], np.ndarray, np.ndarray]:
+        """The units, the offsets of their words, and a hash of each word."""
+        units = list(self.pattern.finditer(text))
+        words = [unit[0].split() for unit in units]
+        folded = _fold("\n".join(filter(None, map("\n".join, words)))).encode().splitlines()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, folded), np.uint64, len(folded))
+        return units, offsets_of(list(map(len, words))), hashes.view(np.int64)
+
+    def _anchors(self, hashes: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The places and values of the shingle hashes that are the least of some run."""
+        width = max(1, 2 * self.passage_words // 5)
+        sums = offsets_of(hashes)
+        least = shingles = sums[width:] - sums[:-width]
+        covered, per_run = 1, self.passage_words - width + 1
+        while step := min(covered, per_run - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        places = np.flatnonzero(np.isin(shingles, np.unique(least)))
+        return places, shingles[places].tolist()
 
 
 @stored_result
-def repeats(
-    docs: DataFrame, unit: re.Pattern = LINE, min_characters: int = MIN_CHARACTERS
-) -> DataFrame:
-    """Every occurrence of a unit but its earliest, which is that of the lowest id and offset.
-
-    Returns the document's ``key``, the unit's ``start`` and ``end`` in it, and ``first_doc_id`` and
-    ``first_start`` of the occurrence that stays. Units of under ``min_characters`` once normalised
-    are ignored, as short lines repeat by chance. Only digests are shuffled, and the earliest is
-    an aggregate, so a unit that every document has is no hot key.
+def repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
+    """Every occurrence of a unit or passage but the earliest, that of the lowest id and offset.
+
+    Returns the document's ``key``, the ``start`` and ``end`` in it, and ``first_doc_id`` and
+    ``first_start`` of the occurrence that stays. Only digests are grouped, and the earliest is an
+    aggregate, so a line that every document has is no hot key.
     """
-    found = F.inline(_units(whole_text(), unit, min_characters))
-    units = materialize(docs.select(document_key().alias("key"), "text").select("key", found))
-    place = F.struct("key", "start")
-    earliest = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
-    return (
-        join_on_key(units, earliest, ["digest"], "inner")
-        .where(place != F.col("first"))
-        .select("key", "start", "end", "first.key.doc_id", "first.start")
-        .toDF("key", "start", "end", "first_doc_id", "first_start")
-    )
+
+    @F.arrow_udf(from_arrow_type(_UNITS))
+    def hashed_units(texts: pa.Array) -> pa.Array:
+        return _lists(map(units.hashed, _decoded(texts)), _UNITS)
+
+    @F.arrow_udf(from_arrow_type(_PASSAGES))
+    def hashed_passages(texts: pa.Array, suspect: pa.Array, removed: pa.Array) -> pa.Array:
+        found = map(units.passages, _decoded(texts), suspect.to_pylist(), removed.to_pylist())
+        return _lists(found, _PASSAGES)
+
+    texts = docs.select(document_key().alias("key"), whole_text())
+    ranked = _with_earliest(texts.select("key", F.inline(hashed_units("text"))))
+    lines = ranked.where("is_repeat").select("key", *_REMOVED)
+
+    anchors = ranked.where(~F.col("is_repeat")).withColumn("anchor", F.explode("anchors"))
+    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    suspects = anchors.join(lookup_side(shared), "anchor", "left_semi")
+    marks = _starts(suspects, "suspect").join(_starts(lines, "removed"), "key", "left")
+    passages = F.inline(hashed_passages("text", "suspect", F.coalesce("removed", F.array())))
+    runs = _with_earliest(texts.join(lookup_side(marks), "key").select("key", passages))
+    return lines.union(_merged(runs.where("is_repeat").select("key", *_REMOVED)))
 
 
-def remove_repeats(docs: DataFrame, **options) -> DataFrame:
-    """All rows without their ``repeats``, whose ``options`` apply, and with a column ``removed``.
+def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
+    """All rows without their ``repeats``, and with a column ``removed``.
 
     ``removed`` lists ``(start, end, first_doc_id, first_start)`` in offsets of the original texts.
     A text may end up empty, and a null one stays null. Texts of one id rank by their digests. Rows
     that are equal in id and text are one document listed twice, and get the same result.
     """
     key, listed = spare_name(docs, "key"), spare_name(docs, "removed")
-    spans = F.collect_set(F.struct("start", "end", "first_doc_id", "first_start"))
-    per_document = repeats(docs, **options).groupBy("key").agg(F.sort_array(spans))
-    per_document = lookup_side(per_document.toDF(key, listed))
+    spans = F.sort_array(F.collect_set(F.struct(*_REMOVED)))
+    per_document = lookup_side(repeats(docs, units).groupBy("key").agg(spans).toDF(key, listed))
     joined = docs.join(per_document, document_key() == F.col(key), "left")
     cleaned = with_text(joined, replace_spans(F.col("text"), F.col(listed), ""))
-    removed = F.coalesce(listed, F.array().cast(_REMOVED))
-    return cleaned.withColumn("removed", removed).drop(key, listed)
+    return cleaned.withColumn("removed", F.coalesce(listed, F.array())).drop(key, listed)
 
 
-def _units(text: Column, unit: re.Pattern, min_characters: int) -> Column:
-    @F.arrow_udf("array<struct<digest: binary, start: long, end: long>>")
-    def hashed_units(texts: pa.Array) -> pa.Array:
-        digests, starts, ends, offsets = [], [], [], [0]
-        for data in each_utf8(texts):
-            for match in unit.finditer(data.decode(errors="replace")):
-                if len(normal := normalise(match[0])) >= max(min_characters, 1):
-                    digests.append(xxhash.xxh3_128_digest(normal.encode()))
-                    starts.append(match.start())
-                    ends.append(match.end())
-            offsets.append(len(digests))
-        columns = pa.array(digests, pa.binary()), pa.array(starts, "int64"), pa.array(ends, "int64")
-        units = pa.StructArray.from_arrays(columns, ["digest", "start", "end"])
-        return pa.ListArray.from_arrays(offsets, units)
-
-    return hashed_units(text)
+@stored_result
+def _with_earliest(hashed: DataFrame) -> DataFrame:
+    """Add where each digest occurs first, and ``is_repeat``: whether a row lies wholly after it."""
+    hashed = materialize(hashed)
+    earliest = (
+        hashed.dropna(subset="digest")
+        .groupBy("digest")
+        .agg(F.min(F.struct("key", "start", "end")).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    first = F.col("first")
+    is_later = (F.col("key") != first.key) | (F.col("start") >= first.end)
+    return join_on_key(hashed, earliest, ["digest"], "left").select(
+        *hashed.columns,
+        first.key.doc_id.alias("first_doc_id"),
+        first.start.alias("first_start"),
+        is_later.eqNullSafe(True).alias("is_repeat"),
+    )
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """One span for each stretch of overlapping runs, which names the origin of its first."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    origin = (F.min_by(name, "start") for name in ("first_doc_id", "first_start"))
+    return (
+        runs.distinct()
+        .withColumn("opens", F.col("start") > F.lag("end").over(in_order))
+        .withColumn("stretch", F.count_if("opens").over(in_order))
+        .groupBy("key", "stretch")
+        .agg(F.min("start"), F.max("end"), *origin)
+        .drop("stretch")
+    )
+
+
+def _starts(units: DataFrame, name: str) -> DataFrame:
+    return units.groupBy("key").agg(F.collect_set("start").alias(name))
+
+
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    return (text.decode(errors="replace") for text in each_utf8(texts))
+
+
+def _lists(rows: Iterator[Iterator[tuple]], kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays([pa.array([list(row)], kind) for row in rows])

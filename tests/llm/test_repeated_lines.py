@@ -1,28 +1,49 @@
 import hashlib
+import re
 import unicodedata
 
 from shoplake.llm import queries
-from shoplake.llm.repeated_lines import PARAGRAPH, remove_repeats
+from shoplake.llm.repeated_lines import PARAGRAPH, Units, remove_repeats
 from tests.llm.corpora import ODD_ROWS, bag, documents, id_order, prose, with_clashing_columns
 
 
+def fold(text):
+    return unicodedata.normalize("NFKC", text).casefold()
+
+
 def plain_removal(rows):
+    """One pass in order that remembers every line and every run of 50 words."""
+
     def rank(row):
         return id_order(row[0]), hashlib.md5((row[1] or "").encode()).digest()
 
     first, results = {}, {}
-    for doc_id, text in sorted(set(rows), key=rank):
-        kept, removed, start = [], [], 0
-        for line in (text or "").split("\n"):
-            end = min(start + len(line) + 1, len(text or ""))
-            normal = " ".join(unicodedata.normalize("NFKC", line).casefold().split())
+    for row in sorted(set(rows), key=rank):
+        doc_id, text, lines, words, passages = row[0], row[1] or "", [], [], []
+        for line in re.finditer(r"[^\n]+\n?", text):
+            normal = " ".join(fold(line[0]).split())
             if len(normal) >= 32 and normal in first:
-                removed.append((start, end, *first[normal]))
+                lines.append((*line.span(), *first[normal]))
+                words.append(None)
             else:
-                first[normal] = doc_id, start
-                kept.append((text or "")[start:end])
-            start = end
-        results[doc_id, text] = doc_id, text and "".join(kept), tuple(removed)
+                first[normal] = doc_id, line.start()
+                words += re.compile(r"\S+").finditer(text, *line.span())
+        folded = [word and fold(word[0]) for word in words]
+        for place in range(len(words) - 49):
+            if None in (run := tuple(folded[place : place + 50])):
+                continue
+            start, end = words[place].start(), words[place + 49].end()
+            owner, first_start, first_end = first.setdefault(run, (row, start, end))
+            if owner == row and start < first_end:
+                continue
+            if passages and start <= passages[-1][1]:
+                passages[-1][1] = end
+            else:
+                passages.append([start, end, owner[0], first_start])
+        removed = tuple(sorted([*lines, *map(tuple, passages)]))
+        gone = {place for start, end, *_ in removed for place in range(start, end)}
+        kept = "".join(character for place, character in enumerate(text) if place not in gone)
+        results[row] = doc_id, row[1] and kept, removed
     return [results[row] for row in rows]
 
 
@@ -33,20 +54,29 @@ def outcome(result):
 
 def test_later_lines_go_whatever_their_case_and_spacing(spark):
     rows = [(2, "😀 own\nALL  rights\treserved \nok\nok"), (1, "ok\nAll rights reserved")]
-    found = outcome(remove_repeats(documents(spark, rows), min_characters=5))
+    found = outcome(remove_repeats(documents(spark, rows), Units(min_characters=5)))
     assert found == bag([(*rows[1], ()), (2, "😀 own\nok\nok", ((6, 28, 1, 3),))])
 
 
 def test_a_paragraph_goes_only_as_a_whole(spark):
     rows = [(1, "first line\nsecond line\n\nend"), (2, "first line\n \nFirst line second\nline\n")]
-    found = outcome(remove_repeats(documents(spark, rows), unit=PARAGRAPH, min_characters=5))
+    found = outcome(remove_repeats(documents(spark, rows), Units(PARAGRAPH, min_characters=5)))
     assert found == bag([(*rows[0], ()), (2, "first line\n \n", ((13, 36, 1, 0),))])
 
 
+def test_a_passage_inside_different_lines_goes_from_fifty_words_on(spark):
+    long, short = prose("long", 50), prose("short", 49)
+    rows = [(1, f"a {long} b {short} c"), (2, f"😀 {long.upper()} e {short} f")]
+    found = outcome(remove_repeats(documents(spark, rows)))
+    assert found == bag([(*rows[0], ()), (2, f"😀  e {short} f", ((2, 2 + len(long), 1, 2),))])
+
+
 def test_odd_rows_and_a_line_in_every_document(spark):
     footer = prose("footer", 12)
     rows = ODD_ROWS + [(100 + n, f"{footer}\n{prose(n % 40, 70)}\n{footer}") for n in range(120)]
-    rows.append(rows[-1])
+    pasted = prose("pasted", 40) + "\n" + prose("more", 40)
+    rows += [(300 + n, f"{prose(-n, 9)} {pasted} {prose(f'end {n}', 9)}") for n in range(1, 30)]
+    rows += [rows[-1], (400, "la " * 300)]
     assert outcome(remove_repeats(with_clashing_columns(documents(spark, rows)))) == bag(
         plain_removal(rows)
     )
