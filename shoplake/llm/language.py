@@ -6,6 +6,7 @@ finds the labelling of all words with the best total, less a penalty for each sw
 """
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -163,25 +164,31 @@ def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarr
     going_on = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
     columns = offsets[np.argsort(-lengths)].take(ranges(0, going_on)) + owners(going_on)
     bounds = offsets_of(going_on).tolist()
-    steps = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, start, end in zip(bounds, bounds[1:], bounds[2:], strict=False)
-    ]
 
-    totals = scores.take(columns, axis=1)
-    for before, now in steps:
+    def steps(places: range) -> Iterator[tuple[slice, slice]]:
+        """For each place in a text, the columns of the words before it and of those at it."""
+        for place in places:
+            before, start, end = bounds[place - 1 : place + 2]
+            yield slice(before, before + end - start), slice(start, end)
+
+    totals, later_places = scores.take(columns, axis=1), range(1, len(going_on))
+    for before, now in steps(later_places):
         so_far = totals[:, before]
         totals[:, now] += np.maximum(so_far - np.maximum.reduce(so_far), -penalty)
 
-    labels, places = totals.argmax(axis=0), np.arange(len(columns))
+    labels, own = totals.argmax(axis=0), np.arange(len(columns))
     stays = totals - totals.max(axis=0) >= -penalty
-    for before, now in reversed(steps):
-        np.copyto(labels[before], labels[now], where=stays[labels[now], places[before]])
+    for before, now in steps(later_places[::-1]):
+        np.copyto(labels[before], labels[now], where=stays[labels[now], own[before]])
     in_text_order = np.empty_like(labels)
     in_text_order[columns] = labels
     return in_text_order
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def train(
     docs: DataFrame,
     texts_per_language: int = TEXTS_PER_LANGUAGE,
@@ -192,7 +199,7 @@ def train(
     A language whose sample has no letter is not learned. If none is, the model calls every text
     undetermined. More than ``MAX_LANGUAGES`` values are an error, as they bound the model's size.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     sizes = docs.groupBy(F.col("lang").cast("string")).count().dropna().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -260,7 +267,12 @@ def keep_identified(
     min_score: float = MIN_SCORE,
     penalty: float = SWITCH_PENALTY,
 ) -> DataFrame:
-    """The rows, unchanged, that are in a learned language with a score of ``min_score`` or more."""
+    """The rows, unchanged, that are in a learned language with a score of ``min_score`` or more.
+
+    A model that has learned no language cannot judge, and rejects only texts without a letter.
+    """
+    if not model.uses_script.any():
+        return docs.where(_has_letter())
     name = spare_name(docs, "language")
     accepted = (F.col(name).lang_pred != UNDETERMINED) & (F.col(name).score >= min_score)
     return docs.withColumn(name, _identified(docs, model, penalty)).where(accepted).drop(name)

@@ -15,8 +15,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.evaluation import let
 from shoplake.llm.corpus import spare_name, whole_text, with_text
-from shoplake.llm.spans import let, replace_spans, running
+from shoplake.llm.spans import replace_spans, running
 from shoplake.llm.trigram_query import AllOf, Query, trigram_query, trigrams_of
 from shoplake.sources.scratch import lookup_side
 

@@ -129,8 +129,15 @@ def read_range(store: Folder, start: int, stop: int) -> DataFrame:
             ids = _grammar(shard).expand(first - origin, end - origin)
             yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
+    # Naming the parts lets the scan skip the files of all others.
+    parts = _parts(store)
+    first, last = parts.agg(
+        F.max(F.when(parts.origin <= max(start, 0), parts.part)),
+        F.max(F.when(parts.origin < stop, parts.part)),
+    ).first()
     return (
         _placed_shards(store)
+        .where(F.col("part").between(first, last))
         .withColumn("first", F.greatest("start", F.lit(start)))
         .withColumn("end", F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)))
         .where(F.col("first") < F.col("end"))
@@ -142,9 +149,13 @@ def _shards(store: Folder) -> DataFrame:
     return store.spark.read.schema(from_arrow_schema(_SHARD)).parquet((store / "shards").path)
 
 
+def _parts(store: Folder) -> DataFrame:
+    return store.spark.read.parquet((store / "parts").path)
+
+
 def _placed_shards(store: Folder) -> DataFrame:
-    parts = lookup_side(store.spark.read.parquet((store / "parts").path))
-    return _shards(store).join(parts, "part").withColumn("start", F.col("origin") + F.col("offset"))
+    placed = _shards(store).join(lookup_side(_parts(store)), "part")
+    return placed.withColumn("start", F.col("origin") + F.col("offset"))
 
 
 def _even_runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -35,7 +35,8 @@ class Encoder:
     """Encodes texts without the tokenizer's own special tokens and ends each with ``end_id``.
 
     The file is read where the encoder is made, so executors do not need it. A tokenizer that does
-    not cut texts at spaces and punctuation is given whole texts.
+    not cut texts at spaces and punctuation is given whole texts. As the library does by default, a
+    special token that a text spells out gets that token's id.
     """
 
     def __init__(self, path: str, end_id: int):

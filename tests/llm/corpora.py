@@ -31,8 +31,8 @@ CLASHING = (
 
 
 def prose(seed, words=60, lang="en"):
-    chance = random.Random(seed)
-    spelled = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(words))
+    chance, syllables = random.Random(seed), SYLLABLES[lang]
+    spelled = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
     return " ".join(spelled).capitalize() + "."
 
 
@@ -49,7 +49,7 @@ ODD_ROWS = [
     (None, prose("no id")),
     (None, prose(6)),
     (None, None),
-    (-9, "﻿École İ ΣΑΣ é 😀😀 漢字かな \x00 it's  <|endoftext|>\n\n 12,5  "),
+    (-9, "\ufeffÉcole\u00a0İ ΣΑΣ e\u0301 😀😀 漢字かな \x00 it's  <|endoftext|>\n\n 12,5  "),
     (2**62, "12345 !!! ..."),
     (10, "\n".join(prose(line, 12) for line in range(9_000))),
 ]
@@ -58,8 +58,8 @@ ODD_ROWS = [
 def documents(spark, rows, partitions=3):
     """A corpus from tuples of ``doc_id``, ``text`` and, optionally, ``lang`` and ``source``."""
     filled = [(*row, None, None)[:4] + (None if row[1] is None else len(row[1]),) for row in rows]
-    table = pa.Table.from_pylist([dict(zip(DOCUMENT.names, r, strict=True)) for r in filled], DOCUMENT)
-    return spark.createDataFrame(table).repartition(partitions)
+    records = [dict(zip(DOCUMENT.names, row, strict=True)) for row in filled]
+    return spark.createDataFrame(pa.Table.from_pylist(records, DOCUMENT)).repartition(partitions)
 
 
 def with_clashing_columns(rows):

@@ -86,7 +86,8 @@ def test_either_table_may_be_empty(spark, odd_docs, no_docs):
 
 
 def test_the_sample_agrees_with_looking_up_every_window(spark, sample_dir, sample):
-    found = plain_findings(sample("documents", "doc_id", "text"), sample("benchmark", "item_id", "text"))
+    items = sample("benchmark", "item_id", "text")
+    found = plain_findings(sample("documents", "doc_id", "text"), items)
     expected = [
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, ids in found

@@ -54,7 +54,7 @@ def test_one_foreign_word_opens_a_span_only_if_its_script_forces_it(model):
 
 def test_texts_without_letters_or_in_an_unknown_script_score_zero(model):
     nothing = {"lang_pred": "und", "score": 0.0, "spans": []}
-    assert identify(model, None, "", "́ 12 ...") == [nothing] * 3
+    assert identify(model, None, "", "\u0301 12 ...") == [nothing] * 3
     (unknown,) = identify(model, "漢字かな")
     assert (unknown["lang_pred"], unknown["score"]) == ("en", 0.0)
     assert model.languages == ["en", "de", "ru", "uk"]
@@ -73,6 +73,7 @@ def test_without_training_texts_everything_is_undetermined(no_docs, odd_docs):
     blank = language.train(no_docs)
     assert set(bag(language.with_language(odd_docs, blank), "lang_pred", "score")) == {("und", 0.0)}
     assert language.with_language(no_docs, blank).isEmpty()
+    assert language.keep_identified(odd_docs, blank).count() == len(ODD_ROWS) - 5
 
 
 def test_held_out_languages_of_the_sample_are_predicted(spark, sample_dir, sample):

@@ -28,7 +28,7 @@ def test_a_grid_is_cut_into_quadrants_of_the_target_size(spark):
     docs = documents(spark, [(cell, f"{cell:02d}") for cell in range(64)])
     dimensions = [F.col("doc_id") % 8, 1_000 * F.floor(F.col("doc_id") / 8)]
     shards = shards_of(assign_shards(docs, dimensions, target_bytes=160))
-    quadrants = {n: {(r.doc_id % 8 // 4, r.doc_id // 32) for r in rows} for n, rows in shards.items()}
+    quadrants = {n: {(row.doc_id % 8 // 4, row.doc_id // 32) for row in shards[n]} for n in shards}
     assert quadrants == {0: {(0, 0)}, 1: {(0, 1)}, 2: {(1, 0)}, 3: {(1, 1)}}
 
 

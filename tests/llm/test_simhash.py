@@ -32,7 +32,8 @@ def close(prints, budget):
 
 def plain_groups(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
-    for (doc_id, _), own, group in zip(rows, prints, classes(len(rows), close(prints, 2)), strict=True):
+    groups = classes(len(rows), close(prints, 2))
+    for (doc_id, _), own, group in zip(rows, prints, groups, strict=True):
         yield doc_id, own, min((rows[member][0] for member in group), key=id_order)
 
 

@@ -12,7 +12,7 @@ from shoplake.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpora import prose
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-AWKWARD = [*"aZs t\n\r\t'.,!<|>7é́  　\x85\x1c\x00Σ漢😀", "'re", "<|endoftext|>"]
+AWKWARD = [*"aZs t\n\r\t'.,!<|>7é\u0301\u00a0\u2003\u3000\x85\x1c\x00Σ漢😀", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join))
 
 
