@@ -19,8 +19,8 @@ from shoplake.sources.scratch import materialize, new_folder, release, temporary
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in a language learned from their own ``lang`` labels.
 
-    Null texts and those without a letter go. A null ``lang`` only keeps a row out of training, but
-    if every label is null no language is known and nothing stays.
+    Null texts and those without a letter go. A null ``lang`` only keeps a row out of training, and
+    if every label is null, nothing else goes.
     """
     return language.keep_identified(docs, language.train(docs))
 
