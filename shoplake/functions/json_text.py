@@ -1,11 +1,14 @@
 """Strict reading of JSON messages from senders that cannot be trusted."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoplake.functions.evaluation import let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal_{token_hex(8)}"
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 
 
@@ -13,15 +16,20 @@ def parse_object(text: Column, as_type: str) -> Column:
     """Parse ``text`` into a struct or map, or into null unless it is exactly one JSON object.
 
     A field of the wrong type is null and leaves the others intact. ``from_json`` alone would
-    ignore text after the object and turn a broken message into a struct of nulls, so the text
-    is parsed inside a frame that closes only if the text is one whole value.
+    ignore text after the object and turn a broken message into a struct of nulls. So the text is
+    parsed as the first element of a list, and counts only if the second and last is a seal that no
+    sender can forge.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"values array<{as_type}>, closed boolean", _STANDARD_JSON)
-    return let(
-        parsed,
-        lambda frame: F.when(frame["closed"] & (F.size(frame["values"]) == 1), frame["values"][0]),
-    )
+    is_map = as_type.startswith("map")
+    element = as_type if is_map else as_type.replace("<", f"<{_SEAL} string, ", 1)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    parsed = F.from_json(framed, f"{_SEAL} array<{element}>", _STANDARD_JSON)[_SEAL]
+
+    def unsealed(values: Column) -> Column:
+        is_whole = (F.size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull()
+        return F.when(is_whole, values[0] if is_map else values[0].dropFields(_SEAL))
+
+    return let(parsed, unsealed)
 
 
 def members(parsed: Column) -> Column:

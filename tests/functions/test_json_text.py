@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.functions.json_text import json_type, members, parse_object, quote_numbers
@@ -14,6 +15,15 @@ def test_only_one_whole_json_object_parses(spark):
     assert parsed == [None] * len(not_objects)
 
 
+@pytest.mark.parametrize("shape", ["struct<a bigint>", "map<string,string>", "map<string,variant>"])
+def test_a_sender_cannot_close_the_frame(spark, shape):
+    # Made-up messages that try to pass text off as part of the frame.
+    tails = ['],"x":[1', '],"closed":true} junk', '],"closed":true}x', ',{"a": 2}]}', ',{"a": [1']
+    forged = [*('{"a": 1}' + tail for tail in tails), '1],"values":[{"a": 1}', '{"a": [1']
+    parsed = evaluate(spark, lambda text: parse_object(text, shape).isNotNull(), ["{}", *forged])
+    assert parsed == [True] + [False] * len(forged)
+
+
 def test_a_mistyped_field_is_null_and_spares_the_others(spark):
     cases = {
         "{}": (None, None, None),
