@@ -12,17 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.log_fields import BROWSERS, KEYWORDS
 from shoplake.operators.lemmas import Lemmatizer
+from shoplake.plans.clickstream import backup
 from shoplake.plans.clickstream.places import searcher_points
 from shoplake.plans.clickstream.store import LogStore, parse_logs
 from shoplake.plans.ingest import compaction, envelopes, publishing
 from shoplake.plans.search import matching, ranking
-from shoplake.plans.search.index import ScannedIndex, StoredIndex
+from shoplake.plans.search.answers import answer, open_logs
+from shoplake.plans.search.index import StoredIndex
+from shoplake.plans.search.lemma_model import LemmaModel
 from shoplake.plans.warehouse import catalog, incremental, refresh, route
+from shoplake.plans.warehouse.erasure import erase_users
+from shoplake.plans.warehouse.folder_import import import_folders
 from shoplake.plans.warehouse.store import Warehouse
 from shoplake.schemas import ENTITIES, INVENTORY, LOG_MESSAGE, SALES
 from shoplake.sources.files import Folder
+from shoplake.sources.plain_folders import PlainFolders
 from shoplake.sources.raw_zone import FileCount, RawZone
 from shoplake.sources.retired import obsolete_folders
+from shoplake.sources.scratch import new_step
 from shoplake.sources.tables import TABLES, read_parquet, read_table
 from shoplake.sources.topics import BUSINESS_TOPIC, LOG_TOPIC, Broker, FolderBroker, KafkaBroker
 from shoplake.streaming import ingest, runner
@@ -54,6 +61,11 @@ _OPTIONS = {
     "--raw": {"required": True, "help": "root of the raw zone"},
     "--warehouse": {"required": True, "help": "root of the warehouse"},
     "--store": {"required": True, "help": "root of the log store"},
+    "--index": {"help": "root of the stored term index"},
+    "--backup": {"required": True, "help": "root of the log store's backup"},
+    "--first-day": {"type": date.fromisoformat, "default": date.min},
+    "--last-day": {"type": date.fromisoformat, "default": date.max},
+    "--run-id": {"default": "", "help": "a retry with the same id skips what is done"},
     "--checkpoint": {"required": True, "help": "where the stream keeps its progress"},
     "--lemmas": {"help": "Parquet table of inflected forms and their lemmas"},
     "--every": {"default": "10 seconds", "help": "how often to look for new messages"},
@@ -92,6 +104,10 @@ def _lemmatizer(spark: SparkSession, args: Namespace) -> Lemmatizer:
     return Lemmatizer(read_parquet(spark, folders, TABLES["lemma_forms"]))
 
 
+def _stored_index(spark: SparkSession, args: Namespace) -> StoredIndex | None:
+    return StoredIndex(Folder(spark, args.index)) if args.index else None
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish stored records and logs to their topics."""
     records = {entity: read_table(spark, args.data, f"raw_{entity.table}") for entity in ENTITIES}
@@ -112,13 +128,14 @@ def _ingest_business(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_logs(spark: SparkSession, args: Namespace) -> None:
-    """Store the log topic by day of arrival."""
+    """Store the log topic by day of arrival, and keep any index current."""
     ingest.start_log_ingest(
         _broker(spark, args).subscribe(args.log_topic).toDF(*LOG_MESSAGE),
         LogStore(Folder(spark, args.store)),
         Folder(spark, args.checkpoint),
         _trigger(args),
         dataset=args.log_topic,
+        index=_stored_index(spark, args),
     ).awaitTermination()
 
 
@@ -145,7 +162,7 @@ def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
         case "trends":
             job, streams = TrendingKeywords(state), [messages]
         case "index":
-            job, streams = LiveIndex(state), [messages]
+            job, streams = LiveIndex(state, dataset=args.log_topic), [messages]
         case "searches":
             requests = matching.requests_for(spark, args.search)
             job, streams = SavedSearchAlerts(state, requests, _lemmatizer(spark, args)), [messages]
@@ -164,6 +181,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _import_folders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge another program's hourly JSON Lines folders into the warehouse, and report on each."""
+    folders = PlainFolders(Folder(spark, args.root))
+    return import_folders(folders, Warehouse(Folder(spark, args.warehouse)), args.run_id)
+
+
 def _refresh_incremental(spark: SparkSession, args: Namespace) -> None:
     """Merge only newly landed files into the warehouse and update the summaries."""
     zone, warehouse = RawZone(Folder(spark, args.raw)), Warehouse(Folder(spark, args.warehouse))
@@ -205,11 +228,35 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Drop old days of logs from the datasets with a name prefix."""
-    for day in LogStore(Folder(spark, args.store)).expire(args.prefix, args.days, args.as_of):
+    """Drop old days of logs from the datasets with a name prefix, after any backup is complete."""
+    store = LogStore(Folder(spark, args.store))
+    if args.backup:
+        backup.back_up(store, LogStore(Folder(spark, args.backup)))
+    for day in store.expire(args.prefix, args.days, args.as_of, _stored_index(spark, args)):
         print(f"expired {day.name}")
 
 
+def _back_up(spark: SparkSession, args: Namespace) -> None:
+    """Copy the stored logs that a backup lacks into it."""
+    store, saved = (LogStore(Folder(spark, path)) for path in (args.store, args.backup))
+    backup.back_up(store, saved, args.first_day, args.last_day)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Bring days of logs back from a backup."""
+    store, saved = (LogStore(Folder(spark, path)) for path in (args.store, args.backup))
+    backup.restore(saved, store, args.first_day, args.last_day)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase users from all stores; then delete what the command obsolete lists for each."""
+    roots = [Folder(spark, path) for path in (args.raw, args.warehouse, args.store)]
+    for root in roots:
+        root.require()
+    stores = RawZone(roots[0]), Warehouse(roots[1]), LogStore(roots[2]), _stored_index(spark, args)
+    return erase_users(spark.read.parquet(args.users), Folder(spark, args.request), *stores)
+
+
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a store that are no longer read and can be deleted."""
     for folder in obsolete_folders(Folder(spark, args.root)):
@@ -223,17 +270,28 @@ def _map(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
-    """Build the term index of the stored logs in a new folder."""
-    StoredIndex.build(LogStore(Folder(spark, args.store)).read(), Folder(spark, args.index))
+    """Index the stored days that the index does not have yet."""
+    store = LogStore(Folder(spark, args.store))
+    store.root.require()
+    StoredIndex(Folder(spark, args.index).create()).catch_up(store)
+
+
+def _train_lemmas(spark: SparkSession, args: Namespace) -> None:
+    """Train a lemmatiser on the stored logs and on any examples, and store it."""
+    index, _ = open_logs(LogStore(Folder(spark, args.store)), _stored_index(spark, args))
+    LemmaModel(Folder(spark, args.model)).train(index, _lemmatizer(spark, args).forms)
 
 
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find the stored logs that best match free text."""
-    logs = LogStore(Folder(spark, args.store)).read()
-    index = StoredIndex.open(Folder(spark, args.index)) if args.index else ScannedIndex(logs)
+    """Find the stored logs that best match free text, and count all that match."""
+    index, messages = open_logs(LogStore(Folder(spark, args.store)), _stored_index(spark, args))
     requests = matching.requests_for(spark, args.text)
-    tokens = matching.query_tokens(requests, _lemmatizer(spark, args))
-    hits = ranking.with_messages(ranking.search(index, tokens, args.hits), logs)
+    lemmatizer = _lemmatizer(spark, args)
+    if args.model:
+        lemmatizer = LemmaModel(Folder(spark, args.model)).lemmatizer(requests)
+    elif not args.lemmas:
+        lemmatizer = LemmaModel(new_step(spark)).train(index, lemmatizer.forms).lemmatizer(requests)
+    hits = answer(index, messages, requests, lemmatizer, hits=args.hits)
     return hits.orderBy("query_id", "hit_rank")
 
 
@@ -262,17 +320,19 @@ def _parser() -> ArgumentParser:
         "--busy-files", type=int, default=FileCount.when_busy, help="files per folder under load"
     )
 
-    command("ingest-logs", _ingest_logs, *landing, "--log-topic", "--store")
+    command("ingest-logs", _ingest_logs, *landing, "--log-topic", "--store", "--index")
 
     added = command("watch", _watch, *_STREAM, *_TOPICS, "--lemmas", "--output")
     added.add_argument("job", choices=WATCHED_JOBS)
     added.add_argument("--state", required=True, help="the job's folder; for users, the warehouse")
     added.add_argument("--search", action="append", default=[], help="a text to watch for")
 
-    added = command("refresh", _refresh, "--raw", "--warehouse")
-    added.add_argument("--run-id", default="", help="a retry with the same id skips what is done")
+    added = command("refresh", _refresh, "--raw", "--warehouse", "--run-id")
     added.add_argument("--count-once", action="store_true", help="never count a record twice")
 
+    added = command("import-folders", _import_folders, "--warehouse", "--run-id", "--output")
+    added.add_argument("root", help="holds folders such as sales/sales-2024050113.json")
+
     command("refresh-incremental", _refresh_incremental, "--raw", "--warehouse")
 
     added = command("refresh-catalog", _refresh_catalog, "--raw")
@@ -295,11 +355,19 @@ def _parser() -> ArgumentParser:
     added = command("compact", _compact, "--raw")
     added.add_argument("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES)
 
-    added = command("expire", _expire, "--store")
+    added = command("expire", _expire, "--store", "--index")
+    added.add_argument("--backup", help="a backup to complete first")
     added.add_argument("--prefix", required=True)
     added.add_argument("--days", type=int, required=True, help="the greatest age that is kept")
     added.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
 
+    for name, run in (("back-up", _back_up), ("restore", _restore)):
+        command(name, run, "--store", "--backup", "--first-day", "--last-day")
+
+    added = command("erase", _erase, "--raw", "--warehouse", "--store", "--index", "--output")
+    added.add_argument("--users", required=True, help="Parquet table with a column user_id")
+    added.add_argument("--request", required=True, help="a new folder; the same one for a retry")
+
     command("obsolete", _obsolete).add_argument("root")
 
     added = command("map", _map, "--store", "--output")
@@ -308,9 +376,12 @@ def _parser() -> ArgumentParser:
 
     command("index", _index, "--store").add_argument("--index", required=True)
 
-    added = command("search", _search, "--store", "--lemmas", "--output")
+    added = command("train-lemmas", _train_lemmas, "--store", "--index", "--lemmas")
+    added.add_argument("--model", required=True, help="where to store the model")
+
+    added = command("search", _search, "--store", "--index", "--lemmas", "--output")
     added.add_argument("text", nargs="+", help="one or more queries")
-    added.add_argument("--index", help="a stored index; without one the logs are scanned")
+    added.add_argument("--model", help="a stored lemmatiser; by default one is trained on the spot")
     added.add_argument("--hits", type=int, default=ranking.HITS)
 
     added = command("query", _query, "--data", "--output")

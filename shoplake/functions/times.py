@@ -63,11 +63,6 @@ def time_slot(moment: Column, width: timedelta) -> Column:
     return F.floor(seconds / width.total_seconds())
 
 
-def to_instant(moment: Column) -> Column:
-    """Take ``moment`` as UTC and give the zoned ``timestamp`` that watermarks need."""
-    return F.timestamp_micros(micros_between(F.expr(_EPOCH), moment))
-
-
 def from_instant(instant: Column) -> Column:
     """The UTC clock reading of a zoned ``timestamp``."""
     return F.expr(_EPOCH) + F.unix_micros(instant) * interval(timedelta(microseconds=1))

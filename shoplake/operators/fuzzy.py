@@ -31,21 +31,24 @@ def _signatures(word: str, deletions: int) -> Column:
 def fuzzy_join(tokens: DataFrame, terms: DataFrame) -> DataFrame:
     """Pair each distinct ``token`` with every row of ``terms`` within its typo allowance.
 
-    ``terms`` has one row per ``term``. The result has its columns, ``token`` and ``distance``.
-    Signatures only propose candidates; the distance is measured on the whole words, and no match
-    is missed.
+    The result has the distinct rows of ``terms`` with ``token`` and ``distance``. Only terms of a
+    length that some token allows get signatures. These only propose candidates; the distance is
+    measured on the whole words, and no match is missed.
     """
     token, term = F.col("token"), F.col("term")
     allowance = typo_allowance(token)
     by_allowance = F.array(*[_signatures("token", typos) for typos in range(MAX_TYPOS + 1)])
-    probes = (
+    probes = lookup_side(
         tokens.select("token")
         .distinct()
         .withColumn("_signature", F.explode(F.get(by_allowance, allowance)))
     )
+    band = F.sequence(F.length(token) - allowance, F.length(token) + allowance)
+    lengths = [row[0] for row in probes.select(F.explode(band)).distinct().collect()]
     return (
-        terms.withColumn("_signature", F.explode(_signatures("term", MAX_TYPOS)))
-        .join(lookup_side(probes), "_signature")
+        terms.where(F.length(term).isin(lengths))
+        .withColumn("_signature", F.explode(_signatures("term", MAX_TYPOS)))
+        .join(probes, "_signature")
         .where(F.abs(F.length(token) - F.length(term)) <= allowance)
         .drop("_signature")
         .distinct()

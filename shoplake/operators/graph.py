@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.skew import join_on_key
-from shoplake.sources.scratch import Passes, materialize, stored_result
+from shoplake.sources.scratch import Passes, materialize, new_step, stored_result
 
-_LAYERS_PER_UNION = 16
+_LEVELS_PER_PASS = 4
 _STEPS_PER_CHECK = 6
 _SUMMING_NOISE = 1e-10
 
@@ -63,31 +63,34 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
     )
 
 
+@stored_result
 def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Every ``node`` reachable from the nodes in ``roots``, with its ``depth`` and ``parent``.
 
-    The parent is the least of the nodes one step nearer that have an edge to the node.
+    The parent is the least of the nodes one step nearer that have an edge to the node. Each pass
+    takes several levels, and then drops the edges into the nodes that it has reached.
     """
-    edges = materialize(edges.select("source", "target").distinct())
-    no_parent = F.lit(None).cast(edges.schema["source"].dataType)
-    frontier = materialize(roots.select("node", F.lit(0).alias("depth"), no_parent.alias("parent")))
-    layers = [frontier]
-    for depth in count(1):
-        if frontier.isEmpty():
-            break
-        reached = reduce(DataFrame.union, layers)
-        if len(layers) == _LAYERS_PER_UNION:
-            layers = [reached := materialize(reached)]
-        frontier = materialize(
-            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).alias("depth"), F.min("source").alias("parent"))
-            .join(reached.select("node"), "node", "left_anti")
-        )
-        layers.append(frontier)
-    return reduce(DataFrame.union, layers)
+    spark, no_parent = edges.sparkSession, F.lit(None).cast(edges.schema["source"].dataType)
+    reached = roots.select("node", F.lit(0).alias("depth"), no_parent.alias("parent"))
+    edges, remaining, found = edges.select("source", "target").distinct(), Passes(), new_step(spark)
+    for depth in count(0, _LEVELS_PER_PASS):
+        reached = materialize(reached, found / str(depth))
+        levels = [reached.where(F.col("depth") == depth)]
+        if levels[0].isEmpty():
+            return spark.read.schema(reached.schema).parquet(found.path, recursiveFileLookup=True)
+        edges = remaining.advance(edges.join(reached, F.col("target") == F.col("node"), "anti"))
+        for deeper in range(depth + 1, depth + _LEVELS_PER_PASS + 1):
+            levels.append(
+                edges.join(levels[-1], F.col("source") == F.col("node"), "left_semi")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.lit(deeper).alias("depth"), F.min("source").alias("parent"))
+            )
+        nearest = F.min(F.struct("depth", "parent")).alias("nearest")
+        reached = reduce(DataFrame.union, levels[1:]).groupBy("node").agg(nearest)
+        reached = reached.select("node", "nearest.*")
 
 
+@stored_result
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:

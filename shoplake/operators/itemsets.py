@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoplake.sources.scratch import lookup_side, materialize
 
 _MOST_SET_ASIDE = 62
+_ITEMS_PER_LANE = 128
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> list[DataFrame]:
@@ -47,9 +48,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> list[
     )
 
     found = [singles.select(F.array("item").alias("items"), "baskets")]
-    partial = shapes.select("*", F.posexplode("held").alias("place", "added")).select(
-        "held", "copies", "place", F.col("added.item").alias("item_1"), "added.aside"
-    )
+    partial = _first_items(shapes)
     items = ["item_1"]
     for size in range(2, max_size + 1):
         items.append(f"item_{size}")
@@ -66,6 +65,19 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> list[
     return found
 
 
+def _first_items(shapes: DataFrame) -> DataFrame:
+    """Each basket once per item. Those of a large basket are dealt to many tasks, in lanes."""
+    size, tasks = F.size("held"), int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.ceil(size / _ITEMS_PER_LANE).cast("int")
+    first = F.get("held", F.col("place"))
+    return (
+        shapes.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .repartition(tasks, "held", "lane")
+        .select("held", "copies", F.explode(F.sequence("lane", size - 1, lanes)).alias("place"))
+        .withColumns({"item_1": first["item"], "aside": first["aside"]})
+    )
+
+
 def _extend(partial: DataFrame, name: str) -> DataFrame:
     """Add to each partial set, in turn, every item of its basket after the last one taken."""
     last = F.size("held") - 1

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.skew import MIN_HOT_ROWS, hot_key_test, join_on_key
+from shoplake.sources.scratch import materialize
 
 
 def has_whole_key(key: Sequence[str]) -> Column:
@@ -44,7 +45,7 @@ def pair_up(
     ``null_keys_match`` is set.
 
     Such a join shuffles each side once but cannot be split, so the keys that the target repeats
-    very often bypass it: their few source rows are broadcast.
+    very often bypass it: the source is then computed once, and its few rows for them broadcast.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -57,6 +58,7 @@ def pair_up(
     if is_hot is None:
         return side(target, "old").join(side(source, "new"), same_key, "full")
 
+    source = materialize(source)
     meets_hot = is_hot if null_keys_match else is_hot & has_whole_key(key)
     hot = side(target.where(is_hot), "old").join(
         F.broadcast(side(source.where(meets_hot), "new")), same_key, "left"

@@ -183,3 +183,10 @@ SELECT from_page, to_page, count(*) AS moves, count(DISTINCT user_id) AS visitor
        count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share
 FROM ({PAGE_MOVES}) GROUP BY from_page, to_page
 """
+
+LOGS_AFTER_RESTORE = """
+SELECT log_id, dataset, ingest_ts,
+       starts_with(dataset, 'logstash-') AND ingest_ts < '2024-04-20' AS restored,
+       * EXCLUDE (log_id, dataset, ingest_ts)
+FROM site_logs WHERE NOT restored OR ingest_ts >= '2024-04-08'
+"""

@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.functions.log_fields import BROWSERS, KEYWORDS, ingest_date
-from shoplake.plans.clickstream import estimates, journeys, pages, places, traffic
+from shoplake.functions.log_fields import BROWSERS, KEYWORDS
+from shoplake.plans.clickstream import backup, estimates, journeys, pages, places, traffic
 from shoplake.plans.clickstream.store import LogStore, apply_retention, parse_logs
+from shoplake.schemas import LOG_FIELDS
 from shoplake.sources.scratch import materialize, new_folder
 from shoplake.sources.tables import read_table
 
@@ -16,6 +17,12 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_logs")
 
 
+def _stored_logs(spark: SparkSession, data_dir: str) -> LogStore:
+    store = LogStore(new_folder(spark, "logs"))
+    store.load(_logs(spark, data_dir), batch_id=0)
+    return store
+
+
 def log_filter(
     spark: SparkSession, data_dir: str, keyword: str = "Lipstick", browser: str = "Chrome"
 ) -> DataFrame:
@@ -25,7 +32,7 @@ def log_filter(
 
 def log_fetch_capped(spark: SparkSession, data_dir: str, most: int = 10_000) -> DataFrame:
     """Fetch as many raw messages as a dashboard can hold, in no particular order."""
-    messages = read_table(spark, data_dir, "log_messages", spread=False)
+    messages = read_table(spark, data_dir, "log_messages")
     return messages.select("log_id", "message").limit(most)
 
 
@@ -37,10 +44,24 @@ def log_retention(
     as_of: date = date(2024, 4, 22),
 ) -> DataFrame:
     """Store the logs by dataset and day, drop the old days and report what is left."""
-    store = LogStore(new_folder(spark, "logs"))
-    by_day = _logs(spark, data_dir).withColumn("ingest_date", ingest_date())
-    store.append(by_day.hint("rebalance", "dataset", "ingest_date"), batch_id=0)
-    return apply_retention(store, prefix, max_age_days, as_of)
+    return apply_retention(_stored_logs(spark, data_dir), prefix, max_age_days, as_of)
+
+
+def log_backup_restore(
+    spark: SparkSession,
+    data_dir: str,
+    prefix: str = "logstash-",
+    oldest_kept: date = date(2024, 4, 20),
+    restored_days: tuple[date, date] = (date(2024, 4, 8), date(2024, 4, 20)),
+) -> DataFrame:
+    """Back the stored logs up, expire old days, restore some twice, and list what is stored."""
+    store, saved = _stored_logs(spark, data_dir), LogStore(new_folder(spark, "backup"))
+    backup.back_up(store, saved)
+    store.expire(prefix, max_age_days=0, as_of=oldest_kept)
+    for _ in range(2):
+        backup.restore(saved, store, *restored_days)
+    logs = store.read(batch_ids=True)
+    return logs.select("log_id", "dataset", "ingest_ts", backup.was_restored(), *LOG_FIELDS)
 
 
 def log_map_search(

@@ -10,6 +10,7 @@ from shoplake.functions.evaluation import once
 from shoplake.functions.json_text import parse_object
 from shoplake.functions.log_fields import ingest_date, latitude, longitude, region
 from shoplake.plans.common import stack
+from shoplake.plans.search.index import StoredIndex
 from shoplake.schemas import LOG_FIELDS, LOG_MESSAGE, Fields, struct_of
 from shoplake.sources.daily_store import DailyStore, StoredDay
 from shoplake.sources.files import Folder
@@ -41,23 +42,33 @@ class LogStore(DailyStore):
     def append(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Store parsed logs under their ``dataset``, adding coordinates and region."""
         added = {"latitude": latitude(), "longitude": longitude(), "region": region()}
-        logs = rows.withColumns({**added, "ingest_date": ingest_date()})
-        super().append(stack([logs, empty_table(rows.sparkSession, self.fields)]), batch_id)
+        logs = stack([rows, empty_table(rows.sparkSession, self.fields)])
+        super().append(logs.withColumns({**added, "ingest_date": ingest_date()}), batch_id)
 
-    def expire(self, prefix: str, max_age_days: int, as_of: date) -> list[StoredDay]:
+    def load(self, rows: DataFrame, batch_id: BatchId) -> None:
+        """``append`` an archive of many days, in few files per day."""
+        by_day = rows.withColumn("ingest_date", ingest_date())
+        self.append(by_day.hint("rebalance", "dataset", "ingest_date"), batch_id)
+
+    def expire(
+        self, prefix: str, max_age_days: int, as_of: date, index: StoredIndex | None = None
+    ) -> list[StoredDay]:
         """Drop the days older than ``max_age_days`` from datasets that start with ``prefix``.
 
-        The prefix is literal and case-sensitive. Gives the dropped days, which may be none.
+        They also leave the ``index``, if there is one. The prefix is literal and case-sensitive.
+        Gives the dropped days, which may be none.
         """
         if max_age_days < 0:
             raise ValueError("max_age_days must not be negative")
         oldest_kept = as_of - timedelta(days=max_age_days)
-        expired = [
-            day
-            for day in self.days()
-            if day.dataset.startswith(prefix) and day.ingest_date < oldest_kept
-        ]
+
+        def has_expired(day: StoredDay) -> bool:
+            return day.dataset.startswith(prefix) and day.ingest_date < oldest_kept
+
+        expired = list(filter(has_expired, self.days()))
         self.drop(expired)
+        if index:
+            index.drop(has_expired)
         return expired
 
 

@@ -86,17 +86,20 @@ def weekly_buyer_sketches(sales: DataFrame) -> DataFrame:
 def buyer_overlap(weekly_sketches: DataFrame) -> DataFrame:
     """Estimate for every two weeks how many users bought in either and in both.
 
-    The pairs are made from the list of dates, whose length the calendar bounds; the sketches are
-    joined to them afterwards.
+    Each week's sketch is sent to all later weeks of the calendar, and the pairs are spread over
+    the tasks before any two sketches are combined.
     """
-    later = F.slice("weeks", F.col("place") + 2, F.size("weeks"))
+    sketches = materialize(weekly_sketches)
+    last = F.lit(sketches.agg(F.max("week")).first()[0]).cast("date")
+    later = F.sequence(F.date_add("week_a", 7), last, F.expr("INTERVAL 7 DAYS"))
+    tasks = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        weekly_sketches.agg(F.sort_array(F.collect_list("week")).alias("weeks"))
-        .select("weeks", F.posexplode("weeks").alias("place", "week_a"))
-        .select("week_a", F.explode(later).alias("week_b"))
+        sketches.toDF("week_a", "buyers_a")
+        .where(F.col("week_a") < last)
+        .withColumn("week_b", F.explode(later))
+        .repartition(tasks, "week_b")
+        .join(sketches.toDF("week_b", "buyers_b"), "week_b")
     )
-    for side in ("a", "b"):
-        pairs = pairs.join(weekly_sketches.toDF(f"week_{side}", f"buyers_{side}"), f"week_{side}")
     either = F.theta_union("buyers_a", "buyers_b", _THETA_PRECISION)
     both = F.theta_intersection("buyers_a", "buyers_b")
     return pairs.select(

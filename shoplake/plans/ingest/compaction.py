@@ -30,12 +30,6 @@ def _daily_folders(zone: RawZone, entity: Entity) -> list[RawFolder]:
     return [folder for folder in zone.folders(entity) if len(folder.period) >= DAY]
 
 
-def _read(zone: RawZone, entity: Entity, folders: list[RawFolder], as_format: str) -> DataFrame:
-    paths = [(zone.folder_of(entity) / folder.name).path for folder in folders]
-    rows = zone.root.spark.read.format(as_format).load(paths)
-    return rows.withColumn("day", F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1))
-
-
 def files_by_day(
     zone: RawZone, entity: Entity, folders: list[RawFolder] | None = None
 ) -> dict[str, DayFiles]:
@@ -43,7 +37,8 @@ def files_by_day(
     folders = _daily_folders(zone, entity) if folders is None else folders
     if not folders:
         return {}
-    days = _read(zone, entity, folders, "binaryFile").groupBy("day")
+    files = zone.root.spark.read.format("binaryFile").load(zone.paths(entity, folders))
+    days = files.groupBy(F.regexp_extract("path", _DAY_IN_PATH, 1))
     totals = days.agg(F.count("*"), F.sum("length")).collect()
     return {day: DayFiles(files, size) for day, files, size in totals}
 
@@ -65,16 +60,11 @@ def compact(
         return {}
 
     replaced = [folder for folder in folders if folder.period[:DAY] in plan]
-    ticket = F.xxhash64("value", "_metadata.file_name", "_metadata.file_block_start")
-    lines = _read(zone, entity, replaced, "text").select("value", "day", ticket.alias("ticket"))
     full_tasks = math.ceil(sum(days[day].size for day in plan) / target_bytes)
     tasks = max(full_tasks, zone.root.spark.sparkContext.defaultParallelism)
-    dealt = deal_into_files(lines, F.col("day"), plan, F.col("ticket"), tasks)
-
-    bulk = zone.new_bulk(entity)
-    by_period = dealt.select("value", F.col("day").alias("ingest_period"))
-    by_period.write.partitionBy("ingest_period").text(bulk.path)
-    zone.commit(entity, bulk, [folder.name for folder in replaced])
+    lines, ticket = zone.lines(entity, replaced), F.xxhash64("value", "block")
+    dealt = deal_into_files(lines, F.col("ingest_period"), plan, ticket, tasks)
+    zone.rewrite(entity, replaced, dealt)
     return {day: days[day] for day in sorted(plan)}
 
 

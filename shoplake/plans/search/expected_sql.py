@@ -82,14 +82,25 @@ FROM (
 QUALIFY hit_rank <= 10
 """
 
-BEST_LOGS = f"""{_FUZZY}, {_FIELD_SCORES}
-SELECT query_id, {_HIT_RANK}, log_id, score, message
-FROM field_scores JOIN log_messages USING (log_id) WHERE field = 'message'
-QUALIFY hit_rank <= 10
-"""
+
+def _answers(fields: str) -> str:
+    return f"""{_FUZZY}, {_FIELD_SCORES}
+    SELECT query_id, {_HIT_RANK}, log_id, score,
+           count(*) OVER (PARTITION BY query_id) AS total_hits, message
+    FROM (
+        SELECT query_id, log_id, max(score) AS score FROM field_scores WHERE field IN ({fields})
+        GROUP BY ALL
+    )
+    JOIN log_messages USING (log_id)
+    QUALIFY hit_rank <= 10
+    """
+
+
+BEST_LOGS_WITH_TOTALS = _answers("'message'")
+BEST_LOGS = f"SELECT * EXCLUDE (total_hits) FROM ({BEST_LOGS_WITH_TOTALS})"
 
 BEST_LOGS_OF_BOTH_FIELDS = f"{_EXACT}, {_FIELD_SCORES} {_BEST_OF_BOTH_FIELDS}"
-BEST_LOGS_OF_BOTH_FIELDS_WITH_TYPOS = f"{_FUZZY}, {_FIELD_SCORES} {_BEST_OF_BOTH_FIELDS}"
+BEST_LOGS_OF_BOTH_FIELDS_WITH_TYPOS = _answers("'message', 'processed'")
 
 INDEX_ENTRIES = f"""WITH {WORDS_AND_QUERIES}
 SELECT term, log_id, tf, dl, df FROM postings WHERE field = 'message'

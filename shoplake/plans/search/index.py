@@ -4,32 +4,34 @@ A log's terms are the tokens of its raw message, whether or not that is valid JS
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.evaluation import once
+from shoplake.functions.log_fields import ingest_date
 from shoplake.functions.text import term_counts, tokenize
+from shoplake.operators.skew import join_on_key
+from shoplake.plans.common import run_together
 from shoplake.schemas import Fields
+from shoplake.sources.daily_store import DAY, DailyStore, StoredDay
 from shoplake.sources.files import Folder
-from shoplake.sources.scratch import materialize
-from shoplake.sources.tables import read_parquet
-
-# tf counts the term in the log and dl all the log's tokens. One posting of each log is marked as
-# its first, which lets the logs be counted along with the terms.
-POSTING: Fields = {
-    "term": "string",
-    "log_id": "bigint",
-    "tf": "bigint",
-    "dl": "bigint",
-    "is_first": "boolean",
-}
-_TERM: Fields = {"term": "string", "df": "bigint", "first_in": "bigint", "tokens": "bigint"}
-_CORPUS: Fields = {"logs": "bigint", "mean_length": "double"}
+from shoplake.sources.layout import BatchId
+from shoplake.sources.scratch import materialize, temporary_steps
+from shoplake.sources.topics import LOG_TOPIC
+
+# tf counts the term in the log, dl all the log's tokens, and df the logs that have the term.
+_POSTING: Fields = {"term": "string", "log_id": "bigint", "tf": "bigint", "dl": "bigint"}
+_TERM: Fields = {"term": "string", "df": "bigint"}
+_CORPUS: Fields = {"logs": "bigint", "tokens": "bigint"}
 
 _PUSHED_DOWN_KEYS = 1_000
 
+type DayTest = Callable[[StoredDay], bool]
+
 
 class Corpus(NamedTuple):
     """The number and mean token count of the logs that have tokens."""
@@ -41,7 +43,8 @@ class Corpus(NamedTuple):
 def fetch(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key`` occurs in a ``lookup_side``.
 
-    A short list of keys becomes a filter, by which the scan skips most of the Parquet files.
+    A short list of keys becomes a filter, by which the scan skips the files whose range of keys
+    holds none of them.
     """
     keys = [row[0] for row in wanted.select(key).distinct().take(_PUSHED_DOWN_KEYS + 1)]
     if len(keys) <= _PUSHED_DOWN_KEYS:
@@ -54,44 +57,37 @@ def tokenized(messages: DataFrame, *kept: str) -> DataFrame:
     return messages.select("log_id", *kept, once(tokenize(F.col("message"))).alias("tokens"))
 
 
-def _sized(messages: DataFrame, *kept: str) -> DataFrame:
-    return tokenized(messages, *kept).withColumn("dl", F.size("tokens").cast("bigint"))
+def in_dataset(messages: DataFrame, dataset: str = LOG_TOPIC) -> DataFrame:
+    """Add the ``dataset`` and ``ingest_date`` under which arriving messages are indexed."""
+    return messages.withColumns({"dataset": F.lit(dataset), "ingest_date": ingest_date()})
 
 
-def all_postings(messages: DataFrame, *kept: str) -> DataFrame:
-    """One row per log and term, without a shuffle. A log without tokens has one null term."""
-    counted = F.posexplode_outer(term_counts(F.col("tokens"))).alias("place", "counted")
-    return (
-        _sized(messages, *kept)
-        .select("log_id", "dl", *kept, counted)
-        .select("*", "counted.*", (F.col("place") == 0).alias("is_first"))
-        .select(*POSTING, *kept)
-    )
+def _sized(messages: DataFrame, *kept: str) -> DataFrame:
+    return tokenized(messages, *kept).withColumn("dl", F.size("tokens").cast("bigint"))
 
 
-def term_statistics(postings: DataFrame) -> DataFrame:
-    """Per term: ``df``, and the number and length of the logs in which it is the first."""
-    return postings.groupBy("term").agg(
-        F.count("*").alias("df"),
-        F.count_if("is_first").alias("first_in"),
-        F.sum(F.when(F.col("is_first"), F.col("dl"))).alias("tokens"),
-    )
+def _corpus_totals(logs: DataFrame, *by: str) -> DataFrame:
+    return logs.groupBy(*by).agg(F.count_if(F.col("dl") > 0), F.sum("dl")).toDF(*by, *_CORPUS)
 
 
-def corpus_statistics(terms: DataFrame) -> DataFrame:
-    logs = F.sum("first_in")
-    return terms.agg(logs, F.sum("tokens") / logs).toDF(*_CORPUS).fillna(0)
+def _term_totals(logs: DataFrame, *by: str) -> DataFrame:
+    present = logs.select(*by, F.explode(F.array_distinct("tokens")).alias("term"))
+    return present.groupBy(*by, "term").agg(F.count("*").alias("df"))
 
 
 class TermIndex(ABC):
-    """What a search needs: ``terms`` with their ``df``, the ``corpus``, and postings."""
+    """What a search needs: ``terms`` with their ``df``, the ``corpus``, and postings.
+
+    ``terms`` is lazy, so a search adds up only the terms that pass its filters.
+    """
 
     def __init__(self, terms: DataFrame, corpus: DataFrame):
-        self.terms = terms.select("term", "df")
+        self.terms = terms
         self._corpus = corpus
 
     def corpus(self) -> Corpus:
-        return Corpus(*self._corpus.first())
+        logs, tokens = self._corpus.agg(*map(F.sum, _CORPUS)).first()
+        return Corpus(logs, tokens / logs) if logs else Corpus(0, 0.0)
 
     @abstractmethod
     def postings(self, terms: DataFrame) -> DataFrame:
@@ -103,14 +99,11 @@ class TermIndex(ABC):
 
 
 class ScannedIndex(TermIndex):
-    """Reads the messages once for the vocabulary and again for the postings that a search needs."""
+    """Tokenises the messages once, and makes only the postings that a search needs."""
 
     def __init__(self, messages: DataFrame):
-        self._logs = _sized(messages)
-        distinct_terms = F.posexplode(F.array_distinct("tokens")).alias("place", "term")
-        present = self._logs.select("dl", distinct_terms)
-        terms = materialize(term_statistics(present.withColumn("is_first", F.col("place") == 0)))
-        super().__init__(terms, corpus_statistics(terms))
+        self._logs = materialize(_sized(messages))
+        super().__init__(_term_totals(self._logs), _corpus_totals(self._logs))
 
     def postings(self, terms: DataFrame) -> DataFrame:
         return (
@@ -122,29 +115,65 @@ class ScannedIndex(TermIndex):
         )
 
 
-class StoredIndex(TermIndex):
-    """Postings in files that are each sorted by term, so that a search skips most of them."""
+class IndexSnapshot(TermIndex):
+    """Some days of a ``StoredIndex``, as they were when it was opened."""
 
-    def __init__(self, stored_postings: DataFrame, terms: DataFrame, corpus: DataFrame):
-        super().__init__(terms, corpus)
-        self.stored_postings = stored_postings.select("term", "log_id", "tf", "dl")
-
-    @classmethod
-    def build(cls, messages: DataFrame, folder: Folder) -> "StoredIndex":
-        """Index ``messages`` into a folder that holds no index yet."""
-        postings = all_postings(messages).where(F.col("term").isNotNull())
-        postings = materialize(postings.sortWithinPartitions("term"), folder / "postings")
-        terms = materialize(term_statistics(postings), folder / "terms")
-        return cls(postings, terms, materialize(corpus_statistics(terms), folder / "corpus"))
-
-    @classmethod
-    def open(cls, folder: Folder) -> "StoredIndex":
-        parts = {"postings": POSTING, "terms": _TERM, "corpus": _CORPUS}
-        return cls(*(read_parquet(folder.spark, [folder / name], parts[name]) for name in parts))
+    def __init__(self, postings: DataFrame, terms: DataFrame, corpus: DataFrame):
+        super().__init__(terms.groupBy("term").agg(F.sum("df").alias("df")), corpus)
+        self.stored_postings = postings.select(*_POSTING)
 
     def postings(self, terms: DataFrame) -> DataFrame:
         return fetch(self.stored_postings, terms, "term").repartition("log_id")
 
     def entries(self) -> DataFrame:
         """Every posting with its term's ``df``."""
-        return self.stored_postings.join(self.terms, "term")
+        return join_on_key(self.stored_postings, self.terms, ["term"], "inner")
+
+
+class StoredIndex:
+    """An index that grows by batches and expires by days, like the log store.
+
+    Each batch stores its postings, its terms' counts and its corpus totals. Its postings are cut
+    into ranges of term and log, so a rare term lies in one file per batch and day, and a term that
+    every log has is spread over many.
+    """
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._postings = DailyStore(folder / "postings", _POSTING, sort_by=["term", "log_id"])
+        self._terms = DailyStore(folder / "terms", _TERM)
+        self._corpus = DailyStore(folder / "corpus", _CORPUS)
+
+    def add(self, messages: DataFrame, batch_id: BatchId) -> None:
+        """Index messages with ``dataset`` and ``ingest_date``; a repeated batch counts once."""
+        with temporary_steps():
+            logs = materialize(_sized(messages, *DAY))
+            postings = logs.select(*DAY, "log_id", "dl", F.inline(term_counts(F.col("tokens"))))
+            parts = {
+                self._postings: postings.repartitionByRange(*DAY, "term", "log_id"),
+                self._terms: _term_totals(logs, *DAY),
+            }
+            appends = [partial(store.append, rows, batch_id) for store, rows in parts.items()]
+            run_together(messages.sparkSession, appends)
+            self._corpus.append(_corpus_totals(logs, *DAY), batch_id)
+
+    def catch_up(self, logs: DailyStore) -> None:
+        """Index the days that ``logs`` has and the index lacks."""
+        indexed = {day.key for day in self.days()}
+        if missing := [day for day in logs.days() if day.key not in indexed]:
+            self.drop(lambda day: day.key not in indexed)
+            self.add(logs.read(missing), "whole-day")
+
+    def days(self) -> list[StoredDay]:
+        """The days with an indexed log, even one without tokens."""
+        return self._corpus.days()
+
+    def drop(self, unwanted: DayTest) -> None:
+        for store in (self._corpus, self._terms, self._postings):
+            store.drop(filter(unwanted, store.days()))
+
+    def open(self, wanted: DayTest | None = None) -> IndexSnapshot:
+        """The index of all days, or of the ``wanted`` ones, ready to be searched."""
+        keys = {day.key for day in filter(wanted, self.days())}
+        stores = self._postings, self._terms, self._corpus
+        return IndexSnapshot(*(s.read(day for day in s.days() if day.key in keys) for s in stores))

@@ -1,11 +1,15 @@
 """Lemmatise without a dictionary, by a bigram language model trained on the texts themselves.
 
-Suffix rules propose base forms, and those that occur in the texts are the candidates. Where a word
-has several, such as "leaf" and "leave" for "leaves", the model picks the one that is likeliest
-between the word's two neighbours. Irregular forms such as "bought" are left as they are.
+Suffix rules propose base forms. One is a candidate if it is well attested, or if different endings
+of different words lead to it, as "buys" and "buying" do to "buy". The word itself always competes
+too. At each place the model picks the reading that is likeliest between the two neighbours: a
+lemma by the company of its other forms, and the unchanged word by its own company elsewhere.
+Irregular forms such as "bought" are left as they are.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.evaluation import once
@@ -25,12 +29,27 @@ INFLECTIONS = (
     (r"(\p{L}{2,}([bdglmnprt]))\2(?:ed|ing)", "$1"),
 )
 
-# How many sightings' worth of trust the overall word frequencies get against a lemma's own.
-_SMOOTHING = 5.0
+# Common English words that only look inflected.
+UNINFLECTED = """
+    always besides ceiling during evening herring hundred indeed lens means morning naked news
+    nothing perhaps pudding sacred series something species spring string this thus wicked
+""".split()
+
+# The odds, before its neighbours are seen, that a word with a candidate is inflected.
+_INFLECTION_ODDS = 30
+_ANY_NEIGHBOUR = 0.02
+_UNSEEN_PENALTY = 2.0
+_LEAST_SIGHTINGS = 2
+_LEAST_SHARE = 0.01
 _SIDES = {"before": -1, "after": 1}
 _EDGE = ""
 
 
+def is_attested(lemma_count: Column, word_count: Column) -> Column:
+    """Whether a lemma is too frequent, alone and beside its form, to be a misspelling of it."""
+    return (lemma_count >= _LEAST_SIGHTINGS) & (lemma_count >= _LEAST_SHARE * word_count)
+
+
 def lemmatize_in_context(texts: DataFrame, key: list[str], text: str) -> DataFrame:
     """Each text's ``key``, its lemmas as ``processed_text``, and how many words changed."""
     tokens = once(tokenize(F.col(text))).alias("tokens")
@@ -66,36 +85,63 @@ def lemmatize_in_context(texts: DataFrame, key: list[str], text: str) -> DataFra
 
 
 def _candidates(unigrams: DataFrame) -> DataFrame:
-    """Each inflected ``word`` with every ``lemma`` it may have, and that lemma's count."""
+    """Each ``word`` that may be inflected, with every other word that may be its ``lemma``."""
     word = F.col("word")
     proposals = [
         F.when(word.rlike(rf"\A{pattern}\z"), F.regexp_replace(word, rf"\A{pattern}\z", base))
         for pattern, base in INFLECTIONS
     ]
-    counts = unigrams.toDF("lemma", "lemma_count")
-    pairs = (
-        unigrams.where(word.rlike(r"\A\p{L}+\z"))
-        .select(word, F.explode(F.array_distinct(F.array(*proposals))).alias("lemma"))
-        .join(counts, "lemma", "left_semi")
+    pairs = materialize(
+        unigrams.where(word.rlike(r"\A\p{L}+\z") & ~word.isin(UNINFLECTED))
+        .withColumn("lemma", F.explode(F.array_distinct(F.array_compact(F.array(*proposals)))))
+        .join(unigrams.toDF("lemma", "lemma_count"), "lemma", "left")
+    )
+    # An unseen lemma needs its plain form in -s, which alone fixes its spelling.
+    plain_s, other_ending = word == F.concat("lemma", F.lit("s")), ~word.endswith("s")
+    paradigms = pairs.groupBy("lemma").agg(F.bool_or(plain_s) & F.bool_or(other_ending))
+    return (
+        pairs.join(paradigms.toDF("lemma", "has_paradigm"), "lemma")
+        .where(F.col("has_paradigm") | is_attested(F.col("lemma_count"), F.col("count")))
+        .select("word", "lemma")
     )
-    # A word that is inflected in turn, like "rating" in "ratings", may be a base form itself.
-    own_base = pairs.select(word).intersect(pairs.select("lemma")).withColumn("lemma", word)
-    return pairs.unionByName(own_base).join(counts, "lemma")
 
 
 def _likeliest(sightings: DataFrame, candidates: DataFrame, unigrams: DataFrame) -> DataFrame:
-    """The best ``lemma`` for each distinct word and pair of neighbours."""
+    """The best ``lemma`` for each distinct word and pair of neighbours.
+
+    Neighbours are smoothed after Witten and Bell, and none is taken to be quite unlikely: logs
+    repeat a few templates so often that every other use of a word would be ruled out.
+    """
+    word, lemma, reading = F.col("word"), F.col("lemma"), ["word", "lemma"]
+    unchanged = candidates.select(word, word.alias("lemma")).distinct()
+    relatives = candidates.union(candidates.select(lemma, lemma)).distinct()
+    witnesses = (
+        candidates.join(relatives.toDF("witness", "lemma"), "lemma")
+        .where(F.col("witness") != word)
+        .unionByName(unchanged.withColumn("witness", word))
+    )
     total = unigrams.agg(F.sum("count")).first()[0] or 1
-    options = sightings.select("word", *_SIDES).distinct().join(candidates, "word")
-    options = options.withColumn("score", F.log("lemma_count"))
+    prior = F.when(lemma != word, math.log(_INFLECTION_ODDS)).otherwise(0.0)
+    options = sightings.select("word", *_SIDES).distinct().join(candidates.union(unchanged), "word")
+    options = options.withColumn("score", prior)
     for side in _SIDES:
-        bigrams = sightings.groupBy(F.col("word").alias("lemma"), side).count()
-        seen = F.coalesce("count", F.lit(0)) + _SMOOTHING * F.col("overall") / total
+        bigrams = sightings.groupBy(word.alias("witness"), side).count()
+        company = bigrams.join(witnesses, "witness").groupBy(*reading, side).agg(F.sum("count"))
+        company = materialize(company.toDF(*reading, side, "seen"))
+        variety = company.groupBy(*reading).agg(F.count("*"), F.sum("seen"))
+        # A word is no witness for itself at the place that is being judged.
+        seen = F.coalesce("seen", F.lit(0)) - (lemma == word).cast("int")
+        kinds, weight = F.coalesce("kinds", F.lit(1)), F.coalesce("weight", F.lit(0))
+        smoothed = (seen + kinds * F.col("overall") / total) / (weight + kinds)
+        likelihood = smoothed + _ANY_NEIGHBOUR
         options = (
-            options.join(bigrams, ["lemma", side], "left")
+            options.join(company, [*reading, side], "left")
+            .join(variety.toDF(*reading, "kinds", "weight"), reading, "left")
             .join(unigrams.toDF(side, "overall"), side)
-            .withColumn("score", F.col("score") + F.log(seen / (F.col("lemma_count") + _SMOOTHING)))
-            .drop("count", "overall")
+            .select(*reading, *_SIDES, (F.col("score") + F.log(likelihood)).alias("score"))
         )
-    best = F.max(F.struct("score", "lemma"))["lemma"]
+    # Among lemmas, one that occurs is preferred to one that is only inferred.
+    options = options.join(unigrams.toDF("lemma", "lemma_count"), "lemma", "left")
+    score = F.col("score") - F.when(F.isnull("lemma_count"), _UNSEEN_PENALTY).otherwise(0.0)
+    best = F.max(F.struct(score.alias("score"), "lemma"))["lemma"]
     return options.groupBy("word", *_SIDES).agg(best.alias("lemma"))

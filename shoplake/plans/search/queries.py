@@ -5,10 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.text import tokenize
 from shoplake.operators.lemmas import Lemmatizer
 from shoplake.plans.search import demand, documents, matching, ranking
-from shoplake.plans.search.index import ScannedIndex, StoredIndex
+from shoplake.plans.search.answers import answer
+from shoplake.plans.search.index import IndexSnapshot, ScannedIndex, StoredIndex, in_dataset
 from shoplake.plans.search.language_model import lemmatize_in_context
+from shoplake.plans.search.lemma_model import LemmaModel, lemmatized_totals
 from shoplake.sources.scratch import new_folder
 from shoplake.sources.tables import read_table, read_tables
 
@@ -23,43 +26,61 @@ def _index(spark: SparkSession, data_dir: str) -> ScannedIndex:
     return ScannedIndex(read_table(spark, data_dir, "log_messages"))
 
 
-def _tokens(spark: SparkSession, data_dir: str, texts: Texts = None) -> DataFrame:
+def _stored_index(spark: SparkSession, data_dir: str) -> IndexSnapshot:
+    index = StoredIndex(new_folder(spark, "index"))
+    index.add(in_dataset(read_table(spark, data_dir, "log_messages")), batch_id=0)
+    return index.open()
+
+
+def _requests(spark: SparkSession, data_dir: str, texts: Texts) -> DataFrame:
     if texts is None:
-        requests = read_table(spark, data_dir, "search_requests")
-    else:
-        requests = matching.requests_for(spark, texts)
-    return matching.query_tokens(requests, _lemmatizer(spark, data_dir))
+        return read_table(spark, data_dir, "search_requests")
+    return matching.requests_for(spark, texts)
+
+
+def _tokens(spark: SparkSession, data_dir: str, texts: Texts = None) -> DataFrame:
+    return matching.query_tokens(_requests(spark, data_dir, texts), _lemmatizer(spark, data_dir))
 
 
 def log_search(spark: SparkSession, data_dir: str, texts: Texts = None) -> DataFrame:
     """Answer keyword chains, by default the saved requests, with the ten most relevant logs."""
     hits = ranking.search(_index(spark, data_dir), _tokens(spark, data_dir, texts))
-    return ranking.with_messages(hits, read_table(spark, data_dir, "log_messages", spread=False))
+    return ranking.with_messages(hits, read_table(spark, data_dir, "log_messages"))
 
 
 def search_multi_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank logs on exact words by the better of the raw and the lemmatised message."""
     index, tokens = _index(spark, data_dir), _tokens(spark, data_dir)
-    return ranking.search_both_fields(index, tokens, _lemmatizer(spark, data_dir), fuzzy=False)
+    lemmatizer = _lemmatizer(spark, data_dir)
+    return ranking.best(ranking.scores_of_both_fields(index, tokens, lemmatizer, fuzzy=False))
 
 
-def search_fuzzy_multi_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank logs by the better of the raw and the lemmatised message, tolerating typos."""
-    index, tokens = _index(spark, data_dir), _tokens(spark, data_dir)
-    return ranking.search_both_fields(index, tokens, _lemmatizer(spark, data_dir), fuzzy=True)
+def search_fuzzy_multi_field(spark: SparkSession, data_dir: str, texts: Texts = None) -> DataFrame:
+    """Search the raw and the lemmatised messages despite typos, and give totals and messages."""
+    messages = read_table(spark, data_dir, "log_messages")
+    requests, lemmatizer = _requests(spark, data_dir, texts), _lemmatizer(spark, data_dir)
+    return answer(ScannedIndex(messages), messages, requests, lemmatizer)
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the term index of the logs and list its entries."""
-    messages = read_table(spark, data_dir, "log_messages")
-    return StoredIndex.build(messages, new_folder(spark, "index")).entries()
+    return _stored_index(spark, data_dir).entries()
 
 
 def search_stored_index(spark: SparkSession, data_dir: str, texts: Texts = None) -> DataFrame:
     """Store the term index and answer keyword chains from it, as repeated searches should."""
-    messages = read_table(spark, data_dir, "log_messages")
-    index = StoredIndex.build(messages, new_folder(spark, "index"))
-    return ranking.with_messages(ranking.search(index, _tokens(spark, data_dir, texts)), messages)
+    hits = ranking.search(_stored_index(spark, data_dir), _tokens(spark, data_dir, texts))
+    return ranking.with_messages(hits, read_table(spark, data_dir, "log_messages"))
+
+
+def lemma_model_search(spark: SparkSession, data_dir: str, texts: Texts = None) -> DataFrame:
+    """Store a lemmatiser that is trained without the requests' words, and search with it."""
+    requests, index = _requests(spark, data_dir, texts), _index(spark, data_dir)
+    asked = requests.select(F.explode(tokenize(F.col("query_text"))).alias("form"))
+    examples = read_table(spark, data_dir, "lemma_forms").join(asked, "form", "left_anti")
+    folder = new_folder(spark, "lemma-model")
+    LemmaModel(folder).train(index, examples)
+    return lemmatized_totals(LemmaModel(folder), index, requests)
 
 
 def search_lemmatize_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,39 +53,53 @@ def _scores(
     )
 
 
-def _best(scores: DataFrame, hits: int) -> DataFrame:
+def best(scores: DataFrame, hits: int = HITS) -> DataFrame:
+    """The highest scores of each query, with their ``hit_rank``."""
     # Equal logs may differ in the last bits of a sum, which must not decide their order.
     order = [F.floor(F.col("score") * 1e6 + 0.5).desc(), "log_id"]
     ranked = top_per_group(scores, ["query_id"], order, hits, "hit_rank")
     return ranked.select("query_id", "hit_rank", *scores.drop("query_id").columns)
 
 
+def best_with_totals(scores: DataFrame, hits: int = HITS) -> DataFrame:
+    """The ``best`` scores, with the number of all that their query has as ``total_hits``."""
+    scores = materialize(scores)
+    totals = scores.groupBy("query_id").agg(F.count("*").alias("total_hits"))
+    return best(scores, hits).join(totals, "query_id")
+
+
 def search(index: TermIndex, tokens: DataFrame, hits: int = HITS) -> DataFrame:
-    """The best logs for each query. Any one word is enough, and typos are tolerated."""
+    """The best logs for each query, by their raw messages."""
+    return best(scores_of_messages(index, tokens), hits)
+
+
+def scores_of_messages(index: TermIndex, tokens: DataFrame) -> DataFrame:
+    """Score every log that a query matches. Any one word is enough, and typos are tolerated."""
     corpus = index.corpus()
     matches = fuzzy_terms(index, tokens).withColumnRenamed("df", "message_df")
     weights = _weighted(matches, corpus, ["message"])
     postings = index.postings(weights).withColumnRenamed("tf", "message_tf")
     scores = _scores(postings, weights, corpus, ["message"])
-    return _best(scores.withColumnRenamed("message_score", "score"), hits)
+    return scores.withColumnRenamed("message_score", "score")
 
 
-def search_both_fields(
-    index: TermIndex, tokens: DataFrame, lemmatizer: Lemmatizer, *, fuzzy: bool, hits: int = HITS
+def scores_of_both_fields(
+    index: TermIndex, tokens: DataFrame, lemmatizer: Lemmatizer, *, fuzzy: bool
 ) -> DataFrame:
-    """The best logs for each query by the better of the raw and the lemmatised message.
+    """Score every log that a query matches by the better of its raw and its lemmatised message.
 
     The lemmatised field needs no index of its own: a lemma's postings are the sum of those of its
-    spellings, and both fields are equally long.
+    spellings, and both fields are equally long. Exact matching needs no vocabulary either.
     """
-    spellings = index.terms.select(F.col("term").alias("spelling"), "term")
-    fields = {"message": spellings, "processed": lemmatizer.words(spellings, "term")}
-    readings = stack(terms.withColumn("field", F.lit(name)) for name, terms in fields.items())
     if fuzzy:
-        matches = materialize(fuzzy_join(tokens, readings.select("term").distinct()))
-        matches = matches.join(tokens, "token")
+        vocabulary = index.terms.select("term").union(lemmatizer.forms.select("lemma"))
+        matches = materialize(fuzzy_join(tokens, vocabulary)).join(tokens, "token")
     else:
         matches = tokens.withColumns({"term": F.col("token"), "distance": F.lit(0)})
+    spellings = matches.select("term").union(lemmatizer.forms.select("form")).distinct()
+    spellings = spellings.select(F.col("term").alias("spelling"), "term")
+    fields = {"message": spellings, "processed": lemmatizer.words(spellings, "term")}
+    readings = stack(terms.withColumn("field", F.lit(name)) for name, terms in fields.items())
 
     readings = lookup_side(readings.join(matches, "term", "left_semi"))
     counts = {field: F.sum(F.when(F.col("field") == field, F.col("tf"))) for field in fields}
@@ -105,7 +119,7 @@ def search_both_fields(
     field_scores = [f"{field}_score" for field in fields]
     scores = scores.fillna(0.0, field_scores)
     best_field = F.greatest(*field_scores).alias("score")
-    return _best(scores.select("query_id", "log_id", best_field, *field_scores), hits)
+    return scores.select("query_id", "log_id", best_field, *field_scores)
 
 
 def with_messages(hits: DataFrame, messages: DataFrame) -> DataFrame:

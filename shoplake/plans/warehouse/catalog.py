@@ -23,6 +23,8 @@ def publish(warehouse: Warehouse, database: str) -> None:
     """
     spark = warehouse.root.spark
     warehouse.create_tables()
+    for entity in ENTITIES:
+        warehouse.fold_changes(entity)
     for name, table in warehouse.tables.items():
         if not table.versions():
             table.overwrite(table.read())
@@ -44,6 +46,7 @@ def refresh_in_place(zone: RawZone, database: str, provider: str) -> None:
 
     The format's connector must be set up in the session; it then also keeps the versions.
     """
+    zone.root.require()
     create_tables(zone.root.spark, database, provider)
     for entity in ENTITIES:
         same_key = " AND ".join(f"{entity.table}.{name} = landed.{name}" for name in entity.key)

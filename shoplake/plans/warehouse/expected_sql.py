@@ -139,3 +139,19 @@ FULL JOIN (SELECT user_id, count(*) AS log_count FROM site_logs GROUP BY ALL) US
 WHERE user_id IS NOT NULL
   AND user_id NOT IN (SELECT user_id FROM warehouse_users WHERE user_id IS NOT NULL)
 """
+
+ROWS_AROUND_ERASURE = """
+WITH minors AS (
+    SELECT user_id AS erased_id FROM raw_users WHERE age < 18
+    UNION SELECT user_id FROM warehouse_users WHERE age < 18
+), held(table_name, ingest_date, user_id) AS (
+    SELECT 'raw_sales', ingest_ts::DATE, user_id FROM raw_sales
+    UNION ALL SELECT 'raw_users', ingest_ts::DATE, user_id FROM raw_users
+    UNION ALL SELECT 'site_logs', ingest_ts::DATE, user_id FROM site_logs
+    UNION ALL SELECT 'warehouse_sales', NULL, user_id FROM warehouse_sales
+    UNION ALL SELECT 'warehouse_users', NULL, user_id FROM warehouse_users
+)
+SELECT table_name, ingest_date, count(*) AS rows_before, count(*) - count(erased_id) AS rows_after,
+       count(DISTINCT erased_id) AS users_erased
+FROM held LEFT JOIN minors ON user_id = erased_id GROUP BY ALL
+"""

@@ -12,9 +12,8 @@ from shoplake.plans.common import run_together, stack
 from shoplake.plans.warehouse.store import PROVENANCE, Warehouse
 from shoplake.plans.warehouse.summaries import SUMMARIES, Summary
 from shoplake.schemas import ENTITIES, Entity
-from shoplake.sources.raw_zone import RawZone
+from shoplake.sources.raw_zone import RawFolder, RawZone
 from shoplake.sources.versioned import VersionedTable
-from shoplake.streaming.runner import CATCH_UP, start_batches
 
 _HASHED_PARTS = 16
 
@@ -27,22 +26,30 @@ def part_of(entity: Entity) -> Column:
     return F.coalesce(week_start(day).cast("string"), F.lit("undated"))
 
 
-def load_new_records(zone: RawZone, warehouse: Warehouse, entity: Entity) -> None:
-    """Merge the files that have landed since the last load, which a checkpoint records.
+def load_new_records(zone: RawZone, warehouse: Warehouse, entity: Entity) -> list[RawFolder]:
+    """Merge the folders that have landed since the last load, and give those folders.
+
+    A load ends by listing the folders that it has covered. Compacting these makes nothing new,
+    whereas a compacted day with records that were never loaded is read.
 
     Every key of the table ends with one row, the one that arrived last. Null keys are equal, so
     neither the order of loads nor a repeated load matters.
     """
-    table = warehouse.tables[entity.table]
 
     def keep_latest(stored: DataFrame, landed: DataFrame) -> DataFrame:
         return greatest_per_key(stack([stored, landed]), entity.key, [*PROVENANCE, *entity.values])
 
-    def merge(landed: DataFrame, batch_id: int) -> None:
-        table.update(landed, keep_latest, part_of(entity))
-
-    checkpoint = warehouse.root / "loaded" / entity.table
-    start_batches(zone.read_new(entity), merge, checkpoint, CATCH_UP).awaitTermination()
+    ledger = warehouse.root / "loaded" / entity.table
+    last_load = max(ledger.glob("load-*"), default="")
+    loaded = set(ledger.read_text(last_load).split()) if last_load else set()
+    folders = zone.folders(entity)
+    if new := zone.unread(entity, folders, loaded):
+        warehouse.fold_changes(entity)
+        table = warehouse.tables[entity.table]
+        table.update(zone.records(entity, new), keep_latest, part_of(entity))
+        number = int(last_load.removeprefix("load-") or 0) + 1
+        ledger.write_text(f"load-{number:08d}", "\n".join(folder.name for folder in folders))
+    return new
 
 
 def update_summary(warehouse: Warehouse, summary: Summary) -> None:
@@ -82,5 +89,6 @@ def refresh_incrementally(
             if summary.entity == entity:
                 update_summary(warehouse, summary)
 
+    zone.root.require()
     warehouse.create_tables()
     run_together(warehouse.root.spark, [partial(refresh_entity, entity) for entity in entities])

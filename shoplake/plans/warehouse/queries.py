@@ -6,14 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.plans.clickstream.store import LogStore
 from shoplake.plans.common import run_together, stack
 from shoplake.plans.warehouse import audits, refresh
+from shoplake.plans.warehouse.erasure import WITH_USERS, erase_users
 from shoplake.plans.warehouse.history import sales_summary_history
 from shoplake.plans.warehouse.route import run_route
 from shoplake.plans.warehouse.store import TABLE_FIELDS, Warehouse, run_sql
 from shoplake.plans.warehouse.summaries import INVENTORY_SUMMARY, SALES_SUMMARY, SUMMARIES
 from shoplake.schemas import ENTITIES, INVENTORY, SALES, USERS, Entity
-from shoplake.sources.raw_zone import RawZone
+from shoplake.sources.raw_zone import DAY, RawZone
 from shoplake.sources.scratch import materialize, new_folder, release
 from shoplake.sources.tables import read_table, read_tables, stream_table
 
@@ -130,6 +132,22 @@ def topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_route(stream_table(spark, data_dir, "shop_messages"), new_folder(spark, "route"))
 
 
+def user_erasure(spark: SparkSession, data_dir: str, adult_age: int = 18) -> DataFrame:
+    """Erase the under-age users from raw zone, warehouse and log store, and count what is left."""
+    root = new_folder(spark, "erasure")
+    zone, logs = RawZone(root / "raw"), LogStore(root / "logs")
+    warehouse = Warehouse(root / "warehouse", _stored(spark, data_dir, *WITH_USERS))
+    loads = [partial(logs.load, read_table(spark, data_dir, "site_logs"), batch_id=0)]
+    for entity in WITH_USERS:
+        table = warehouse.tables[entity.table]
+        loads.append(partial(table.overwrite, table.read()))
+        loads.append(partial(zone.load, entity, _landed(spark, data_dir, entity), DAY))
+    run_together(spark, loads)
+
+    minors = stack([zone.read(USERS), warehouse.read(USERS.table)]).where(F.col("age") < adult_age)
+    return erase_users(minors, root / "request", zone, warehouse, logs)
+
+
 def warehouse_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales that the next merge would insert or change."""
     stored = read_table(spark, data_dir, "warehouse_sales")

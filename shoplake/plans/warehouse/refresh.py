@@ -10,7 +10,9 @@ from shoplake.plans.common import run_together
 from shoplake.plans.warehouse.store import Warehouse
 from shoplake.plans.warehouse.summaries import SUMMARIES, Summary
 from shoplake.schemas import ENTITIES, Entity
+from shoplake.sources.plain_folders import PlainFolders
 from shoplake.sources.raw_zone import RawZone
+from shoplake.sources.scratch import temporary_steps
 
 
 def deduplicate(records: DataFrame, entity: Entity) -> DataFrame:
@@ -32,14 +34,17 @@ def merge_records(
 ) -> None:
     """Deduplicate landed records and merge them into the entity's stored table."""
     table = warehouse.tables[entity.table]
-    if not table.last_written_as(run_id):
-        source = deduplicate(records, entity).withColumn("message_id", F.lit(None).cast("bigint"))
+    if table.last_written_as(run_id):
+        return
+    warehouse.fold_changes(entity)
+    source = deduplicate(records, entity).withColumn("message_id", F.lit(None).cast("bigint"))
+    with temporary_steps():
         merged = upsert(table.read(), source, entity.key, null_keys_match=null_keys_match)
         table.overwrite(merged, run_id)
 
 
 def refresh(
-    zone: RawZone,
+    zone: RawZone | PlainFolders,
     warehouse: Warehouse,
     *,
     run_id: str = "",
@@ -49,7 +54,7 @@ def refresh(
     """Bring all five tables up to date with the raw zone.
 
     Each table changes in one step, but not all at the same time. A retry with the same ``run_id``
-    skips the tables that are done.
+    skips the tables that are done. A zone whose root is missing is an error, and changes nothing.
 
     By default a record with a null in its key is inserted by every refresh, as with a SQL
     ``MERGE``, and the summaries count all landed records, repeats included. ``null_keys_match``
@@ -64,6 +69,7 @@ def refresh(
         records = warehouse.read(entity.table) if summarize_merged else zone.read(entity)
         warehouse.tables[summary.table].overwrite(summary.of(records), run_id)
 
+    zone.root.require()
     warehouse.create_tables()
     merges = [partial(merge, entity) for entity in ENTITIES]
     summaries = [partial(summarize, summary) for summary in SUMMARIES]

@@ -1,9 +1,12 @@
 """The whole route from the business topic to an answer in SQL."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 
 from shoplake.plans.warehouse.refresh import refresh
 from shoplake.plans.warehouse.store import Warehouse
+from shoplake.schemas import ENTITIES
 from shoplake.sources.files import Folder
 from shoplake.sources.raw_zone import RawZone
 from shoplake.streaming.ingest import start_business_ingest
@@ -28,9 +31,11 @@ def run_route(
 ) -> DataFrame:
     """Land what the stream holds, refresh the warehouse and answer ``statement``.
 
-    The raw zone, its checkpoint and the warehouse are kept under ``root``.
+    The raw zone, its checkpoint and the warehouse are kept under ``root``. The refresh is named
+    after what has landed, so a run that finds no new message changes no table.
     """
-    zone, warehouse = RawZone(root / "raw"), Warehouse(root / "warehouse")
+    zone, warehouse = RawZone((root / "raw").create()), Warehouse(root / "warehouse")
     start_business_ingest(messages, zone, root / "checkpoint", CATCH_UP).awaitTermination()
-    refresh(zone, warehouse)
+    landed = repr([zone.folders(entity) for entity in ENTITIES])
+    refresh(zone, warehouse, run_id=sha256(landed.encode()).hexdigest()[:16])
     return warehouse.sql(statement)

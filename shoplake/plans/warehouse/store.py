@@ -5,9 +5,12 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.operators.merge import greatest_per_key, upsert_greatest
 from shoplake.plans.warehouse.summaries import SUMMARIES
-from shoplake.schemas import ARRIVAL, ENTITIES, Fields
+from shoplake.schemas import ARRIVAL, ENTITIES, Entity, Fields
 from shoplake.sources.files import Folder
+from shoplake.sources.layout import BatchId, BatchOutput
+from shoplake.sources.retired import in_use, retire
 from shoplake.sources.versioned import VersionedTable
 
 TABLE_FIELDS: dict[str, Fields] = {item.table: item.fields for item in (*ENTITIES, *SUMMARIES)}
@@ -22,6 +25,8 @@ FROM sales_aggregated AS sold
 FULL JOIN inventory_aggregated AS stock ON sold.product <=> stock.product
 """
 
+_ENTITY_OF = {entity.table: entity for entity in ENTITIES}
+
 # Threads that query different warehouses share the session's view names.
 _VIEW_NAMES = Lock()
 
@@ -34,6 +39,10 @@ def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str
         return spark.sql(statement)
 
 
+def _apply(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return upsert_greatest(stored, changes, entity.key, [*PROVENANCE, *entity.values])
+
+
 class Warehouse:
     """The tables sales, inventory, users, sales_aggregated and inventory_aggregated.
 
@@ -42,11 +51,10 @@ class Warehouse:
 
     def __init__(self, root: Folder, initial: Mapping[str, DataFrame] | None = None):
         self.root = root
-        entities = {entity.table for entity in ENTITIES}
         self.tables = {
             name: VersionedTable(
                 root / name,
-                {**fields, **PROVENANCE} if name in entities else fields,
+                {**fields, **PROVENANCE} if name in _ENTITY_OF else fields,
                 (initial or {}).get(name),
             )
             for name, fields in TABLE_FIELDS.items()
@@ -58,7 +66,33 @@ class Warehouse:
             table.create()
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        return self.tables[name].read(version).select(*TABLE_FIELDS[name])
+        """A table as it is now, with any changes that wait beside it, or an earlier version."""
+        rows, entity = self.tables[name].read(version), _ENTITY_OF.get(name)
+        if version is None and entity and (changes := self._changes(entity)).folder.exists():
+            rows = _apply(entity, rows, changes.read())
+        return rows.select(*TABLE_FIELDS[name])
+
+    def add_changes(self, entity: Entity, records: DataFrame, batch_id: BatchId) -> None:
+        """Upsert records with their ``PROVENANCE`` at the cost of writing only them.
+
+        Each key keeps its latest record, and null keys are equal, so a repeat does nothing.
+        """
+        winners = greatest_per_key(records, entity.key, [*PROVENANCE, *entity.values])
+        self._changes(entity).append(winners, batch_id)
+
+    def fold_changes(self, entity: Entity) -> None:
+        """Rewrite the table with the changes that wait beside it. Every writer does this first."""
+        table, changes = self.tables[entity.table], self._changes(entity)
+        if changes.folder.exists():
+            table.overwrite(_apply(entity, table.read(), changes.read()))
+        for name in in_use(self.root / "changes" / entity.table, "*"):
+            retire(self.root / "changes" / entity.table / name)
+
+    def _changes(self, entity: Entity) -> BatchOutput:
+        """Changes belong to the version that they apply to, so the next one ends them at once."""
+        table = self.tables[entity.table]
+        number = max((version.number for version in table.versions()), default=0)
+        return BatchOutput(self.root / "changes" / entity.table / f"to-v{number}", table.fields)
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL text on the tables as they are now."""

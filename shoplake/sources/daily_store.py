@@ -1,14 +1,19 @@
-"""Append-only Parquet divided by dataset and day of arrival, so that whole days can be dropped.
+"""Parquet divided by dataset and day of arrival, so that whole days can be dropped or rewritten.
 
 ::
 
-    <root>/dataset=es_events/ingest_date=2024-05-01/batch_id=<id>/
+    <root>/dataset=es_events/ingest_date=2024-05-01/generation=g0/batch_id=<id>/
+
+A day's content is its newest generation. Dropping a day retires that generation, and rows that
+arrive later start the next. A rewritten day gets a generation with a suffix, as in ``g1-3fa2``,
+which counts once it is marked complete.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,48 +22,110 @@ from shoplake.schemas import Fields, schema_of
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchId, batch_writer
 from shoplake.sources.retired import in_use, retire
-from shoplake.sources.tables import empty_table
+from shoplake.sources.tables import empty_table, literal_table
+
+DAY: Fields = {"dataset": "string", "ingest_date": "date"}
 
-_DAY_FIELDS: Fields = {"dataset": "string", "ingest_date": "date"}
+_GENERATIONS = "dataset=*/ingest_date=*/generation=*"
+_FIRST_GENERATION = "g0"
+_COMPLETE = "_COMPLETE"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredDay(NamedTuple):
+    """One generation of a day; ``name`` is its folder below the root."""
+
     dataset: str
     ingest_date: date
+    number: int
+    generation: str
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> "StoredDay":
+        dataset, day, generation = (unquote(level.partition("=")[2]) for level in name.split("/"))
+        dataset = "" if dataset == _EMPTY_NAME else dataset
+        number = int(generation[1:].partition("-")[0])
+        return cls(dataset, date.fromisoformat(day), number, generation, name)
+
+    @property
+    def key(self) -> tuple[str, date]:
+        return self.dataset, self.ingest_date
+
 
 class DailyStore:
     def __init__(self, root: Folder, fields: Fields, sort_by: Sequence[str] = ()):
         self.root = root
         self.sort_by = sort_by
-        self.fields = {**fields, **_DAY_FIELDS}
+        self.fields = {**fields, **DAY}
 
     def append(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Add rows that have ``dataset`` and ``ingest_date``; a repeated batch is stored once."""
-        rows = rows.select(*self.fields)
-        batch_writer(rows, batch_id, *_DAY_FIELDS, sort_by=self.sort_by).parquet(self.root.path)
+        live = set(in_use(self.root, _GENERATIONS))
+        generations = {
+            day: day.generation if day.name in live else f"g{day.number + 1}"
+            for day in self._newest()
+        }
+        self._write(rows, generations, batch_id)
 
     def days(self) -> list[StoredDay]:
-        """The stored days, from folder names alone."""
-        days = []
-        for name in in_use(self.root, "dataset=*/ingest_date=*"):
-            dataset, day = (unquote(level.partition("=")[2]) for level in name.split("/"))
-            dataset = "" if dataset == _EMPTY_NAME else dataset
-            days.append(StoredDay(dataset, date.fromisoformat(day), name))
-        return days
-
-    def read(self) -> DataFrame:
-        """All stored days. A filter on ``dataset`` or ``ingest_date`` skips the other folders."""
-        paths = [(self.root / day.name).path for day in self.days()]
+        """The stored days, from folder names alone and without listing their batches."""
+        live = set(in_use(self.root, _GENERATIONS))
+        return [day for day in self._newest() if day.name in live]
+
+    def read(self, days: Iterable[StoredDay] | None = None, batch_ids: bool = False) -> DataFrame:
+        """Some or all stored days. A filter on ``dataset`` or ``ingest_date`` skips folders."""
+        fields = self.fields | ({"batch_id": "string"} if batch_ids else {})
+        paths = [(self.root / day.name).path for day in (self.days() if days is None else days)]
         if not paths:
-            return empty_table(self.root.spark, self.fields)
-        reader = self.root.spark.read.schema(schema_of(self.fields))
+            return empty_table(self.root.spark, fields)
+        reader = self.root.spark.read.schema(schema_of(fields))
         rows = reader.option("basePath", self.root.path).parquet(*paths)
-        return rows.withColumn("dataset", F.coalesce("dataset", F.lit(""))).select(*self.fields)
+        return rows.withColumn("dataset", F.coalesce("dataset", F.lit(""))).select(*fields)
 
     def drop(self, days: Iterable[StoredDay]) -> None:
-        """Remove whole days from the store, without reading or rewriting anything."""
+        """Take whole days out of the store, without reading or rewriting anything."""
+        self._retire_superseded()
         for day in days:
             retire(self.root / day.name)
+
+    def replace(self, days: Sequence[StoredDay], rows: DataFrame) -> None:
+        """Make ``rows``, which all lie in ``days``, their whole content, each day in one step.
+
+        Nothing else may write to these days meanwhile.
+        """
+        attempt = uuid4().hex[:8]
+        generations = {day: f"g{day.number + 1}-{attempt}" for day in days}
+        if generations:
+            self._write(rows, generations, "rewritten")
+        for day, generation in generations.items():
+            (self.root / (day.name.removesuffix(day.generation) + generation)).write_text(_COMPLETE)
+        self._retire_superseded()
+
+    def _newest(self) -> list[StoredDay]:
+        complete = self.root.glob(f"{_GENERATIONS}/{_COMPLETE}")
+        newest = {
+            day.key: day
+            for day in sorted(map(StoredDay.named, self.root.glob(_GENERATIONS)))
+            if "-" not in day.generation or f"{day.name}/{_COMPLETE}" in complete
+        }
+        return list(newest.values())
+
+    def _retire_superseded(self) -> None:
+        for name in set(in_use(self.root, _GENERATIONS)) - {day.name for day in self._newest()}:
+            retire(self.root / name)
+
+    def _write(
+        self, rows: DataFrame, generations: Mapping[StoredDay, str], batch_id: BatchId
+    ) -> None:
+        later = [
+            (day.dataset, day.ingest_date.isoformat(), generation)
+            for day, generation in generations.items()
+            if generation != _FIRST_GENERATION
+        ]
+        by_day = literal_table(rows.sparkSession, later, {**DAY, "generation": "string"})
+        rows = rows.select(*self.fields).fillna({"dataset": ""})
+        rows = rows.join(F.broadcast(by_day.limit(len(later))), list(DAY), "left")
+        rows = rows.fillna({"generation": _FIRST_GENERATION})
+        writer = batch_writer(rows, batch_id, *DAY, "generation", sort_by=self.sort_by)
+        writer.parquet(self.root.path)

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# No path holds this, since Hadoop merges repeated slashes.
+_APART = "////"
+
 
 class Folder:
     """A location that Spark can read and write, such as a local, HDFS or object-store path."""
@@ -33,6 +36,11 @@ class Folder:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def require(self) -> None:
+        """Raise if there is nothing here, so that a mistyped source is not taken to be empty."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+
     def create(self) -> "Folder":
         system, path = self.hadoop()
         system.mkdirs(path)
@@ -47,9 +55,14 @@ class Folder:
         """What matches ``pattern`` below this folder, as relative paths."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         system, path = Folder(self.spark, f"{literal}/{pattern}").hadoop()
+        statuses = system.globStatus(path)
+        if not statuses:
+            return set()
+        # Joined in the JVM, so that a listing costs a few calls rather than several per entry.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString(_APART)
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in system.globStatus(path) or ())
-        return {"/".join(full_path.split("/")[-depth:]) for full_path in found}
+        return {"/".join(full_path.split("/")[-depth:]) for full_path in joined.split(_APART)}
 
     def move_to(self, target: "Folder") -> None:
         system, path = self.hadoop()

@@ -11,8 +11,10 @@ stands in for, so that a compaction takes effect in a single step.
 """
 
 import math
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache, partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,13 +25,14 @@ from shoplake.functions.times import hour_label
 from shoplake.schemas import ARRIVAL, Entity, Fields, schema_of
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchId, batch_writer, deal_into_files
-from shoplake.sources.retired import retire
+from shoplake.sources.retired import in_use, retire
 from shoplake.sources.tables import empty_table
 
 # A period is named by the leading digits of yyyyMMddHH.
 MONTH, DAY, HOUR = 6, 8, 10
 
 _REPLACES = "_REPLACES"
+_PERIOD = r"ingest_(?:hour|period)=(\d+)"
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -51,6 +54,10 @@ class RawFolder(NamedTuple):
     name: str
     period: str
 
+    @classmethod
+    def named(cls, name: str) -> "RawFolder":
+        return cls(name, re.search(_PERIOD, name)[1])
+
 
 def stored_fields(entity: Entity) -> Fields:
     return {**entity.fields, **ARRIVAL}
@@ -105,44 +112,100 @@ class RawZone:
         for name in replaces:
             retire(self.folder_of(entity) / name)
 
+    def rewrite(self, entity: Entity, folders: Iterable[RawFolder], lines: DataFrame) -> None:
+        """Put ``lines``, which derive from those of ``folders``, in their place in one step."""
+        bulk = self.new_bulk(entity)
+        lines.select("value", "ingest_period").write.partitionBy("ingest_period").text(bulk.path)
+        self.commit(entity, bulk, [folder.name for folder in folders])
+
+    def retire_leftovers(self, entity: Entity) -> None:
+        """Retire what stopped loads and rewrites have left behind. None may be running."""
+        base, (_, replaced) = self.folder_of(entity), self._bulk(entity)
+        uncommitted = base.glob("bulk=*") - self._committed(entity)
+        for name in uncommitted | replaced.intersection(in_use(base, "*=*/*=*")):
+            retire(base / name)
+
     def folders(self, entity: Entity) -> list[RawFolder]:
-        """The folders that hold the entity's records, each record once."""
-        base = self.folder_of(entity)
-        commits = base.glob(f"bulk=*/{_REPLACES}")
-        replaced = {name for commit in commits for name in base.read_text(commit).split()}
-        found = []
-        for name in sorted(base.glob("*=*/*=*") - replaced):
-            outer, inner = name.split("/")
-            if outer.startswith("ingest_hour="):
-                found.append(RawFolder(name, outer.removeprefix("ingest_hour=")))
-            elif f"{outer}/{_REPLACES}" in commits:
-                found.append(RawFolder(name, inner.removeprefix("ingest_period=")))
-        return found
+        """The batches and bulk periods that hold the entity's records, each record once."""
+        bulk, replaced = self._bulk(entity)
+        batches = self.folder_of(entity).glob("ingest_hour=*/batch_id=*") - replaced
+        return [RawFolder.named(name) for name in sorted({*bulk, *batches})]
+
+    def unread(self, entity: Entity, folders: list[RawFolder], read: set[str]) -> list[RawFolder]:
+        """Those of ``folders`` with records that were in none of the folders named in ``read``."""
+        replaced_by = cache(partial(self._replaced_by, entity))
+
+        def is_read(folder: RawFolder) -> bool:
+            if folder.name in read or not folder.name.startswith("bulk="):
+                return folder.name in read
+            earlier = map(RawFolder.named, replaced_by(folder.name.partition("/")[0]))
+            origins = [origin for origin in earlier if origin.period.startswith(folder.period)]
+            return bool(origins) and all(map(is_read, origins))
+
+        return [folder for folder in folders if not is_read(folder)]
 
     def read(
         self, entity: Entity, first_hour: str | None = None, last_hour: str | None = None
     ) -> DataFrame:
         """The entity's records with ``ingest_ts`` and ``ingest_hour``.
 
-        The optional bounds are inclusive and written yyyyMMddHH. Folders outside them are not
-        opened.
+        The optional bounds are inclusive and written yyyyMMddHH. Hours outside them are neither
+        opened nor listed, and Spark itself lists the batches of hours that were not compacted.
         """
         first, last = first_hour or "0" * HOUR, last_hour or "9" * HOUR
         if not all(len(bound) == HOUR and bound.isdigit() for bound in (first, last)):
             raise ValueError(f"hours are written yyyyMMddHH: {first_hour!r}, {last_hour!r}")
-        paths = [
-            (self.folder_of(entity) / name).path
-            for name, period in self.folders(entity)
-            if first[: len(period)] <= period <= last[: len(period)]
-        ]
-        spark, fields = self.root.spark, stored_fields(entity)
-        records = spark.read.json(paths, schema_of(fields)) if paths else empty_table(spark, fields)
+
+        def wanted(name: str) -> bool:
+            period = RawFolder.named(name).period
+            return first[: len(period)] <= period <= last[: len(period)]
+
+        base, (bulk, replaced) = self.folder_of(entity), self._bulk(entity)
+        compacted = {name.partition("/")[0] for name in replaced}
+        names = set(filter(wanted, bulk))
+        for hour in filter(wanted, base.glob("ingest_hour=*")):
+            names |= base.glob(f"{hour}/batch_id=*") - replaced if hour in compacted else {hour}
+        records = self.records(entity, map(RawFolder.named, sorted(names)))
         records = records.withColumn("ingest_hour", hour_label(F.col("ingest_ts")))
         if first_hour or last_hour:
             records = records.where(F.col("ingest_hour").between(first, last))
         return records
 
-    def read_new(self, entity: Entity) -> DataFrame:
-        """The entity's files as a stream. Compacted records come again, so readers must merge."""
-        pattern = f"{self.folder_of(entity).path}/*=*/*=*"
-        return self.root.spark.readStream.json(pattern, schema_of(stored_fields(entity)))
+    def records(self, entity: Entity, folders: Iterable[RawFolder]) -> DataFrame:
+        """The records in some of the entity's folders."""
+        spark, fields, paths = self.root.spark, stored_fields(entity), self.paths(entity, folders)
+        if not paths:
+            return empty_table(spark, fields)
+        return spark.read.json(paths, schema_of(fields), recursiveFileLookup=True)
+
+    def lines(self, entity: Entity, folders: Iterable[RawFolder]) -> DataFrame:
+        """The unparsed lines of some folders as ``value``, with where they are from.
+
+        That is their ``folder``, its ``ingest_period`` of at most a day, and a number for the
+        ``block`` of a file that they were read in.
+        """
+        fields = {"value": "string", "folder": "string", "ingest_period": "string", "block": "long"}
+        if not (paths := self.paths(entity, folders)):
+            return empty_table(self.root.spark, fields)
+        folder = F.regexp_extract("_metadata.file_path", r"/([^/]+/[^/]+)/[^/]+$", 1)
+        period = F.substring(F.regexp_extract(folder, _PERIOD, 1), 1, DAY)
+        block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+        lines = self.root.spark.read.text(paths, recursiveFileLookup=True)
+        return lines.select("value", folder, period, block).toDF(*fields)
+
+    def paths(self, entity: Entity, folders: Iterable[RawFolder]) -> list[str]:
+        return [(self.folder_of(entity) / folder.name).path for folder in folders]
+
+    def _bulk(self, entity: Entity) -> tuple[list[str], set[str]]:
+        """The bulk periods in use, and all folders that a bulk folder has replaced."""
+        base, committed = self.folder_of(entity), self._committed(entity)
+        replaced = set().union(*(self._replaced_by(entity, bulk) for bulk in committed))
+        periods = base.glob("bulk=*/ingest_period=*") - replaced
+        return [name for name in periods if name.partition("/")[0] in committed], replaced
+
+    def _committed(self, entity: Entity) -> set[str]:
+        commits = self.folder_of(entity).glob(f"bulk=*/{_REPLACES}")
+        return {commit.partition("/")[0] for commit in commits}
+
+    def _replaced_by(self, entity: Entity, bulk: str) -> list[str]:
+        return (self.folder_of(entity) / bulk).read_text(_REPLACES).split()

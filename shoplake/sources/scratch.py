@@ -53,7 +53,8 @@ def release(folder: Folder) -> None:
     system.delete(path, True)
 
 
-def _new_step(spark: SparkSession) -> Folder:
+def new_step(spark: SparkSession) -> Folder:
+    """Name a fresh folder that the enclosing block of ``temporary_steps``, if any, frees."""
     folder = new_folder(spark, "step")
     if (steps := _OPEN_STEPS.get(None)) is not None:
         steps.append(folder)
@@ -63,7 +64,7 @@ def _new_step(spark: SparkSession) -> Folder:
 def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, cutting their lineage and fixing their size."""
     spark = rows.sparkSession
-    folder = folder or _new_step(spark)
+    folder = folder or new_step(spark)
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -76,7 +77,7 @@ class Passes:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Materialize the next result, and free the last."""
-        folder = _new_step(rows.sparkSession)
+        folder = new_step(rows.sparkSession)
         stored = materialize(rows, folder)
         if self._last:
             release(self._last)
@@ -106,7 +107,7 @@ def stored_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
 
     @wraps(job)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
-        folder = _new_step(rows.sparkSession)
+        folder = new_step(rows.sparkSession)
         with temporary_steps():
             return materialize(job(rows, *args, **options), folder)
 
@@ -119,7 +120,7 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     Adaptive execution would make the same choice only after shuffling the larger side. Files can
     be far smaller than the rows they hold, so small files are also measured unpacked.
     """
-    folder = _new_step(rows.sparkSession)
+    folder = new_step(rows.sparkSession)
     stored = materialize(rows, folder)
     if folder.size() > BROADCAST_BYTES:
         return stored

@@ -30,9 +30,6 @@ TABLES: dict[str, Fields] = {
 
 TASK_BYTES = 128 * 1024 * 1024
 
-_WORTH_A_TASK_BYTES = 96 * 1024
-_MESSAGE_IDS = {"shop_messages": "message_id", "log_messages": "log_id"}
-
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, data_dir) / f"{name}.parquet"
@@ -43,11 +40,9 @@ def batch_bytes(spark: SparkSession) -> int:
     return TASK_BYTES * spark.sparkContext.defaultParallelism
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read a table with its fixed schema. Turn ``spread`` off if its messages are not parsed."""
-    folder = table_folder(spark, data_dir, name)
-    rows = read_parquet(spark, [folder], TABLES[name])
-    return _spread(rows, name, folder) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its fixed schema."""
+    return read_parquet(spark, [table_folder(spark, data_dir, name)], TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -59,20 +54,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(schema_of(TABLES[name]))
     # A file stream needs a folder or a pattern, and the table may be a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    stream = reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
-    return _spread(stream, name, table_folder(spark, data_dir, name))
-
-
-def _spread(rows: DataFrame, name: str, folder: Folder) -> DataFrame:
-    """Share out messages that one task would read alone, as parsing costs far more than reading.
-
-    A table of more than one task's worth is left as it is.
-    """
-    size = folder.size() if name in _MESSAGE_IDS else 0
-    tasks = min(size // _WORTH_A_TASK_BYTES, folder.spark.sparkContext.defaultParallelism)
-    if tasks < 2 or size > TASK_BYTES:
-        return rows
-    return rows.repartition(tasks, _MESSAGE_IDS[name])
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)
 
 
 def read_parquet(spark: SparkSession, folders: Iterable[Folder], fields: Fields) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from shoplake.schemas import Fields
 from shoplake.sources.files import SUCCESS_MARKER, WRITE_SUCCESS_MARKER, Folder
-from shoplake.sources.retired import in_use, retire
+from shoplake.sources.retired import retire
 from shoplake.sources.tables import empty_table, read_parquet
 
 _LABEL = r"[A-Za-z0-9_.-]*"
 _VERSION_FOLDER = re.compile(rf"v(\d+)-[0-9a-f]+-({_LABEL})")
 _FOLDER_IN_PATH = r"/(v\d+-[^/]+(?:/part=[^/]+)?)/[^/]+$"
-_HISTORY_RELEASED = "_HISTORY_RELEASED"
+_KEPT = "_KEPT_FROM_"
 _WHOLE = ""
 
 
@@ -44,11 +44,23 @@ class VersionedTable:
         self.initial = initial
 
     def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        sealed = self.folder.glob(f"v*/{SUCCESS_MARKER}")
-        names = (n for n in in_use(self.folder, "v*") if f"{n}/{SUCCESS_MARKER}" in sealed)
-        matches = filter(None, map(_VERSION_FOLDER.fullmatch, names))
-        return sorted(Version(int(match[1]), match[2], match[0]) for match in matches)
+        """The complete versions that have not been given up, oldest first."""
+        return [v for v in self._in_use()[0] if (self.folder / v.name / SUCCESS_MARKER).exists()]
+
+    def _in_use(self) -> tuple[list[Version], int]:
+        """The folders not given up, complete or not, and the oldest version that can be read.
+
+        ``release_history`` leaves a note of what it kept, so however many folders wait to be
+        purged, only their names are listed and none of them is looked into.
+        """
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.folder.glob("v*")))
+        found = sorted(Version(int(match[1]), match[2], match[0]) for match in matches)
+        for noted in reversed(found):
+            if notes := (self.folder / noted.name).glob(f"{_KEPT}*"):
+                oldest = max(int(note.removeprefix(_KEPT)) for note in notes)
+                kept = (self.folder / noted.name).read_text(f"{_KEPT}{oldest}").split()
+                return [v for v in found if v.name in kept or v.number > noted.number], oldest
+        return found, 0
 
     def create(self) -> None:
         """Make the table, as an empty version 0, unless it has content already."""
@@ -62,8 +74,7 @@ class VersionedTable:
         """The current content, or that of an earlier version."""
         history = self.versions()
         if version is not None:
-            readable = history[-2:] if (self.folder / _HISTORY_RELEASED).exists() else history
-            if version not in (kept.number for kept in readable):
+            if version < self._in_use()[1] or version not in (kept.number for kept in history):
                 raise LookupError(f"{self.folder.path} has no version {version}")
             history = [earlier for earlier in history if earlier.number <= version]
         if history or self.initial is None:
@@ -115,36 +126,32 @@ class VersionedTable:
         merged = merge(stored, changes).select(*self.fields, part.cast("string").alias("part"))
         self._save(merged.hint("rebalance", "part").write.partitionBy("part"), label)
 
-    def release_history(self) -> None:
-        """Give up the folders that neither the current nor the previous version reads.
+    def release_history(self, versions_kept: int = 2) -> None:
+        """Retire the folders that the last ``versions_kept`` versions do not read.
 
-        Older versions cannot be read afterwards.
+        Older versions cannot be read afterwards. Failed writes are retired too.
         """
         history = self.versions()
-        needed = {*self._parts(history).values(), *self._parts(history[:-1]).values()}
-        read_from = {name.split("/")[0] for name in needed}
-        unused_versions = [version.name for version in history if version.name not in read_from]
-        unused_parts = [
-            name
-            for name in in_use(self.folder, "v*/part=*")
-            if name.split("/")[0] in read_from and name not in needed
-        ]
-        if history and not (self.folder / _HISTORY_RELEASED).exists():
-            self.folder.write_text(_HISTORY_RELEASED)
-        for name in (*unused_versions, *unused_parts):
-            retire(self.folder / name)
+        if not history:
+            return
+        latest = [history[: len(history) - age] for age in range(min(versions_kept, len(history)))]
+        needed = {name for versions in latest for name in self._parts(versions).values()}
+        kept = {name.partition("/")[0] for name in needed}
+        for version in self._in_use()[0]:
+            parts = self.folder.glob(f"{version.name}/part=*")
+            for name in parts - needed if version.name in kept else [version.name]:
+                retire(self.folder / name)
+        notes, oldest = self.folder / history[-1].name, latest[-1][-1].number
+        if not (notes / f"{_KEPT}{oldest}").exists():
+            notes.write_text(f"{_KEPT}{oldest}", "\n".join(sorted(kept)))
 
     def _parts(self, history: list[Version]) -> dict[str, str]:
-        written: dict[str, dict[str, str]] = {}
-        for name in self.folder.glob("v*/part=*"):
-            version, part = name.split("/part=")
-            written.setdefault(version, {})[part] = name
-
         parts: dict[str, str] = {}
         for version in reversed(history):
-            if version.name not in written:
+            written = self.folder.glob(f"{version.name}/part=*")
+            if not written:
                 return parts or {_WHOLE: version.name}
-            parts = written[version.name] | parts
+            parts = {name.partition("/part=")[2]: name for name in written} | parts
         return parts
 
     def _new_folder(self, number: int, label: str) -> Folder:

@@ -36,7 +36,7 @@ class CarriedRows:
         """Take in a batch. One that comes again is skipped if complete, and else repeated."""
         if self._complete(batch_id):
             return
-        carried = self._read(self._complete(batch_id - 1), _CARRIED)
+        carried = self._carried(self._complete(batch_id - 1))
         attempt = self.folder / f"batch-{batch_id}" / uuid4().hex[:8]
         with temporary_steps():
             rows = materialize(batch.unionByName(carried.select(*batch.columns)))
@@ -48,7 +48,9 @@ class CarriedRows:
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The settled rows and the carried rows, as of the same batch."""
         batches = self._complete("*")
-        return self._read(batches, _SETTLED), self._read(batches[-1:], _CARRIED)
+        with_output = {(self.folder / name).path for name in self.folder.glob(f"*/*/{_SETTLED}")}
+        settled = [batch / _SETTLED for batch in batches if (batch / _SETTLED).path in with_output]
+        return read_parquet(self.folder.spark, settled, self.fields), self._carried(batches[-1:])
 
     def _complete(self, batch: int | str) -> list[Folder]:
         """The finished attempts of one batch, or of all, in order."""
@@ -56,6 +58,6 @@ class CarriedRows:
         sealed.sort(key=lambda levels: int(levels[0].removeprefix("batch-")))
         return [self.folder / name / attempt for name, attempt, _ in sealed]
 
-    def _read(self, attempts: Iterable[Folder], part: str) -> DataFrame:
-        folders = (attempt / part for attempt in attempts)
+    def _carried(self, attempts: Iterable[Folder]) -> DataFrame:
+        folders = (attempt / _CARRIED for attempt in attempts)
         return read_parquet(self.folder.spark, filter(Folder.exists, folders), self.fields)

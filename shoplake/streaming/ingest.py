@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.plans.clickstream.store import LogStore, parse_logs
 from shoplake.plans.ingest import envelopes
+from shoplake.plans.search.index import StoredIndex, in_dataset
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchOutput
 from shoplake.sources.raw_zone import FileCount, RawZone
@@ -48,10 +49,20 @@ def start_log_ingest(
     trigger: Trigger = KEEP_RUNNING,
     *,
     dataset: str = LOG_TOPIC,
+    index: StoredIndex | None = None,
 ) -> StreamingQuery:
-    """Parse and enrich the clickstream, and store every log once under its day of arrival."""
+    """Parse and enrich the clickstream, and store every log once under its day of arrival.
+
+    With an ``index``, each batch is added to it once it is stored, so every hit has its message.
+    """
 
     def append(logs: DataFrame, batch_id: int) -> None:
-        store.append(logs.withColumn("dataset", F.lit(dataset)), batch_name(checkpoint, batch_id))
+        name = batch_name(checkpoint, batch_id)
+        store.append(parse_logs(logs), name)
+        if index:
+            index.add(logs, name)
 
-    return start_batches(parse_logs(messages), append, checkpoint, trigger)
+    store.root.create()
+    if index:
+        index.folder.create()
+    return start_batches(in_dataset(messages, dataset), append, checkpoint, trigger)

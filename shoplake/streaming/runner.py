@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.sources.files import Folder
+from shoplake.sources.scratch import temporary_steps
 
 Trigger = Mapping[str, object]
 """Keyword arguments of ``DataStreamWriter.trigger``."""
@@ -49,10 +50,15 @@ def start_batches(
     """Call ``handle`` for each micro-batch.
 
     The last batch before a stop may be delivered again, with the same number and rows, so
-    ``handle`` must be safe to repeat.
+    ``handle`` must be safe to repeat. What it materializes is freed when it returns.
     """
+
+    def handle_and_free(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps():
+            handle(batch, batch_id)
+
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_free)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
@@ -71,15 +77,11 @@ def batch_name(checkpoint: Folder, batch_id: int) -> str:
 
 
 @contextmanager
-def state_settings(spark: SparkSession, wanted: Mapping[str, str] | None = None) -> Iterator[None]:
+def state_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to a stateful query started in the block, unless the session has its own.
 
     A query copies the session's settings when it starts, so they are taken back afterwards.
     """
-    settings = dict(wanted or {})
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and each one writes files in every batch.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _SESSION_SETTINGS:
         added = [name for name in settings if spark.conf.get(name, None) is None]
         for name in added:

@@ -11,14 +11,19 @@ from shoplake.functions.times import hour_start, week_start
 from shoplake.operators.merge import upsert_greatest
 from shoplake.plans.common import timed
 from shoplake.plans.ingest import envelopes
-from shoplake.plans.warehouse.incremental import part_of
-from shoplake.plans.warehouse.store import PROVENANCE, Warehouse
+from shoplake.plans.warehouse.store import Warehouse
 from shoplake.schemas import SALES, USERS, Entity
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchOutput
 from shoplake.sources.scratch import cached
 from shoplake.sources.versioned import VersionedTable
-from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches, state_settings
+from shoplake.streaming.runner import (
+    KEEP_RUNNING,
+    Trigger,
+    batch_name,
+    start_batches,
+    state_settings,
+)
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -83,8 +88,7 @@ class HourlyRevenue:
             .groupBy(hour_start(F.col("moment")).alias("hour_start"), "product")
             .agg(*sale_totals())
         )
-        with state_settings(messages.sparkSession):
-            return start_batches(totals, self._store, self.folder / "checkpoint", trigger, "update")
+        return start_batches(totals, self._store, self.folder / "checkpoint", trigger, "update")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         # Counts only grow, so the row with the greater count is the newer one.
@@ -100,23 +104,25 @@ class HourlyRevenue:
 class UserUpserts:
     """Apply user messages to the warehouse's users table; each key keeps its latest message.
 
-    While it runs it must be that table's only writer, and it keeps only the last two versions.
+    A batch writes only its own users, beside the table, and every ``fold_every`` batches they are
+    folded into it. While it runs it must be that table's only writer, and it keeps only the last
+    two versions.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, fold_every: int = 360):
         self.warehouse = warehouse
+        self.fold_every = fold_every
+        self.checkpoint = warehouse.root / "streamed" / USERS.table
 
     def start(self, messages: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         users = envelopes.accepted(envelopes.decode(messages), [USERS])
-        checkpoint = self.warehouse.root / "streamed" / USERS.table
-        return start_batches(users, self._merge, checkpoint, trigger)
+        return start_batches(users, self._merge, self.checkpoint, trigger)
 
     def _merge(self, users: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.tables[USERS.table]
-        merge = partial(upsert_greatest, key=USERS.key, precedence=[*PROVENANCE, *USERS.values])
-        with cached(users):
-            table.update(users, merge, part_of(USERS))
-        table.release_history()
+        self.warehouse.add_changes(USERS, users, batch_name(self.checkpoint, batch_id))
+        if (batch_id + 1) % self.fold_every == 0:
+            self.warehouse.fold_changes(USERS)
+            self.warehouse.tables[USERS.table].release_history()
 
     def result(self) -> DataFrame:
         return self.warehouse.read(USERS.table)

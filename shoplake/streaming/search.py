@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.log_fields import ingest_date, is_event, typed_keyword
+from shoplake.functions.log_fields import is_event, typed_keyword
 from shoplake.functions.text import tokenize
 from shoplake.functions.times import hour_start, interval
 from shoplake.operators.lemmas import Lemmatizer
 from shoplake.operators.ranking import top_per_group
 from shoplake.plans.clickstream.store import parse_logs
-from shoplake.plans.search import index
+from shoplake.plans.search.index import StoredIndex, in_dataset
 from shoplake.plans.search.matching import query_tokens
-from shoplake.sources.daily_store import DailyStore
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchOutput
-from shoplake.sources.scratch import cached, lookup_side, materialize
+from shoplake.sources.scratch import cached, lookup_side
+from shoplake.sources.topics import LOG_TOPIC
 from shoplake.sources.versioned import VersionedTable
-from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches
+from shoplake.streaming.runner import KEEP_RUNNING, Trigger, batch_name, start_batches
 
 
 class TrendingKeywords:
@@ -67,46 +67,31 @@ class TrendingKeywords:
 
 
 class LiveIndex:
-    """A term index of the latest day of logs and the ``kept_days`` before it.
+    """A ``StoredIndex`` in ``folder`` of the latest day of logs and the ``kept_days`` before."""
 
-    Postings are stored by day, so a day expires by dropping its folder.
-    """
-
-    def __init__(self, folder: Folder, kept_days: int = 2):
-        self.folder = folder
+    def __init__(self, folder: Folder, kept_days: int = 2, dataset: str = LOG_TOPIC):
+        self.index = StoredIndex(folder)
+        self.checkpoint = folder / "checkpoint"
         self.kept_days = kept_days
-        self.store = DailyStore(folder / "postings", index.POSTING, sort_by=["term"])
+        self.dataset = dataset
 
     def start(self, messages: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
-        dated = messages.select("log_id", "message", ingest_date(), F.lit("logs").alias("dataset"))
-        return start_batches(dated, self._add, self.folder / "checkpoint", trigger)
+        dated = in_dataset(messages, self.dataset)
+        return start_batches(dated, self._add, self.checkpoint, trigger)
 
     def _add(self, messages: DataFrame, batch_id: int) -> None:
         newest = messages.agg(F.max("ingest_date")).first()[0]
         if newest is None:
             return
-        # Even a log without tokens leaves a row, so the stored days include the latest ever seen.
-        stored = self.store.days()
-        latest = max([newest, *(day.ingest_date for day in stored)])
+        latest = max([newest, *(day.ingest_date for day in self.index.days())])
         oldest_kept = latest - timedelta(days=self.kept_days)
-
         current = messages.where(F.col("ingest_date") >= oldest_kept)
-        postings = index.all_postings(current, "dataset", "ingest_date")
-        self.store.append(postings, batch_id)
-        self.store.drop(day for day in stored if day.ingest_date < oldest_kept)
-
-    def _postings(self) -> DataFrame:
-        return self.store.read().dropna(subset="term")
-
-    def snapshot(self) -> index.StoredIndex:
-        """The index as it is now, ready to be searched."""
-        postings = self._postings()
-        terms = materialize(index.term_statistics(postings))
-        return index.StoredIndex(postings, terms, index.corpus_statistics(terms))
+        self.index.add(current, batch_name(self.checkpoint, batch_id))
+        self.index.drop(lambda day: day.ingest_date < oldest_kept)
 
     def result(self) -> DataFrame:
         """Each indexed term with the number of logs that have it, and of its occurrences."""
-        terms = self._postings().groupBy("term")
+        terms = self.index.open().stored_postings.groupBy("term")
         return terms.agg(F.count("*").alias("df"), F.sum("tf").alias("occurrences"))
 
 

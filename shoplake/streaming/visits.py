@@ -2,29 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.log_fields import is_event
-from shoplake.functions.times import interval, moment_literal, to_instant
+from shoplake.functions.times import interval, moment_literal, time_slot
 from shoplake.operators.timeline import as_of_join
 from shoplake.plans.common import stack
 from shoplake.sources.files import Folder
-from shoplake.sources.layout import BatchOutput
-from shoplake.sources.tables import empty_table
 from shoplake.streaming.carried import CarriedRows
-from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches, state_settings
-
-# The logs of a busy gateway are merged into visits before the shuffle, not only after it.
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+from shoplake.streaming.runner import KEEP_RUNNING, Trigger, start_batches
 
 
 class LiveVisits:
     """Visits per network address, each closed by a silence longer than ``gap``.
 
-    Logs must arrive in ``ingest_ts`` order, give or take ``disorder``. Closed visits are appended
-    to the output and leave the state, which therefore holds only the open ones.
+    Closed visits join the output, and only open ones are carried to the next batch. No log is too
+    late: one whose visit has closed goes out as a visit of its own, and ``result`` joins the two.
     """
 
     _VISIT = {
@@ -35,41 +30,53 @@ class LiveVisits:
         "purchases": "bigint",
     }
 
-    def __init__(self, folder: Folder, gap: str = "30 minutes", disorder: str = "1 minute"):
+    def __init__(self, folder: Folder, gap: timedelta = timedelta(minutes=30)):
         self.folder = folder
         self.gap = gap
-        self.disorder = disorder
-        self.closed = BatchOutput(folder / "closed", self._VISIT)
+        self.rows = CarriedRows(folder, self._VISIT, self._close)
 
     def start(self, logs: DataFrame, trigger: Trigger = KEEP_RUNNING) -> StreamingQuery:
         purchase = F.when(is_event("purchase"), 1).otherwise(0)
         visits = (
             logs.where(F.col("ip_address") != "")
-            .withColumn("arrived", to_instant(F.col("ingest_ts")))
-            .withWatermark("arrived", self.disorder)
-            .groupBy("ip_address", F.session_window("arrived", self.gap))
-            .agg(F.min("ingest_ts"), F.max("ingest_ts"), F.count("*"), F.sum(purchase))
-            .drop("session_window")
+            .select("ip_address", "ingest_ts", "ingest_ts", F.lit(1), purchase)
             .toDF(*self._VISIT)
         )
-        with state_settings(logs.sparkSession, _MERGE_EARLY):
-            return start_batches(visits, self.closed.append, self.folder / "checkpoint", trigger)
+        return start_batches(visits, self.rows.advance, self.folder / "checkpoint", trigger)
 
-    def open_visits(self) -> DataFrame:
-        """The visits still going on, read from the query's saved state.
+    def _close(self, visits: DataFrame) -> DataFrame:
+        now = moment_literal(visits.agg(F.max("ended_at")).first()[0])
+        is_over = F.col("ended_at") + interval(self.gap) < now
+        return self._joined(visits).withColumn("settled", is_over)
 
-        Spark's state reader needs a path without spaces or other characters that a URI escapes.
+    def _joined(self, visits: DataFrame) -> DataFrame:
+        """Join the visits of an address that are at most the gap apart.
+
+        Those that start in one slot of that length always are. Joining them first, before any
+        shuffle, leaves even a busy gateway with one row per slot for the window.
         """
-        checkpoint = self.folder / "checkpoint"
-        if not checkpoint.glob("commits/[0-9]*"):
-            return empty_table(self.folder.spark, self._VISIT)
-        state = self.folder.spark.read.format("statestore").load(checkpoint.path)
-        # The state's fields are named after their aggregate functions.
-        totals = [f"value.{function}" for function in ("min", "max", "count", "sum")]
-        return state.select("value.ip_address", *totals).toDF(*self._VISIT)
+        totals = F.min("started_at"), F.max("ended_at"), F.sum("log_count"), F.sum("purchases")
+        slot = time_slot(F.col("started_at"), self.gap)
+        slots = visits.groupBy(slot, "ip_address").agg(*totals).toDF("slot", *self._VISIT)
+
+        in_order = Window.partitionBy("ip_address").orderBy("slot")
+        last_heard = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        after_silence = F.col("started_at") > last_heard + interval(self.gap)
+        return (
+            slots.withColumn("after_silence", after_silence)
+            .withColumn("visit", F.count_if("after_silence").over(in_order))
+            .groupBy("visit", "ip_address")
+            .agg(*totals)
+            .drop("visit")
+            .toDF(*self._VISIT)
+        )
+
+    def open_visits(self) -> DataFrame:
+        """The visits still going on."""
+        return self.rows.read()[1]
 
     def result(self) -> DataFrame:
-        return self.closed.read().union(self.open_visits())
+        return self._joined(stack(self.rows.read()))
 
 
 class CheckoutConfirmations:

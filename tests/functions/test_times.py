@@ -24,7 +24,7 @@ def test_anything_else_is_no_time(spark):
 def test_an_hour_that_the_session_zone_skips_is_left_alone(spark):
     def readings(text):
         moment = times.parse_moment(text)
-        there_and_back = times.from_instant(times.to_instant(moment))
+        there_and_back = times.from_instant(F.concat(text, F.lit("Z")).cast("timestamp"))
         return F.struct(times.hour_label(moment), times.hour_start(moment), there_and_back)
 
     assert evaluate(spark, readings, ["2024-03-10T02:30:00.000123"]) == [

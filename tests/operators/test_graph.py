@@ -1,6 +1,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoplake.operators.graph import breadth_first, connected_components, page_rank
@@ -18,11 +19,14 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     assert sorted(nodes for _, nodes in rows_of(found)) == sorted(map(sorted, merged_groups(edges)))
 
 
-def test_breadth_first_has_no_depth_limit_and_follows_direction(spark):
+def test_breadth_first_has_no_depth_limit_and_follows_direction(spark, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *call: writes.append(write(*call)))
     edges = {(n, n + 1) for n in range(18)} | {(5, 0), (3, 3), (0, 50), (50, 2), (60, 0)}
     root = table(spark, [(0,)], node="int")
     found = breadth_first(table(spark, edges, source="int", target="int"), root)
     assert_same_rows(found, [(node, *route) for node, route in shortest_routes(edges, 0).items()])
+    assert len(writes) < 18
 
 
 def test_page_rank_with_a_trap_dead_ends_a_reload_and_an_island(spark):

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators.itemsets import frequent_sets
+from shoplake.operators.itemsets import _first_items, frequent_sets
 from shoplake.plans.common import stack
 from tests.support import assert_same_rows, table
 
@@ -26,3 +26,11 @@ def test_a_basket_of_the_whole_catalogue_is_not_expanded(spark):
     in_twos = items.withColumn("basket", F.floor(F.col("item") / 2))
     _, pairs = frequent_sets(in_twos.union(items.withColumn("basket", F.lit(-1))), 2, max_size=2)
     assert_same_rows(pairs.groupBy("baskets").count(), [(2, 100_000)])
+
+
+def test_the_pairs_of_a_huge_basket_are_made_in_many_tasks(spark):
+    held = "transform(sequence(1, 4000), n -> named_struct('item', n, 'aside', 0L)) AS held"
+    basket = spark.range(1).selectExpr(held, "1 AS copies")
+    per_task = _first_items(basket).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(items for _, items in per_task) == 4_000
+    assert max(items for _, items in per_task) < 1_500

@@ -60,3 +60,10 @@ def test_greatest_wins_in_any_order_and_any_number_of_times(spark):
     for changes in (newer, older, newer):
         stored = upsert_greatest(stored, changes, ["id"], ["version"])
     assert_same_rows(stored, [("a", 2), (None, 2), ("b", None), ("b", None)])
+
+
+def test_the_source_is_computed_once_under_a_hot_key(spark, folder):
+    users(spark, SOURCE).write.parquet((folder / "source").path)
+    source = spark.read.parquet((folder / "source").path).distinct()
+    merged = upsert(users(spark, TARGET), source, KEY, min_hot_rows=3)
+    assert "Aggregate" not in plan_of(merged) and "BroadcastHashJoin" in plan_of(merged)

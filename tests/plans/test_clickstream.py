@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.plans.clickstream import estimates, expected_sql, places, queries, traffic
+from shoplake.plans.clickstream import backup, estimates, expected_sql, places, queries, traffic
 from shoplake.plans.clickstream.store import LogStore
+from shoplake.sources.retired import obsolete_folders
+from shoplake.sources.scratch import new_folder
 from tests.brute_force import shortest_routes, stationary_scores
-from tests.support import assert_same_rows, plan_of, rows_of, table
+from tests.support import assert_same_rows, plan_of, purge, rows_of, table
 
 VIEWS = "SELECT * FROM (SELECT unnest(page_views) AS page FROM site_logs) WHERE page <> ''"
 PAGES = f"SELECT DISTINCT page FROM ({VIEWS})"
@@ -16,6 +18,7 @@ PAGES = f"SELECT DISTINCT page FROM ({VIEWS})"
 EXPECTED = {
     queries.log_filter: expected_sql.LIPSTICK_SEARCHES_IN_CHROME,
     queries.log_retention: expected_sql.LOGS_AFTER_RETENTION,
+    queries.log_backup_restore: expected_sql.LOGS_AFTER_RESTORE,
     queries.log_map_search: expected_sql.SEARCHER_POINTS,
     queries.log_map_grid: expected_sql.MAP_CELLS,
     queries.map_hotspots: expected_sql.HOTSPOTS,
@@ -89,6 +92,41 @@ def test_retention_drops_only_old_days_of_the_prefix_and_only_once(store):
     assert_same_rows(reopened.read().select("log_id"), zip([2, 3, 4, 5]))
 
 
+def test_retention_acts_alike_in_scratch_space_and_in_a_callers_folder(spark, store):
+    in_scratch = LogStore(new_folder(spark, "test"))
+    in_scratch.append(store.read(), batch_id=0)
+    for either in (in_scratch, store):
+        (expired,) = either.expire("logstash-", 2, as_of=date(2024, 1, 30))
+        (obsolete,) = obsolete_folders(either.root)
+        assert obsolete.path == (either.root / expired.name).path
+    purge(store.root)
+    assert_same_rows(spark.read.parquet(store.root.path).select("log_id"), zip([2, 3, 4, 5]))
+
+
+def test_a_backfill_into_an_expired_day_is_read_and_survives_the_purge(store):
+    late = store.read().where("log_id = 1").withColumn("log_id", F.lit(6))
+    store.expire("logstash-", 2, as_of=date(2024, 1, 30))
+    for _ in range(2):
+        store.append(late, batch_id=1)
+    purge(store.root)
+    assert_same_rows(store.read().select("log_id"), zip([2, 3, 4, 5, 6]))
+
+
+def test_a_backup_restores_only_the_chosen_days_and_nothing_twice(spark, store):
+    saved, everything = LogStore(new_folder(spark, "test")), rows_of(store.read())
+    for _ in range(2):
+        backup.back_up(store, saved)
+    store.expire("", 2, as_of=date(2024, 1, 30))
+    purge(store.root)
+    for _ in range(2):
+        backup.restore(saved, store, date(2024, 1, 27), date(2024, 1, 28))
+    restored = store.read(batch_ids=True).select("log_id", backup.was_restored())
+    assert_same_rows(restored, [(1, True), (2, False)])
+    assert_same_rows(saved.read(), everything)
+    with pytest.raises(ValueError, match="apart"):
+        backup.back_up(store, LogStore(store.root / "inside"))
+
+
 def test_a_filter_on_the_day_skips_folders(store):
     plan = plan_of(store.read().where("ingest_date = '2024-01-28'"))
     assert "PartitionFilters: [isnotnull(ingest_date" in plan

@@ -1,6 +1,10 @@
+from datetime import date, datetime
+
 import pytest
 
-from shoplake.plans.inventory import expected_sql, queries
+from shoplake.plans.inventory import expected_sql, queries, stock
+from shoplake.schemas import INVENTORY, SALES
+from tests.support import assert_same_rows, table
 
 EXPECTED = {
     queries.inventory_running_balance: expected_sql.RUNNING_BALANCES,
@@ -13,3 +17,53 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_result_matches_sql(shop, query, result):
     shop.assert_matches(result, EXPECTED[query])
+
+
+def midnight(day):
+    return datetime(2024, 1, day)
+
+
+@pytest.fixture
+def changes(spark):
+    counts = [
+        (-5, "2024-01-01T00:00:00"),
+        (5, "2024-01-01 00:00:00.000"),
+        (-1, "2024-01-02T00:00:00"),
+        (-2, "2024-01-03T00:00:00"),
+        (3, "2024-01-04T00:00:00"),
+        (-1, "2024-01-05T00:00:00"),
+        (None, "2024-01-06T00:00:00"),
+        (8, "n/a"),
+    ]
+    return table(spark, [("i", "A", *count) for count in counts], **INVENTORY.fields)
+
+
+def test_changes_of_one_moment_apply_together_and_zero_needs_no_restock(changes):
+    levels = [(1, 0, 0), (2, -1, -1), (3, -2, -3), (4, 3, 0), (5, -1, -1)]
+    expected = [("A", midnight(day), net, level, level < 0) for day, net, level in levels]
+    assert_same_rows(stock.running_balance(changes), expected)
+
+
+def test_a_shortage_ends_at_zero_or_stays_open(changes):
+    expected = [("A", midnight(2), midnight(4), -3), ("A", midnight(5), None, -1)]
+    assert_same_rows(stock.shortages(changes), expected)
+
+
+def test_a_sale_sees_a_change_of_its_own_moment(spark, changes):
+    seen = {
+        "2023-12-31T23:59:59": (None, None),
+        "2024-01-02T23:59:59.999999": (-1, midnight(2)),
+        "2024-01-03 00:00:00": (-3, midnight(3)),
+        "n/a": (None, None),
+    }
+    sales = table(spark, [("s", "u", 1.0, "A", 1, time) for time in seen], **SALES.fields)
+    expected = [("s", "u", "A", time, *level) for time, level in seen.items()]
+    assert_same_rows(stock.stock_when_sold(sales, changes), expected)
+
+
+def test_demand_is_that_of_exactly_four_weeks_and_stock_needs_no_time(spark, changes):
+    times = ["03-24T23:59:59", "03-25T00:00:00", "04-21T23:59:59.999999", "04-22T00:00:00"]
+    rows = [("s", "u", 1.0, "A", 7, f"2024-{time}") for time in times]
+    sales = table(spark, [*rows, ("s", "u", 1.0, None, 1, "n/a")], **SALES.fields)
+    expected = [("A", 7, False, 14, 14.0), (None, None, None, 0, None)]
+    assert_same_rows(stock.days_of_cover(sales, changes, date(2024, 4, 21)), expected)

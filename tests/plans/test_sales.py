@@ -1,6 +1,10 @@
+from datetime import date
+
 import pytest
 
-from shoplake.plans.sales import expected_sql, queries
+from shoplake.plans.sales import baskets, buyers, calendar, expected_sql, queries
+from shoplake.schemas import SALES
+from tests.support import assert_same_rows, table
 
 EXPECTED = {
     queries.sales_calendar_rollup: expected_sql.SALES_AT_EVERY_GRAIN,
@@ -16,3 +20,74 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_result_matches_sql(shop, query, result):
     shop.assert_matches(result, EXPECTED[query])
+
+
+def sale(time="2024-01-01T10:00:00", product="A", user="u", price=2.0, quantity=1):
+    return "s", user, price, product, quantity, time
+
+
+def on(day, **values):
+    return sale(f"2024-01-{day:02d}T10:00:00", **values)
+
+
+@pytest.fixture
+def sales(spark):
+    return lambda *rows: table(spark, rows, **SALES.fields)
+
+
+def test_a_null_group_is_not_a_subtotal(sales):
+    sold = sales(sale("2024-02-29 23:59:59.999999"), sale("2024-02-30T00:00:00", None, price=None))
+    leap_day, dated, undated = date(2024, 2, 29), (1, 1, 2.0), (1, 1, None)
+    expected = [
+        ("day_product", "2024-02", leap_day, "A", *dated),
+        ("day", "2024-02", leap_day, None, *dated),
+        ("month_product", "2024-02", None, "A", *dated),
+        ("month", "2024-02", None, None, *dated),
+    ]
+    expected += [(row[0], None, None, None, *undated) for row in expected]
+    total = ("total", None, None, None, 2, 2, 2.0)
+    assert_same_rows(calendar.calendar_rollup(sold), [*expected, total])
+
+
+def test_a_tied_price_goes_up_and_idle_days_do_not_end_a_period(sales):
+    prices = [(1, 2.0), (1, 3.0), (9, 3.0), (9, None), (10, 2.0), (11, 3.0)]
+    sold = sales(*(on(day, price=price) for day, price in prices))
+    days = [(1, 9, 3.0, 3), (10, 10, 2.0, 1), (11, 11, 3.0, 1)]
+    expected = [("A", date(2024, 1, a), date(2024, 1, b), *rest) for a, b, *rest in days]
+    assert_same_rows(calendar.price_periods(sold), expected)
+
+
+def test_a_spike_needs_five_units_over_thrice_the_mean_and_two_weeks_of_history(sales):
+    cases = {"spike": (14, 15, 5), "few": (1, 15, 4), "thrice": (28, 15, 6), "young": (1, 14, 9)}
+    cases["forgotten"] = (99, 16, 5)
+    rows = [on(1, product=name, quantity=first) for name, (first, _, _) in cases.items()]
+    rows += [on(day, product=name, quantity=units) for name, (_, day, units) in cases.items()]
+    expected = [("spike", date(2024, 1, 15), 5, 1.0), ("forgotten", date(2024, 1, 16), 5, 0.0)]
+    assert_same_rows(calendar.spike_days(sales(*rows)), expected)
+
+
+def test_returns_count_against_a_buyer_and_ties_go_by_code_point(sales):
+    rows = [sale(user=user) for user in ("b", "a", "Z", "c", "d", "e")]
+    rows += [sale(user="e", quantity=9), sale(user="a", quantity=-1), sale(user=None, quantity=50)]
+    ranked = [("e", 10, 2), ("Z", 1, 1), ("b", 1, 1), ("c", 1, 1), ("d", 1, 1)]
+    expected = [("A", rank, *buyer) for rank, buyer in enumerate(ranked, 1)]
+    assert_same_rows(buyers.top_buyers(sales(*rows)), expected)
+
+
+def test_one_moment_spelled_twice_is_no_gap_and_an_even_median_is_a_mean(sales):
+    times = "T10:00:00", " 10:00:00.0", "T10:30:00", "T11:30:00", "T13:30:00", "T22:00:00"
+    sold = sales(*(sale(f"2024-01-01{time}") for time in times), sale(user="once"))
+    assert_same_rows(buyers.repeat_gaps(sold), [("A", 1, 4, 3.0, 1.5)])
+
+
+def test_a_pairing_needs_two_different_buyers(sales):
+    bought = {"u": "AABBC", "v": "AB", "w": "A", "x": "D", None: "BC"}
+    sold = sales(*(sale(user=user, product=item) for user in bought for item in bought[user]))
+    assert_same_rows(baskets.copurchases(sold), [("A", "B", 2, 3, 2, 4 / 3)])
+
+
+@pytest.mark.parametrize(("total", "listed"), [(9, True), (500, True), (501, False)])
+def test_a_bundle_needs_five_baskets_and_one_in_a_hundred(sales, total, listed):
+    held = ["AB"] * 5 + ["CD"] * 4 + ["E"] * (total - 9)
+    sold = sales(*(sale(user=str(n), product=item) for n in range(total) for item in held[n]))
+    assert_same_rows(baskets.bundles(sold), [("A", "B", None, None, 5, 5 / total)] * listed)

@@ -1,9 +1,16 @@
+import math
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.operators.lemmas import Lemmatizer
+from shoplake.plans.clickstream.store import LogStore
+from shoplake.plans.expected_sql import tokens
 from shoplake.plans.search import demand, documents, expected_sql, index, matching, queries, ranking
+from shoplake.plans.search.answers import answer, open_logs
 from shoplake.plans.search.language_model import lemmatize_in_context
+from shoplake.plans.search.lemma_model import LemmaModel, lemmatized_totals
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
 EXPECTED = {
@@ -31,6 +38,12 @@ def messages(spark, *texts):
     return table(spark, enumerate(texts, 1), log_id="bigint", message="string")
 
 
+def indexed(logs, folder, arrived="2024-05-01"):
+    dated = index.in_dataset(logs.withColumn("ingest_ts", F.lit(arrived).cast("timestamp_ntz")))
+    index.StoredIndex(folder).add(dated, batch_id=arrived)
+    return index.StoredIndex(folder).open()
+
+
 @pytest.fixture(params=["scanned", "stored", "stored, many terms"])
 def small_index(request, spark, folder, monkeypatch):
     texts = ["chrome lipstick stockholm", "safari logout paris"]
@@ -39,8 +52,7 @@ def small_index(request, spark, folder, monkeypatch):
         return index.ScannedIndex(logs)
     if request.param != "stored":
         monkeypatch.setattr(index, "_PUSHED_DOWN_KEYS", 1)
-    index.StoredIndex.build(logs, folder)
-    return index.StoredIndex.open(folder)
+    return indexed(logs, folder)
 
 
 def test_scores_worked_out_by_hand(spark, small_index):
@@ -71,12 +83,75 @@ def test_only_the_text_of_the_hits_is_fetched(odd_shop):
 
 
 def test_wanted_terms_reach_the_scan_of_a_stored_index(spark, folder):
-    stored = index.StoredIndex.build(messages(spark, "a b", "b c d e"), folder)
+    stored = indexed(messages(spark, "a b", "b c d e"), folder)
     assert stored.corpus() == (2, 3.0)
     postings = stored.postings(table(spark, [("a",), ("c",)], term="string"))
     assert "PushedFilters: [In(term, [a,c])]" in plan_of(postings)
 
 
+def test_a_rare_term_lies_in_the_range_of_one_file_and_a_hot_one_in_several(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    logs = session.range(0, 4_000, 1, 4).selectExpr("id AS log_id", "'hot w' || id AS message")
+    postings = indexed(logs, folder).stored_postings
+    files = postings.groupBy(F.input_file_name()).agg(F.min("term"), F.max("term")).collect()
+    assert len(files) == 8
+    assert sum(first <= "w1234" <= last for _, first, last in files) == 1
+    assert sum(first <= "hot" <= last for _, first, last in files) >= 4
+
+
+def test_one_call_lemmatises_scores_both_fields_and_counts(spark):
+    logs = messages(spark, "bought", "buy", "bug", "other")
+    forms = table(spark, [("bought", "buy"), ("buying", "buy")], form="string", lemma="string")
+    requests = matching.requests_for(spark, ["Buying", "nothing"])
+    hits = answer(index.ScannedIndex(logs), logs, requests, Lemmatizer(forms), hits=3)
+    # Of four logs one has "buy" as written and two have it once lemmatised.
+    raw, lemmatised = math.log(1 + 3.5 / 1.5), math.log(1 + 2.5 / 2.5)
+    ranked = [(2, raw, 3, "buy"), (3, raw * 2 / 3, 3, "bug"), (1, lemmatised, 3, "bought")]
+    assert_same_rows(hits, [(1, rank, *hit) for rank, hit in enumerate(ranked, 1)])
+
+
+def test_ranks_have_no_gaps_when_the_index_is_older_than_the_store(spark, folder):
+    store, stored = LogStore(folder / "logs"), index.StoredIndex(folder / "index")
+    logs = [(n, "web", f"2024-05-0{1 + n % 2}", "paris") for n in range(6)]
+    fields = {"log_id": "bigint", "dataset": "string", "ingest_ts": "timestamp_ntz"}
+    store.append(table(spark, logs, **fields, message="string"), batch_id=0)
+    stored.catch_up(store)
+    store.expire("", 0, as_of=date(2024, 5, 2))
+
+    no_forms = Lemmatizer(table(spark, [], form="string", lemma="string"))
+    hits = answer(*open_logs(store, stored), matching.requests_for(spark, "paris"), no_forms)
+    expected = [(1, 1, 3), (2, 3, 3), (3, 5, 3)]
+    assert_same_rows(hits.select("hit_rank", "log_id", "total_hits"), expected)
+
+
+def test_a_stored_model_lemmatises_words_that_no_example_lists(spark, folder):
+    logs = index.ScannedIndex(messages(spark, *["cactus shop new paris glass"] * 2, "pari"))
+    examples = [("radii", "radius"), ("fungi", "fungus"), ("went", "go")]
+    with pytest.raises(FileNotFoundError):
+        LemmaModel(folder).lemmatizer(matching.requests_for(spark, "x"))
+    LemmaModel(folder).train(logs, table(spark, examples, form="string", lemma="string"))
+
+    requests = matching.requests_for(spark, ["Cacti, went shopping", "Paris news kittens", None])
+    assert_same_rows(
+        lemmatized_totals(LemmaModel(folder), logs, requests),
+        [(1, 3, "cactus go shop", 2), (2, 3, "paris news kittens", 3), (3, 0, "", 0)],
+    )
+
+
+def test_the_stored_model_recovers_held_out_forms_and_spares_other_words(sample_shop):
+    result = sample_shop.run(queries.lemma_model_search)
+    read = {row.query_id: row.processed_query.split() for row in result.collect()}
+    words = sample_shop.sql(
+        f"""SELECT query_id, place, word, lemma
+        FROM search_requests, unnest({tokens("query_text")}) WITH ORDINALITY AS asked(word, place)
+        LEFT JOIN lemma_forms ON word = form"""
+    )
+    right = [read[query][place - 1] == lemma for query, place, _, lemma in words if lemma]
+    changed = [read[query][place - 1] != word for query, place, word, lemma in words if not lemma]
+    assert sum(right) >= 0.8 * len(right) and sum(changed) <= 0.03 * len(changed)
+
+
 def test_fields_keep_the_spelling_of_their_values(spark):
     text = r"""{"n": 1.50, "s": "[\"é\"]", "e": [ ],
                 "l": [1E3, null, {"k": 2}], "o": {}, "b": true}"""
@@ -110,6 +185,15 @@ def test_the_language_model_reads_a_word_by_its_neighbours(spark):
     assert processed == [*cases.values(), *known]
 
 
+def test_the_language_model_changes_a_word_only_on_evidence(spark):
+    unchanged = ["from paris today", "the news today", "good evening all", "our wedding dress"] * 5
+    unchanged += ["a new lipstick", "not even close", "they wed soon"] * 5 + ["pari"]
+    cases = {"she buys serum": "she buy serum", "we keep buying serum": "we keep buy serum"}
+    result = lemmatize_in_context(messages(spark, *cases, *unchanged), ["log_id"], "message")
+    processed = [row.processed_text for row in result.orderBy("log_id").collect()]
+    assert processed == [*cases.values(), *unchanged]
+
+
 def test_the_language_model_mostly_agrees_with_a_dictionary_it_never_saw(sample_shop):
     by_model = sample_shop.run(queries.model_lemmatize_logs)
     requests = sample_shop.table("search_requests")
@@ -122,6 +206,8 @@ def test_the_language_model_mostly_agrees_with_a_dictionary_it_never_saw(sample_
     )
     agreed = sum(lemmas[log_id][place - 1] == lemma for log_id, place, lemma in inflected)
     assert agreed >= 0.85 * len(inflected)
+    changes = by_model.where("source = 'log'").agg(F.sum("changed_count")).first()[0]
+    assert agreed >= 0.95 * changes
 
 
 def test_only_pages_viewed_soon_after_a_search_relate_to_it(spark):

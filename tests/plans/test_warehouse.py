@@ -3,14 +3,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.plans.ingest.compaction import compact
 from shoplake.plans.warehouse import catalog, expected_sql, queries
-from shoplake.plans.warehouse.incremental import refresh_incrementally
+from shoplake.plans.warehouse.folder_import import import_folders
+from shoplake.plans.warehouse.incremental import load_new_records, refresh_incrementally
 from shoplake.plans.warehouse.refresh import refresh
+from shoplake.plans.warehouse.route import run_route
 from shoplake.plans.warehouse.store import TABLE_FIELDS, Warehouse
 from shoplake.plans.warehouse.summaries import SUMMARIES
 from shoplake.schemas import ENTITIES, SALES
-from shoplake.sources.raw_zone import RawZone, stored_fields
-from tests.support import assert_same_rows, crash_after_writing, plan_of, rows_of, table
+from shoplake.sources.files import Folder
+from shoplake.sources.plain_folders import PlainFolders
+from shoplake.sources.raw_zone import DAY, RawZone, stored_fields
+from tests.support import Inbox, assert_same_rows, crash_at, plan_of, rows_of, table
 
 EXPECTED = {
     queries.dedup_sales: expected_sql.DEDUPLICATED_SALES,
@@ -23,6 +28,7 @@ EXPECTED = {
     queries.inventory_by_product: expected_sql.STOCK_PER_PRODUCT,
     queries.warehouse_refresh: expected_sql.REFRESHED_TABLE_TOTALS,
     queries.topic_to_warehouse: expected_sql.LANDED_AND_STORED_SALES,
+    queries.user_erasure: expected_sql.ROWS_AROUND_ERASURE,
     queries.warehouse_change_feed: expected_sql.PENDING_SALES_CHANGES,
     queries.summary_versions: expected_sql.SALES_SUMMARY_VERSIONS,
     queries.sql_adhoc: expected_sql.SCORECARD_PER_PRODUCT,
@@ -109,7 +115,7 @@ def test_loads_in_any_order_and_with_a_crash_equal_one_load(odd_shop, folder, wa
             records = odd_shop.table(f"raw_{entity.table}")
             zone.load(entity, records.where(F.pmod(F.hash(*records.columns), 2) == half))
         if half:
-            with crash_after_writing():
+            with crash_at(Folder, "write_text"):
                 refresh_incrementally(zone, warehouse)
         refresh_incrementally(zone, warehouse)
 
@@ -122,6 +128,71 @@ def test_loads_in_any_order_and_with_a_crash_equal_one_load(odd_shop, folder, wa
         assert_same_rows(warehouse.read(summary.table), rows_of(afresh))
 
 
+def test_compaction_and_stopped_loads_give_an_incremental_load_nothing(spark, folder, warehouse):
+    zone = RawZone(folder / "raw")
+
+    def land(sale_id, day):
+        sale = (sale_id, "u1", 1.0, "Brush", 1, "2024-01-01T10:00:00", day)
+        zone.load(SALES, table(spark, [sale], **stored_fields(SALES)), DAY)
+
+    for sale_id in "ab":
+        land(sale_id, "2024-01-01")
+    assert len(load_new_records(zone, warehouse, SALES)) == 2
+    compact(zone, SALES)
+    with crash_at(RawZone, "commit"):
+        land("never committed", "2024-01-01")
+    assert load_new_records(zone, warehouse, SALES) == []
+
+    # Records that are compacted before they were ever loaded are not lost.
+    land("c", "2024-01-01")
+    compact(zone, SALES)
+    assert len(load_new_records(zone, warehouse, SALES)) == 1
+    assert_same_rows(warehouse.read("sales").select("sale_id"), zip("abc"))
+
+
+def test_a_missing_root_is_an_error_and_changes_no_table(folder, warehouse):
+    jobs = {refresh: RawZone, refresh_incrementally: RawZone, import_folders: PlainFolders}
+    for job, kind in jobs.items():
+        with pytest.raises(FileNotFoundError):
+            job(kind(folder / "mistyped"), warehouse)
+    assert not warehouse.root.exists()
+
+
+def test_a_route_without_new_messages_changes_nothing(odd_shop, folder):
+    messages = odd_shop.table("shop_messages")
+    inbox = Inbox(folder / "inbox", messages)
+    inbox.deliver(messages)
+    without_user = "SELECT * FROM sales WHERE user_id IS NULL"
+    first = rows_of(run_route(inbox.stream, folder / "route", without_user))
+    assert first
+    assert_same_rows(run_route(inbox.stream, folder / "route", without_user), first)
+
+
+def test_plain_folders_load_and_every_line_is_accounted_for(spark, folder, tmp_path):
+    key = '"user_id": "u1", "timestamp": "t", "product": "Brush"'
+    lines = {
+        "2024031001": [f'{{"sale_id": "b", {key}, "quantity": 9}}'] * 2,
+        "2024031002": [
+            f'{{"sale_id": "a", {key}, "quantity": 2}}',
+            f'{{"sale_id": "b", {key}, "quantity": 3, "price": "NaN"}}',
+            "",
+            '{"sale_id": 7, "quantity": "3"}',
+        ],
+    }
+    for hour, texts in lines.items():
+        (hourly := tmp_path / "raw" / "sales" / f"sales-{hour}.json").mkdir(parents=True)
+        (hourly / "part-0.json").write_text("\n".join(texts))
+    stored = [("a", "u1", 5.0, "Old", 1, "t"), ("7", None, None, None, None, None)]
+    warehouse = Warehouse(folder / "warehouse", {"sales": table(spark, stored, **SALES.fields)})
+
+    assert_same_rows(
+        import_folders(PlainFolders(folder / "raw"), warehouse),
+        [("sales", "2024031001", 2, 0, 0, None, 4), ("sales", "2024031002", 3, 1, 2, 5, 4)],
+    )
+    assert_same_rows(warehouse.read("sales_aggregated"), [("Brush", 23, None), (None, None, None)])
+    assert len(list((tmp_path / "raw").rglob("*"))) == 5
+
+
 def test_catalog_tables_follow_the_warehouse(spark, zone, warehouse):
     catalog.publish(warehouse, "published")
     assert spark.table("published.sales").isEmpty()

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from shoplake.plans.ingest.compaction import compact, compact_and_report, files_by_day
 from shoplake.schemas import INVENTORY, SALES
+from shoplake.sources.files import Folder
 from shoplake.sources.raw_zone import FileCount, RawZone
+from shoplake.sources.retired import obsolete_folders
 from shoplake.sources.scratch import new_folder
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, purge, rows_of
 
 
 def sales(spark, count, arrived):
@@ -95,8 +97,19 @@ def test_a_stopped_compaction_and_a_late_batch_lose_and_double_nothing(spark, zo
     assert (zone.read(SALES).count(), file_counts(zone)["20240501"]) == (2_010, 1)
 
 
-def test_compaction_frees_small_files_in_scratch_space(spark):
-    zone = RawZone(new_folder(spark, "test"))
-    zone.land(sales(spark, 1_001, "2024-05-01"), 0)
+def test_compaction_acts_alike_in_scratch_space_and_in_a_callers_folder(spark, folder):
+    for zone in (RawZone(new_folder(spark, "test")), RawZone(folder)):
+        zone.land(sales(spark, 1_001, "2024-05-01"), 0)
+        compact(zone, SALES)
+        (small_files,) = obsolete_folders(zone.root)
+        assert len(small_files.glob("part-*")) == 10
+    purge(folder)
+    assert (len(folder.glob("*/*/*/part-*")), zone.read(SALES).count()) == (1, 1_001)
+
+
+def test_a_range_of_hours_lists_no_other_hour(zone, monkeypatch):
     compact(zone, SALES)
-    assert len(zone.root.glob("*/*/*/part-*")) == 1
+    listed, glob = set(), Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda *call: listed.update(found := glob(*call)) or found)
+    assert zone.read(SALES, "2024050123", "2024050200").count() == 1_004
+    assert {name for name in listed if "batch_id" in name} == {"ingest_hour=2024050123/batch_id=1"}

@@ -3,9 +3,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.sources.scratch import new_folder
+from shoplake.sources.files import Folder
 from shoplake.sources.versioned import VersionedTable
-from tests.support import table
+from tests.support import purge, table
 
 FIELDS = {"id": "bigint"}
 
@@ -63,12 +63,24 @@ def test_a_repeated_label_and_an_empty_update_write_nothing(folder):
     assert (ids(stored.read()), len(stored.versions())) == ([1], 1)
 
 
-def test_releasing_history_keeps_what_the_last_two_versions_read(spark):
-    stored = VersionedTable(new_folder(spark, "test"), FIELDS)
+def test_releasing_history_keeps_what_the_last_two_versions_read(folder):
+    stored = VersionedTable(folder, FIELDS)
     for numbers in ([1, 11], [2], [3], [4]):
         add(stored, *numbers)
         stored.release_history()
+    purge(folder)
     assert (ids(stored.read()), ids(stored.read(3))) == ([1, 2, 3, 4, 11], [1, 2, 3, 11])
     assert len(stored.folder.glob("v*/part=*")) == 3
     with pytest.raises(LookupError):
         stored.read(1)
+
+
+def test_versions_that_wait_to_be_purged_are_not_looked_into(spark, folder, monkeypatch):
+    stored = VersionedTable(folder, FIELDS)
+    for size in range(5):
+        stored.overwrite(spark.range(size))
+        stored.release_history()
+    visited, locate = [], Folder.hadoop
+    monkeypatch.setattr(Folder, "hadoop", lambda place: visited.append(place.path) or locate(place))
+    assert ids(stored.read()) == [0, 1, 2, 3]
+    assert not any(name in path for path in visited for name in ("v*/", "v00000001", "v00000003"))

@@ -22,7 +22,7 @@ from shoplake.streaming.sales import FirstArrivals, HourlyRevenue, UserUpserts
 from shoplake.streaming.search import LiveIndex, SavedSearchAlerts, TrendingKeywords
 from shoplake.streaming.stock import RestockAlerts
 from shoplake.streaming.visits import CheckoutConfirmations, LiveVisits
-from tests.support import Inbox, assert_same_rows, crash_after_writing, rows_of
+from tests.support import Inbox, assert_same_rows, crash_after_writing, rows_of, table
 
 
 def thirds(rows, *order):
@@ -134,8 +134,41 @@ def test_stateful_job(odd_shop, folder, feed, kind, source, order, expected):
     odd_shop.assert_matches(kind(folder / "job").result(), expected)
 
 
-def test_user_upserts(odd_shop, folder, feed):
-    job = UserUpserts(Warehouse(folder / "job", {"users": odd_shop.table("warehouse_users")}))
+def test_no_log_is_too_early_or_too_late_for_its_visit(spark, folder, feed):
+    def logs(*arrivals):
+        rows = [("192.0.2.1", "login", arrived) for arrived in arrivals]
+        return table(spark, rows, ip_address="string", event="string", ingest_ts="timestamp_ntz")
+
+    job, early = LiveVisits(folder / "job"), logs("1969-07-20", "2024-05-01 10:00:00")
+    later = logs("2024-05-01 11:00:00", "2024-05-01 15:00:00")
+    feed(job.start, [early, later, logs("2024-05-01 10:30:00")])
+    visits = job.result().select(F.col("started_at").cast("string"), "log_count")
+    starts = "1969-07-20 00:00:00", "2024-05-01 10:00:00", "2024-05-01 15:00:00"
+    assert_same_rows(visits, zip(starts, (1, 3, 1), strict=True))
+    assert job.open_visits().count() == 1
+
+
+def test_fifty_user_messages_write_fifty_rows(spark, sample_shop, folder):
+    stored = sample_shop.table("warehouse_users")
+    sent = stored.where("user_id IS NOT NULL AND registered_on IS NOT NULL")
+    sent = sent.dropDuplicates(["user_id"]).orderBy("user_id").limit(50)
+    messages = sent.selectExpr(
+        "xxhash64(user_id) AS message_id",
+        "TIMESTAMP_NTZ '2024-05-01' AS ingest_ts",
+        "to_json(named_struct('table', 'user', 'data', struct(*))) AS value",
+    )
+    inbox = Inbox(folder / "inbox", messages)
+    inbox.deliver(messages)
+    warehouse = Warehouse(folder / "job", {"users": stored})
+    UserUpserts(warehouse).start(inbox.stream, CATCH_UP).awaitTermination()
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+    assert spark.read.parquet(warehouse.root.path, **options).count() == 50
+
+
+@pytest.mark.parametrize("fold_every", [2, 100])
+def test_user_upserts(odd_shop, folder, feed, fold_every):
+    warehouse = Warehouse(folder / "job", {"users": odd_shop.table("warehouse_users")})
+    job = UserUpserts(warehouse, fold_every)
     feed(job.start, thirds(odd_shop.table("shop_messages")))
     odd_shop.assert_matches(job.result(), expected_sql.USERS_AFTER_MESSAGES)
 
@@ -150,12 +183,13 @@ def test_saved_searches(odd_shop, folder, feed):
 def test_the_live_index_drops_old_days_and_ranks_like_a_fresh_one(odd_shop, folder, feed):
     job, messages = LiveIndex(folder / "job"), odd_shop.table("log_messages")
     feed(job.start, thirds(messages, "ingest_ts"))
-    assert [str(day.ingest_date) for day in job.store.days()] == ["2024-04-19", "2024-04-21"]
+    assert [str(day.ingest_date) for day in job.index.days()] == ["2024-04-19", "2024-04-21"]
 
     lemmatizer = Lemmatizer(odd_shop.table("lemma_forms"))
     tokens = matching.query_tokens(odd_shop.table("search_requests"), lemmatizer)
     fresh = ScannedIndex(messages.where(F.col("ingest_ts").cast("date") >= "2024-04-19"))
-    assert_same_rows(ranking.search(job.snapshot(), tokens), rows_of(ranking.search(fresh, tokens)))
+    live = ranking.search(job.index.open(), tokens)
+    assert_same_rows(live, rows_of(ranking.search(fresh, tokens)))
 
 
 @pytest.mark.parametrize("ahead", ["logs", "sales"])

@@ -1,6 +1,7 @@
 """Comparing results, and feeding streams."""
 
 import math
+import shutil
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.sources.files import Folder
+from shoplake.sources.retired import obsolete_folders
 from shoplake.sources.tables import TABLES, literal_table, read_table
 
 
@@ -38,6 +40,12 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def purge(root: Folder) -> None:
+    """Delete, as its owner would, the retired folders of a store in the test's own folder."""
+    for folder in reversed(obsolete_folders(root)):
+        shutil.rmtree(folder.path, ignore_errors=True)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [(1, 0) if math.isnan(v) else (0, v) for v in row if isinstance(v, float)]
@@ -95,6 +103,18 @@ class Inbox:
         rows.coalesce(2).write.parquet(self.path, "append")
 
 
+@contextmanager
+def crash_at(owner: type, method: str):
+    """Make the job in the block die when it first calls a method."""
+
+    def fail(*arguments, **options):
+        raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(owner, method, fail)
+        yield
+
+
 @contextmanager
 def crash_after_writing():
     """Make the query started in the block die once its batch is written but not yet recorded."""

@@ -47,13 +47,21 @@ def test_from_the_log_topic_to_search_map_and_expiry(run, odd_shop, capsys, tmp_
     assert ["nial polish" in hit.message for hit in scanned.collect()] == [True] * 3
     assert_same_rows(indexed, rows_of(scanned))
 
+    run("watch index --broker @topics --log-topic web --state @live --once --output @terms")
+    run("train-lemmas --store @logs --index @live --model @model")
+    options = "--store @logs --hits 3 --index @live --model @model --output @watched"
+    assert_same_rows(run(f"search {options}", "nial polsih"), rows_of(scanned))
+
     assert not run("map --store @logs --keyword blush --browser Opera --output @before").isEmpty()
-    run("expire --store @logs --prefix we --days 2 --as-of 2999-01-01")
+    run("expire --store @logs --prefix we --days 2 --as-of 2999-01-01 --backup @saved")
     assert run("map --store @logs --output @after").isEmpty()
 
     capsys.readouterr()
     run("obsolete @logs")
-    assert capsys.readouterr().out.split() == sorted(map(str, tmp_path.glob("logs/*/*")))
+    assert capsys.readouterr().out.split() == sorted(map(str, tmp_path.glob("logs/*/*/*")))
+
+    run("restore --store @logs --backup @saved")
+    assert not run("map --store @logs --output @restored").isEmpty()
 
 
 def test_every_stateful_job_runs_on_the_topics(run, odd_shop):
