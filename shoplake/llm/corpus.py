@@ -1,15 +1,13 @@
 """Columns and small steps that the corpus operators share."""
 
+import json
 import math
 import pickle
-from collections.abc import Sequence
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.sources.scratch import lookup_side
-
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -58,24 +56,27 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def sample_texts(rows: DataFrame, per: Sequence[str], max_texts: int, max_bytes: int) -> DataFrame:
-    """A repeatable sample with at most ``max_texts`` rows and ``max_bytes`` of text in each group.
+def sample_texts(
+    rows: DataFrame, max_texts: int, max_bytes: int, per: str | None = None
+) -> DataFrame:
+    """A repeatable sample of at most ``max_texts`` rows and ``max_bytes`` of text.
 
-    Rows are drawn by a hash of all their columns, so repeated rows count once. A text that would
-    take over a quarter of the bytes is never drawn.
+    With ``per``, a string column of a few non-null values, each value gets such a sample. Rows are
+    drawn by a hash of all their columns, so repeated rows count once. A text that would take over a
+    quarter of the bytes is never drawn.
     """
-    size, groups = F.octet_length("text"), F.struct(F.lit(0), *per).alias("_group")
-    ticket = (F.xxhash64(*rows.columns) / 2.0**64 + 0.5).alias("_ticket")
-    drawn = rows.where(size <= max_bytes // 4).select("*", groups, ticket)
+    size, ticket = F.octet_length("text"), F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    added = {"_group": F.col(per) if per else F.lit(""), "_ticket": ticket}
+    drawn = rows.where(size <= max_bytes // 4).withColumns(added)
 
     # Thinning first leaves the window below with few more rows than the sample has.
     enough = 1.2 * max_texts + 10 * math.sqrt(max_texts)
-    shares = drawn.groupBy("_group").agg((enough / F.approx_count_distinct("_ticket")))
-    thinned = drawn.join(lookup_side(shares.toDF("_group", "_share")), "_group")
+    shares = drawn.groupBy("_group").agg(enough / F.approx_count_distinct("_ticket")).collect()
+    share_of = F.from_json(F.lit(json.dumps(dict(shares))), "map<string, double>")
     so_far = Window.partitionBy("_group").orderBy("_ticket")
     fits = (F.count("*").over(so_far) <= max_texts) & (F.sum(size).over(so_far) <= max_bytes)
     return (
-        thinned.where(F.col("_ticket") <= F.col("_share"))
+        drawn.where(F.col("_ticket") <= share_of[F.col("_group")])
         .dropDuplicates(["_ticket"])
         .withColumn("_fits", fits)
         .where("_fits")

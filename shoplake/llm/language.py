@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shoplake.llm.arrays import code_points, offsets_of, owners, ranges, slices
 from shoplake.llm.corpus import sample_texts, share, spare_name, whole_text
 from shoplake.llm.subwords import Words, buckets, split_words
-from shoplake.sources.scratch import temporary_steps
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 16.0
@@ -218,11 +217,10 @@ def train(
         used = scripts > _LEAST_SCRIPT_SHARE * scripts.sum()
         return pa.table({"lang": sample["lang"][:1], "logs": [logs], "scripts": [used]})
 
-    with temporary_steps():
-        examples = labelled.select(F.col("lang").cast("string"), "text")
-        sample = sample_texts(examples, ["lang"], texts_per_language, bytes_per_language)
-        schema = "lang string, logs array<float>, scripts array<boolean>"
-        profiles = sample.groupBy("lang").applyInArrow(profile, schema).toArrow()
+    examples = labelled.select(F.col("lang").cast("string"), "text")
+    sample = sample_texts(examples, texts_per_language, bytes_per_language, per="lang")
+    schema = "lang string, logs array<float>, scripts array<boolean>"
+    profiles = sample.groupBy("lang").applyInArrow(profile, schema).toArrow()
     if not len(profiles):
         return LanguageModel(
             alphabet, [UNDETERMINED], np.empty((1, 0)), np.zeros((1, _OTHER_SCRIPT + 1), bool)

@@ -107,20 +107,25 @@ def pack(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_LENGTH) -> Data
     """
     # The input partition is part of the hash so that null and repeated ids spread as well.
     ticket = F.xxhash64("doc_id", "piece", "length", F.spark_partition_id())
+    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Until a piece is placed, its sequence_id is the number of its pool.
     dealt = (
         pieces.drop("sequence_id", "offset")
         .withColumn("sequence_id", F.pmod(ticket, F.lit(pools)))
-        .repartitionById(pools, F.col("sequence_id").cast("int"))
-        .sortWithinPartitions(F.desc("length"), F.asc_nulls_last("doc_id"), "piece")
+        .repartitionById(tasks, F.col("sequence_id").cast("int"))
+        .sortWithinPartitions("sequence_id", F.desc("length"), F.asc_nulls_last("doc_id"), "piece")
     )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = OpenBins(capacity)
+        open_pool = bins = None
         for batch in batches:
-            places = [bins.place(length) for length in batch["length"].to_pylist()]
-            chosen, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            numbers = pa.array(chosen * pools + batch["sequence_id"].to_numpy())
-            numbered = batch.set_column(batch.num_columns - 1, "sequence_id", numbers)
+            numbers, offsets = np.empty((2, len(batch)), np.int64)
+            for row, piece in enumerate(batch.select(["sequence_id", "length"]).to_pylist()):
+                if piece["sequence_id"] != open_pool:
+                    open_pool, bins = piece["sequence_id"], OpenBins(capacity)
+                chosen, offsets[row] = bins.place(piece["length"])
+                numbers[row] = chosen * pools + open_pool
+            numbered = batch.set_column(batch.num_columns - 1, "sequence_id", pa.array(numbers))
             yield numbered.append_column("offset", pa.array(offsets))
 
     return dealt.mapInArrow(fill, StructType(list(dealt.schema)).add("offset", "long"))

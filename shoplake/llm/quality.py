@@ -152,7 +152,7 @@ def train(
         targets = materialize(usable.groupBy("doc_id").agg(F.avg("quality").alias("target")))
         drawn = lookup_side(uniform_sample(targets, "doc_id", max_examples))
         labelled = materialize(docs.select("doc_id", whole_text()).join(drawn, "doc_id"))
-        sample = sample_texts(labelled.drop("doc_id"), [], max_examples, max_bytes).toArrow()
+        sample = sample_texts(labelled.drop("doc_id"), max_examples, max_bytes).toArrow()
     sample = sample.sort_by([("text", "ascending"), ("target", "ascending")])
     return fit(sample["text"].combine_chunks(), sample["target"].to_numpy(), **options)
 

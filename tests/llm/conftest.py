@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,8 +5,8 @@ from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_dir(test_data):
+    return str(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")

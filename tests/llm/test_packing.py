@@ -58,7 +58,7 @@ def test_longer_pieces_are_placed_first(spark):
 
 
 def test_odd_rows_are_all_packed_and_assembled(odd_docs):
-    packed = packing.pack(packing.cut_pieces(odd_docs, queries.packing_encoder(), 512), 3, 512)
+    packed = packing.pack(packing.cut_pieces(odd_docs, queries.packing_encoder(), 512), 20, 512)
     pieces = packed.collect()
     assert bag([piece[:5] for piece in pieces]) == bag(expected_pieces(ODD_ROWS, 512))
     joined = [(n, b"".join(p.ids for p in parts)) for n, parts in sequences_of(pieces, 512).items()]

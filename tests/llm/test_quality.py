@@ -53,7 +53,7 @@ def test_without_examples_every_text_scores_a_half(spark, no_docs, odd_docs):
 def test_a_sample_keeps_both_bounds_in_each_group(spark):
     rows = [(n, prose(n, 3 if n % 2 else 200), str(n % 2)) for n in range(600)]
     examples = documents(spark, rows + [(0, "hot", "1")] * 900).select("lang", "text")
-    drawn = sample_texts(examples, ["lang"], 20, 10_000).collect()
+    drawn = sample_texts(examples, 20, 10_000, per="lang").collect()
     assert len({row.text for row in drawn if row.lang == "1"}) == 20
     assert 8_000 < sum(len(row.text) for row in drawn if row.lang == "0") <= 10_000
 
