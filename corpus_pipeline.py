@@ -5,6 +5,8 @@ All but the last return the columns that they were given, extra ones included, a
 empty table into an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             release(spent)
         spent = folder
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="directory with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    packing.assemble(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
