@@ -39,13 +39,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_shop(spark):
-    return Shop(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_shop(spark):
-    return Shop(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_shop(spark, test_data):
+    return Shop(spark, test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop(spark, test_data):
+    return Shop(spark, test_data / "sf0.1")
 
 
 @pytest.fixture(scope="session")

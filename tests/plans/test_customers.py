@@ -70,3 +70,8 @@ def test_large_weeks_overlap_closely_in_bounded_space(spark):
     assert max(len(row.buyers) for row in sketches.collect()) < 300_000
     ((*_, either, both),) = rows_of(loyalty.buyer_overlap(sketches))
     assert (either, both) == pytest.approx((500_000, 100_000), abs=15_000)
+
+
+def test_pairs_of_weeks_are_combined_in_many_tasks(sample_shop):
+    pairs = sample_shop.run(queries.approx_buyer_overlap)
+    assert pairs.select(F.spark_partition_id()).distinct().count() >= 4
