@@ -270,7 +270,7 @@ def _map(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
-    """Index the stored days that the index does not have yet."""
+    """Index the stored days that the index lacks or holds only a part of."""
     store = LogStore(Folder(spark, args.store))
     store.root.require()
     StoredIndex(Folder(spark, args.index).create()).catch_up(store)

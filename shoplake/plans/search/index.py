@@ -26,7 +26,8 @@ from shoplake.sources.topics import LOG_TOPIC
 # tf counts the term in the log, dl all the log's tokens, and df the logs that have the term.
 _POSTING: Fields = {"term": "string", "log_id": "bigint", "tf": "bigint", "dl": "bigint"}
 _TERM: Fields = {"term": "string", "df": "bigint"}
-_CORPUS: Fields = {"logs": "bigint", "tokens": "bigint"}
+# Of all messages, only those that have tokens count as logs of the corpus.
+_CORPUS: Fields = {"messages": "bigint", "logs": "bigint", "tokens": "bigint"}
 
 _PUSHED_DOWN_KEYS = 1_000
 
@@ -67,7 +68,8 @@ def _sized(messages: DataFrame, *kept: str) -> DataFrame:
 
 
 def _corpus_totals(logs: DataFrame, *by: str) -> DataFrame:
-    return logs.groupBy(*by).agg(F.count_if(F.col("dl") > 0), F.sum("dl")).toDF(*by, *_CORPUS)
+    totals = F.count("*"), F.count_if(F.col("dl") > 0), F.sum("dl")
+    return logs.groupBy(*by).agg(*totals).toDF(*by, *_CORPUS)
 
 
 def _term_totals(logs: DataFrame, *by: str) -> DataFrame:
@@ -86,7 +88,7 @@ class TermIndex(ABC):
         self._corpus = corpus
 
     def corpus(self) -> Corpus:
-        logs, tokens = self._corpus.agg(*map(F.sum, _CORPUS)).first()
+        logs, tokens = self._corpus.agg(F.sum("logs"), F.sum("tokens")).first()
         return Corpus(logs, tokens / logs) if logs else Corpus(0, 0.0)
 
     @abstractmethod
@@ -158,11 +160,13 @@ class StoredIndex:
             self._corpus.append(_corpus_totals(logs, *DAY), batch_id)
 
     def catch_up(self, logs: DailyStore) -> None:
-        """Index the days that ``logs`` has and the index lacks."""
-        indexed = {day.key for day in self.days()}
-        if missing := [day for day in logs.days() if day.key not in indexed]:
-            self.drop(lambda day: day.key not in indexed)
-            self.add(logs.read(missing), "whole-day")
+        """Index anew each day of ``logs`` that the index lacks, or holds only a part of."""
+        stored = logs.read().groupBy(*DAY).count()
+        indexed = self._corpus.read().groupBy(*DAY).agg(F.sum("messages"))
+        stale = {(dataset, day) for dataset, day, _ in stored.subtract(indexed).collect()}
+        if stale:
+            self.drop(lambda day: day.key in stale)
+            self.add(logs.read(day for day in logs.days() if day.key in stale), "whole-day")
 
     def days(self) -> list[StoredDay]:
         """The days with an indexed log, even one without tokens."""

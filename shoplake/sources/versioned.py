@@ -17,6 +17,7 @@ from shoplake.sources.tables import empty_table, read_parquet
 _LABEL = r"[A-Za-z0-9_.-]*"
 _VERSION_FOLDER = re.compile(rf"v(\d+)-[0-9a-f]+-({_LABEL})")
 _FOLDER_IN_PATH = r"/(v\d+-[^/]+(?:/part=[^/]+)?)/[^/]+$"
+_HISTORY_RELEASED = "_HISTORY_RELEASED"
 _KEPT = "_KEPT_FROM_"
 _WHOLE = ""
 
@@ -45,7 +46,10 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The complete versions that have not been given up, oldest first."""
-        return [v for v in self._in_use()[0] if (self.folder / v.name / SUCCESS_MARKER).exists()]
+        found = {f"{version.name}/{SUCCESS_MARKER}": version for version in self._in_use()[0]}
+        names = ",".join(version.name for version in found.values())
+        sealed = self.folder.glob(f"{{{names}}}/{SUCCESS_MARKER}") if found else ()
+        return sorted(found[marker] for marker in sealed)
 
     def _in_use(self) -> tuple[list[Version], int]:
         """The folders not given up, complete or not, and the oldest version that can be read.
@@ -55,7 +59,7 @@ class VersionedTable:
         """
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.folder.glob("v*")))
         found = sorted(Version(int(match[1]), match[2], match[0]) for match in matches)
-        for noted in reversed(found):
+        for noted in reversed(found) if (self.folder / _HISTORY_RELEASED).exists() else ():
             if notes := (self.folder / noted.name).glob(f"{_KEPT}*"):
                 oldest = max(int(note.removeprefix(_KEPT)) for note in notes)
                 kept = (self.folder / noted.name).read_text(f"{_KEPT}{oldest}").split()
@@ -144,6 +148,8 @@ class VersionedTable:
         notes, oldest = self.folder / history[-1].name, latest[-1][-1].number
         if not (notes / f"{_KEPT}{oldest}").exists():
             notes.write_text(f"{_KEPT}{oldest}", "\n".join(sorted(kept)))
+        if not (self.folder / _HISTORY_RELEASED).exists():
+            self.folder.write_text(_HISTORY_RELEASED)
 
     def _parts(self, history: list[Version]) -> dict[str, str]:
         parts: dict[str, str] = {}

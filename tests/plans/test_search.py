@@ -115,8 +115,9 @@ def test_ranks_have_no_gaps_when_the_index_is_older_than_the_store(spark, folder
     store, stored = LogStore(folder / "logs"), index.StoredIndex(folder / "index")
     logs = [(n, "web", f"2024-05-0{1 + n % 2}", "paris") for n in range(6)]
     fields = {"log_id": "bigint", "dataset": "string", "ingest_ts": "timestamp_ntz"}
-    store.append(table(spark, logs, **fields, message="string"), batch_id=0)
-    stored.catch_up(store)
+    for batch_id, batch in enumerate([logs[:4], logs[4:]]):
+        store.append(table(spark, batch, **fields, message="string"), batch_id)
+        stored.catch_up(store)
     store.expire("", 0, as_of=date(2024, 5, 2))
 
     no_forms = Lemmatizer(table(spark, [], form="string", lemma="string"))
