@@ -77,15 +77,15 @@ class WindowSet:
 
     def scan(self, words: list[bytes]) -> tuple[np.ndarray, set[str]]:
         """Which of the words lie in a window of the set, and the ids of those windows' items."""
-        hit, items, verdicts = np.zeros(len(words), bool), set(), {}
+        hit, items, confirmed = np.zeros(len(words), bool), set(), {}
         for size, hashes in _window_hashes(words, max(self.sizes, default=0)):
             for place, entries in self._look_up(hashes) if size in self.sizes else ():
                 window = b" ".join(words[place : place + size])
-                if window not in verdicts:
+                if window not in confirmed:
                     holders = {i for i, a, b in entries.tolist() if self.texts[i][a:b] == window}
-                    verdicts[window] = bool(holders)
+                    confirmed[window] = bool(holders)
                     items |= holders
-                hit[place : place + size] |= verdicts[window]
+                hit[place : place + size] |= confirmed[window]
         return hit, {self.item_ids[item] for item in items} - {None}
 
     def _look_up(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
