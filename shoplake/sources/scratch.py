@@ -103,13 +103,14 @@ def temporary_steps() -> Iterator[None]:
 
 
 def stored_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make ``job``, whose first argument is a DataFrame, store its result and free its steps."""
+    """Make ``job``, which takes at least one DataFrame, store its result and free its steps."""
 
     @wraps(job)
-    def run(rows: DataFrame, *args, **options) -> DataFrame:
+    def run(*args: P.args, **options: P.kwargs) -> DataFrame:
+        rows = next(given for given in (*args, *options.values()) if isinstance(given, DataFrame))
         folder = new_step(rows.sparkSession)
         with temporary_steps():
-            return materialize(job(rows, *args, **options), folder)
+            return materialize(job(*args, **options), folder)
 
     return run
 
