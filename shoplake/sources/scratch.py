@@ -119,15 +119,16 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """Materialize the smaller side of a join, and broadcast it if its measured size allows.
 
     Adaptive execution would make the same choice only after shuffling the larger side. Files can
-    be far smaller than the rows they hold, so small files are also measured unpacked.
+    be far smaller than the rows they hold, so small files are also measured unpacked. Beyond that
+    size the join hashes this side, which spares sorting the other on what may be a hot key.
     """
     folder = new_step(rows.sparkSession)
     stored = materialize(rows, folder)
-    if folder.size() > BROADCAST_BYTES:
-        return stored
-    unpacked = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0] or 0
-    # Left to itself, Spark would go by the size of the files and broadcast.
-    return F.broadcast(stored) if unpacked <= BROADCAST_UNPACKED_BYTES else stored.hint("merge")
+    if folder.size() <= BROADCAST_BYTES:
+        unpacked = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0] or 0
+        if unpacked <= BROADCAST_UNPACKED_BYTES:
+            return F.broadcast(stored)
+    return stored.hint("shuffle_hash")
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
