@@ -2,13 +2,14 @@
 
 A passage that was pasted into the middle of different lines makes no equal lines. So what remains
 is treated once more in the same way, with every run of ``passage_words`` words as a unit. Those
-runs are as many as the corpus has words, so they are hashed only around anchors that repeat: each
-run's least shingle hash, after Schleimer et al., "Winnowing", 2003. Equal runs have equal anchors,
-so none is missed.
+runs are as many as the corpus has words, so one is hashed only if its anchor occurs more than once.
+The anchor is its least shingle hash, after Schleimer et al., "Winnowing", 2003. Equal runs have
+equal anchors, so none is missed.
 """
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from shoplake.sources.scratch import lookup_side, materialize, stored_result
 LINE = re.compile(r"[^\n]+\n?")
 PARAGRAPH = re.compile(r"(?m)(?:^[^\S\n]*+\S[^\n]*\n?)+(?:[^\S\n]*+\n)*")
 
+_WORD = re.compile(r"\S+")
 _HASHED = {"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()}
 _UNITS = pa.list_(pa.struct({**_HASHED, "anchors": pa.list_(pa.int64())}))
 _PASSAGES = pa.list_(pa.struct(_HASHED))
@@ -60,22 +62,32 @@ class Units:
             counts = len(normal) >= max(self.min_characters, 1)
             if counts or first < stop:
                 digest = xxhash.xxh3_128_digest(normal.encode()) if counts else None
-                yield digest, unit.start(), unit.end(), anchors[first:stop]
+                yield digest, unit.start(), unit.end(), _at_most_twice(anchors[first:stop])
 
-    def passages(self, text: str, suspect: list[int], removed: list[int]) -> Iterator[tuple]:
-        """Digest and span of the runs that touch a ``suspect`` unit and no ``removed`` one."""
-        units, word_offsets, hashes = self._words(text)
-        size, starts = self.passage_words, [unit.start() for unit in units]
-
-        def touch(unit_starts: list[int]) -> np.ndarray:
-            so_far = offsets_of(np.repeat(np.isin(starts, unit_starts), np.diff(word_offsets)))
-            return so_far[size:] > so_far[:-size]
+    def passages(self, text: str, shared: list[int], removed: list[int]) -> Iterator[tuple]:
+        """Digest and span of the runs with a ``shared`` anchor that touch no ``removed`` unit.
 
-        word = re.compile(r"\S+")
-        spans = [found.span() for unit in units for found in word.finditer(text, *unit.span())]
-        for first in np.flatnonzero(touch(suspect) & ~touch(removed)).tolist():
-            digest = xxhash.xxh3_128_digest(hashes[first : first + size].tobytes())
-            yield digest, spans[first][0], spans[first + size - 1][1]
+        Runs that must share a fate are one row: those that overlap their own first occurrence in
+        this text go with that, and a stretch of later repeats goes under the digest of its first.
+        """
+        units, word_offsets, hashes = self._words(text)
+        size, gone = self.passage_words, np.isin([unit.start() for unit in units], removed)
+        gone_before = offsets_of(np.repeat(gone, np.diff(word_offsets)))
+        intact = gone_before[size:] == gone_before[:-size]
+        wanted = intact & np.isin(self._shingles(hashes)[1], shared)
+
+        firsts, stretches = {}, []
+        for place in np.flatnonzero(wanted).tolist():
+            digest = xxhash.xxh3_128_digest(hashes[place : place + size].tobytes())
+            row = firsts.setdefault(digest, [digest, place, place])
+            if place >= row[1] + size:
+                if not stretches or place >= stretches[-1][2] + size:
+                    stretches.append([digest, place, place])
+                row = stretches[-1]
+            row[2] = place
+        spans = [word.span() for unit in units for word in _WORD.finditer(text, *unit.span())]
+        for digest, first, last in (*firsts.values(), *stretches):
+            yield digest, spans[first][0], spans[last + size - 1][1]
 
     def _words(self, text: str) -> tuple[list[re.Match], np.ndarray, np.ndarray]:
         """The units, the offsets of their words, and a hash of each word."""
@@ -85,18 +97,38 @@ class Units:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, folded), np.uint64, len(folded))
         return units, offsets_of(list(map(len, words))), hashes.view(np.int64)
 
+    def _shingles(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of every shingle of half a run's words, and the least of them in every run."""
+        width, sums = (self.passage_words + 1) // 2, offsets_of(hashes)
+        shingles = sums[width:] - sums[:-width]
+        return shingles, _sliding(np.minimum, shingles, self.passage_words - width + 1)
+
     def _anchors(self, hashes: np.ndarray) -> tuple[np.ndarray, list[int]]:
         """The places and values of the shingle hashes that are the least of some run."""
-        width = max(1, 2 * self.passage_words // 5)
-        sums = offsets_of(hashes)
-        least = shingles = sums[width:] - sums[:-width]
-        covered, per_run = 1, self.passage_words - width + 1
-        while step := min(covered, per_run - covered):
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        places = np.flatnonzero(np.isin(shingles, np.unique(least)))
+        shingles, least = self._shingles(hashes)
+        if not len(least):
+            return least, []
+        edge = np.full(len(shingles) - len(least), np.iinfo(np.int64).min)
+        best_chance = _sliding(np.maximum, np.concatenate([edge, least, edge]), len(edge) + 1)
+        places = np.flatnonzero(shingles == best_chance)
         return places, shingles[places].tolist()
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of every ``width`` consecutive values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _at_most_twice(anchors: list[int]) -> list[int]:
+    """Twice is enough to show that an anchor repeats."""
+    if len(set(anchors)) == len(anchors):
+        return anchors
+    return [anchor for anchor, count in Counter(anchors).items() for _ in range(min(count, 2))]
+
+
 @stored_result
 def repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Every occurrence of a unit or passage but the earliest, that of the lowest id and offset.
@@ -111,19 +143,19 @@ def repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
         return _lists(map(units.hashed, _decoded(texts)), _UNITS)
 
     @F.arrow_udf(from_arrow_type(_PASSAGES))
-    def hashed_passages(texts: pa.Array, suspect: pa.Array, removed: pa.Array) -> pa.Array:
-        found = map(units.passages, _decoded(texts), suspect.to_pylist(), removed.to_pylist())
+    def hashed_passages(texts: pa.Array, shared: pa.Array, removed: pa.Array) -> pa.Array:
+        found = map(units.passages, _decoded(texts), shared.to_pylist(), removed.to_pylist())
         return _lists(found, _PASSAGES)
 
     texts = docs.select(document_key().alias("key"), whole_text())
-    ranked = _with_earliest(texts.select("key", F.inline(hashed_units("text"))))
+    ranked = stored_result(_with_earliest)(texts.select("key", F.inline(hashed_units("text"))))
     lines = ranked.where("is_repeat").select("key", *_REMOVED)
 
-    anchors = ranked.where(~F.col("is_repeat")).withColumn("anchor", F.explode("anchors"))
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    suspects = anchors.join(lookup_side(shared), "anchor", "left_semi")
-    marks = _starts(suspects, "suspect").join(_starts(lines, "removed"), "key", "left")
-    passages = F.inline(hashed_passages("text", "suspect", F.coalesce("removed", F.array())))
+    anchors = ranked.where(~F.col("is_repeat")).select("key", F.explode("anchors").alias("anchor"))
+    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = anchors.join(lookup_side(repeated), "anchor", "left_semi")
+    marks = _sets(shared, "anchor", "shared").join(_sets(lines, "start", "removed"), "key", "left")
+    passages = F.inline(hashed_passages("text", "shared", F.coalesce("removed", F.array())))
     runs = _with_earliest(texts.join(lookup_side(marks), "key").select("key", passages))
     return lines.union(_merged(runs.where("is_repeat").select("key", *_REMOVED)))
 
@@ -143,33 +175,31 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return cleaned.withColumn("removed", F.coalesce(listed, F.array())).drop(key, listed)
 
 
-@stored_result
 def _with_earliest(hashed: DataFrame) -> DataFrame:
-    """Add where each digest occurs first, and ``is_repeat``: whether a row lies wholly after it."""
-    hashed = materialize(hashed)
+    """Replace each digest by where it occurs first, and by whether this row ``is_repeat``."""
+    hashed, place, first = materialize(hashed), F.struct("key", "start"), F.col("first")
     earliest = (
         hashed.dropna(subset="digest")
         .groupBy("digest")
-        .agg(F.min(F.struct("key", "start", "end")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
+        .where("occurrences > 1")
     )
-    first = F.col("first")
-    is_later = (F.col("key") != first.key) | (F.col("start") >= first.end)
     return join_on_key(hashed, earliest, ["digest"], "left").select(
-        *hashed.columns,
+        *hashed.drop("digest").columns,
         first.key.doc_id.alias("first_doc_id"),
         first.start.alias("first_start"),
-        is_later.eqNullSafe(True).alias("is_repeat"),
+        (place != first).eqNullSafe(True).alias("is_repeat"),
     )
 
 
 def _merged(runs: DataFrame) -> DataFrame:
     """One span for each stretch of overlapping runs, which names the origin of its first."""
     in_order = Window.partitionBy("key").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     origin = (F.min_by(name, "start") for name in ("first_doc_id", "first_start"))
     return (
         runs.distinct()
-        .withColumn("opens", F.col("start") > F.lag("end").over(in_order))
+        .withColumn("opens", F.col("start") > reached)
         .withColumn("stretch", F.count_if("opens").over(in_order))
         .groupBy("key", "stretch")
         .agg(F.min("start"), F.max("end"), *origin)
@@ -177,8 +207,8 @@ def _merged(runs: DataFrame) -> DataFrame:
     )
 
 
-def _starts(units: DataFrame, name: str) -> DataFrame:
-    return units.groupBy("key").agg(F.collect_set("start").alias(name))
+def _sets(rows: DataFrame, column: str, name: str) -> DataFrame:
+    return rows.groupBy("key").agg(F.collect_set(column).alias(name))
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:

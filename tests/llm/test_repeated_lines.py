@@ -76,7 +76,7 @@ def test_odd_rows_and_a_line_in_every_document(spark):
     rows = ODD_ROWS + [(100 + n, f"{footer}\n{prose(n % 40, 70)}\n{footer}") for n in range(120)]
     pasted = prose("pasted", 40) + "\n" + prose("more", 40)
     rows += [(300 + n, f"{prose(-n, 9)} {pasted} {prose(f'end {n}', 9)}") for n in range(1, 30)]
-    rows += [rows[-1], (400, "la " * 300)]
+    rows += [rows[-1], (400, "la " * 300), (401, "la " * 70), (402, f"{prose(402, 7)} " * 30)]
     assert outcome(remove_repeats(with_clashing_columns(documents(spark, rows)))) == bag(
         plain_removal(rows)
     )
