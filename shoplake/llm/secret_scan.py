@@ -5,11 +5,9 @@ so a query is a few bitwise operations per block, and a trigram that every text
 A pattern runs only on the documents that its query admits, or on all if it needs no trigram.
 """
 
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +21,7 @@ from shoplake.sources.scratch import lookup_side
 
 PLACEHOLDER = "[REDACTED]"
 
+_PIECE_BYTES = 256
 _SPANS = "array<struct<start: long, rank: int, end: long, kind: string>>"
 
 
@@ -75,11 +74,20 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
     Rows of one id share their bit, and a null id counts as 0, which can only add candidates. Store
     the index of all trigrams to try new rules later without indexing again.
     """
-    wanted = r"[\x00-\x7f]{3}" if trigrams is None else _one_of(sorted(trigrams))
-    held = F.regexp_extract_all(F.lower(whole_text()), F.lit(f"(?=({wanted}))"), 1)
-    postings = docs.select(F.explode(F.array_distinct(held)), _block(), _bit())
+
+    def pieces(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(_PIECE_BYTES))
+        return F.transform(starts, lambda start: F.substring(data, start, _PIECE_BYTES + 2))
+
+    trigram = F.col("trigram")
+    is_ascii = (F.length(trigram) == 3) & F.is_valid_utf8(trigram)
+    # Bytes can be cut at any place in constant time, and short pieces keep the rows small.
     return (
-        postings.toDF("trigram", "block", "bit")
+        docs.select(_block(), _bit(), F.explode(let(F.lower(whole_text()).cast("binary"), pieces)))
+        .toDF("block", "bit", "piece")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(_PIECE_BYTES))))
+        .withColumn("trigram", F.substring("piece", F.col("place"), 3).cast("string"))
+        .where(is_ascii if trigrams is None else trigram.isin(sorted(trigrams)))
         .groupBy("trigram", "block")
         .agg(F.bit_or("bit").alias("members"))
     )
@@ -153,15 +161,6 @@ def _bit() -> Column:
     return F.expr("shiftleft(1L, int(coalesce(bigint(doc_id), 0) & 63))")
 
 
-def _one_of(strings: Sequence[str]) -> str:
-    """A pattern for sorted strings of one length that tests each common prefix once."""
-    if not any(strings):
-        return "" if strings else "(?!)"
-    by_first = groupby(strings, key=lambda string: string[0])
-    branches = (re.escape(first) + _one_of([s[1:] for s in rest]) for first, rest in by_first)
-    return f"(?:{'|'.join(branches)})"
-
-
 def _evaluate(query: Query, postings: Column) -> Column:
     """Intersect and unite the bitmaps of one block."""
     if isinstance(query, str):
