@@ -169,8 +169,9 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """
     key, listed = spare_name(docs, "key"), spare_name(docs, "removed")
     spans = F.sort_array(F.collect_set(F.struct(*_REMOVED)))
-    per_document = lookup_side(repeats(docs, units).groupBy("key").agg(spans).toDF(key, listed))
-    joined = docs.join(per_document, document_key() == F.col(key), "left")
+    # Many documents have some repeat, so this table grows with the corpus and is not broadcast.
+    per_document = materialize(repeats(docs, units).groupBy("key").agg(spans).toDF(key, listed))
+    joined = docs.join(per_document.hint("shuffle_hash"), document_key() == F.col(key), "left")
     cleaned = with_text(joined, replace_spans(F.col("text"), F.col(listed), ""))
     return cleaned.withColumn("removed", F.coalesce(listed, F.array())).drop(key, listed)
 
