@@ -95,8 +95,9 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     key = spare_name(docs, "key")
     groups = near_duplicate_groups(docs, **options)
-    leaders = groups.select(F.col("leader").alias(key)).distinct()
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
+    # As text the keys have one type on both sides, so the join reuses the shuffle before it.
+    leaders = groups.select(F.to_json("leader").alias(key)).distinct()
+    once = docs.withColumn(key, F.to_json(document_key())).dropDuplicates([key])
     return once.join(leaders, key, "left_semi").drop(key)
 
 
