@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import code_points, offsets_of, owners, ranges, slices
+from shoplake.llm.arrays import SLICE_BYTES, code_points, offsets_of, owners, ranges, slices
 from shoplake.llm.corpus import sample_texts, share, spare_name, whole_text
 from shoplake.llm.subwords import Words, buckets, split_words
 
@@ -234,7 +234,7 @@ def train(
 def _identified(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
     shared = share(docs.sparkSession, model)
     # Working memory grows with words times languages.
-    slice_bytes = (24 << 20) // max(len(model.languages), 8)
+    slice_bytes = min(SLICE_BYTES, 12 * SLICE_BYTES // len(model.languages))
 
     @F.arrow_udf(_RESULT)
     def language(texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from shoplake.llm.arrays import binary_array, owners, ranges, slices
 from shoplake.llm.corpus import doc_id, share, whole_text
-from shoplake.llm.tokens import ENCODE_BYTES, Encoder
+from shoplake.llm.tokens import Encoder
 
 SEQUENCE_LENGTH = 2_048
 DOCUMENTS_PER_POOL = 16_384
@@ -74,7 +74,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGT
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slices(batch["text"], ENCODE_BYTES):
+            for some in slices(batch["text"]):
                 ids, offsets = shared.value.encode(batch["text"][some])
                 counts = -(-np.diff(offsets) // capacity)
                 document, piece = owners(counts), ranges(0, counts)
@@ -89,6 +89,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGT
                         "ids": binary_array(ids, bounds).cast(pa.binary()),
                     }
                 )
+                pa.default_memory_pool().release_unused()
 
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, _PIECE)
 

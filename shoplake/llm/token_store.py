@@ -28,12 +28,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shoplake.llm.arrays import binary_array, offsets_of, slices
 from shoplake.llm.corpus import doc_id, share, whole_text
 from shoplake.llm.grammar import Grammar, compress
-from shoplake.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder
+from shoplake.llm.tokens import ID_TYPE, Encoder
 from shoplake.sources.files import Folder
 from shoplake.sources.scratch import lookup_side
 
 SHARD_TOKENS = 1 << 19
 
+_ENCODE_BYTES = 6 * 1024 * 1024
 _GRAMMAR_ARRAYS = [field.name for field in fields(Grammar)]
 _SHARD = pa.schema(
     {name: pa.int64() for name in ("part", "offset", "n_tokens", "first_doc", "last_doc")}
@@ -62,7 +63,7 @@ def write_tokens(
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for some in slices(batch["text"], ENCODE_BYTES):
+            for some in slices(batch["text"], _ENCODE_BYTES):
                 ids, offsets = shared.value.encode(batch["text"][some])
                 doc_ids = batch["doc_id"][some]
                 for first, stop in _even_runs(offsets, shard_tokens):

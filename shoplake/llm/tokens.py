@@ -17,7 +17,6 @@ from tokenizers import Tokenizer
 from shoplake.llm.arrays import binary_array, flat_bytes, offsets_of, slices
 
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 6 * 1024 * 1024
 REMEMBERED_BYTES = 48 * 1024 * 1024
 
 _CALL_BYTES = 8 * 1024
