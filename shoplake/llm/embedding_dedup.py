@@ -106,8 +106,11 @@ def near_duplicate_vectors(
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "leader").toDF("source", "target"))
-    labelled = (
-        nodes.join(degrees, "node", "left")
+    # From here on 128 bits stand for a vector, which is not shuffled again.
+    digest = F.array(*(F.xxhash64(F.lit(seed), "vector") for seed in (0, 1))).alias("digest")
+    labelled = materialize(
+        nodes.select("node", "copies", "first", digest)
+        .join(degrees, "node", "left")
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
@@ -115,7 +118,7 @@ def near_duplicate_vectors(
     smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     answers = join_on_key(labelled, smallest, ["component"], "inner")
     return (
-        join_on_key(valid, answers, ["vector"], "inner")
+        join_on_key(valid.select("vec_id", digest), answers, ["digest"], "inner")
         .select("vec_id", "n_links", "component_id")
         .union(rows.where(~F.col("valid")).select("vec_id", F.lit(0), "vec_id"))
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
