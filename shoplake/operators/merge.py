@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.skew import MIN_HOT_ROWS, hot_key_test, join_on_key
+from shoplake.operators.skew import MIN_HOT_ROWS, hot_key_test, hot_size, join_on_key
 from shoplake.sources.scratch import materialize
 
 
@@ -54,7 +54,7 @@ def pair_up(
 
     equals = "<=>" if null_keys_match else "="
     same_key = [F.expr(f"`old_{name}` {equals} `new_{name}`") for name in key]
-    is_hot = hot_key_test(target, key, min_hot_rows)
+    is_hot = hot_key_test(target, key, hot_size(target, min_hot_rows))
     if is_hot is None:
         return side(target, "old").join(side(source, "new"), same_key, "full")
 

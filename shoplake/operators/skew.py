@@ -10,6 +10,19 @@ MOST_HOT_KEYS = 1_000
 _SIGHTINGS = 20
 
 
+def hot_size(table: DataFrame, min_rows: int = MIN_HOT_ROWS) -> int:
+    """How many rows make a key of ``table`` hot; Parquet files give their count without a scan.
+
+    Given this as ``min_rows``, ``hot_key_test`` samples about forty rows for each shuffle
+    partition, however large the table is.
+    """
+    return max(min_rows, table.count() // (2 * _shuffle_partitions(table)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_test(
     rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS
 ) -> Column | None:
@@ -30,8 +43,7 @@ def hot_key_test(
     )
     sightings = dict(commonest.take(1 + MOST_HOT_KEYS))
     sampled = sightings.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    enough = max(min(_SIGHTINGS, min_rows), sampled / (2 * partitions))
+    enough = max(min(_SIGHTINGS, min_rows), sampled / (2 * _shuffle_partitions(rows)))
     hot = [key for key, count in sightings.items() if count >= enough]
     if not hot:
         return None

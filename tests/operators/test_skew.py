@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from shoplake.operators.skew import hot_key_test, with_share
+from shoplake.operators.skew import MIN_HOT_ROWS, hot_key_test, hot_size, with_share
 from tests.support import assert_same_rows, plan_of, table
 
 
@@ -16,6 +16,13 @@ def test_only_the_hot_key_is_found(spark):
     assert hot_key_test(rows, ["amount"], min_rows=2_000) is None
 
 
+def test_a_larger_table_is_sampled_more_thinly_and_still_shows_its_hot_key(spark):
+    small, large = a_third_on_one_key(spark, 900), a_third_on_one_key(spark, 960_000)
+    assert (hot_size(small), hot_size(large)) == (MIN_HOT_ROWS, 60_000)
+    hot = large.where(hot_key_test(large, ["key"], hot_size(large)))
+    assert_same_rows(hot.groupBy("key").count(), [("guest", 320_000)])
+
+
 def test_shares_treat_null_as_a_key(spark):
     rows = table(spark, [("a", 1), ("a", 3), (None, 2)], key="string", amount="int")
     shares = with_share(rows, ["key"], "amount")
