@@ -28,12 +28,30 @@ def _signatures(word: str, deletions: int) -> Column:
     return F.expr(f"array_distinct(array({', '.join(variants)}))")
 
 
+def _within_reach(term: Column, tokens: DataFrame) -> Column:
+    """A cheap test that every term passes if it matches one of the ``tokens``.
+
+    A typo changes the length by at most one, and brings in at most one character that no token
+    has. A search for words thus skips the ids, addresses and times with which a vocabulary grows.
+    """
+    token = F.col("token")
+    length, allowance = F.length(token), typo_allowance(token)
+    lengths, alphabet = (
+        tokens.withColumn("length", F.explode(F.sequence(length - allowance, length + allowance)))
+        .withColumn("character", F.explode(F.split(token, "")))
+        .agg(F.collect_set("length"), F.collect_set("character"))
+        .first()
+    )
+    foreign = F.translate(term, "".join(alphabet), "")
+    return F.length(term).isin(lengths) & (F.length(foreign) <= MAX_TYPOS)
+
+
 def fuzzy_join(tokens: DataFrame, terms: DataFrame) -> DataFrame:
     """Pair each distinct ``token`` with every row of ``terms`` within its typo allowance.
 
-    The result has the distinct rows of ``terms`` with ``token`` and ``distance``. Only terms of a
-    length that some token allows get signatures. These only propose candidates; the distance is
-    measured on the whole words, and no match is missed.
+    The result has the distinct rows of ``terms`` with ``token`` and ``distance``. Only terms whose
+    length and characters allow a match get signatures. These only propose candidates; the distance
+    is measured on the whole words, and no match is missed.
     """
     token, term = F.col("token"), F.col("term")
     allowance = typo_allowance(token)
@@ -43,10 +61,8 @@ def fuzzy_join(tokens: DataFrame, terms: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_signature", F.explode(F.get(by_allowance, allowance)))
     )
-    band = F.sequence(F.length(token) - allowance, F.length(token) + allowance)
-    lengths = [row[0] for row in probes.select(F.explode(band)).distinct().collect()]
     return (
-        terms.where(F.length(term).isin(lengths))
+        terms.where(_within_reach(term, probes))
         .withColumn("_signature", F.explode(_signatures("term", MAX_TYPOS)))
         .join(probes, "_signature")
         .where(F.abs(F.length(token) - F.length(term)) <= allowance)

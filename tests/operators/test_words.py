@@ -13,7 +13,7 @@ def test_fuzzy_join_finds_what_comparing_all_pairs_finds(spark):
 
     def mistype(word):
         n = random.randrange(len(word))
-        head, tail, letter = word[:n], word[n:], random.choice("abé")
+        head, tail, letter = word[:n], word[n:], random.choice("abé7𐐨")
         edited = [letter + tail, tail[1:], letter + tail[1:], tail[1::-1] + tail[2:]]
         return head + random.choice(edited) or letter
 
