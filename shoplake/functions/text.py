@@ -21,27 +21,6 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TOKEN), 0)
 
 
-def term_counts(tokens: Column) -> Column:
-    """Count equal tokens within the row, giving an array of ``(term, tf)`` with no shuffle."""
-
-    def runs(terms: Column) -> Column:
-        marks = F.transform(
-            terms, lambda term, i: F.when(~term.eqNullSafe(F.get(terms, i + 1)), i + 1).otherwise(0)
-        )
-        return let(
-            F.array_remove(marks, 0),
-            lambda ends: F.transform(
-                ends,
-                lambda end, i: F.struct(
-                    F.element_at(terms, end).alias("term"),
-                    (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).cast("bigint").alias("tf"),
-                ),
-            ),
-        )
-
-    return let(F.sort_array(tokens), runs)
-
-
 def typo_allowance(token: Column) -> Column:
     """How many typos a query word may hold: none up to 2 characters, one up to 5, else two."""
     length = F.length(token)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.evaluation import once
 from shoplake.functions.log_fields import ingest_date
-from shoplake.functions.text import term_counts, tokenize
+from shoplake.functions.text import tokenize
 from shoplake.operators.skew import join_on_key
 from shoplake.plans.common import run_together
 from shoplake.schemas import Fields
@@ -77,6 +77,13 @@ def _term_totals(logs: DataFrame, *by: str) -> DataFrame:
     return present.groupBy(*by, "term").agg(F.count("*").alias("df"))
 
 
+def _ranged_postings(logs: DataFrame) -> DataFrame:
+    """Postings in ranges of day, term and log; the shuffle into ranges also serves the count."""
+    key = *DAY, "term", "log_id"
+    tokens = logs.select(*DAY, "log_id", "dl", F.explode("tokens").alias("term"))
+    return tokens.repartitionByRange(*key).groupBy(*key, "dl").agg(F.count("*").alias("tf"))
+
+
 class TermIndex(ABC):
     """What a search needs: ``terms`` with their ``df``, the ``corpus``, and postings.
 
@@ -150,11 +157,7 @@ class StoredIndex:
         """Index messages with ``dataset`` and ``ingest_date``; a repeated batch counts once."""
         with temporary_steps():
             logs = materialize(_sized(messages, *DAY))
-            postings = logs.select(*DAY, "log_id", "dl", F.inline(term_counts(F.col("tokens"))))
-            parts = {
-                self._postings: postings.repartitionByRange(*DAY, "term", "log_id"),
-                self._terms: _term_totals(logs, *DAY),
-            }
+            parts = {self._postings: _ranged_postings(logs), self._terms: _term_totals(logs, *DAY)}
             appends = [partial(store.append, rows, batch_id) for store, rows in parts.items()]
             run_together(messages.sparkSession, appends)
             self._corpus.append(_corpus_totals(logs, *DAY), batch_id)

@@ -1,7 +1,6 @@
-from collections import Counter
 from itertools import product
 
-from shoplake.functions.text import term_counts, tokenize, typo_distance
+from shoplake.functions.text import tokenize, typo_distance
 from tests.brute_force import alignment_distance
 from tests.support import evaluate
 
@@ -22,12 +21,6 @@ def test_a_very_long_token_stays_whole(spark):
     assert evaluate(spark, tokenize, [token]) == [[token]]
 
 
-def test_term_counts(spark):
-    texts = ["", "a", "b a b c b a", "z " * 500]
-    counted = evaluate(spark, lambda text: term_counts(tokenize(text)), texts)
-    assert counted == [sorted(Counter(text.split()).items()) for text in texts]
-
-
 def test_typo_distance_is_exact_up_to_two_for_all_short_words(spark):
     words = ["".join(letters) for n in range(1, 5) for letters in product("ab𐐨", repeat=n)]
     words += ["".join(letters) for letters in product("ab", repeat=6)]
