@@ -1,5 +1,6 @@
 """What a user does over time: sessions, the funnel, and the way from a log to a sale."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.evaluation import once
 from shoplake.functions.log_fields import is_event, typed_keyword
 from shoplake.functions.numbers import sale_revenue
-from shoplake.functions.times import interval, parse_moment, time_slot
+from shoplake.functions.times import interval, micros_between, parse_moment, time_slot
 from shoplake.operators.timeline import as_of_join
 from shoplake.plans.common import timed
 
@@ -21,6 +22,9 @@ FUNNEL = {
     "purchase": "purchased",
 }
 
+_TICK_MICROS = 10_000
+_TICKS_PER_MINUTE = 6_000
+
 
 def sessions(logs: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Group each user's logs by the client's time; a silence longer than ``gap`` ends a session.
@@ -59,27 +63,35 @@ def sessions(logs: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFra
 def purchase_funnel(logs: DataFrame) -> DataFrame:
     """Count per day the users who reach each step of the funnel in order.
 
-    Each minute of a user is reduced to a small table that says which step they leave it on for
-    each step they might enter it on. A day is then the chain of at most 1,440 such tables.
+    Each hundredth of a second of a user is reduced to a small table that says which step they leave
+    it on for each step they might enter it on. These tables are chained into minutes, and those
+    into days, so the clock bounds every group however busy the user is.
     """
 
-    def leave_on(entered_on: Column) -> Column:
-        return F.aggregate(
-            F.col("steps"), entered_on, lambda at, step: F.when(step == at + 1, step).otherwise(at)
-        )
+    def table(moves: str, move: Callable[[Column, Column], Column]) -> Column:
+        entered_on = F.sequence(F.lit(0), F.lit(len(FUNNEL)))
+        return F.transform(entered_on, lambda at: F.aggregate(moves, at, move))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(step == at + 1, step).otherwise(at)
+
+    def chained(tables: DataFrame, *longer_slot: Column) -> DataFrame:
+        chain = F.sort_array(F.collect_list(F.struct("slot", "leads_to")))["leads_to"]
+        chains = tables.groupBy("user_id", "day", *longer_slot).agg(chain.alias("chain"))
+        return chains.withColumn("leads_to", table("chain", lambda at, leads_to: leads_to[at]))
 
     step = F.array_position(F.lit(list(FUNNEL)), F.col("event")).cast("int").alias("step")
-    minutes = (
+    since_midnight = micros_between(F.col("day").cast("timestamp_ntz"), F.col("moment"))
+    ticks = (
         timed(logs.where(F.col("event").isin(*FUNNEL)), "user_id")
-        .groupBy("user_id", "day", time_slot(F.col("moment"), timedelta(minutes=1)).alias("minute"))
+        .groupBy("user_id", "day", F.floor(since_midnight / _TICK_MICROS).alias("slot"))
         .agg(F.sort_array(F.collect_set(F.struct("moment", step)))["step"].alias("steps"))
-        .withColumn("leads_to", F.transform(F.sequence(F.lit(0), F.lit(len(FUNNEL))), leave_on))
+        .withColumn("leads_to", table("steps", advance))
     )
-    chain = F.sort_array(F.collect_list(F.struct("minute", "leads_to")))["leads_to"]
+    days = chained(chained(ticks, F.floor(F.col("slot") / _TICKS_PER_MINUTE).alias("slot")))
     reached = F.col("reached")
     return (
-        minutes.groupBy("user_id", F.col("day").alias("visit_date"))
-        .agg(F.aggregate(chain, F.lit(0), lambda at, leads_to: leads_to[at]).alias("reached"))
+        days.select(F.col("day").alias("visit_date"), F.col("leads_to")[0].alias("reached"))
         .where(reached > 0)
         .groupBy("visit_date")
         .agg(*[F.count_if(reached >= n).alias(name) for n, name in enumerate(FUNNEL.values(), 1)])

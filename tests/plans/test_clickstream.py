@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans.clickstream import backup, estimates, expected_sql, places, queries, traffic
+from shoplake.plans.clickstream.journeys import purchase_funnel
 from shoplake.plans.clickstream.store import LogStore
 from shoplake.sources.retired import obsolete_folders
 from shoplake.sources.scratch import new_folder
@@ -215,3 +216,21 @@ def test_frequent_pages_are_found_among_more_paths_than_the_sketch_holds(spark):
     logs = spark.range(400_000).select(F.array(page.otherwise(F.hex("id"))).alias("page_views"))
     views = Counter(row.page_views[0] for row in logs.collect())
     assert_frequent_pages(dict(rows_of(estimates.frequent_pages(logs))), views)
+
+
+def test_the_funnel_keeps_order_within_and_across_fractions_of_a_second(spark):
+    clicks = [
+        ("all", "search", "09:59:59.989999"),
+        ("all", "view_product", "09:59:59.989999"),
+        ("all", "add_to_cart", "09:59:59.99"),
+        ("all", "checkout", "09:59:59.999999"),
+        ("all", "purchase", "10:00:00"),
+        ("early view", "view_product", "10:00:00.000001"),
+        ("early view", "search", "10:00:00.000002"),
+        ("early cart", "search", "00:00:00"),
+        ("early cart", "add_to_cart", "23:59:59.98"),
+        ("early cart", "view_product", "23:59:59.99"),
+    ]
+    rows = [(user, event, f"2024-03-10T{time}") for user, event, time in clicks * 2]
+    logs = table(spark, rows, user_id="string", event="string", timestamp="string")
+    assert_same_rows(purchase_funnel(logs), [(date(2024, 3, 10), 3, 2, 1, 1, 1)])
