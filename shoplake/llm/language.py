@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import SLICE_BYTES, code_points, offsets_of, owners, ranges, slices
 from shoplake.llm.corpus import sample_texts, share, spare_name, whole_text
+from shoplake.llm.model_files import load_arrays, save_arrays
 from shoplake.llm.subwords import Words, buckets, split_words
+from shoplake.sources.files import Folder
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 16.0
@@ -231,6 +233,21 @@ def train(
     return LanguageModel(alphabet, lang.tolist(), np.stack(logs), np.stack(scripts))
 
 
+def save(model: LanguageModel, folder: Folder) -> None:
+    """Store a model in a new folder, to apply it later to corpora that have no labels."""
+    save_arrays(
+        folder,
+        languages=np.array(model.languages),
+        log_frequencies=model.log_frequencies,
+        uses_script=model.uses_script,
+    )
+
+
+def load(folder: Folder) -> LanguageModel:
+    arrays = load_arrays(folder)
+    return LanguageModel(Alphabet(), **arrays | {"languages": arrays["languages"].tolist()})
+
+
 def _identified(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
     shared = share(docs.sparkSession, model)
     # Working memory grows with words times languages.

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.arrays import code_points, owners, slices
 from shoplake.llm.corpus import sample_texts, share, whole_text
+from shoplake.llm.model_files import load_arrays, save_arrays
 from shoplake.llm.subwords import buckets, mix, split_words
 from shoplake.operators.ranking import uniform_sample
+from shoplake.sources.files import Folder
 from shoplake.sources.scratch import lookup_side, materialize, temporary_steps
 
 MAX_EXAMPLES = 8_000
@@ -157,6 +159,15 @@ def train(
     return fit(sample["text"].combine_chunks(), sample["target"].to_numpy(), **options)
 
 
+def save(model: QualityModel, folder: Folder) -> None:
+    """Store a model in a new folder."""
+    save_arrays(folder, embeddings=model.embeddings, output=model.output)
+
+
+def load(folder: Folder) -> QualityModel:
+    return QualityModel(**load_arrays(folder))
+
+
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability of label 1, from the whole text and nothing else.
 

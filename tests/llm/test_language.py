@@ -69,6 +69,13 @@ def test_odd_rows_are_labelled_and_filtered_by_their_own_text(model, odd_docs):
     assert bag(kept, "doc_id", "text") == bag(sure) >= bag(ODD_ROWS[5:11])
 
 
+def test_a_stored_model_labels_a_corpus_that_has_no_labels(model, folder, odd_docs):
+    language.save(model, folder / "model")
+    labelled = language.with_language(odd_docs.select("text"), language.load(folder / "model"))
+    expected = [(text, identify(model, text)[0]["lang_pred"]) for _, text in ODD_ROWS]
+    assert bag(labelled, "text", "lang_pred") == bag(expected)
+
+
 def test_without_training_texts_everything_is_undetermined(no_docs, odd_docs):
     blank = language.train(no_docs)
     assert set(bag(language.with_language(odd_docs, blank), "lang_pred", "score")) == {("und", 0.0)}

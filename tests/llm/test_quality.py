@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from shoplake.llm import quality, queries
 from shoplake.llm.corpus import sample_texts
@@ -44,6 +45,14 @@ def test_a_score_depends_on_its_own_text_alone(model, odd_docs):
         assert 0 <= row.score == pytest.approx(model.probabilities(pa.array([row.text or ""]))[0])
 
 
+def test_a_stored_model_gives_the_same_scores_and_is_never_overwritten(model, folder):
+    texts = pa.array([prose(600), spoiled(601), ""])
+    quality.save(model, folder / "model")
+    with pytest.raises(AnalysisException, match="already exists"):
+        quality.save(quality.QualityModel(model.embeddings, -model.output), folder / "model")
+    assert (quality.load(folder / "model").probabilities(texts) == model.probabilities(texts)).all()
+
+
 def test_without_examples_every_text_scores_a_half(spark, no_docs, odd_docs):
     blank = quality.train(no_docs, spark.createDataFrame([], LABELS))
     assert set(bag(quality.with_quality(odd_docs, blank), "score")) == {(0.5,)}
