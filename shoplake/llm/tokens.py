@@ -35,11 +35,13 @@ class Encoder:
 
     The file is read where the encoder is made, so executors do not need it. A tokenizer that does
     not cut texts at spaces and punctuation is given whole texts. As the library does by default, a
-    special token that a text spells out gets that token's id.
+    special token that a text spells out gets that token's id. With ``specials_as_text`` it is
+    encoded like any other text, so that no document can forge the end of one.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, specials_as_text: bool = False):
         self.end_id = end_id
+        self._specials_as_text = specials_as_text
         self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -75,6 +77,8 @@ class Encoder:
 
     def _tokenize(self, fragments: pa.Array) -> pa.Array:
         texts = [text.decode(errors="replace") for text in fragments.to_numpy(zero_copy_only=False)]
+        # The tokenizer forgets this setting on its way to an executor.
+        self._tokenizer.encode_special_tokens = self._specials_as_text
         encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
         return binary_array(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))

@@ -1,3 +1,4 @@
+import pickle
 from functools import cache
 from itertools import pairwise
 
@@ -35,6 +36,16 @@ def test_encoding_fragments_gives_the_ids_of_whole_texts(name, texts):
     assert_same_ids(*pair(name), texts)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_special_tokens_can_count_as_text_also_after_the_encoder_has_travelled(name):
+    encoder = pickle.loads(pickle.dumps(Encoder(tokenizer_file(name), 7, specials_as_text=True)))
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.encode_special_tokens = True
+    texts = ["<|endoftext|>", "one.<|endoftext|>two  <|endoftext|>\nthree"]
+    assert_same_ids(encoder, tokenizer, texts)
+    assert tokenizer.token_to_id("<|endoftext|>") not in encoder.encode(pa.array(texts))[0]
+
+
 def test_ids_stay_right_once_the_memory_is_full(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 4_000)
     encoder = Encoder(tokenizer_file(FILES[0]), 7)
