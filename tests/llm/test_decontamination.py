@@ -2,11 +2,14 @@ import hashlib
 import re
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shoplake.llm import decontamination, queries
+from shoplake.llm.expected_sql import BENCHMARK_HITS_PER_DOCUMENT
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
 
 SCHEMA = "item_id long, text string"
@@ -51,6 +54,13 @@ def plain_findings(rows, items):
         yield doc_id, len(words), len(hit), tuple(sorted(map(str, found - {None})))
 
 
+def hits_by_sql(data_dir):
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+    return bag(database.sql(BENCHMARK_HITS_PER_DOCUMENT).fetchall())
+
+
 @pytest.mark.parametrize("max_bytes", [10**6, 400])
 def test_findings_do_not_depend_on_how_the_benchmark_is_divided(spark, max_bytes):
     docs, benchmark = documents(spark, ROWS), spark.createDataFrame(ITEMS, SCHEMA)
@@ -94,3 +104,10 @@ def test_the_sample_agrees_with_looking_up_every_window(spark, sample_dir, sampl
     ]
     assert any(row[-1] for row in expected)
     assert bag(queries.benchmark_contamination(spark, sample_dir)) == bag(expected)
+    assert hits_by_sql(sample_dir) == bag(expected)
+
+
+def test_odd_rows_agree_with_the_sql(spark, tmp_path):
+    documents(spark, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(ITEMS, SCHEMA).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert bag(queries.benchmark_contamination(spark, str(tmp_path))) == hits_by_sql(tmp_path)
