@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from shoplake.sources import scratch
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
 
@@ -28,3 +29,10 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return documents(spark, [])
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Also run a test as on a corpus whose lookup tables are too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)

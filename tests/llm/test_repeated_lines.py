@@ -71,7 +71,7 @@ def test_a_passage_inside_different_lines_goes_from_fifty_words_on(spark):
     assert found == bag([(*rows[0], ()), (2, f"😀  e {short} f", ((2, 2 + len(long), 1, 2),))])
 
 
-def test_odd_rows_and_a_line_in_every_document(spark):
+def test_odd_rows_and_a_line_in_every_document(spark, either_join):
     footer = prose("footer", 12)
     rows = ODD_ROWS + [(100 + n, f"{footer}\n{prose(n % 40, 70)}\n{footer}") for n in range(120)]
     pasted = prose("pasted", 40) + "\n" + prose("more", 40)
