@@ -1,10 +1,10 @@
 """Remove the lines or paragraphs that a corpus has already had, by hashing each of them.
 
-A passage that was pasted into the middle of different lines makes no equal lines. So what remains
-is treated once more in the same way, with every run of ``passage_words`` words as a unit. Those
-runs are as many as the corpus has words, so one is hashed only if its anchor occurs more than once.
-The anchor is its least shingle hash, after Schleimer et al., "Winnowing", 2003. Equal runs have
-equal anchors, so none is missed.
+A passage that was pasted into the middle of different lines makes no equal lines at its ends. So
+the original texts are treated once more in the same way, with every run of ``passage_words`` words
+as a unit. Those runs are as many as the corpus has words, so one is hashed only if its anchor
+occurs again near a word that is still there. The anchor is its least shingle hash, after Schleimer
+et al., "Winnowing", 2003. Equal runs have equal anchors, so none is missed.
 """
 
 import re
@@ -12,15 +12,16 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shoplake.llm.arrays import each_utf8, offsets_of
+from shoplake.llm.arrays import each_utf8, offsets_of, owners
 from shoplake.llm.corpus import document_key, spare_name, whole_text, with_text
 from shoplake.llm.spans import replace_spans
 from shoplake.operators.skew import join_on_key
@@ -32,7 +33,8 @@ PARAGRAPH = re.compile(r"(?m)(?:^[^\S\n]*+\S[^\n]*\n?)+(?:[^\S\n]*+\n)*")
 
 _WORD = re.compile(r"\S+")
 _HASHED = {"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()}
-_UNITS = pa.list_(pa.struct({**_HASHED, "anchors": pa.list_(pa.int64())}))
+_WORDS = {"first_word": pa.int32(), "stop_word": pa.int32(), "text_words": pa.int32()}
+_UNITS = pa.list_(pa.struct({**_HASHED, **_WORDS, "anchors": pa.list_(pa.int64())}))
 _PASSAGES = pa.list_(pa.struct(_HASHED))
 _REMOVED = ["start", "end", "first_doc_id", "first_start"]
 
@@ -53,41 +55,53 @@ class Units:
     passage_words: int = 50
 
     def hashed(self, text: str) -> Iterator[tuple]:
-        """Each unit's digest, or null if it is too short, its span, and its anchors."""
+        """Each unit's digest, or null if it is too short, its span, word offsets and anchors."""
         units, word_offsets, hashes = self._words(text)
         places, anchors = self._anchors(hashes)
-        bounds = places.searchsorted(word_offsets).tolist()
-        for unit, first, stop in zip(units, bounds, bounds[1:], strict=False):
+        bounds = pairwise(places.searchsorted(word_offsets).tolist())
+        extents = pairwise(word_offsets.tolist())
+        for unit, words, (first, stop) in zip(units, extents, bounds, strict=True):
             normal = " ".join(_fold(unit[0]).split())
             counts = len(normal) >= max(self.min_characters, 1)
             if counts or first < stop:
                 digest = xxhash.xxh3_128_digest(normal.encode()) if counts else None
-                yield digest, unit.start(), unit.end(), _at_most_twice(anchors[first:stop])
+                yield digest, *unit.span(), *words, len(hashes), _at_most_twice(anchors[first:stop])
 
     def passages(self, text: str, shared: list[int], removed: list[int]) -> Iterator[tuple]:
-        """Digest and span of the runs with a ``shared`` anchor that touch no ``removed`` unit.
+        """Digest and span of the runs with a ``shared`` anchor.
+
+        A run inside one ``removed`` unit is left out, as the unit's first occurrence has it too.
+        One that lies in several has no word left to remove, but may be the first of its kind, so
+        it is given with a null end.
 
         Runs that must share a fate are one row: those that overlap their own first occurrence in
         this text go with that, and a stretch of later repeats goes under the digest of its first.
         """
         units, word_offsets, hashes = self._words(text)
         size, gone = self.passage_words, np.isin([unit.start() for unit in units], removed)
-        gone_before = offsets_of(np.repeat(gone, np.diff(word_offsets)))
-        intact = gone_before[size:] == gone_before[:-size]
-        wanted = intact & np.isin(self._shingles(hashes)[1], shared)
+        unit_of = owners(np.diff(word_offsets))
+        all_gone = _sliding(np.minimum, gone[unit_of], size)
+        in_one_unit = unit_of[: len(all_gone)] == unit_of[size - 1 :]
+        wanted = np.isin(self._shingles(hashes)[1], shared) & ~(all_gone & in_one_unit)
 
-        firsts, stretches = {}, []
+        firsts, openings, stretches = {}, {}, []
         for place in np.flatnonzero(wanted).tolist():
             digest = xxhash.xxh3_128_digest(hashes[place : place + size].tobytes())
-            row = firsts.setdefault(digest, [digest, place, place])
-            if place >= row[1] + size:
-                if not stretches or place >= stretches[-1][2] + size:
-                    stretches.append([digest, place, place])
-                row = stretches[-1]
-            row[2] = place
+            first = firsts.setdefault(digest, place)
+            if all_gone[place]:
+                continue
+            if place < first + size:
+                openings.setdefault(digest, [digest, place, place])[2] = place
+            elif stretches and place < stretches[-1][2] + size:
+                stretches[-1][2] = place
+            else:
+                stretches.append([digest, place, place])
         spans = [word.span() for unit in units for word in _WORD.finditer(text, *unit.span())]
-        for digest, first, last in (*firsts.values(), *stretches):
+        for digest, first, last in (*openings.values(), *stretches):
             yield digest, spans[first][0], spans[last + size - 1][1]
+        for digest, first in firsts.items():
+            if digest not in openings:
+                yield digest, spans[first][0], None
 
     def _words(self, text: str) -> tuple[list[re.Match], np.ndarray, np.ndarray]:
         """The units, the offsets of their words, and a hash of each word."""
@@ -134,8 +148,8 @@ def repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """Every occurrence of a unit or passage but the earliest, that of the lowest id and offset.
 
     Returns the document's ``key``, the ``start`` and ``end`` in it, and ``first_doc_id`` and
-    ``first_start`` of the occurrence that stays. Only digests are grouped, and the earliest is an
-    aggregate, so a line that every document has is no hot key.
+    ``first_start`` of the earliest occurrence. Spans that overlap are merged. Only digests are
+    grouped, and the earliest is an aggregate, so a line that every document has is no hot key.
     """
 
     @F.arrow_udf(from_arrow_type(_UNITS))
@@ -151,13 +165,12 @@ def repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     ranked = stored_result(_with_earliest)(texts.select("key", F.inline(hashed_units("text"))))
     lines = ranked.where("is_repeat").select("key", *_REMOVED)
 
-    anchors = ranked.where(~F.col("is_repeat")).select("key", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = anchors.join(lookup_side(repeated), "anchor", "left_semi")
+    shared = _shared_anchors(ranked, F.col("is_repeat"), units.passage_words)
     marks = _sets(shared, "anchor", "shared").join(_sets(lines, "start", "removed"), "key", "left")
     passages = F.inline(hashed_passages("text", "shared", F.coalesce("removed", F.array())))
     runs = _with_earliest(texts.join(lookup_side(marks), "key").select("key", passages))
-    return lines.union(_merged(runs.where("is_repeat").select("key", *_REMOVED)))
+    runs = runs.where("is_repeat").dropna(subset="end").select("key", *_REMOVED)
+    return _merged(lines.union(runs))
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -193,18 +206,47 @@ def _with_earliest(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    """One span for each stretch of overlapping runs, which names the origin of its first."""
-    in_order = Window.partitionBy("key").orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    origin = (F.min_by(name, "start") for name in ("first_doc_id", "first_start"))
+def _shared_anchors(ranked: DataFrame, gone: Column, size: int) -> DataFrame:
+    """Each ``key`` and ``anchor`` of a run whose repeat may hold a word that is not ``gone`` yet.
+
+    An anchor that recurs only deep in removed units, as in a whole copy, can remove no more words.
+    """
+    stretch = Window.partitionBy("key", "stretch")
+    reach_start = F.greatest(F.col("first_word") - size // 2, F.lit(0))
+    reach_stop = F.least(F.col("stop_word") + size - 1, "text_words")
+    reaches_before = reach_start < F.min("first_word").over(stretch)
+    reaches_after = reach_stop > F.max("stop_word").over(stretch)
+    removed = _with_stretch(ranked.where(gone), F.col("first_word"), F.col("stop_word"))
+    anchors = (
+        removed.select("key", "anchors", (reaches_before | reaches_after).alias("near_kept"))
+        .union(ranked.where(~gone).select("key", "anchors", F.lit(True)))
+        .select("key", "near_kept", F.explode("anchors").alias("anchor"))
+    )
+
+    near_kept, rank = F.col("near_kept"), F.coalesce("key.doc_id", F.lit(np.iinfo(np.int64).max))
+    after_removed = F.min(F.when(~near_kept, rank)) <= F.max(F.when(near_kept, rank))
+    recurs = ((F.count_if(near_kept) > 1) | after_removed).alias("recurs")
+    repeated = anchors.groupBy("anchor").agg(recurs).where("recurs").select("anchor")
+    everywhere = ranked.select("key", F.explode("anchors").alias("anchor"))
+    return everywhere.join(lookup_side(repeated), "anchor", "left_semi")
+
+
+def _with_stretch(rows: DataFrame, low: Column, high: Column) -> DataFrame:
+    """Number each document's stretches of rows whose ranges, both bounds included, overlap."""
+    in_order = Window.partitionBy("key").orderBy(low)
+    reached = F.max(high).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = rows.withColumn("opens", low > reached)
+    return opened.withColumn("stretch", F.count_if("opens").over(in_order)).drop("opens")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """One span for each stretch of overlapping ones, with the origin of its first and longest."""
+    order = F.struct("start", -F.col("end"), "first_doc_id", "first_start")
     return (
-        runs.distinct()
-        .withColumn("opens", F.col("start") > reached)
-        .withColumn("stretch", F.count_if("opens").over(in_order))
+        _with_stretch(spans, F.col("start"), F.col("end") - 1)
         .groupBy("key", "stretch")
-        .agg(F.min("start"), F.max("end"), *origin)
-        .drop("stretch")
+        .agg(F.min(order).alias("first"), F.max("end").alias("end"))
+        .select("key", "first.start", "end", "first.first_doc_id", "first.first_start")
     )
 
 

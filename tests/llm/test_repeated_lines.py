@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 import unicodedata
 
@@ -11,6 +12,20 @@ def fold(text):
     return unicodedata.normalize("NFKC", text).casefold()
 
 
+def merged(spans):
+    joined = []
+    for start, end, *origin in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if joined and start < joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end, *origin])
+    return tuple(map(tuple, joined))
+
+
+def covered(spans):
+    return {place for start, end, *_ in spans for place in range(start, end)}
+
+
 def plain_removal(rows):
     """One pass in order that remembers every line and every run of 50 words."""
 
@@ -19,29 +34,25 @@ def plain_removal(rows):
 
     first, results = {}, {}
     for row in sorted(set(rows), key=rank):
-        doc_id, text, lines, words, passages = row[0], row[1] or "", [], [], []
+        doc_id, text, lines, passages = row[0], row[1] or "", [], []
         for line in re.finditer(r"[^\n]+\n?", text):
             normal = " ".join(fold(line[0]).split())
             if len(normal) >= 32 and normal in first:
                 lines.append((*line.span(), *first[normal]))
-                words.append(None)
             else:
                 first[normal] = doc_id, line.start()
-                words += re.compile(r"\S+").finditer(text, *line.span())
-        folded = [word and fold(word[0]) for word in words]
+        words, in_lines = list(re.finditer(r"\S+", text)), covered(lines)
+        folded = [fold(word[0]) for word in words]
         for place in range(len(words) - 49):
-            if None in (run := tuple(folded[place : place + 50])):
-                continue
+            run = tuple(folded[place : place + 50])
             start, end = words[place].start(), words[place + 49].end()
             owner, first_start, first_end = first.setdefault(run, (row, start, end))
             if owner == row and start < first_end:
                 continue
-            if passages and start <= passages[-1][1]:
-                passages[-1][1] = end
-            else:
-                passages.append([start, end, owner[0], first_start])
-        removed = tuple(sorted([*lines, *map(tuple, passages)]))
-        gone = {place for start, end, *_ in removed for place in range(start, end)}
+            if any(word.start() not in in_lines for word in words[place : place + 50]):
+                passages.append((start, end, owner[0], first_start))
+        removed = merged(lines + passages)
+        gone = covered(removed)
         kept = "".join(character for place, character in enumerate(text) if place not in gone)
         results[row] = doc_id, row[1] and kept, removed
     return [results[row] for row in rows]
@@ -71,6 +82,33 @@ def test_a_passage_inside_different_lines_goes_from_fifty_words_on(spark):
     assert found == bag([(*rows[0], ()), (2, f"😀  e {short} f", ((2, 2 + len(long), 1, 2),))])
 
 
+def test_a_passage_goes_whole_around_a_repeated_line(spark):
+    passage = f"{prose('before', 30)}\n{prose('line', 8)}\n{prose('after', 20)}"
+    rows = [(1, f"a {passage} b"), (2, f"cc {passage} d")]
+    found = outcome(remove_repeats(documents(spark, rows)))
+    assert found == bag([(*rows[0], ()), (2, "cc  d", ((3, 3 + len(passage), 1, 2),))])
+    assert found == bag(plain_removal(rows))
+
+
+def test_a_passage_may_first_occur_across_removed_lines(spark):
+    one, two = prose("one", 30), prose("two", 30)
+    rows = [(1, one), (2, two), (3, f"{one}\n{two}"), (4, f"a {one} {two} b")]
+    found = outcome(remove_repeats(documents(spark, rows)))
+    assert (4, "a  b", ((2, 3 + len(one) + len(two), 3, 0),)) in found
+    assert found == bag(plain_removal(rows))
+
+
+def test_excerpts_cut_anywhere_agree_with_one_pass_in_order(spark):
+    chance = random.Random(0)
+    source = "\n".join(prose(n, chance.choice([1, 2, 3, 8, 20, 40, 70])) for n in range(600))
+    words, rows = re.findall(r"\S+\s*", source), []
+    for n in range(250):
+        starts = chance.sample(range(len(words)), chance.randint(1, 2))
+        text = "".join("".join(words[start : start + chance.randint(1, 160)]) for start in starts)
+        rows.append((n // 2 or None, text.replace("\n", chance.choice(["\n", " ", "\n \n"]), 2)))
+    assert outcome(remove_repeats(documents(spark, rows))) == bag(plain_removal(rows))
+
+
 def test_odd_rows_and_a_line_in_every_document(spark, either_join):
     footer = prose("footer", 12)
     rows = ODD_ROWS + [(100 + n, f"{footer}\n{prose(n % 40, 70)}\n{footer}") for n in range(120)]
