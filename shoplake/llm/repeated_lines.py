@@ -34,7 +34,10 @@ PARAGRAPH = re.compile(r"(?m)(?:^[^\S\n]*+\S[^\n]*\n?)+(?:[^\S\n]*+\n)*")
 _WORD = re.compile(r"\S+")
 _HASHED = {"digest": pa.binary(), "start": pa.int64(), "end": pa.int64()}
 _WORDS = {"first_word": pa.int32(), "stop_word": pa.int32(), "text_words": pa.int32()}
-_UNITS = pa.list_(pa.struct({**_HASHED, **_WORDS, "anchors": pa.list_(pa.int64())}))
+_SHORT = pa.struct({"normal": pa.string(), "before": pa.int64(), "after": pa.int64()})
+_UNITS = pa.list_(
+    pa.struct({**_HASHED, **_WORDS, "anchors": pa.list_(pa.int64()), "short": _SHORT})
+)
 _PASSAGES = pa.list_(pa.struct(_HASHED))
 _REMOVED = ["start", "end", "first_doc_id", "first_start"]
 
@@ -47,25 +50,35 @@ def _fold(text: str) -> str:
 class Units:
     """How texts are divided. Compatibility forms, case and white space make no difference.
 
-    A unit of under ``min_characters`` is never removed by itself, as short lines repeat by chance.
+    Every unit with a word counts, but one of under ``min_characters`` may repeat by chance. Such a
+    repeat stays only if the corpus has the unit under ``min_occurrences`` times, it borders no
+    removed span, and together with the repeats next to it is still short and not the whole text.
     """
 
     pattern: re.Pattern = LINE
     min_characters: int = 32
     passage_words: int = 50
+    min_occurrences: int = 5
 
     def hashed(self, text: str) -> Iterator[tuple]:
-        """Each unit's digest, or null if it is too short, its span, word offsets and anchors."""
+        """Each unit's digest, span, word offsets and anchors.
+
+        A short one also has its normal form, the end of the word before and the start of the next.
+        """
         units, word_offsets, hashes = self._words(text)
         places, anchors = self._anchors(hashes)
         bounds = pairwise(places.searchsorted(word_offsets).tolist())
-        extents = pairwise(word_offsets.tolist())
+        extents, before = pairwise(word_offsets.tolist()), 0
         for unit, words, (first, stop) in zip(units, extents, bounds, strict=True):
-            normal = " ".join(_fold(unit[0]).split())
-            counts = len(normal) >= max(self.min_characters, 1)
-            if counts or first < stop:
-                digest = xxhash.xxh3_128_digest(normal.encode()) if counts else None
-                yield digest, *unit.span(), *words, len(hashes), _at_most_twice(anchors[first:stop])
+            if not (normal := " ".join(_fold(unit[0]).split())):
+                continue
+            digest, short = xxhash.xxh3_128_digest(normal.encode()), None
+            if len(normal) < self.min_characters:
+                following = _WORD.search(text, unit.end())
+                short = normal, before, following.start() if following else len(text)
+            own_anchors = _at_most_twice(anchors[first:stop])
+            yield digest, *unit.span(), *words, len(hashes), own_anchors, short
+            before = unit.start() + len(unit[0].rstrip())
 
     def passages(self, text: str, shared: list[int], removed: list[int]) -> Iterator[tuple]:
         """Digest and span of the runs with a ``shared`` anchor.
@@ -163,14 +176,18 @@ def repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     texts = docs.select(document_key().alias("key"), whole_text())
     ranked = stored_result(_with_earliest)(texts.select("key", F.inline(hashed_units("text"))))
-    lines = ranked.where("is_repeat").select("key", *_REMOVED)
+    gone = F.col("is_repeat") & F.isnull("short")
+    lines = ranked.where(gone).select("key", *_REMOVED)
 
-    shared = _shared_anchors(ranked, F.col("is_repeat"), units.passage_words)
+    shared = _shared_anchors(ranked, gone, units.passage_words)
     marks = _sets(shared, "anchor", "shared").join(_sets(lines, "start", "removed"), "key", "left")
     passages = F.inline(hashed_passages("text", "shared", F.coalesce("removed", F.array())))
-    runs = _with_earliest(texts.join(lookup_side(marks), "key").select("key", passages))
+    # Many documents share some anchor, so this table grows with the corpus and is not broadcast.
+    marked = texts.join(materialize(marks).hint("shuffle_hash"), "key")
+    runs = _with_earliest(marked.select("key", passages))
     runs = runs.where("is_repeat").dropna(subset="end").select("key", *_REMOVED)
-    return _merged(lines.union(runs))
+    short = ranked.where("is_repeat").dropna(subset="short")
+    return _merged(_with_short_repeats(lines.union(runs), short, units))
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -231,6 +248,26 @@ def _shared_anchors(ranked: DataFrame, gone: Column, size: int) -> DataFrame:
     return everywhere.join(lookup_side(repeated), "anchor", "left_semi")
 
 
+def _with_short_repeats(spans: DataFrame, short: DataFrame, units: Units) -> DataFrame:
+    """Add to the removed ``spans`` the repeats of ``short`` units that are not there by chance."""
+    short = short.select("key", *_REMOVED, *_WORDS, "short.*").distinct()
+    counts = short.groupBy("normal").agg((F.count("*") + 1).alias("occurrences"))
+    counted = join_on_key(short, counts, ["normal"], "inner")
+    frequent = F.col("occurrences") >= units.min_occurrences
+    sure = spans.withColumns({"before": F.col("start"), "after": F.col("end"), "sure": F.lit(True)})
+    found = sure.unionByName(counted.withColumn("sure", frequent), allowMissingColumns=True)
+
+    stretch = Window.partitionBy("key", "stretch")
+    long = F.sum(F.length("normal")).over(stretch) >= units.min_characters
+    whole = F.sum(F.col("stop_word") - F.col("first_word")).over(stretch) == F.col("text_words")
+    return (
+        _with_stretch(found, F.col("before"), F.col("after"))
+        .withColumn("goes", F.bool_or("sure").over(stretch) | long | whole)
+        .where("goes")
+        .select("key", *_REMOVED)
+    )
+
+
 def _with_stretch(rows: DataFrame, low: Column, high: Column) -> DataFrame:
     """Number each document's stretches of rows whose ranges, both bounds included, overlap."""
     in_order = Window.partitionBy("key").orderBy(low)

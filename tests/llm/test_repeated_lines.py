@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 import unicodedata
+from collections import Counter
+from itertools import groupby
 
 from shoplake.llm import queries
 from shoplake.llm.repeated_lines import PARAGRAPH, Units, remove_repeats
@@ -26,6 +28,26 @@ def covered(spans):
     return {place for start, end, *_ in spans for place in range(start, end)}
 
 
+def lines_of(text):
+    lines = re.finditer(r"[^\n]+\n?", text or "")
+    return [(line, normal) for line in lines if (normal := " ".join(fold(line[0]).split()))]
+
+
+def beyond_chance(text, short_repeats, occurrences, gone):
+    """The spans to remove, given each line's text and span if it is a short repeat, else None."""
+    for repeated, neighbours in groupby(short_repeats, bool):
+        if repeated:
+            normals, spans = zip(*neighbours, strict=True)
+            before, after = text[: spans[0][0]].rstrip(), text[spans[-1][1] :].lstrip()
+            if (
+                any(occurrences[normal] >= 5 for normal in normals)
+                or gone & {len(before) - 1, len(text) - len(after)}
+                or len("".join(normals)) >= 32
+                or not (before or after)
+            ):
+                yield from spans
+
+
 def plain_removal(rows):
     """One pass in order that remembers every line and every run of 50 words."""
 
@@ -33,14 +55,17 @@ def plain_removal(rows):
         return id_order(row[0]), hashlib.md5((row[1] or "").encode()).digest()
 
     first, results = {}, {}
+    occurrences = Counter(normal for _, text in set(rows) for _, normal in lines_of(text))
     for row in sorted(set(rows), key=rank):
-        doc_id, text, lines, passages = row[0], row[1] or "", [], []
-        for line in re.finditer(r"[^\n]+\n?", text):
-            normal = " ".join(fold(line[0]).split())
-            if len(normal) >= 32 and normal in first:
+        doc_id, text, lines, short, passages = row[0], row[1] or "", [], [], []
+        for line, normal in lines_of(text):
+            short.append(None)
+            if normal not in first:
+                first[normal] = doc_id, line.start()
+            elif len(normal) >= 32:
                 lines.append((*line.span(), *first[normal]))
             else:
-                first[normal] = doc_id, line.start()
+                short[-1] = normal, (*line.span(), *first[normal])
         words, in_lines = list(re.finditer(r"\S+", text)), covered(lines)
         folded = [fold(word[0]) for word in words]
         for place in range(len(words) - 49):
@@ -51,6 +76,7 @@ def plain_removal(rows):
                 continue
             if any(word.start() not in in_lines for word in words[place : place + 50]):
                 passages.append((start, end, owner[0], first_start))
+        lines += beyond_chance(text, short, occurrences, covered(merged(lines + passages)))
         removed = merged(lines + passages)
         gone = covered(removed)
         kept = "".join(character for place, character in enumerate(text) if place not in gone)
@@ -66,7 +92,24 @@ def outcome(result):
 def test_later_lines_go_whatever_their_case_and_spacing(spark):
     rows = [(2, "😀 own\nALL  rights\treserved \nok\nok"), (1, "ok\nAll rights reserved")]
     found = outcome(remove_repeats(documents(spark, rows), Units(min_characters=5)))
-    assert found == bag([(*rows[1], ()), (2, "😀 own\nok\nok", ((6, 28, 1, 3),))])
+    removed = (6, 28, 1, 3), (28, 31, 1, 0), (31, 33, 1, 0)
+    assert found == bag([(*rows[1], ()), (2, "😀 own\n", removed)])
+
+
+def test_a_frequent_short_line_goes_and_a_chance_repeat_stays(spark):
+    frequent = [(n, f"{prose(n, 12)}\nAll rights reserved.") for n in range(5)]
+    rare = [(n, f"{prose(n, 12)}\nYes.") for n in (10, 11, 12, 13, 13)]
+    expected = [frequent[0], *((n, f"{prose(n, 12)}\n") for n in range(1, 5)), *rare]
+    assert bag(remove_repeats(documents(spark, frequent + rare)), "doc_id", "text") == bag(expected)
+
+
+def test_rare_short_lines_go_as_part_of_a_larger_repeat(spark):
+    page = f"Title\n{prose(1, 12)}\nMiddle\nAside\n{prose(2, 12)}\nEnd"
+    verse, passage = "Roses are red\nViolets are blue\nSugar is sweet\n", prose(3, 50)
+    firsts = [(1, page), (2, "Hi\nthere"), (3, verse), (4, f"a {passage}")]
+    later = [(5, page), (6, "Hi\nthere"), (7, f"b\n{verse}c"), (8, f"Title\nd {passage}\nEnd\ne")]
+    expected = [*firsts, (5, ""), (6, ""), (7, "b\nc"), (8, "Title\nd \ne")]
+    assert bag(remove_repeats(documents(spark, firsts + later)), "doc_id", "text") == bag(expected)
 
 
 def test_a_paragraph_goes_only_as_a_whole(spark):
