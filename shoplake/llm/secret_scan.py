@@ -6,7 +6,7 @@ A pattern runs only on the documents that its query admits, or on all if it need
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -31,12 +31,14 @@ class Rule:
 
     The pattern must mean the same to Python and Java, must not match the empty string, and must
     end where the group does. Secrets shorter than ``min_length`` are dropped after matching.
+    A span covers the secret alone, or with ``whole_match`` all that the pattern matched.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
     group: int = 0
+    whole_match: bool = False
 
 
 # Assigned passwords and keys, cloud access key ids, and long hexadecimal strings.
@@ -66,6 +68,9 @@ RULES = (
     Rule("url_password", r"://[^\s:/@]+:([^\s/@\[]+)(?=@)", group=1),
 )
 
+# A report shows an assignment from its name on, whereas redaction leaves the name readable.
+REPORT_RULES = tuple(replace(rule, whole_match=rule in BASE_RULES) for rule in RULES)
+
 
 def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
     """The postings ``(trigram, block, members)`` of some lower-case ASCII trigrams, or of all.
@@ -178,15 +183,19 @@ def _spans(rule: Rule, rank: int) -> Column:
     """
     text, pattern = whole_text(), F.lit(rule.pattern)
 
-    def span(secret: Column, end: Column) -> Column:
-        return F.struct(end - F.length(secret), F.lit(rank), end, F.lit(rule.kind))
+    def span(part: Column, end: Column) -> Column:
+        return F.struct(end - F.length(part), F.lit(rank), end, F.lit(rule.kind))
+
+    def covered(match: Column, secret: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, match if rule.whole_match else secret)
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(secrets, running(steps, add), span).cast(_SPANS)
-        long_enough = F.filter(spans, lambda found: found.end - found.start >= rule.min_length)
+        parts = F.zip_with(matches, secrets, covered)
+        spans = F.zip_with(parts, running(steps, add), span).cast(_SPANS)
+        long_enough = F.filter(spans, lambda found: found.start.isNotNull())
         return F.when(F.size(matches) > 0, long_enough)
 
     return let(F.regexp_extract_all(text, pattern, 0), located)
