@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from shoplake.functions.evaluation import once
 from shoplake.functions.log_fields import ingest_date
 from shoplake.functions.text import tokenize
+from shoplake.operators.partitions import hashed, ranged, total
 from shoplake.operators.skew import join_on_key
 from shoplake.plans.common import run_together
 from shoplake.schemas import Fields
 from shoplake.sources.daily_store import DAY, DailyStore, StoredDay
 from shoplake.sources.files import Folder
 from shoplake.sources.layout import BatchId
-from shoplake.sources.scratch import materialize, temporary_steps
+from shoplake.sources.scratch import lookup_side, materialize, temporary_steps
 from shoplake.sources.topics import LOG_TOPIC
 
 # tf counts the term in the log, dl all the log's tokens, and df the logs that have the term.
@@ -78,10 +79,17 @@ def _term_totals(logs: DataFrame, *by: str) -> DataFrame:
 
 
 def _ranged_postings(logs: DataFrame) -> DataFrame:
-    """Postings in ranges of day, term and log; the shuffle into ranges also serves the count."""
-    key = *DAY, "term", "log_id"
-    tokens = logs.select(*DAY, "log_id", "dl", F.explode("tokens").alias("term"))
-    return tokens.repartitionByRange(*key).groupBy(*key, "dl").agg(F.count("*").alias("tf"))
+    """Postings in ranges of day, term and log; the shuffle into ranges also serves the count.
+
+    A small file holds many tokens, so their number decides how many tasks write that shuffle and
+    how many read it.
+    """
+    key, size = (*DAY, "term", "log_id"), total(logs, "dl")
+    # No token holds a space, and a line of them is smaller to shuffle than an array.
+    lines = logs.where(F.col("dl") > 0).withColumn("tokens", F.array_join("tokens", " "))
+    term = F.explode(F.split("tokens", " ")).alias("term")
+    tokens = hashed(lines, size, "log_id").select(*DAY, "log_id", "dl", term)
+    return ranged(tokens, size, *key).groupBy(*key, "dl").agg(F.count("*").alias("tf"))
 
 
 class TermIndex(ABC):
@@ -135,8 +143,8 @@ class IndexSnapshot(TermIndex):
         return fetch(self.stored_postings, terms, "term").repartition("log_id")
 
     def entries(self) -> DataFrame:
-        """Every posting with its term's ``df``."""
-        return join_on_key(self.stored_postings, self.terms, ["term"], "inner")
+        """Every posting with its term's ``df``; postings pass through the join unsorted."""
+        return join_on_key(self.stored_postings, lookup_side(self.terms), ["term"], "inner")
 
 
 class StoredIndex:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shoplake.operators import partitions
 from shoplake.sources.files import Folder
 from tests.odd_shop import write_odd_shop
 from tests.support import Shop
@@ -100,3 +101,10 @@ def result(_results_of_module, shop, query):
 def folder(spark, tmp_path):
     """A location that belongs to the caller rather than to the library."""
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def task_rows(monkeypatch):
+    """Make a few thousand rows as much work as a table that needs many tasks."""
+    monkeypatch.setattr(partitions, "TASK_ROWS", 500)
+    return partitions.TASK_ROWS

@@ -11,7 +11,16 @@ from shoplake.plans.search import demand, documents, expected_sql, index, matchi
 from shoplake.plans.search.answers import answer, open_logs
 from shoplake.plans.search.language_model import lemmatize_in_context
 from shoplake.plans.search.lemma_model import LemmaModel, lemmatized_totals
-from tests.support import assert_same_rows, plan_of, rows_of, table
+from shoplake.sources import scratch
+from shoplake.sources.files import Folder
+from tests.support import (
+    assert_same_rows,
+    most_rows_in_a_file,
+    plan_of,
+    rows_of,
+    similar_logs,
+    table,
+)
 
 EXPECTED = {
     queries.log_search: expected_sql.BEST_LOGS,
@@ -100,6 +109,23 @@ def test_a_rare_term_lies_in_the_range_of_one_file_and_a_hot_one_in_several(spar
     assert sum(first <= "hot" <= last for _, first, last in files) >= 4
 
 
+@pytest.mark.parametrize("count", [1_000, 4_000])
+def test_a_task_sorts_no_more_postings_when_there_are_more_logs(spark, folder, task_rows, count):
+    stored = indexed(similar_logs(spark, count), folder)
+    assert most_rows_in_a_file(stored.stored_postings) <= 2 * task_rows
+    entries = stored.entries().groupBy("tf", "dl", "df").count()
+    assert_same_rows(entries, [(1, 4, count, 3 * count), (1, 4, 1, count)])
+
+
+def test_postings_are_not_sorted_to_meet_a_large_vocabulary(spark, folder, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    entries = indexed(messages(session, "a b", "b b"), Folder(session, folder.path)).entries()
+    assert "Sort" not in plan_of(entries)
+    assert_same_rows(entries, [("a", 1, 1, 2, 1), ("b", 1, 1, 2, 2), ("b", 2, 2, 2, 2)])
+
+
 def test_one_call_lemmatises_scores_both_fields_and_counts(spark):
     logs = messages(spark, "bought", "buy", "bug", "other")
     forms = table(spark, [("bought", "buy"), ("buying", "buy")], form="string", lemma="string")

@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from collections import Counter
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoplake.sources.files import Folder
@@ -40,6 +42,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_in_a_task(result: DataFrame) -> int:
+    return max(Counter(rows_of(result.select(F.spark_partition_id()))).values())
+
+
+def most_rows_in_a_file(stored: DataFrame) -> int:
+    return max(Counter(rows_of(stored.select(F.input_file_name()))).values())
+
+
+def similar_logs(spark: SparkSession, count: int) -> DataFrame:
+    """Logs of one moment, each with three words in common and one of its own."""
+    return spark.range(0, count, 1, 2).selectExpr(
+        "id AS log_id",
+        "TIMESTAMP_NTZ '2024-05-01 10:00:00' AS ingest_ts",
+        "'chrome lipstick paris w' || id AS message",
+    )
+
+
 def purge(root: Folder) -> None:
     """Delete, as its owner would, the retired folders of a store in the test's own folder."""
     for folder in reversed(obsolete_folders(root)):
