@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.partitions import hashed, total
 from shoplake.operators.ranking import numbered, top_per_group
 from shoplake.operators.skew import with_share
 from shoplake.plans.common import stack, timed
@@ -34,13 +35,18 @@ def recommend(sales: DataFrame, cutoff: date, count: int = 5, context: int = 4)
     )
     # From here on a product goes by its place in the list of best sellers.
     ranked = numbered(owned.groupBy("product").count(), "count", "product", "item")
-    popularity = F.col("count") / max(owned.count(), 1)
-    catalogue = lookup_side(ranked.select("item", "product", popularity.alias("popularity")))
-    owned = owned.join(catalogue.drop("popularity"), "product")
+    purchases, buyers = owned.count(), F.col("count")
+    popularity = (buyers / max(purchases, 1)).alias("popularity")
+    catalogue = lookup_side(ranked.select("item", "product", buyers.alias("buyers"), popularity))
+    owned = owned.join(catalogue.select("item", "product"), "product")
 
+    leads = _leads(_pulls(hashed(owned, purchases, "user_id"), catalogue, context), catalogue)
+    # Each buyer of an item follows all its leads, and at most 1 + count to best sellers.
+    followed = total(leads.join(catalogue, "item"), "buyers") + purchases * (1 + count)
     offers = (
-        _candidates(owned, _pulls(owned, catalogue, context), catalogue, count)
+        _candidates(owned, leads, followed, count)
         .join(catalogue.withColumnRenamed("item", "offer"), "offer")
+        .transform(hashed, followed, "user_id")
         .withColumn("score", F.col("popularity") + F.col("pull"))
     )
     best = top_per_group(offers, ["user_id"], [F.desc("score"), "offer"], count, "offer_rank")
@@ -66,13 +72,12 @@ def _pulls(owned: DataFrame, catalogue: DataFrame, context: int) -> DataFrame:
     )
 
 
-def _candidates(owned: DataFrame, pulls: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
-    """Each user's unbought ``offer`` items that could be among the best, with their mean ``pull``.
+def _leads(pulls: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Three kinds of lead from an ``item`` to an ``offer``, as the ``lookup_side`` of one join.
 
-    Three kinds of lead go through one join, which keeps a user's rows in one partition: an item
-    leads to what it pulls and to itself, marked as bought, and -n to the nth best seller.
+    An item leads to what it pulls and to itself, marked as bought, and -n to the nth best seller.
     """
-    item, size = F.col("item"), F.col("size")
+    item = F.col("item")
     leads = stack(
         [
             pulls,
@@ -80,12 +85,24 @@ def _candidates(owned: DataFrame, pulls: DataFrame, catalogue: DataFrame, count:
             catalogue.select((-item).alias("item"), item.alias("offer")),
         ]
     )
+    return lookup_side(leads)
+
+
+def _candidates(owned: DataFrame, leads: DataFrame, followed: int, count: int) -> DataFrame:
+    """Each user's unbought ``offer`` items that could be among the best, with their mean ``pull``.
+
+    The join multiplies the rows, so users are divided by the number of leads ``followed``. A
+    broadcast leaves that division intact, and Spark then skips the shuffle that would restore it.
+    """
+    item, size = F.col("item"), F.col("size")
     best_sellers = F.sequence(F.lit(-1), -(size + count))
     return (
-        owned.groupBy("user_id")
+        hashed(owned, followed, "user_id")
+        .groupBy("user_id")
         .agg(F.collect_list(item).alias("items"), F.count("*").alias("size"))
         .select("user_id", size, F.explode(F.concat("items", best_sellers)).alias("item"))
-        .join(lookup_side(leads), "item")
+        .join(leads, "item")
+        .transform(hashed, followed, "user_id")
         .groupBy("user_id", "offer")
         .agg(F.sum(F.col("pull") / size).alias("pull"), F.count("bought").alias("bought"))
         .where(F.col("bought") == 0)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ from shoplake.plans.models.recommendations import recommend
 from shoplake.plans.models.repeat_purchase import repeat_purchase_chances
 from shoplake.plans.models.segments import segment_customers
 from shoplake.schemas import SALES
-from tests.support import assert_same_rows, rows_of, table
+from shoplake.sources import scratch
+from tests.support import assert_same_rows, most_rows_in_a_task, rows_of, table
 
 BUYERS = timed("warehouse_sales", "user_id")
 
@@ -109,6 +111,29 @@ def test_recommendations_beat_the_best_sellers(sample_shop):
     assert by_model >= 1.2 * hits(lambda user: [p for p in best_sellers if p not in owned[user]])
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_users_are_divided_by_the_leads_they_follow(spark, task_rows, monkeypatch, broadcast):
+    session = spark.newSession()
+    if not broadcast:
+        monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Within each of two shelves of twelve products, every pair has one buyer.
+    shelves = [[f"{shelf}{n:02}" for n in range(12)] for shelf in "ab"]
+    unbought = {pair: {*shelf} - {*pair} for shelf in shelves for pair in combinations(shelf, 2)}
+    rows = [("+".join(pair), bought, "2024-01-01T00:00:00") for pair in unbought for bought in pair]
+    sales = table(session, rows, user_id="string", product="string", timestamp="string")
+    offers = recommend(sales, date(2024, 4, 1))
+
+    leads_per_user = 2 * 12 + 7
+    assert most_rows_in_a_task(offers) / 5 * leads_per_user <= 2 * task_rows
+    expected = [
+        ("+".join(pair), rank, product, 1 / 11)
+        for pair, products in unbought.items()
+        for rank, product in enumerate(sorted(products)[:5], 1)
+    ]
+    assert_same_rows(offers, expected)
+
+
 def test_repeat_chances_rank_as_well_as_recency_and_are_calibrated(sample_shop):
     chances = sample_shop.run(queries.repeat_purchase_model)
     sample_shop.assert_matches(
