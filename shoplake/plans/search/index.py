@@ -114,6 +114,11 @@ class TermIndex(ABC):
         badly skewed. Everything that is then added up per log needs no further shuffle.
         """
 
+    def _by_log(self, postings: DataFrame, terms: DataFrame) -> DataFrame:
+        """Make enough partitions for a join with ``terms``, whose rows each meet ``df`` logs."""
+        counted = terms if "df" in terms.columns else self.terms.join(terms, "term")
+        return hashed(postings, total(counted, "df"), "log_id")
+
 
 class ScannedIndex(TermIndex):
     """Tokenises the messages once, and makes only the postings that a search needs."""
@@ -123,10 +128,9 @@ class ScannedIndex(TermIndex):
         super().__init__(_term_totals(self._logs), _corpus_totals(self._logs))
 
     def postings(self, terms: DataFrame) -> DataFrame:
+        tokens = self._logs.select("log_id", "dl", F.explode("tokens").alias("term"))
         return (
-            self._logs.select("log_id", "dl", F.explode("tokens").alias("term"))
-            .join(terms, "term", "left_semi")
-            .repartition("log_id")
+            self._by_log(tokens.join(terms, "term", "left_semi"), terms)
             .groupBy("term", "log_id", "dl")
             .agg(F.count("*").alias("tf"))
         )
@@ -140,7 +144,7 @@ class IndexSnapshot(TermIndex):
         self.stored_postings = postings.select(*_POSTING)
 
     def postings(self, terms: DataFrame) -> DataFrame:
-        return fetch(self.stored_postings, terms, "term").repartition("log_id")
+        return self._by_log(fetch(self.stored_postings, terms, "term"), terms)
 
     def entries(self) -> DataFrame:
         """Every posting with its term's ``df``; postings pass through the join unsorted."""

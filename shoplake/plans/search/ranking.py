@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.fuzzy import fuzzy_join
 from shoplake.operators.lemmas import Lemmatizer
+from shoplake.operators.partitions import hashed, total
 from shoplake.operators.ranking import top_per_group
 from shoplake.plans.common import stack
 from shoplake.plans.search.index import Corpus, TermIndex, fetch
@@ -22,7 +23,7 @@ def _weighted(matches: DataFrame, corpus: Corpus, fields: Sequence[str]) -> Data
     """Weigh each match of a token and a term, per field: its rarity, less a share per typo.
 
     All terms of a token take the rarity of the commonest, or a rare misspelling would outrank
-    the word itself.
+    the word itself. ``df`` counts the term's own postings, in all fields.
     """
     likeness = 1 - F.col("distance") / F.least(F.length("token"), F.length("term"))
 
@@ -31,7 +32,8 @@ def _weighted(matches: DataFrame, corpus: Corpus, fields: Sequence[str]) -> Data
         rarity = F.log(1 + (corpus.logs - df + 0.5) / (df + 0.5))
         return (likeness * rarity).alias(f"{field}_weight")
 
-    return lookup_side(matches.select("query_id", "token", "term", *map(weight, fields)))
+    postings = sum(F.col(f"{field}_df") for field in fields).alias("df")
+    return lookup_side(matches.select("query_id", "token", "term", postings, *map(weight, fields)))
 
 
 def _scores(
@@ -115,7 +117,8 @@ def scores_of_both_fields(
 
     corpus = index.corpus()
     weights = _weighted(matches, corpus, list(fields))
-    scores = _scores(postings.repartition("log_id"), weights, corpus, list(fields))
+    postings = hashed(postings, total(weights, "df"), "log_id")
+    scores = _scores(postings, weights, corpus, list(fields))
     field_scores = [f"{field}_score" for field in fields]
     scores = scores.fillna(0.0, field_scores)
     best_field = F.greatest(*field_scores).alias("score")

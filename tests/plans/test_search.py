@@ -16,6 +16,7 @@ from shoplake.sources.files import Folder
 from tests.support import (
     assert_same_rows,
     most_rows_in_a_file,
+    most_rows_in_a_task,
     plan_of,
     rows_of,
     similar_logs,
@@ -126,6 +127,22 @@ def test_postings_are_not_sorted_to_meet_a_large_vocabulary(spark, folder, monke
     assert_same_rows(entries, [("a", 1, 1, 2, 1), ("b", 1, 1, 2, 2), ("b", 2, 2, 2, 2)])
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_scoring_is_divided_by_the_matches_of_all_requests(spark, folder, task_rows, stored):
+    logs = similar_logs(spark, 400)
+    searched = indexed(logs, folder) if stored else index.ScannedIndex(logs)
+    no_forms = Lemmatizer(table(spark, [], form="string", lemma="string"))
+    words = matching.query_tokens(matching.requests_for(spark, ["paris"] * 30), no_forms)
+    score = math.log(1 + 0.5 / 400.5)
+    expected = [(query, log, score) for query in range(1, 31) for log in range(400)]
+    for scores in (
+        ranking.scores_of_messages(searched, words),
+        ranking.scores_of_both_fields(searched, words, no_forms, fuzzy=False),
+    ):
+        assert most_rows_in_a_task(scores) <= 2 * task_rows
+        assert_same_rows(scores.select("query_id", "log_id", "score"), expected)
+
+
 def test_one_call_lemmatises_scores_both_fields_and_counts(spark):
     logs = messages(spark, "bought", "buy", "bug", "other")
     forms = table(spark, [("bought", "buy"), ("buying", "buy")], form="string", lemma="string")
