@@ -1,8 +1,14 @@
 """A stream that catches up on many logs at once divides them among enough tasks."""
 
+from shoplake.operators.lemmas import Lemmatizer
+from shoplake.plans.clickstream.store import LogStore
+from shoplake.plans.search.answers import answer, open_logs
+from shoplake.plans.search.index import StoredIndex
+from shoplake.plans.search.matching import requests_for
+from shoplake.streaming.ingest import start_log_ingest
 from shoplake.streaming.runner import CATCH_UP
 from shoplake.streaming.search import LiveIndex
-from tests.support import Inbox, assert_same_rows, most_rows_in_a_file, similar_logs
+from tests.support import Inbox, assert_same_rows, most_rows_in_a_file, similar_logs, table
 
 
 def test_the_live_index_takes_a_backlog_in_bounded_tasks(spark, folder, task_rows):
@@ -13,3 +19,18 @@ def test_the_live_index_takes_a_backlog_in_bounded_tasks(spark, folder, task_row
     assert most_rows_in_a_file(job.index.open().stored_postings) <= 2 * task_rows
     terms = job.result().groupBy("df", "occurrences").count()
     assert_same_rows(terms, [(3_000, 3_000, 3), (1, 1, 3_000)])
+
+
+def test_an_ingested_backlog_is_indexed_in_bounded_tasks_and_found(spark, folder, task_rows):
+    logs = similar_logs(spark, 3_000)
+    store, index = LogStore(folder / "logs"), StoredIndex(folder / "index")
+    inbox, progress = Inbox(folder / "inbox", logs), folder / "progress"
+    inbox.deliver(logs)
+    start_log_ingest(inbox.stream, store, progress, CATCH_UP, index=index).awaitTermination()
+    assert most_rows_in_a_file(index.open().stored_postings) <= 2 * task_rows
+
+    no_forms = Lemmatizer(table(spark, [], form="string", lemma="string"))
+    requests = requests_for(spark, "paris")
+    hits = answer(*open_logs(store, index), requests, no_forms, both_fields=False)
+    expected = [(log_id + 1, log_id, 3_000) for log_id in range(10)]
+    assert_same_rows(hits.select("hit_rank", "log_id", "total_hits"), expected)
