@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shoplake.llm.arrays import HASH_FACTOR
+from shoplake.llm.arrays import HASH_FACTOR, owners, ranges
 
 MIN_COUNT = 4
 
@@ -59,48 +59,80 @@ def compress(ids: np.ndarray, min_count: int = MIN_COUNT) -> Grammar:
     """
     if min_count < 2:
         raise ValueError("a pair must occur at least twice to be replaced")
-    alphabet, symbols = _numbered(ids)
-    symbols = symbols.astype(np.uint32)
+    numbered = pa.array(ids).dictionary_encode()
+    alphabet, symbols = numbered.dictionary.to_numpy(), np.array(numbered.indices, np.uint32)
     rules, length_of = [np.empty((0, 2), np.uint32)], np.ones(len(alphabet), np.uint32)
 
-    # A rare pair stays rare, so only pairs that were frequent or are new need counting again.
-    places = np.arange(len(symbols) - 1)
+    # Nothing moves until the end: a nonterminal takes the place of its first symbol.
+    holder, stays = np.arange(len(symbols)), np.ones(len(symbols), bool)
+    places, seconds = np.arange(len(symbols) - 1), np.arange(1, len(symbols))
     while len(places):
-        neighbours = np.ndarray(len(symbols) - 1, np.uint64, symbols, strides=symbols.strides)
-        pairs, pair_at = _numbered(neighbours[places])
-        chosen, wanted, frequent = _choose(places, pair_at, pairs, min_count)
+        # A rare pair stays rare whatever its two sides grow into, so it is never counted again.
+        kept, pair_at, pairs = _frequent(symbols.take(places), symbols.take(seconds), min_count)
+        if not len(kept):
+            break
+        places, seconds = places.take(kept), seconds.take(kept)
+        chosen, wanted = _choose(places, seconds, pair_at, pairs, min_count)
         if not len(chosen):
             break
         rules.append(pairs[wanted].view(np.uint32).reshape(-1, 2))
-        replaced = places.take(chosen)
+        replaced, gone = places.take(chosen), seconds.take(chosen)
         symbols[replaced] = (len(length_of) - 1 + np.cumsum(wanted)).take(pair_at.take(chosen))
         length_of = np.append(length_of, length_of[rules[-1]].sum(axis=1, dtype=np.uint32))
 
-        stays, recount = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
-        stays[replaced + 1] = False
-        recount[places] = frequent.take(pair_at)
-        recount[replaced] = recount[replaced - 1] = True
-        staying = np.flatnonzero(stays)
-        symbols, places = symbols.take(staying), np.flatnonzero(recount.take(staying[:-1]))
+        holder[gone], stays[gone] = replaced, False
+        apart = np.flatnonzero(stays.take(seconds))
+        places, seconds = holder.take(places.take(apart)), seconds.take(apart)
+    symbols = symbols.take(np.flatnonzero(stays))
     return Grammar(alphabet, np.concatenate(rules), length_of[len(alphabet) :], symbols)
 
 
-def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, and each value's number among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+def _frequent(
+    left: np.ndarray, right: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which pairs of neighbours are frequent, each one's number, and the distinct ones by number.
+
+    Most pairs of a text occur once, so a hash table of them outgrows the processor's cache.
+    Sorting counts them faster.
+    """
+    keys = left.astype(np.uint64)
+    keys <<= np.uint64(int(right.max()).bit_length())
+    keys |= right
+    keys, order = _sorted(keys, np.arange(len(keys)))
+    bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    counts = np.diff(bounds)
+    frequent = np.flatnonzero(counts >= min_count)
+    starts, counts = bounds.take(frequent), counts.take(frequent)
+
+    first = order.take(starts)
+    pairs = np.stack([left.take(first), right.take(first)], axis=1).ravel().view(np.uint64)
+    return *_sorted(order.take(ranges(starts, counts)), owners(counts)), pairs
+
+
+def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order two arrays of non-negative 64-bit numbers by key, packed into one where they fit."""
+    shift = int(values.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + shift > 63:
+        order = keys.argsort()
+        return keys.take(order), values.take(order)
+    packed = keys.view(np.int64) << shift
+    packed |= values
+    packed.sort()
+    return packed >> shift, packed & ((1 << shift) - 1)
 
 
 def _choose(
-    places: np.ndarray, pair_at: np.ndarray, pairs: np.ndarray, min_count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The occurrences to replace in one pass, the pairs that get a rule, and the frequent ones."""
+    places: np.ndarray, seconds: np.ndarray, pair_at: np.ndarray, pairs: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences to replace in one pass, and the pairs that get a rule.
+
+    An occurrence has its first symbol at its entry in ``places``, and the other in ``seconds``.
+    """
     counts = np.bincount(pair_at)
-    frequent = counts >= min_count
 
     # In a run of one symbol, every second occurrence of the pair overlaps the one before.
     in_run = np.flatnonzero(pair_at[1:] == pair_at[:-1]) + 1
-    in_run = in_run[places[in_run] == places[in_run - 1] + 1]
+    in_run = in_run[places[in_run] == seconds[in_run - 1]]
     run_start = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run, 0))
     overlapping = in_run[(in_run - run_start) % 2 == 0]
     np.subtract.at(counts, pair_at[overlapping], 1)
@@ -111,7 +143,8 @@ def _choose(
     rank_of = counts << 32 | (pairs * HASH_FACTOR >> np.uint64(32)).astype(np.int64)
     chosen = [rivals[:0]]
     while len(rivals):
-        rank, touching = rank_of.take(pair_at.take(rivals)), np.diff(places.take(rivals)) == 1
+        rank = rank_of.take(pair_at.take(rivals))
+        touching = seconds.take(rivals[:-1]) == places.take(rivals[1:])
         rising = rank[:-1] < rank[1:]
         wins = np.ones(len(rivals), bool)
         wins[:-1] &= ~(touching & rising)
@@ -125,4 +158,4 @@ def _choose(
     chosen = np.concatenate(chosen)
     won = pair_at.take(chosen)
     wanted = np.bincount(won, minlength=len(pairs)) >= min_count
-    return chosen[wanted.take(won)], wanted, frequent
+    return chosen[wanted.take(won)], wanted

@@ -188,7 +188,7 @@ def _grammar(shard: pa.StructScalar) -> Grammar:
 
 def _packed(numbers: np.ndarray) -> bytes:
     planes = numbers.astype(ID_TYPE).reshape(-1).view(np.uint8).reshape(-1, ID_TYPE.itemsize).T
-    return zstandard.compress(planes.tobytes(), level=1)
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), level=1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:

@@ -6,7 +6,8 @@ once per worker. The ids are the same as those of encoding every text in one pie
 """
 
 import os
-from itertools import product
+from itertools import pairwise, product
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -45,6 +46,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        # Without special tokens it changes no id, but it may move a token's offset past its space.
+        self._tokenizer.post_processor = None
         self.cuts_texts = _keeps_to_fragments(self._tokenizer)
         self._known = self._ids = pa.array([], pa.large_binary())
 
@@ -76,12 +79,43 @@ class Encoder:
         return ids.take(entries)
 
     def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment as bytes.
+
+        The tokenizer spends nearly as long on taking up a text as on encoding a word. So fragments
+        go to it joined into phrases, and each token's offset tells which fragment it belongs to.
+        """
         texts = [text.decode(errors="replace") for text in fragments.to_numpy(zero_copy_only=False)]
+        joined, starts = "".join(texts), offsets_of(list(map(len, texts)))
+        heads = _phrase_heads(fragments) if self.cuts_texts else np.arange(len(texts) + 1)
+        phrases = [joined[start:stop] for start, stop in pairwise(starts[heads].tolist())]
         # The tokenizer forgets this setting on its way to an executor.
         self._tokenizer.encode_special_tokens = self._specials_as_text
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-        return binary_array(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
+        encoding = self._tokenizer.encode(phrases, is_pretokenized=True, add_special_tokens=False)
+
+        phrase = np.fromiter(encoding.word_ids, np.int64)
+        places = starts[heads[phrase]] + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        owner = np.minimum(starts.searchsorted(places, "right"), heads[phrase + 1]) - 1
+        lengths = np.bincount(owner, minlength=len(texts))
+        return binary_array(np.fromiter(encoding.ids, ID_TYPE), offsets_of(lengths))
+
+
+def _phrase_heads(fragments: pa.Array) -> np.ndarray:
+    """The fragments that cannot be joined to the one before, and then the number of all.
+
+    A word with its leading space can follow anything, since every text is cut before one.
+    """
+    data, offsets = flat_bytes(fragments)
+    first, second = data[offsets[1:-1]], data.take(offsets[1:-1] + 1, mode="clip")
+    follows = np.zeros(len(offsets), bool)
+    follows[1:-1] = (first == ord(" ")) & (np.diff(offsets[1:]) > 1) & _goes_on(second)
+    return np.flatnonzero(~follows)
+
+
+def _goes_on(data: np.ndarray) -> np.ndarray:
+    """The bytes that surely start a character which is neither white space nor an added token."""
+    # Added tokens start with "<", and white space beyond ASCII with a byte C2, E1, E2 or E3.
+    plain = (data > 0x20) & (data < 0x7F) & (data != ord("<"))
+    return plain | ((data > 0xC2) & ((data < 0xE1) | (data > 0xE3)))
 
 
 def _fragment_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -90,8 +124,7 @@ def _fragment_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     A byte that does not tell what sort of character it belongs to causes no cut.
     """
     visible = (data > 0x20) & (data < 0x7F)
-    # Added tokens start with "<", and white space beyond ASCII with a byte C2, E1, E2 or E3.
-    goes_on = (visible & (data != ord("<"))) | ((data > 0xC2) & ((data < 0xE1) | (data > 0xE3)))
+    goes_on = _goes_on(data)
     goes_on[offsets[offsets < len(data)]] = False
     lower = data | 0x20
     letter = (lower >= ord("a")) & (lower <= ord("z"))

@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from shoplake.llm import queries, token_store
-from shoplake.llm.grammar import MIN_COUNT, compress
+from shoplake.llm.grammar import MIN_COUNT, _choose, _frequent, compress
 from shoplake.llm.tokens import Encoder, tokenizer_file
 from shoplake.sources.files import Folder
 from tests.llm.corpora import ODD_ROWS, bag, documents, id_order, prose, with_clashing_columns
@@ -52,6 +53,25 @@ def test_a_long_run_needs_logarithmically_many_rules():
     assert len(grammar.rules) + len(grammar.symbols) < 40
 
 
+def test_only_frequent_pairs_compete_for_a_rule():
+    ids = np.arange(10, 10_010, dtype=np.uint32)
+    ids[::100], ids[1::100] = 1, 2
+    with patch("shoplake.llm.grammar._choose", wraps=_choose) as choose:
+        grammar = compress(ids)
+    assert [len(call.args[0]) for call in choose.call_args_list] == [100]
+    assert (grammar.rules.tolist(), len(grammar.symbols)) == ([[0, 1]], 9_900)
+    assert grammar.expand(0, len(ids)).tolist() == ids.tolist()
+
+
+@pytest.mark.parametrize("highest", [9, 2**30 - 1, 2**32 - 1])
+def test_pairs_are_counted_however_many_bits_their_symbols_take(highest):
+    left = np.array([highest, 0, 0, highest, highest, 0], np.uint32)
+    right = np.array([highest, highest, 0, 0, highest, highest], np.uint32)
+    kept, pair_at, pairs = _frequent(left, right, 2)
+    assert (kept.tolist(), pair_at.tolist()) == ([0, 1, 4, 5], [1, 0, 1, 0])
+    assert pairs.view(np.uint32).tolist() == [0, highest, highest, highest]
+
+
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     folder = Folder(spark, tmp_path_factory.mktemp("tokens"))

@@ -1,6 +1,7 @@
 import pickle
 from functools import cache
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -46,6 +47,20 @@ def test_special_tokens_can_count_as_text_also_after_the_encoder_has_travelled(n
     assert tokenizer.token_to_id("<|endoftext|>") not in encoder.encode(pa.array(texts))[0]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_new_words_reach_the_tokenizer_as_one_phrase_and_keep_their_own_ids(name):
+    encoder = Encoder(tokenizer_file(name), 7)
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    # Words made up for the test; normalising changes the length of some, and drops parts of others.
+    endings = ["s", "e\u0301", "\u0130", "\u1100\u1161", "😀", " ", "\t\n", "<|endoftext|>"]
+    words = [f" w{number}{ending}" for number in range(20) for ending in endings]
+    assert_same_ids(encoder, pair(name)[1], ["".join(words)])
+    assert_same_ids(encoder, pair(name)[1], words)
+    assert [text for call in watched.encode.call_args_list for text in call.args[0]] == [
+        "".join(words)
+    ]
+
+
 def test_ids_stay_right_once_the_memory_is_full(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 4_000)
     encoder = Encoder(tokenizer_file(FILES[0]), 7)
