@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from shoplake.llm.arrays import each_utf8, offsets_of, owners
 from shoplake.llm.corpus import document_key, spare_name, whole_text, with_text
 from shoplake.llm.spans import replace_spans
-from shoplake.operators.skew import join_on_key
+from shoplake.operators.skew import hot_key_test, join_on_key
 from shoplake.sources.scratch import lookup_side, materialize, stored_result
 
 # A unit together with the line breaks that end it.
@@ -38,9 +38,12 @@ _SHORT = pa.struct({"normal": pa.string(), "before": pa.int64(), "after": pa.int
 _UNITS = pa.list_(
     pa.struct({**_HASHED, **_WORDS, "anchors": pa.list_(pa.int64()), "short": _SHORT})
 )
-_PASSAGES = pa.list_(pa.struct(_HASHED))
+_PASSAGES = pa.list_(pa.struct({**_HASHED, "anchor": pa.int64(), "block": pa.int32()}))
 _REMOVED = ["start", "end", "first_doc_id", "first_start"]
 
+# Rows take several times as much room in a sort as in Parquet, so a split's rows get several tasks.
+_SORTS_PER_SPLIT = 4
+
 
 def _fold(text: str) -> str:
     return unicodedata.normalize("NFKC", text).casefold()
@@ -81,7 +84,9 @@ class Units:
             before = unit.start() + len(unit[0].rstrip())
 
     def passages(self, text: str, shared: list[int], removed: list[int]) -> Iterator[tuple]:
-        """Digest and span of the runs with a ``shared`` anchor.
+        """Digest, span, anchor and block of the runs with a ``shared`` anchor.
+
+        A text is cut into blocks of a run's length, so all runs that start in one block overlap.
 
         A run inside one ``removed`` unit is left out, as the unit's first occurrence has it too.
         One that lies in several has no word left to remove, but may be the first of its kind, so
@@ -95,7 +100,8 @@ class Units:
         unit_of = owners(np.diff(word_offsets))
         all_gone = _sliding(np.minimum, gone[unit_of], size)
         in_one_unit = unit_of[: len(all_gone)] == unit_of[size - 1 :]
-        wanted = np.isin(self._shingles(hashes)[1], shared) & ~(all_gone & in_one_unit)
+        anchors = self._shingles(hashes)[1]
+        wanted = np.isin(anchors, shared) & ~(all_gone & in_one_unit)
 
         firsts, openings, stretches = {}, {}, []
         for place in np.flatnonzero(wanted).tolist():
@@ -111,10 +117,10 @@ class Units:
                 stretches.append([digest, place, place])
         spans = [word.span() for unit in units for word in _WORD.finditer(text, *unit.span())]
         for digest, first, last in (*openings.values(), *stretches):
-            yield digest, spans[first][0], spans[last + size - 1][1]
+            yield digest, spans[first][0], spans[last + size - 1][1], anchors[first], first // size
         for digest, first in firsts.items():
             if digest not in openings:
-                yield digest, spans[first][0], None
+                yield digest, spans[first][0], None, anchors[first], first // size
 
     def _words(self, text: str) -> tuple[list[re.Match], np.ndarray, np.ndarray]:
         """The units, the offsets of their words, and a hash of each word."""
@@ -162,7 +168,7 @@ def repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     Returns the document's ``key``, the ``start`` and ``end`` in it, and ``first_doc_id`` and
     ``first_start`` of the earliest occurrence. Spans that overlap are merged. Only digests are
-    grouped, and the earliest is an aggregate, so a line that every document has is no hot key.
+    grouped, and a line or passage that every document has is spread over many tasks.
     """
 
     @F.arrow_udf(from_arrow_type(_UNITS))
@@ -184,8 +190,9 @@ def repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     passages = F.inline(hashed_passages("text", "shared", F.coalesce("removed", F.array())))
     # Many documents share some anchor, so this table grows with the corpus and is not broadcast.
     marked = texts.join(materialize(marks).hint("shuffle_hash"), "key")
-    runs = _with_earliest(marked.select("key", passages))
-    runs = runs.where("is_repeat").dropna(subset="end").select("key", *_REMOVED)
+    # Neighbouring runs share an anchor. Kept together, they compress well and can be thinned out.
+    runs = _with_earliest(marked.select("key", passages), divided_by="anchor")
+    runs = _outermost(runs.where("is_repeat").dropna(subset="end"))
     short = ranked.where("is_repeat").dropna(subset="short")
     return _merged(_with_short_repeats(lines.union(runs), short, units))
 
@@ -206,16 +213,28 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return cleaned.withColumn("removed", F.coalesce(listed, F.array())).drop(key, listed)
 
 
-def _with_earliest(hashed: DataFrame) -> DataFrame:
-    """Replace each digest by where it occurs first, and by whether this row ``is_repeat``."""
+def _with_earliest(hashed: DataFrame, divided_by: str = "digest") -> DataFrame:
+    """Replace each digest by where it occurs first, and by whether this row ``is_repeat``.
+
+    Rows are shuffled once, by ``divided_by``, which must be equal for equal digests. A window
+    cannot be split, so the rows of very frequent values are joined with an aggregate instead.
+    """
     hashed, place, first = materialize(hashed), F.struct("key", "start"), F.col("first")
-    earliest = (
-        hashed.dropna(subset="digest")
-        .groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
-    return join_on_key(hashed, earliest, ["digest"], "left").select(
+    is_hot = hot_key_test(hashed, [divided_by])
+    rest = hashed if is_hot is None else hashed.where(~is_hot)
+    tasks = max(1, _SORTS_PER_SPLIT * hashed.rdd.getNumPartitions())
+    equals = Window.partitionBy(divided_by, "digest")
+    ranked = rest.repartition(tasks, divided_by).withColumn("first", F.min(place).over(equals))
+    if is_hot is not None:
+        hot = hashed.where(is_hot)
+        earliest = (
+            hot.groupBy("digest")
+            .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
+            .where("occurrences > 1")
+            .drop("occurrences")
+        )
+        ranked = ranked.unionByName(join_on_key(hot, earliest, ["digest"], "left"))
+    return ranked.select(
         *hashed.drop("digest").columns,
         first.key.doc_id.alias("first_doc_id"),
         first.start.alias("first_start"),
@@ -223,6 +242,13 @@ def _with_earliest(hashed: DataFrame) -> DataFrame:
     )
 
 
+def _outermost(runs: DataFrame) -> DataFrame:
+    """Of a block's runs with one anchor, the first and the furthest, which cover the others."""
+    span = F.struct(*_REMOVED)
+    ends = F.array_distinct(F.array(F.min(span), F.max_by(span, "end"))).alias("ends")
+    return runs.groupBy("anchor", "key", "block").agg(ends).select("key", F.inline("ends"))
+
+
 def _shared_anchors(ranked: DataFrame, gone: Column, size: int) -> DataFrame:
     """Each ``key`` and ``anchor`` of a run whose repeat may hold a word that is not ``gone`` yet.
 

@@ -5,9 +5,13 @@ import unicodedata
 from collections import Counter
 from itertools import groupby
 
-from shoplake.llm import queries
+import pytest
+from pyspark.sql import functions as F
+
+from shoplake.llm import queries, repeated_lines
 from shoplake.llm.repeated_lines import PARAGRAPH, Units, remove_repeats
 from tests.llm.corpora import ODD_ROWS, bag, documents, id_order, prose, with_clashing_columns
+from tests.support import plan_of, work_done
 
 
 def fold(text):
@@ -163,6 +167,47 @@ def test_odd_rows_and_a_line_in_every_document(spark, either_join):
     )
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Join as on a corpus whose digests are too many to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_each_run_of_a_repeated_passage_is_shuffled_about_once(spark, no_automatic_broadcast):
+    rows = [(n, f"own{n} {prose(n // 2, 1_049)}") for n in range(20)]
+    docs, runs = documents(spark, rows), 1_000 * len(rows)
+    with work_done(spark) as work:
+        found = outcome(remove_repeats(docs))
+    assert found == bag(plain_removal(rows))
+    assert runs <= work["shuffled"] < 1.25 * runs
+
+
+def test_a_passage_in_every_document_is_not_gathered_in_a_window(spark):
+    runs = spark.range(20_000).selectExpr(
+        "named_struct('doc_id', id) AS key",
+        "0 AS start",
+        "if(id % 2 = 0, 0, id) AS anchor",
+        "if(id % 2 = 0, 0, id) AS digest",
+    )
+    ranked = repeated_lines._with_earliest(runs, divided_by="anchor")
+    assert Counter(row.first_doc_id for row in ranked.collect() if row.is_repeat) == {0: 9_999}
+    assert "partial_min" in plan_of(ranked)
+
+
+@pytest.mark.parametrize("hot_thirds", [0, 1, 3])
+def test_the_result_does_not_depend_on_which_keys_count_as_hot(spark, monkeypatch, hot_thirds):
+    def some_keys(rows, keys):
+        return F.pmod(F.xxhash64(*keys), F.lit(3)) < hot_thirds if hot_thirds else None
+
+    monkeypatch.setattr(repeated_lines, "hot_key_test", some_keys)
+    line, tail = prose("line", 52), prose("tail", 70)
+    rows = ODD_ROWS[:-1] + [(20, line), (21, f"a {line} {tail}"), (None, f"b {tail} {tail} c")]
+    rows += [(22, f"{line}\n{tail} d")] * 2 + [(22, f"e {tail}"), (23, "la " * 200)]
+    assert outcome(remove_repeats(documents(spark, rows))) == bag(plain_removal(rows))
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert remove_repeats(no_docs).isEmpty()
 

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -42,6 +43,24 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark: SparkSession):
+    """Gives a counter that, after the block, has the rows that its jobs read and shuffled."""
+    context, tag, work = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if context.statusTracker().getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def most_rows_in_a_task(result: DataFrame) -> int:
     return max(Counter(rows_of(result.select(F.spark_partition_id()))).values())
 
