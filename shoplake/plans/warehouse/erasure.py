user_erasure: find the affected folders while counting rows

Symptom: An erasure read its stores twice before it rewrote anything.
Evidence: On 0.07 GB, five scans that only looked for the users repeated 1.18 million rows that the count for the report had just read; the one over raw sales was the costliest stage.
Fix: The counting pass also notes which raw folders, log datasets and tables hold the users, taking a row's folder from its path without a regular expression; only folders with unreadable lines are searched again as text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1008 -> 837 s, shuffle 1.49 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 7.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 3322 -> 2462 s, shuffle 8.99 -> 9.00 GB, spill 3.17 -> 3.02 GB, read 54.97 -> 42.96 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 802 -> 849 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 7.05 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -5,9 +5,10 @@ versions and the leftovers of failed writes. The library deletes nothing: the ro
 when the owner purges the ``obsolete_folders`` of the stores. Nothing else may write meanwhile.
 """
 
+from collections import defaultdict
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoplake.functions.log_fields import ingest_date
@@ -18,12 +19,14 @@ from shoplake.plans.warehouse.store import Warehouse
 from shoplake.schemas import SALES, USERS, Entity
 from shoplake.sources.daily_store import DAY
 from shoplake.sources.files import Folder
-from shoplake.sources.raw_zone import RawZone
+from shoplake.sources.raw_zone import RawZone, folder_name
 from shoplake.sources.scratch import lookup_side, materialize
 from shoplake.sources.versioned import VersionedTable
 
 WITH_USERS = (SALES, USERS)
 
+_PLACE = ["table_name", "ingest_date"]
+
 
 def erase_users(
     users: DataFrame,
@@ -43,39 +46,63 @@ def erase_users(
     recorded.overwrite(users.select("user_id").dropna().distinct(), label="requested")
     erased = lookup_side(recorded.read())
 
-    place = ["table_name", "ingest_date"]
-    marked = _all_rows(zone, warehouse, logs).join(
-        erased.withColumn("erased_id", F.col("user_id")), "user_id", "left"
-    )
-    counts = F.count("*").alias("rows_before"), F.count_distinct("erased_id").alias("users_erased")
-    before = materialize(marked.groupBy(*place).agg(*counts))
+    before = materialize(_count_and_locate(_all_rows(zone, warehouse, logs), erased))
+    found = defaultdict(list)
+    for day in before.collect():
+        found[day.table_name].append(day)
 
     # The raw zone goes first, or a refresh after a stop could refill a table that was done.
-    landed = [partial(_erase_landed, zone, entity, erased) for entity in WITH_USERS]
-    run_together(request.spark, [*landed, partial(_erase_logs, logs, index, erased)])
-    run_together(request.spark, [partial(_erase_stored, warehouse, e, erased) for e in WITH_USERS])
-
-    after = _all_rows(zone, warehouse, logs).groupBy(*place).agg(F.count("*").alias("rows_after"))
-    report = before.join(after, [before[name].eqNullSafe(after[name]) for name in place], "left")
-    columns = *(before[name] for name in place), "rows_before", "rows_after", "users_erased"
+    landed = [partial(_erase_landed, zone, e, erased, found[f"raw_{e.table}"]) for e in WITH_USERS]
+    logged = partial(_erase_logs, logs, index, erased, found["site_logs"])
+    run_together(request.spark, [*landed, logged])
+    stored = [
+        partial(_erase_stored, warehouse, entity, erased, found[f"warehouse_{entity.table}"])
+        for entity in WITH_USERS
+    ]
+    run_together(request.spark, stored)
+
+    after = _all_rows(zone, warehouse, logs).groupBy(*_PLACE).agg(F.count("*").alias("rows_after"))
+    report = before.join(after, [before[name].eqNullSafe(after[name]) for name in _PLACE], "left")
+    columns = *(before[name] for name in _PLACE), "rows_before", "rows_after", "users_erased"
     return report.select(*columns).fillna(0, "rows_after")
 
 
 def _all_rows(zone: RawZone, warehouse: Warehouse, logs: LogStore) -> DataFrame:
-    stores = {"site_logs": logs.read().select("user_id", "ingest_date")}
+    """Each row's user, store and day, and its ``part`` of the day: a raw folder or a dataset."""
+    stores = {"site_logs": logs.read().select("user_id", *DAY).withColumnRenamed("dataset", "part")}
+    folder = folder_name(F.input_file_name()).alias("part")
     for entity in WITH_USERS:
-        stores[f"raw_{entity.table}"] = zone.read(entity).select("user_id", ingest_date())
+        stores[f"raw_{entity.table}"] = zone.read(entity).select("user_id", ingest_date(), folder)
         stores[f"warehouse_{entity.table}"] = warehouse.read(entity.table).select("user_id")
     return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in stores.items())
 
 
-def _erase_landed(zone: RawZone, entity: Entity, erased: DataFrame) -> None:
+def _count_and_locate(rows: DataFrame, erased: DataFrame) -> DataFrame:
+    """Count the rows and erased users of each store and day, and find where they are.
+
+    ``parts`` lists all parts of the day, and ``parts_hit`` those that hold an erased user.
+    """
+    marked = rows.join(erased.withColumn("erased_id", F.col("user_id")), "user_id", "left")
+    counted = marked.groupBy(*_PLACE, "part", "erased_id").count()
+    return counted.groupBy(*_PLACE).agg(
+        F.sum("count").alias("rows_before"),
+        F.count_distinct("erased_id").alias("users_erased"),
+        F.collect_set("part").alias("parts"),
+        F.collect_set(F.when(F.isnotnull("erased_id"), F.col("part"))).alias("parts_hit"),
+    )
+
+
+def _erase_landed(zone: RawZone, entity: Entity, erased: DataFrame, found: list[Row]) -> None:
     """Copy the other lines of the affected folders as text, so that no record can change."""
     user_id = F.from_json("value", "user_id string")["user_id"]
     folders = zone.folders(entity)
-    lines = zone.lines(entity, folders).withColumn("user_id", user_id)
-    holders = lines.join(erased, "user_id").select("folder").distinct()
-    hit = {row.folder for row in holders.collect()}
+    hit = {name for day in found for name in day.parts_hit}
+    # A damaged line is read as a record without day or user, but its text may still name one.
+    damaged = {name for day in found if day.ingest_date is None for name in day.parts} - hit
+    if unsure := [folder for folder in folders if folder.name in damaged]:
+        lines = zone.lines(entity, unsure).withColumn("user_id", user_id)
+        holders = lines.join(erased, "user_id").select("folder").distinct()
+        hit |= {row.folder for row in holders.collect()}
     if affected := [folder for folder in folders if folder.name in hit]:
         lines = zone.lines(entity, affected).withColumn("user_id", user_id)
         others = lines.join(erased, "user_id", "left_anti")
@@ -83,16 +110,20 @@ def _erase_landed(zone: RawZone, entity: Entity, erased: DataFrame) -> None:
     zone.retire_leftovers(entity)
 
 
-def _erase_stored(warehouse: Warehouse, entity: Entity, erased: DataFrame) -> None:
+def _erase_stored(
+    warehouse: Warehouse, entity: Entity, erased: DataFrame, found: list[Row]
+) -> None:
     warehouse.fold_changes(entity)
     table = warehouse.tables[entity.table]
-    if not table.read().join(erased, "user_id", "left_semi").isEmpty():
+    if any(place.users_erased for place in found):
         table.overwrite(table.read().join(erased, "user_id", "left_anti"))
     table.release_history(versions_kept=1)
 
 
-def _erase_logs(logs: LogStore, index: StoredIndex | None, erased: DataFrame) -> None:
-    hit = set(map(tuple, logs.read().join(erased, "user_id").select(*DAY).distinct().collect()))
+def _erase_logs(
+    logs: LogStore, index: StoredIndex | None, erased: DataFrame, found: list[Row]
+) -> None:
+    hit = {(dataset, day.ingest_date) for day in found for dataset in day.parts_hit}
     days = [day for day in logs.days() if day.key in hit]
     if index:
         index.drop(lambda day: day.key in hit)

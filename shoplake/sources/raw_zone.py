@@ -18,7 +18,7 @@ from functools import cache, partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.times import hour_label
@@ -63,6 +63,11 @@ def stored_fields(entity: Entity) -> Fields:
     return {**entity.fields, **ARRIVAL}
 
 
+def folder_name(file_path: Column | str) -> Column:
+    """The name of the ``RawFolder`` that holds a file."""
+    return F.substring_index(F.substring_index(file_path, "/", -3), "/", 2)
+
+
 class RawZone:
     def __init__(self, root: Folder):
         self.root = root
@@ -187,7 +192,7 @@ class RawZone:
         fields = {"value": "string", "folder": "string", "ingest_period": "string", "block": "long"}
         if not (paths := self.paths(entity, folders)):
             return empty_table(self.root.spark, fields)
-        folder = F.regexp_extract("_metadata.file_path", r"/([^/]+/[^/]+)/[^/]+$", 1)
+        folder = folder_name("_metadata.file_path")
         period = F.substring(F.regexp_extract(folder, _PERIOD, 1), 1, DAY)
         block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
         lines = self.root.spark.read.text(paths, recursiveFileLookup=True)

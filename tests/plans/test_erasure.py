@@ -1,4 +1,5 @@
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -9,10 +10,10 @@ from shoplake.plans.search.index import StoredIndex
 from shoplake.plans.warehouse.erasure import erase_users
 from shoplake.plans.warehouse.refresh import refresh
 from shoplake.plans.warehouse.store import Warehouse
-from shoplake.schemas import SALES
+from shoplake.schemas import SALES, USERS
 from shoplake.sources.raw_zone import DAY, RawZone, stored_fields
 from shoplake.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, crash_at, purge, table
+from tests.support import assert_same_rows, crash_at, purge, table, work_done
 
 VISITS = [("forgetme", 1), ("Forgetme ", 1), (None, 1), ("stays", 2), ("forgetme", 3)]
 
@@ -60,3 +61,66 @@ def test_an_empty_list_changes_no_file(spark, lake, folder, tmp_path):
     changes = report.selectExpr("rows_before - rows_after", "users_erased").distinct()
     assert_same_rows(changes, [(0, 0)])
     assert data_files(tmp_path) == files
+
+
+def test_one_pass_over_the_stores_both_counts_and_finds_the_rows(spark, folder):
+    zone, warehouse = RawZone(folder / "raw"), Warehouse(folder / "warehouse")
+    logs, size = LogStore(folder / "logs"), 1_000
+    rows = spark.range(size).selectExpr(
+        *(f"CAST(id AS {kind}) AS `{name}`" for name, kind in SALES.fields.items()),
+        "TIMESTAMP_NTZ '2024-01-01 10:00:00' AS ingest_ts",
+        "id AS message_id",
+    )
+    zone.load(SALES, rows)
+    warehouse.tables["sales"].overwrite(rows)
+    logs.append(rows.selectExpr("user_id", "ingest_ts", "'web' AS dataset"), 0)
+
+    stranger = table(spark, [("stranger",)], user_id="string")
+    with work_done(spark) as work:
+        erase_users(stranger, folder / "request", zone, warehouse, logs)
+    assert 3 * size <= work["read"] < 4 * size
+
+
+def test_only_the_batches_and_datasets_that_hold_the_user_are_rewritten(spark, folder):
+    zone, warehouse = RawZone(folder / "raw"), Warehouse(folder / "warehouse")
+    logs, day = LogStore(folder / "logs"), date(2024, 1, 1)
+    fields = {"message_id": "bigint", "ingest_ts": "timestamp_ntz", "user_id": "string"}
+    batches = {"": ["forgetme", "forgetme", None], "a/b": ["forgetme"], "web": ["", None, None]}
+    for number, (dataset, users) in enumerate(batches.items()):
+        rows = table(spark, [(n, str(day), user) for n, user in enumerate(users)], **fields)
+        zone.land(rows.selectExpr("*", "'sales' AS entity"), number)
+        logs.append(rows.selectExpr("*", f"'{dataset}' AS dataset"), number)
+    waiting = [(user, "Name", *[None] * 6) for user in ("forgetme", None)]
+    warehouse.add_changes(USERS, table(spark, waiting, **warehouse.tables["users"].fields), 0)
+    folders, days = set(zone.folders(SALES)), set(logs.days())
+
+    listed = table(spark, [("forgetme",), ("forgetme",), (None,)], user_id="string")
+    assert_same_rows(
+        erase_users(listed, folder / "request", zone, warehouse, logs),
+        [
+            ("raw_sales", day, 7, 4, 1),
+            ("site_logs", day, 7, 4, 1),
+            ("warehouse_users", None, 2, 1, 1),
+        ],
+    )
+    assert [kept.name for kept in folders & set(zone.folders(SALES))] == [
+        "ingest_hour=2024010100/batch_id=2"
+    ]
+    assert [kept.dataset for kept in days & set(logs.days())] == ["web"]
+
+
+def test_a_damaged_line_that_names_the_user_is_erased_too(spark, folder, tmp_path):
+    zone, warehouse = RawZone(folder / "raw"), Warehouse(folder / "warehouse")
+    # Made up for the test: lines with a byte that is not UTF-8, and one that is not JSON.
+    damaged = b'{"user_id":"%s","product":"Cr\xe8me","ingest_ts":"2024-01-01T00:00:00"}\n'
+    hour = tmp_path / "raw" / "entity=sales" / "ingest_hour=2024010100"
+    for number, content in enumerate([damaged % b"forgetme" + b"junk\n", damaged % b"stays"]):
+        (hour / f"batch_id={number}").mkdir(parents=True)
+        (hour / f"batch_id={number}" / "part-0.json").write_bytes(content)
+    untouched = zone.folders(SALES)[1]
+
+    listed = table(spark, [("forgetme",)], user_id="string")
+    erase_users(listed, folder / "request", zone, warehouse, LogStore(folder / "logs"))
+    lines = zone.lines(SALES, zone.folders(SALES)).selectExpr("CAST(value AS BINARY)")
+    assert_same_rows(lines, [(b"junk",), (damaged.strip() % b"stays",)])
+    assert untouched in zone.folders(SALES)
