@@ -1,8 +1,11 @@
 """The incremental refresh, whose cost follows what has newly landed rather than all history."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
+from itertools import dropwhile
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from shoplake.plans.warehouse.store import PROVENANCE, Warehouse
 from shoplake.plans.warehouse.summaries import SUMMARIES, Summary
 from shoplake.schemas import ENTITIES, Entity
 from shoplake.sources.raw_zone import RawFolder, RawZone
-from shoplake.sources.versioned import VersionedTable
+from shoplake.sources.scratch import cached
+from shoplake.sources.versioned import Version, VersionedTable
 
 _HASHED_PARTS = 16
 
@@ -45,8 +49,10 @@ def load_new_records(zone: RawZone, warehouse: Warehouse, entity: Entity) -> lis
     folders = zone.folders(entity)
     if new := zone.unread(entity, folders, loaded):
         warehouse.fold_changes(entity)
-        table = warehouse.tables[entity.table]
-        table.update(zone.records(entity, new), keep_latest, part_of(entity))
+        table, landed = warehouse.tables[entity.table], zone.records(entity, new)
+        # A divided table needs the records twice. On disk, even a long backlog takes no memory.
+        with cached(landed, StorageLevel.DISK_ONLY) if table.is_divided() else nullcontext():
+            table.update(landed, keep_latest, part_of(entity))
         number = int(last_load.removeprefix("load-") or 0) + 1
         ledger.write_text(f"load-{number:08d}", "\n".join(folder.name for folder in folders))
     return new
@@ -64,17 +70,29 @@ def update_summary(warehouse: Warehouse, summary: Summary) -> None:
     subtotals = VersionedTable(
         warehouse.root / "subtotals" / summary.table, {**summary.fields, "folder": "string"}
     )
-    label = f"of-version-{table.versions()[-1].number}"
+    label = _label_for(table.versions()[-1])
     if not subtotals.last_written_as(label):
-        current = set(table.current_folders().values())
-        known = {row.folder for row in subtotals.read().select("folder").distinct().collect()}
-        kept = subtotals.read().where(~F.col("folder").isin(known - current))
+        current, totalled = set(table.current_folders().values()), _totalled(table, subtotals)
+        known = {folder for folder in current if folder.partition("/")[0] in totalled}
+        kept = subtotals.read().where(F.col("folder").isin(known))
         added = summary.of(table.read_folders(current - known, "folder"), "folder")
         subtotals.overwrite(kept.unionByName(added), label)
         subtotals.release_history()
     warehouse.tables[summary.table].overwrite(summary.of_subtotals(subtotals.read()), label)
 
 
+def _label_for(version: Version) -> str:
+    return f"of-{version.name}"
+
+
+def _totalled(table: VersionedTable, subtotals: VersionedTable) -> set[str]:
+    """The names of the table's versions up to the one last totalled; none if that one is gone."""
+    last_label = {version.label for version in subtotals.versions()[-1:]}
+    newest_first = reversed(table.versions())
+    covered = dropwhile(lambda version: _label_for(version) not in last_label, newest_first)
+    return {version.name for version in covered}
+
+
 def refresh_incrementally(
     zone: RawZone, warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES
 ) -> None:

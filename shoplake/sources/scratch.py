@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -147,9 +148,11 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that reads them several times."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:

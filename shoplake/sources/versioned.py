@@ -90,6 +90,10 @@ class VersionedTable:
         """The folder that holds each part now. A table written whole has the one part ``""``."""
         return self._parts(self.versions())
 
+    def is_divided(self) -> bool:
+        """Whether the table lies in parts, of which an ``update`` can leave some alone."""
+        return any(part != _WHOLE for part in self.current_folders())
+
     def read_folders(self, names: Iterable[str], origin: str | None = None) -> DataFrame:
         """The rows of some of the table's folders; ``origin`` names a column for the folder."""
         folders = [self.folder / name for name in names]
@@ -115,16 +119,18 @@ class VersionedTable:
 
         ``part`` divides the table. It must be the same in every call, derive from the key, never
         be null and have a modest number of plain values, such as dates. ``merge`` may not empty
-        a part. ``changes`` is read more than once.
+        a part. If the table ``is_divided``, ``changes`` is read once more to find those parts.
         """
         if self.last_written_as(label):
             return
-        touched = {row[0] for row in changes.select(part.cast("string")).distinct().collect()}
-        if not touched:
-            return
-        parts = self.current_folders()
-        if parts and _WHOLE not in parts:
+        if self.is_divided():
+            touched = {row[0] for row in changes.select(part.cast("string")).distinct().collect()}
+            if not touched:
+                return
+            parts = self.current_folders()
             stored = self.read_folders(parts[name] for name in touched & parts.keys())
+        elif changes.first() is None:
+            return
         else:
             stored = self.read()
         merged = merge(stored, changes).select(*self.fields, part.cast("string").alias("part"))

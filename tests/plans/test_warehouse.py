@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from shoplake.plans.ingest.compaction import compact
 from shoplake.plans.warehouse import catalog, expected_sql, queries
 from shoplake.plans.warehouse.folder_import import import_folders
-from shoplake.plans.warehouse.incremental import load_new_records, refresh_incrementally
+from shoplake.plans.warehouse.incremental import (
+    load_new_records,
+    refresh_incrementally,
+    update_summary,
+)
 from shoplake.plans.warehouse.refresh import refresh
 from shoplake.plans.warehouse.route import run_route
 from shoplake.plans.warehouse.store import TABLE_FIELDS, Warehouse
-from shoplake.plans.warehouse.summaries import SUMMARIES
+from shoplake.plans.warehouse.summaries import SALES_SUMMARY, SUMMARIES
 from shoplake.schemas import ENTITIES, SALES
 from shoplake.sources.files import Folder
 from shoplake.sources.plain_folders import PlainFolders
 from shoplake.sources.raw_zone import DAY, RawZone, stored_fields
-from tests.support import Inbox, assert_same_rows, crash_at, plan_of, rows_of, table
+from tests.support import Inbox, assert_same_rows, crash_at, plan_of, rows_of, table, work_done
 
 EXPECTED = {
     queries.dedup_sales: expected_sql.DEDUPLICATED_SALES,
@@ -108,6 +112,54 @@ def test_a_correction_rewrites_one_week_and_moves_the_summary(spark, zone, wareh
     assert versions == {name: stored.versions() for name, stored in warehouse.tables.items()}
 
 
+def test_a_load_reads_each_landed_record_once(spark, folder, warehouse):
+    zone, size = RawZone(folder / "raw"), 500
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    held_before = set(held())
+    for day in ("2024-01-01", "2024-02-01"):
+        sales = [(str(n), "u1", 1.0, "Brush", 1, f"{day}T10:00:00", day) for n in range(size)]
+        zone.load(SALES, table(spark, sales, **stored_fields(SALES)))
+        with work_done(spark) as work:
+            load_new_records(zone, warehouse, SALES)
+        assert size <= work["read"] < 1.1 * size
+    assert warehouse.read("sales").count() == 2 * size
+    assert set(held()) <= held_before
+
+
+def test_a_summary_reads_only_new_folders_and_its_old_subtotals_once(spark, folder, warehouse):
+    zone, products = RawZone(folder / "raw"), 200
+    for day, size in {"2024-01-01": products, "2024-02-01": 1}.items():
+        sales = [(str(n), "u1", 1.0, f"p{n}", 1, f"{day}T10:00:00", day) for n in range(size)]
+        zone.load(SALES, table(spark, sales, **stored_fields(SALES)))
+        load_new_records(zone, warehouse, SALES)
+        with work_done(spark) as work:
+            update_summary(warehouse, SALES_SUMMARY)
+    # Once to carry the subtotals over, and once more to total the new ones.
+    assert 2 * products <= work["read"] < 2.1 * products
+
+
+@pytest.mark.parametrize("versions_kept", [1, 5])
+def test_a_summary_catches_up_with_several_loads_of_odd_rows(spark, zone, warehouse, versions_kept):
+    def load(*sales):
+        zone.load(SALES, table(spark, sales, **stored_fields(SALES)))
+        load_new_records(zone, warehouse, SALES)
+
+    blank = (None, None, None, None, None, None, "2024-02-01")
+    load()
+    load(blank, blank)
+    update_summary(warehouse, SALES_SUMMARY)
+    load(blank, ("s3", None, 2.0, None, 7, "n/a", "2024-02-02"))
+    load(("s2", "u2", None, "Brush", None, "2024-01-10T10:00:00", "2024-02-03"))
+    warehouse.tables["sales"].release_history(versions_kept)
+    update_summary(warehouse, SALES_SUMMARY)
+
+    assert warehouse.read("sales").count() == 5
+    assert_same_rows(
+        warehouse.read("sales_aggregated"),
+        [("Lipstick", 3, 150.0), (None, 7, 14.0), ("Brush", None, None)],
+    )
+
+
 def test_loads_in_any_order_and_with_a_crash_equal_one_load(odd_shop, folder, warehouse):
     zone = RawZone(folder / "raw")
     for half in (0, 1):

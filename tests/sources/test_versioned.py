@@ -63,6 +63,15 @@ def test_a_repeated_label_and_an_empty_update_write_nothing(folder):
     assert (ids(stored.read()), len(stored.versions())) == ([1], 1)
 
 
+def test_an_empty_update_leaves_an_undivided_table_alone(spark, folder):
+    stored = VersionedTable(folder, FIELDS)
+    add(stored)
+    assert stored.versions() == []
+    stored.overwrite(spark.range(2))
+    add(stored)
+    assert (ids(stored.read()), len(stored.versions())) == ([0, 1], 1)
+
+
 def test_releasing_history_keeps_what_the_last_two_versions_read(folder):
     stored = VersionedTable(folder, FIELDS)
     for numbers in ([1, 11], [2], [3], [4]):
