@@ -16,7 +16,6 @@ from shoplake.sources.tables import empty_table, read_parquet
 
 _LABEL = r"[A-Za-z0-9_.-]*"
 _VERSION_FOLDER = re.compile(rf"v(\d+)-[0-9a-f]+-({_LABEL})")
-_FOLDER_IN_PATH = r"/(v\d+-[^/]+(?:/part=[^/]+)?)/[^/]+$"
 _HISTORY_RELEASED = "_HISTORY_RELEASED"
 _KEPT = "_KEPT_FROM_"
 _WHOLE = ""
@@ -28,6 +27,13 @@ class Version(NamedTuple):
     name: str
 
 
+def _folder_of(file_path: Column) -> Column:
+    """The version folder that holds a file, with the part if there is one."""
+    last_two = F.substring_index(F.substring_index(file_path, "/", -3), "/", 2)
+    last = F.substring_index(last_two, "/", -1)
+    return F.when(last.startswith("part="), last_two).otherwise(last)
+
+
 class VersionedTable:
     """A table whose content is its newest completely written version folder.
 
@@ -101,7 +107,7 @@ class VersionedTable:
         if origin is None:
             return rows
         path = F.col("_metadata.file_path") if folders else F.lit("")
-        return rows.withColumn(origin, F.regexp_extract(path, _FOLDER_IN_PATH, 1))
+        return rows.withColumn(origin, _folder_of(path))
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content. They may derive from the table itself."""

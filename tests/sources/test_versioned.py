@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplake.sources.files import Folder
 from shoplake.sources.versioned import VersionedTable
-from tests.support import purge, table
+from tests.support import plan_of, purge, table
 
 FIELDS = {"id": "bigint"}
 
@@ -55,6 +55,20 @@ def test_an_update_rewrites_only_the_parts_it_touches(spark, folder):
     assert ids(stored.read()) == [0, 41]
 
 
+def test_rows_are_traced_to_their_folders_without_a_pattern_match(spark, folder):
+    stored = VersionedTable(folder / "v1-lake" / "part=outer", FIELDS)
+    assert stored.read_folders([], "folder").isEmpty()
+    stored.overwrite(table(spark, [(1,), (11,)], **FIELDS))
+    whole = stored.current_folders()[""]
+    assert dict(stored.read_folders([whole], "folder").collect()) == {1: whole, 11: whole}
+
+    add(stored, 12)
+    parts = stored.current_folders()
+    traced = stored.read_folders(parts.values(), "folder")
+    assert dict(traced.collect()) == {1: parts["0"], 11: parts["1"], 12: parts["1"]}
+    assert "regexp" not in plan_of(traced)
+
+
 def test_a_repeated_label_and_an_empty_update_write_nothing(folder):
     stored = VersionedTable(folder, FIELDS)
     add(stored, 1, label="batch-0")
